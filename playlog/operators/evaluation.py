@@ -1,0 +1,28 @@
+"""Control over when and how often Spark evaluates things."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+T = TypeVar("T")
+
+
+def with_costly_columns(rows: DataFrame, keep: list[str], **columns: Column) -> DataFrame:
+    """Select `keep` plus new columns that are computed once per row.
+
+    A filter on an ordinary column is pushed below its projection and repeats the expressions
+    it refers to, which would parse a line many times over. Filters stop at a generator.
+    """
+    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select(*keep, F.inline(F.array(values)))
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run independent Spark actions side by side. A failure is raised once all have ended."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in futures]
