@@ -1,7 +1,7 @@
-"""Strict, type-aware access to one JSON object per line, on top of Spark's variant type.
+"""Strict access to lines that should each hold one JSON object.
 
-`from_json` with string fields cannot tell 0 from "0" or null from absent, and validation
-depends on both.
+Spark's parsers stop after the first value and ignore whatever follows it. A line is therefore
+parsed as the array [line, marker]: it held exactly one value if the marker comes out second.
 """
 
 from uuid import uuid4
@@ -9,11 +9,31 @@ from uuid import uuid4
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# Spark's parsers stop after the first value and ignore whatever follows it. A line is therefore
-# parsed as the array [line, marker]: it held exactly one value if the marker comes out second.
-_END_MARKER = uuid4().hex
+JSON_WHITE_SPACE = " \t\r\n"
+
+# Random, so that no line can imitate it.
+_END_MARKER = uuid4().hex[:16]
+
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "error",
+}
 
 _STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*)'
+_NOT_PLAINLY_TEXT = r'\A(?:[\[{"]|(?:true|false|-?+\d[\d.eE+-]*+)\z)'
+
+# JSON's name for a value, by the first two letters of the type that a variant gives it.
+_JSON_TYPES = {
+    "ST": "string",
+    "BI": "number",
+    "DE": "number",
+    "DO": "number",
+    "BO": "boolean",
+    "VO": "null",
+    "AR": "array",
+    "OB": "object",
+}
 
 
 def let_last_key_win(spark: SparkSession) -> None:
@@ -21,15 +41,35 @@ def let_last_key_win(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def parse_line(line: Column) -> Column:
-    """Parse a line into a document for `is_one_object` and `field`; null if it is malformed."""
+def parse_typed(line: Column, fields: str) -> Column:
+    """Parse a line against declared `fields`, for `typed_record`. Faster than `parse_document`."""
+    wrapped = F.concat(F.lit('{"items":['), line, F.lit(f',{{"end":"{_END_MARKER}"}}]}}'))
+    return F.from_json(wrapped, f"items array<struct<{fields}, end string>>, error string", _STRICT)
+
+
+def typed_record(parsed: Column) -> Column:
+    """The declared fields; null unless the line was one object that fits them.
+
+    A string field also takes any other value, as its JSON text: see `is_plainly_text`.
+    """
+    ends_in_time = F.get(parsed["items"], 1)["end"] == _END_MARKER
+    return F.when(parsed["error"].isNull() & ends_in_time, F.get(parsed["items"], 0))
+
+
+def is_plainly_text(text: Column) -> Column:
+    """Whether a string field of a typed record can only have come from a JSON string."""
+    return ~text.rlike(_NOT_PLAINLY_TEXT)
+
+
+def parse_document(line: Column) -> Column:
+    """Parse a line with all its types, for `is_one_object` and `field`; null if it is malformed."""
     return F.try_parse_json(F.concat(F.lit("["), line, F.lit(f',"{_END_MARKER}"]')))
 
 
 def is_one_object(document: Column, line: Column) -> Column:
     """Whether the whole line is exactly one JSON object."""
     ends_in_time = F.try_variant_get(document, "$[1]", "string").eqNullSafe(_END_MARKER)
-    return ends_in_time & F.ltrim(line, F.lit(" \t\r\n")).startswith("{")
+    return ends_in_time & line.rlike(rf"\A[{JSON_WHITE_SPACE}]*+\{{")
 
 
 def field(document: Column, path: str = "", data_type: str = "variant") -> Column:
@@ -42,26 +82,13 @@ def field(document: Column, path: str = "", data_type: str = "variant") -> Colum
 
 def json_type(value: Column) -> Column:
     """One of string, number, boolean, null, array and object; null for an absent value."""
-    names = {
-        "ST": "string",
-        "BI": "number",
-        "DE": "number",
-        "DO": "number",
-        "BO": "boolean",
-        "VO": "null",
-        "AR": "array",
-        "OB": "object",
-    }
-    lookup = F.create_map(*(F.lit(text) for pair in names.items() for text in pair))
-    return lookup[F.substring(F.schema_of_variant(value), 1, 2)]
-
-
-def number_as_written(line: Column, path: str) -> Column:
-    """The digits of a number as they stand in the line, such as 1.50 or 1e3.
-
-    This parses the line again with its numbers in quotes, so use it under a `when`.
-    """
-    return field(parse_line(F.regexp_replace(line, _STRING_OR_NUMBER, '"$1$2"')), path, "string")
+    entries = ", ".join(f"'{letters}', '{name}'" for letters, name in _JSON_TYPES.items())
+    return F.expr(f"map({entries})")[F.substring(F.schema_of_variant(value), 1, 2)]
+
+
+def with_quoted_numbers(line: Column) -> Column:
+    """The line with its numbers as strings, so that parsing keeps a spelling like 1.50 or 1e3."""
+    return F.regexp_replace(line, _STRING_OR_NUMBER, '"$1$2"')
 
 
 def compact_text(line: Column, path: str) -> Column:

@@ -33,13 +33,14 @@ def epoch_micros(time: Column | str) -> Column:
     return F.timestamp_diff("MICROSECOND", _epoch(), time)
 
 
-def _in_calendar(seconds: Column) -> Column:
+def in_calendar(seconds: Column) -> Column:
+    """Whether epoch seconds lie in the years 1 to 9999."""
     return (seconds >= FIRST_EPOCH_SECOND) & (seconds < END_EPOCH_SECOND)
 
 
 def time_to_the_second(seconds: Column) -> Column:
     """Epoch seconds as a time, floored to the second; null outside the years 1 to 9999."""
-    return F.when(_in_calendar(seconds), from_epoch_micros(F.floor(seconds) * MICROS_PER_SECOND))
+    return F.when(in_calendar(seconds), from_epoch_micros(F.floor(seconds) * MICROS_PER_SECOND))
 
 
 def time_to_the_microsecond(seconds: Column) -> Column:
@@ -47,7 +48,7 @@ def time_to_the_microsecond(seconds: Column) -> Column:
     fraction = seconds % 1
     whole = (seconds - fraction).cast("long") * MICROS_PER_SECOND
     micros = whole + F.rint(fraction * MICROS_PER_SECOND).cast("long")
-    return F.when(_in_calendar(seconds), from_epoch_micros(micros))
+    return F.when(in_calendar(seconds), from_epoch_micros(micros))
 
 
 def parse_time(text: Column) -> Column:

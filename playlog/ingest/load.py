@@ -16,26 +16,42 @@ stop at any point leads to the same rows and keys as an unbroken run.
 import hashlib
 import logging
 from collections.abc import Callable
-from functools import reduce
-from typing import Any
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from playlog.functions.times import utc_now
-from playlog.operators.evaluation import concurrently
+from playlog.functions.times import month_of, utc_now
+from playlog.operators.joins import union_all
 from playlog.operators.keys import assign_keys
-from playlog.operators.pruning import in_months_of
+from playlog.operators.pruning import days_in, on_days
 from playlog.plans import merge, staging
 from playlog.plans.validation import is_accepted, validate_lines
-from playlog.schemas import LISTEN_COLUMNS, SURROGATE_KEYS
-from playlog.sources import landing
-from playlog.sources.landing import LandedFile, Part
+from playlog.schemas import (
+    DIM_TRACK,
+    DIM_USER,
+    FACT_LISTEN,
+    LISTEN,
+    LISTEN_COLUMNS,
+    LOAD_LOG,
+    REJECTED_LINES,
+    STG_LISTENS,
+    STG_LISTENS_DEDUP,
+    SURROGATE_KEYS,
+    Table,
+)
+from playlog.session import concurrently
+from playlog.sources.filesystem import FileInfo
+from playlog.sources.lines import LandedFile, file_names, number_lines, read_lines
+from playlog.sources.store import Step
 from playlog.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-Details = dict[str, Any]
+PARSED_LINES = Table(
+    "parsed_lines",
+    f"part_no int, split_start bigint, position bigint, reason string, line_text string, {LISTEN}",
+)
 
 
 class Load:
@@ -48,74 +64,83 @@ class Load:
         self.load_id = load_id
         self.retries = retries
 
-    def run_stage(self, stage: str, work: Callable[[], Details | None]) -> None:
-        """Do a stage and record it, unless it is recorded already. The last failure is raised."""
-        if self.warehouse.journal.find(self.load_id, stage):
+    def has_finished(self, stage: str) -> bool:
+        """Whether a stage is recorded."""
+        return self.warehouse.find(f"{self.load_id}-{stage}") is not None
+
+    def run_stage(self, stage: str, work: Callable[..., object], *inputs: DataFrame) -> None:
+        """Call `work(step, *inputs)` and record the stage, unless it is recorded already."""
+        if self.has_finished(stage):
             log.info("load %s: stage %s is already done", self.load_id, stage)
             return
         for retries_left in range(self.retries, -1, -1):
             try:
-                details = work()
-                break
+                with self.warehouse.step(f"{self.load_id}-{stage}") as step:
+                    work(step, *inputs)
             except Exception:
                 if not retries_left:
                     raise
                 log.exception("load %s: stage %s failed and is tried again", self.load_id, stage)
-        self.warehouse.journal.record(self.load_id, stage, details)
-        log.info("load %s: stage %s is done", self.load_id, stage)
+            else:
+                log.info("load %s: stage %s is done", self.load_id, stage)
+                return
+
+    def rows(self, table: Table) -> DataFrame:
+        """The rows that this load wrote to a table, with the `file_no` that brought them."""
+        own = [e for e in self.warehouse.entries if e.step.rpartition("-")[0] == self.load_id]
+        return self.warehouse.written_by(table.plus("file_no int"), own)
 
     def merge(self, staged: DataFrame) -> None:
         """Run the stages dedup, dimensions and facts."""
-        self.run_stage("dedup", lambda: self.write("stg_listens_dedup", staging.deduplicate(staged)))
-        listens = self.rows("stg_listens_dedup")
-        self.run_stage("dimensions", lambda: self.add_dimensions(listens))
-        self.run_stage("facts", lambda: self.add_facts(listens))
+        self.run_stage("dedup", self.deduplicate, staged)
+        listens = self.rows(STG_LISTENS_DEDUP)
+        self.run_stage("dimensions", self.add_dimensions, listens)
+        self.run_stage("facts", self.add_facts, listens)
 
-    def write(self, table: str, rows: DataFrame) -> Details:
-        """Write this load's rows of a table and count them."""
-        counted = Observation()
-        self.warehouse.write(table, self.load_id, rows.observe(counted, F.count("*").alias("rows")))
-        log.info("load %s: wrote %d rows to %s", self.load_id, counted.get["rows"], table)
-        return counted.get
-
-    def rows(self, table: str) -> DataFrame:
-        """The rows that this load wrote to a table."""
-        return self.warehouse.loaded_rows(table, [self.load_id]).drop("load_id")
-
-    def add_dimensions(self, listens: DataFrame) -> Details:
-        """Write both dimensions' new rows; one journal entry then publishes them together."""
-        users, tracks = concurrently(
-            self.warehouse.spark, lambda: self.add_users(listens), lambda: self.add_tracks(listens)
+    def deduplicate(self, step: Step, staged: DataFrame) -> None:
+        """Replace stg_listens_dedup."""
+        step.replace(STG_LISTENS_DEDUP, staging.deduplicate(staged))
+
+    def add_dimensions(self, step: Step, listens: DataFrame) -> None:
+        """Append to both dimensions; being one step, both appear or neither."""
+        concurrently(
+            self.warehouse.spark,
+            lambda: self.add_users(step, listens),
+            lambda: self.add_tracks(step, listens),
         )
-        return users | tracks
-
-    def add_users(self, listens: DataFrame) -> Details:
-        """Write the new rows of dim_user."""
-        new = merge.unknown_users(listens, self.warehouse.table("dim_user"))
-        return self._append("dim_user", new, merge.USER_ORDER, new.columns, "created_at")
-
-    def add_tracks(self, listens: DataFrame) -> Details:
-        """Write the new rows of dim_track."""
-        new = merge.unknown_tracks(listens, self.warehouse.table("dim_track"))
-        return self._append("dim_track", new, merge.TRACK_ORDER, new.columns, "created_at")
-
-    def add_facts(self, listens: DataFrame) -> Details:
-        """Write the new rows of fact_listen. Only the months in the delivery are compared."""
-        users, tracks, facts = map(self.warehouse.table, ("dim_user", "dim_track", "fact_listen"))
-        new = merge.unstored_facts(listens, users, tracks, in_months_of(facts, listens))
+
+    def add_users(self, step: Step, listens: DataFrame) -> None:
+        """Append the new rows of dim_user."""
+        new = merge.unknown_users(listens, self.warehouse.read(DIM_USER))
+        keyed = self._with_next_keys(step, DIM_USER, new, merge.USER_ORDER, new.columns)
+        step.append(DIM_USER, keyed.withColumn("created_at", utc_now()))
+
+    def add_tracks(self, step: Step, listens: DataFrame) -> None:
+        """Append the new rows of dim_track."""
+        new = merge.unknown_tracks(listens, self.warehouse.read(DIM_TRACK))
+        keyed = self._with_next_keys(step, DIM_TRACK, new, merge.TRACK_ORDER, new.columns)
+        step.append(DIM_TRACK, keyed.withColumn("created_at", utc_now()))
+
+    def add_facts(self, step: Step, listens: DataFrame) -> None:
+        """Append the new rows of fact_listen. Only the delivery's days are compared."""
+        users, tracks, facts = map(self.warehouse.read, (DIM_USER, DIM_TRACK, FACT_LISTEN))
+        if not self.warehouse.is_blank(FACT_LISTEN):
+            facts = on_days(facts, "listened_at", days_in(listens, "listened_at"))
+        new = merge.unstored_facts(listens, users, tracks, facts)
         if self.spans_files:
             new = merge.from_first_file(new, merge.FACT_IDENTITY)
         columns = [*merge.FACT_IDENTITY, "file_no"]
-        return self._append("fact_listen", new, merge.FACT_ORDER, columns, "ingestion_ts")
+        keyed = self._with_next_keys(step, FACT_LISTEN, new, merge.FACT_ORDER, columns)
+        stamps = {"ingestion_ts": utc_now(), "listen_month": month_of("listened_at")}
+        # Late listens would otherwise leave one tiny file per task in every month they touch.
+        step.append(FACT_LISTEN, keyed.withColumns(stamps).hint("rebalance", "listen_month"))
 
-    def _append(
-        self, table: str, new: DataFrame, order: tuple[str, ...], columns: list[str], stamp: str
-    ) -> Details:
-        after = self.warehouse.last_key(table)
-        keyed = assign_keys(new, order, SURROGATE_KEYS[table], after, columns)
-        self.warehouse.write(table, self.load_id, keyed.rows.withColumn(stamp, utc_now()))
-        log.info("load %s: %d new rows for %s", self.load_id, keyed.last_key - after, table)
-        return {table: keyed.last_key}
+    def _with_next_keys(
+        self, step: Step, table: Table, new: DataFrame, order: tuple[str, ...], keep: list[str]
+    ) -> DataFrame:
+        keyed = assign_keys(new, order, SURROGATE_KEYS[table], self.warehouse.last_key(table), keep)
+        self.warehouse.record_last_key(step, table, keyed.last_key)
+        return keyed.rows
 
 
 class FileLoad(Load):
@@ -131,79 +156,78 @@ class FileLoad(Load):
     def begun_in(cls, warehouse: Warehouse, retries: int = 1) -> list["FileLoad"]:
         """Every file load that was ever begun in a warehouse, oldest first."""
         loads = []
-        for entry in warehouse.journal.entries("schema"):
-            recorded = warehouse.journal.details(entry).get("files", [])
-            files = [LandedFile(name, tuple(map(Part._make, parts))) for name, parts in recorded]
-            if files:
+        for entry in warehouse.entries:
+            if entry.step.startswith("files-") and entry.step.endswith("-schema"):
+                files = [
+                    LandedFile(name, tuple(map(FileInfo._make, parts)))
+                    for name, parts in warehouse.details(entry)["files"]
+                ]
                 loads.append(cls(warehouse, files, retries))
         return loads
 
-    def has_finished(self, stage: str = "report") -> bool:
-        """Whether a stage, by default the last, is recorded."""
-        return self.warehouse.journal.find(self.load_id, stage) is not None
-
     def run(self) -> None:
         """Run the stages that are not recorded yet."""
         self.run_stage("schema", self._begin)
         self.run_stage("parse", self._parse)
         self.run_stage("load", self._stage)
-        self.merge(self.rows("stg_listens"))
+        self.merge(self.rows(STG_LISTENS))
         self.run_stage("report", self._report)
 
+    @cached_property
     def file_names(self) -> DataFrame:
         """The `file_path` of each `file_no` in this load."""
-        return landing.file_names(self.warehouse.spark, self.files)
+        return file_names(self.warehouse.spark, self.files)
 
-    def _begin(self) -> Details:
+    def _begin(self, step: Step) -> None:
         self.warehouse.create_tables()
-        return {"files": self.files}
+        step.details["files"] = self.files
 
-    def _parse(self) -> Details:
+    def _parse(self, step: Step) -> None:
         counted = Observation()
         lines = (
-            validate_lines(landing.read_lines(self.warehouse.spark, self.files))
+            validate_lines(read_lines(self.warehouse.spark, self.files))
             .withColumn("line_text", F.when(~is_accepted(), F.col("line_text")))
-            .observe(counted, F.count_if(is_accepted()).alias("written"), F.count("reason").alias("skipped"))
+            .observe(counted, F.count("reason").alias("skipped"))
         )
-        self.warehouse.write("parsed_lines", self.load_id, lines)
-        if skipped := counted.get["skipped"]:
-            log.warning("load %s: skipped %d lines, see rejected_lines", self.load_id, skipped)
-        return counted.get
-
-    def _stage(self) -> Details:
-        accepted = self.rows("parsed_lines").where(is_accepted()).select(*LISTEN_COLUMNS, "file_no")
-        return self.write("stg_listens", staging.with_nulls_for_tokens(accepted))
-
-    def _report(self) -> None:
+        total = step.replace(PARSED_LINES, lines)
+        skipped = step.details["skipped"] = counted.get["skipped"]
+        if skipped:
+            message = "load %s: skipped %d of %d lines, see the table rejected_lines"
+            log.warning(message, self.load_id, skipped, total)
+
+    def _stage(self, step: Step) -> None:
+        accepted = self.rows(PARSED_LINES).where(is_accepted()).select(*LISTEN_COLUMNS, "file_no")
+        step.replace(STG_LISTENS, staging.with_nulls_for_tokens(accepted))
+
+    def _report(self, step: Step) -> None:
+        lines = self.rows(PARSED_LINES)
         concurrently(
             self.warehouse.spark,
-            lambda: self.warehouse.write("rejected_lines", self.load_id, self._rejected_lines()),
-            lambda: self.warehouse.write("load_log", self.load_id, self._counts_per_file()),
-        )
-
-    def _rejected_lines(self) -> DataFrame:
-        lines = self.rows("parsed_lines")
-        rejected = landing.number_lines(lines.where(~is_accepted()), lines)
-        return rejected.join(self.file_names(), "file_no").select(
-            "file_path", "line_no", "reason", "line_text", "file_no"
+            lambda: step.append(REJECTED_LINES, self._rejected_lines(lines)),
+            lambda: step.append(LOAD_LOG, self._counts_per_file(lines)),
         )
 
-    def _counts_per_file(self) -> DataFrame:
-        lines = self.rows("parsed_lines")
-        counted = {
-            "num_written": lines.where(is_accepted()),
-            "num_skipped": lines.where(~is_accepted()),
-            "num_staged": self.rows("stg_listens_dedup"),
-            "new_users": self.rows("dim_user"),
-            "new_tracks": self.rows("dim_track"),
-            "new_facts": self.rows("fact_listen"),
+    def _rejected_lines(self, lines: DataFrame) -> DataFrame:
+        rejected = number_lines(lines.where(~is_accepted()), lines).join(self.file_names, "file_no")
+        return rejected.select("file_path", "line_no", "reason", "line_text", "file_no")
+
+    def _counts_per_file(self, lines: DataFrame) -> DataFrame:
+        outcome = F.when(is_accepted(), "num_written").otherwise("num_skipped")
+        tables = {
+            "num_staged": STG_LISTENS_DEDUP,
+            "new_users": DIM_USER,
+            "new_tracks": DIM_TRACK,
+            "new_facts": FACT_LISTEN,
         }
-        tagged = [rows.select("file_no", F.lit(tag).alias("tag")) for tag, rows in counted.items()]
+        tags = ["num_written", "num_skipped", *tables]
+        tagged = [lines.select("file_no", outcome.alias("tag"))]
+        for tag, table in tables.items():
+            tagged.append(self.rows(table).select("file_no", F.lit(tag).alias("tag")))
         counts = (
-            reduce(DataFrame.union, tagged)
+            union_all(tagged)
             .groupBy("file_no")
-            .agg(*(F.count_if(F.col("tag") == tag).alias(tag) for tag in counted))
+            .agg(*(F.count_if(F.col("tag") == tag).alias(tag) for tag in tags))
         )
         num_lines = (F.col("num_written") + F.col("num_skipped")).alias("num_lines")
-        every_file = self.file_names().join(counts, "file_no", "left").fillna(0)
-        return every_file.select("file_path", num_lines, *counted, "file_no")
+        every_file = self.file_names.join(counts, "file_no", "left").fillna(0)
+        return every_file.select("file_path", num_lines, *tags, "file_no")

@@ -1,15 +1,21 @@
 """Entry points that load files or staged rows into a warehouse. All are safe to run again."""
 
+import logging
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlog.ingest.load import FileLoad, Load
+from playlog.plans.staging import with_nulls_for_tokens
+from playlog.schemas import DIM_TRACK, DIM_USER, FACT_LISTEN, STG_LISTENS
 from playlog.sources import landing
-from playlog.sources.landing import LandedFile
+from playlog.sources.csv_files import read_listens_csv
+from playlog.sources.lines import LandedFile
 from playlog.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 FILES_PER_LOAD = 10_000
 
 
@@ -48,7 +54,7 @@ def load_files(
     seen = {file.fingerprint for load in begun for file in load.files}
     new = [file for file in files if file.parts and file.fingerprint not in seen]
 
-    loads = [load for load in begun if not load.has_finished()]
+    loads = [load for load in begun if not load.has_finished("report")]
     for start in range(0, len(new), files_per_load):
         loads.append(FileLoad(warehouse, new[start : start + files_per_load], retries))
     for load in loads:
@@ -56,43 +62,47 @@ def load_files(
     return loads
 
 
-def as_one_file(listens: DataFrame) -> DataFrame:
-    """Mark listens as coming from a single file."""
-    return listens.withColumn("file_no", F.lit(1))
-
-
-def new_load(warehouse: Warehouse, load_id: str | None = None, retries: int = 1) -> Load:
-    """A load of rows rather than files. Give it a `load_id` to be able to resume it."""
-    load = Load(warehouse, load_id or f"rows-{uuid4().hex[:20]}", retries)
-    load.run_stage("schema", warehouse.create_tables)
-    return load
+def stage_csv(path: str, warehouse: Warehouse) -> DataFrame:
+    """Replace stg_listens with the records of a CSV file or of a folder of them, and return it."""
+    listens = with_nulls_for_tokens(read_listens_csv(warehouse.spark, path))
+    with warehouse.step("csv") as step:
+        log.info("staged %d rows from %s", step.replace(STG_LISTENS, listens), path)
+    return warehouse.read(STG_LISTENS)
 
 
 def load_staged(staged: DataFrame, warehouse: Warehouse, load_id: str | None = None) -> Load:
-    """Merge rows that have the five staging columns into the warehouse."""
+    """Merge rows that have the five staging columns. A `load_id` makes the load resumable."""
     load = new_load(warehouse, load_id)
     load.merge(as_one_file(staged))
     return load
 
 
-def added_facts(warehouse: Warehouse, loads: list[Load]) -> DataFrame:
-    """The facts that some loads added, with their dimension values, `load_id` and `file_no`."""
-    facts = warehouse.loaded_rows("fact_listen", [load.load_id for load in loads])
-    return describe_facts(warehouse, facts, "load_id", "file_no")
+def new_load(warehouse: Warehouse, load_id: str | None = None) -> Load:
+    """Begin a load of rows rather than files."""
+    warehouse.create_tables()
+    return Load(warehouse, f"rows-{load_id or uuid4().hex[:20]}")
 
 
-def added_facts_by_file(warehouse: Warehouse, loads: list[FileLoad]) -> DataFrame:
+def as_one_file(listens: DataFrame) -> DataFrame:
+    """Mark listens as coming from a single file."""
+    return listens.withColumn("file_no", F.lit(1))
+
+
+def facts_by_file(warehouse: Warehouse, loads: list[FileLoad]) -> DataFrame:
     """The facts that some file loads added, with their dimension values and `file_path`."""
-    log = warehouse.loaded_rows("load_log", [load.load_id for load in loads])
-    source = ["load_id", "file_no"]
-    return added_facts(warehouse, loads).join(log.select(*source, "file_path"), source).drop(*source)
+    facts = warehouse.written_by(FACT_LISTEN.plus("file_path string"), [])
+    for load in loads:
+        added = load.rows(FACT_LISTEN).join(load.file_names, "file_no").drop("file_no")
+        facts = facts.unionByName(added)
+    return describe_facts(warehouse, facts, "file_path")
 
 
-def describe_facts(warehouse: Warehouse, facts: DataFrame, *extra: str) -> DataFrame:
-    """Facts with the values of their two dimension rows."""
+def describe_facts(warehouse: Warehouse, facts: DataFrame | None = None, *extra: str) -> DataFrame:
+    """Some facts, by default all, with the values of their two dimension rows."""
     return (
-        facts.join(warehouse.table("dim_user"), "user_sk")
-        .join(warehouse.table("dim_track"), "track_sk")
+        (warehouse.read(FACT_LISTEN) if facts is None else facts)
+        .join(warehouse.read(DIM_USER), "user_sk")
+        .join(warehouse.read(DIM_TRACK), "track_sk")
         .select(
             "listen_sk",
             "user_sk",

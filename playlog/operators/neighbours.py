@@ -1,0 +1,59 @@
+"""Approximate nearest neighbours by cosine, from sorted bit signatures (Charikar, 2002)."""
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from playlog.operators.keys import assign_keys
+from playlog.operators.ranking import top_per_group
+
+
+def nearest_neighbours(
+    vectors: DataFrame, dimensions: int, k: int, orders: int = 8, block_size: int = 1024
+) -> DataFrame:
+    """For each `key` (bigint) with a unit `vector`, up to `k` of `neighbour`, `cosine` and `rank`.
+
+    The vectors, whose axes must be random directions, are sorted by their signs, in several
+    `orders` that start at different axes. Close vectors tend to land in the same block of some
+    order, and each block is searched exactly. Blocks are cut by position, so they keep their size
+    however many vectors are alike, and the work is linear in the number of vectors.
+    """
+    starts = [order * dimensions // orders for order in range(orders)]
+    signs = F.array_join(F.transform("vector", lambda x: F.when(x > 0, "1").otherwise("0")), "")
+    twice = F.repeat(F.col("signs"), 2)
+    codes = F.array(*(F.substring(twice, start + 1, min(dimensions, 48)) for start in starts))
+    coded = (
+        vectors.select("key", signs.alias("signs"))
+        .select("key", F.posexplode(codes).alias("order", "bits"))
+        .select("key", "order", F.conv("bits", 2, 10).cast("long").alias("code"))
+    )
+    placed, last = assign_keys(coded, ["order", "code", "key"], "place", keep=["key", "order"])
+    size = max(last // orders, 1)
+    blocks = -(-size // block_size)
+    block = F.floor(((F.col("place") - 1) % size) * (blocks / size))
+
+    def search(members: pd.DataFrame) -> pd.DataFrame:
+        members = members.sort_values("key")
+        keys, matrix = members["key"].to_numpy(), np.stack(members["vector"].to_numpy())
+        cosines, rows = matrix @ matrix.T, np.arange(len(keys))
+        np.fill_diagonal(cosines, -np.inf)
+        best = np.empty((min(k, len(keys) - 1), len(keys)), dtype=int)
+        values = np.empty(best.shape)
+        for rank in range(len(best)):
+            best[rank] = cosines.argmax(axis=1)
+            values[rank] = cosines[rows, best[rank]]
+            cosines[rows, best[rank]] = -np.inf
+        found = {"key": np.tile(keys, len(best)), "neighbour": keys[best.ravel()]}
+        return pd.DataFrame({**found, "cosine": values.ravel().clip(-1, 1)})
+
+    candidates = (
+        placed.join(vectors, "key")
+        .select("order", block.alias("block"), "key", "vector")
+        .groupBy("order", "block")
+        .applyInPandas(search, "key bigint, neighbour bigint, cosine double")
+        .repartition("key")
+        .groupBy("key", "neighbour")
+        .agg(F.max("cosine").alias("cosine"))
+    )
+    return top_per_group(candidates, ["key"], [F.desc("cosine"), "neighbour"], k)

@@ -1,16 +1,36 @@
-"""Comparing a small batch with a large stored table without reading all of it."""
+"""Reading only some days of a large table that is partitioned by `listen_month`.
 
-from pyspark.sql import DataFrame
+Days are numbered from 1970-01-01. The calendar bounds how many there are, so they can be listed
+and turned into a constant filter, which prunes partitions before the scan.
+"""
+
+from collections.abc import Iterable
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlog.functions.times import month_of
+from playlog.functions.times import day_of
+
+_EPOCH = date(1970, 1, 1)
+_CALENDAR = range((date.min - _EPOCH).days, (date.max - _EPOCH).days + 1)
+
+
+def days_in(rows: DataFrame, time: str) -> set[int]:
+    """The days that occur in a time or date column."""
+    return {day for (day,) in rows.select(F.unix_date(day_of(time))).dropna().distinct().collect()}
+
 
+def is_on_days(time: str, days: Iterable[int]) -> Column:
+    """Whether a time or date falls on one of the days."""
+    listed = ", ".join(map(str, sorted(days)))
+    return F.expr(f"unix_date(date({time})) IN ({listed})") if listed else F.lit(False)
 
-def in_months_of(stored: DataFrame, batch: DataFrame, time: str = "listened_at") -> DataFrame:
-    """The stored rows whose `listen_month` occurs in the batch's column `time`.
 
-    The months, of which the calendar has few, become a constant filter, so a table partitioned
-    by `listen_month` is pruned before the scan.
-    """
-    months = batch.select(F.unix_date(month_of(time))).dropna().distinct().collect()
-    return stored.where(F.unix_date("listen_month").isin([month for (month,) in months]))
+def on_days(table: DataFrame, time: str, days: set[int]) -> DataFrame:
+    """The rows whose `time` falls on one of the days, read from those months alone."""
+    rows = table.where(is_on_days(time, days))
+    if not all(day in _CALENDAR for day in days):
+        return rows
+    months = {day + 1 - (_EPOCH + timedelta(days=day)).day for day in days}
+    return rows.where(is_on_days("listen_month", months))

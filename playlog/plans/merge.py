@@ -5,9 +5,11 @@ them one after another, but needs no loop: stored rows never change, so a user,
 listen is always added by the first file that holds it and ignored in all later ones.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlog.operators.ranking import tied_for_first
+
 # The orders in which new rows get their surrogate keys; text by code point, nulls first.
 USER_ORDER = ("file_no", "user_id")
 TRACK_ORDER = ("file_no", "track_id", "track_name", "artist_name")
@@ -50,5 +52,4 @@ def unstored_facts(
 
 def from_first_file(rows: DataFrame, identity: list[str]) -> DataFrame:
     """Of the rows that agree in `identity`, all those from the first file that has any."""
-    place = F.rank().over(Window.partitionBy(*identity).orderBy("file_no"))
-    return rows.withColumn("place", place).where(F.col("place") == 1).drop("place")
+    return tied_for_first(rows, identity, ["file_no"])

@@ -5,68 +5,52 @@ from pyspark.sql import functions as F
 
 from playlog.functions import json_values as js
 from playlog.functions.text import strip
-from playlog.functions.times import time_to_the_microsecond
-from playlog.operators.evaluation import with_costly_columns
+from playlog.functions.times import in_calendar, time_to_the_microsecond
+from playlog.plans import fields
+from playlog.plans.fields import text_of, type_of
 
 BLANK = "blank"
 
-_FIELDS = {
-    "user": "user_name",
-    "time": "listened_at",
-    "title": "track_metadata.track_name",
-    "artist": "track_metadata.artist_name",
-}
-
 
 def read_leniently(lines: DataFrame) -> DataFrame:
-    """Replace `line_text` by a `problem`, `user_id`, `track_name`, `artist_name`, `listened_at`.
+    """Add `problem`, `user_id`, `track_name`, `artist_name` and `listened_at` to each `line_text`.
 
     A line is usable, and its problem null, if it is one JSON object with a string user_name, a
     numeric or boolean listened_at and both names in its track_metadata. Text stays as it was
     sent, a name that is no string becomes compact JSON, and times keep their microseconds.
     """
-    js.let_last_key_win(lines.sparkSession)
-    line, document = F.col("stripped"), F.col("document")
-    seconds = F.when(F.col("time_type").isin("number", "boolean"), F.col("time").try_cast("double"))
-    fields = (
-        lines.withColumn("stripped", strip(F.col("line_text")))
-        .withColumn("document", js.parse_line(line))
-        .withColumns({name: js.field(document, path) for name, path in _FIELDS.items()})
-        .withColumns({f"{name}_type": js.json_type(F.col(name)) for name in _FIELDS})
-        .withColumn("seconds", seconds)
-        .withColumn("utc_time", time_to_the_microsecond(F.col("seconds")))
-    )
+    return fields.select_from_fields(lines, **lenient_columns())
+
+
+def lenient_columns() -> dict[str, Column]:
+    """The columns that `read_leniently` adds."""
+    seconds = fields.epoch_seconds()
+    not_json = F.when(strip(F.col("line_text")) == "", BLANK).otherwise("not_json")
     problem = (
-        F.when(line == "", BLANK)
-        .when(~js.is_one_object(document, line), "not_json")
-        .when(~F.col("user_type").eqNullSafe("string"), "bad_user")
-        .when(F.col("utc_time").isNull(), "bad_time")
-        .when(F.col("title_type").isNull() | F.col("artist_type").isNull(), "bad_metadata")
-    )
-    return with_costly_columns(
-        fields,
-        [column for column in lines.columns if column != "line_text"],
-        problem=problem,
-        user_id=F.col("user").try_cast("string"),
-        track_name=_name_as_sent("title", line),
-        artist_name=_name_as_sent("artist", line),
-        listened_at=F.col("utc_time"),
+        F.when(~fields.is_object(), not_json)
+        .when(~type_of("user").eqNullSafe("string"), "bad_user")
+        .when((type_of("time") == "string") | ~in_calendar(seconds).eqNullSafe(True), "bad_time")
+        .when(type_of("title").isNull() | type_of("artist").isNull(), "bad_metadata")
     )
+    return {
+        "problem": problem,
+        "user_id": text_of("user"),
+        "track_name": _name_as_sent("title"),
+        "artist_name": _name_as_sent("artist"),
+        "listened_at": time_to_the_microsecond(seconds),
+    }
 
 
-def usable(read: DataFrame) -> DataFrame:
-    """The listens among leniently read lines."""
-    return read.where(F.col("problem").isNull()).drop("problem")
+def is_usable() -> Column:
+    """Whether a leniently read line is a listen."""
+    return F.col("problem").isNull()
 
 
-def unusable(read: DataFrame) -> DataFrame:
-    """The lines worth reporting: those with a problem other than being blank."""
-    listen = ["user_id", "track_name", "artist_name", "listened_at"]
-    return read.where(F.col("problem") != BLANK).drop(*listen)
+def is_worth_reporting() -> Column:
+    """Whether a leniently read line has a problem other than being blank."""
+    return F.col("problem") != BLANK
 
 
-def _name_as_sent(name: str, line: Column) -> Column:
-    kind = F.col(f"{name}_type")
-    return F.when(kind == "string", F.col(name).try_cast("string")).when(
-        kind != "null", js.compact_text(line, _FIELDS[name])
-    )
+def _name_as_sent(name: str) -> Column:
+    as_json = js.compact_text(strip(F.col("line_text")), fields.PATHS[name])
+    return F.when(type_of(name) == "string", text_of(name)).when(type_of(name) != "null", as_json)

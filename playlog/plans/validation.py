@@ -4,19 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlog.functions import json_values as js
-from playlog.functions.text import normalise_name, strip
-from playlog.functions.times import time_to_the_second
-from playlog.operators.evaluation import with_costly_columns
-
-_FIELDS = {
-    "user": "user_name",
-    "track": "recording_msid",
-    "time": "listened_at",
-    "title": "track_metadata.track_name",
-    "artist": "track_metadata.artist_name",
-}
-
-_DECIMAL_NUMBER = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
+from playlog.functions.text import normalise_name
+from playlog.functions.times import in_calendar, time_to_the_second
+from playlog.plans import fields
+from playlog.plans.fields import text_of, type_of
+from playlog.schemas import LISTEN_COLUMNS
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:
@@ -32,33 +24,28 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     bad_time       listened_at is no number, numeric string or true, or not in the years 1-9999
     bad_metadata   track_metadata is not an object, or a name in it is not a string
     """
-    js.let_last_key_win(lines.sparkSession)
-    line, document = F.col("line_text"), F.col("document")
-    fields = (
-        lines.withColumn("document", js.parse_line(line))
-        .withColumns({name: js.field(document, path) for name, path in _FIELDS.items()})
-        .withColumns({f"{name}_type": js.json_type(F.col(name)) for name in _FIELDS})
-        .withColumns({f"{name}_text": F.col(name).try_cast("string") for name in _FIELDS})
-        .withColumn("seconds", _epoch_seconds())
-        .withColumn("utc_time", time_to_the_second(F.col("seconds")))
-    )
+    return fields.select_from_fields(lines, **validated_columns())
+
+
+def validated_columns() -> dict[str, Column]:
+    """The columns that `validate_lines` adds."""
+    seconds = fields.epoch_seconds()
+    has_bad_name = (type_of("title") != "string") | (type_of("artist") != "string")
     reason = (
-        F.when(~js.is_one_object(document, line), "not_json")
+        F.when(~fields.is_object() | fields.has_foreign_padding(), "not_json")
         .when(_is_missing("user") | _is_missing("track") | _is_missing("time"), "missing_field")
         .when(_is_container("user") | _is_container("track"), "bad_id")
-        .when(F.col("utc_time").isNull(), "bad_time")
-        .when(_has_bad_metadata(document), "bad_metadata")
-    )
-    return with_costly_columns(
-        fields,
-        lines.columns,
-        reason=reason,
-        user_id=_id_text("user", line),
-        track_id=_id_text("track", line),
-        track_name=normalise_name(F.coalesce("title_text", F.lit(""))),
-        artist_name=normalise_name(F.coalesce("artist_text", F.lit(""))),
-        listened_at=F.col("utc_time"),
+        .when(~in_calendar(seconds).eqNullSafe(True), "bad_time")
+        .when(has_bad_name | (fields.metadata_type() != "object"), "bad_metadata")
     )
+    return {
+        "reason": reason,
+        "user_id": _id_text("user"),
+        "track_id": _id_text("track"),
+        "track_name": normalise_name(F.coalesce(text_of("title"), F.lit(""))),
+        "artist_name": normalise_name(F.coalesce(text_of("artist"), F.lit(""))),
+        "listened_at": time_to_the_second(seconds),
+    }
 
 
 def is_accepted() -> Column:
@@ -66,40 +53,34 @@ def is_accepted() -> Column:
     return F.col("reason").isNull()
 
 
+def accepted(validated: DataFrame) -> DataFrame:
+    """The listens among validated lines, with their `file_path` and `line_no`."""
+    return validated.where(is_accepted()).select("file_path", "line_no", *LISTEN_COLUMNS)
+
+
+def rejected(validated: DataFrame) -> DataFrame:
+    """The other lines, with their `file_path`, `line_no` and `reason`."""
+    return validated.where(~is_accepted()).select("file_path", "line_no", "reason", "line_text")
+
+
 def _is_missing(name: str) -> Column:
-    kind, text = F.col(f"{name}_type"), F.col(f"{name}_text")
+    kind, text = type_of(name), text_of(name)
+    number = fields.epoch_seconds() if name == "time" else text.try_cast("double")
     return (
         F.when(kind == "string", text == "")
-        .when(kind == "number", F.col(name).try_cast("double") == 0)
+        .when(kind == "number", number == 0)
         .otherwise(text.isNull() | text.isin("false", "[]", "{}"))
     )
 
 
 def _is_container(name: str) -> Column:
-    return F.col(f"{name}_type").isin("array", "object")
+    return type_of(name).isin("array", "object")
 
 
-def _id_text(name: str, line: Column) -> Column:
-    kind = F.col(f"{name}_type")
+def _id_text(name: str) -> Column:
+    quoted = js.parse_document(js.with_quoted_numbers(F.col("line_text")))
     return (
-        F.when(kind == "string", F.col(f"{name}_text"))
-        .when(kind == "number", js.number_as_written(line, _FIELDS[name]))
-        .when(kind == "boolean", "True")
+        F.when(type_of(name) == "string", text_of(name))
+        .when(type_of(name) == "number", js.field(quoted, fields.PATHS[name], "string"))
+        .when(type_of(name) == "boolean", "True")
     )
-
-
-def _epoch_seconds() -> Column:
-    kind, digits = F.col("time_type"), strip(F.col("time_text"))
-    # The pattern keeps out what only Spark's cast takes for a number, such as "1d" or "NaN".
-    return F.when(kind.isin("number", "boolean"), F.col("time").try_cast("double")).when(
-        (kind == "string") & digits.rlike(_DECIMAL_NUMBER), digits.try_cast("double")
-    )
-
-
-def _has_bad_metadata(document: Column) -> Column:
-    title, artist = F.col("title_type"), F.col("artist_type")
-    # A name can only be found inside an object, so the object itself rarely needs a look.
-    return F.when(
-        title.isNull() & artist.isNull(),
-        js.json_type(js.field(document, "track_metadata")) != "object",
-    ).otherwise((title != "string") | (artist != "string"))

@@ -1,36 +1,60 @@
-"""Declared columns of the tables. Every timestamp is a UTC wall-clock time without a zone."""
+"""The tables of the star schema and of the deliveries that feed it.
+
+Every timestamp is a UTC wall-clock time without a zone. A job that keeps a table of its own
+declares it beside its code.
+"""
+
+from typing import NamedTuple
+
+
+class Table(NamedTuple):
+    """A table's name and columns, the column it is partitioned by and the key it is upserted by."""
+
+    name: str
+    columns: str
+    partition: str | None = None
+    key: tuple[str, ...] = ()
+
+    def plus(self, columns: str) -> "Table":
+        """The same table with further columns."""
+        return self._replace(columns=f"{self.columns}, {columns}")
+
 
 LISTEN_TEXT_COLUMNS = ("user_id", "track_id", "track_name", "artist_name")
 LISTEN_COLUMNS = (*LISTEN_TEXT_COLUMNS, "listened_at")
-
 LISTEN = (
     "user_id string, track_id string, track_name string, artist_name string, "
     "listened_at timestamp_ntz"
 )
 
-TABLES = {
-    "listen_lines": "file_path string, line_no bigint, line_text string",
-    "listen_csv": "file_path string, record_no bigint, record_text string",
-    "stg_listens": LISTEN,
-    "stg_listens_dedup": LISTEN,
-    "dim_user": "user_sk bigint, user_id string, created_at timestamp_ntz",
-    "dim_track": (
-        "track_sk bigint, track_id string, track_name string, artist_name string, "
-        "created_at timestamp_ntz"
-    ),
-    "fact_listen": (
-        "listen_sk bigint, user_sk bigint, track_sk bigint, listened_at timestamp_ntz, "
-        "ingestion_ts timestamp_ntz"
-    ),
-    "parsed_lines": (
-        "part_no int, split_start bigint, position bigint, reason string, line_text string, "
-        + LISTEN
-    ),
-    "rejected_lines": "file_path string, line_no bigint, reason string, line_text string",
-    "load_log": (
-        "file_path string, num_lines bigint, num_written bigint, num_skipped bigint, "
-        "num_staged bigint, new_users bigint, new_tracks bigint, new_facts bigint"
-    ),
-}
-
-SURROGATE_KEYS = {"dim_user": "user_sk", "dim_track": "track_sk", "fact_listen": "listen_sk"}
+LISTEN_LINES = Table("listen_lines", "file_path string, line_no bigint, line_text string")
+LISTEN_CSV = Table("listen_csv", "file_path string, record_no bigint, record_text string")
+
+PARSED_LISTENS = Table("parsed_listens", f"file_path string, line_no bigint, {LISTEN}")
+STG_LISTENS = Table("stg_listens", LISTEN)
+STG_LISTENS_DEDUP = Table("stg_listens_dedup", LISTEN)
+
+DIM_USER = Table("dim_user", "user_sk bigint, user_id string, created_at timestamp_ntz")
+DIM_TRACK = Table(
+    "dim_track",
+    "track_sk bigint, track_id string, track_name string, artist_name string, "
+    "created_at timestamp_ntz",
+)
+FACT_LISTEN = Table(
+    "fact_listen",
+    "listen_sk bigint, user_sk bigint, track_sk bigint, listened_at timestamp_ntz, "
+    "ingestion_ts timestamp_ntz, listen_month date",
+    partition="listen_month",
+)
+
+REJECTED_LINES = Table(
+    "rejected_lines", "file_path string, line_no bigint, reason string, line_text string"
+)
+LOAD_LOG = Table(
+    "load_log",
+    "file_path string, num_lines bigint, num_written bigint, num_skipped bigint, "
+    "num_staged bigint, new_users bigint, new_tracks bigint, new_facts bigint",
+)
+
+SURROGATE_KEYS = {DIM_USER: "user_sk", DIM_TRACK: "track_sk", FACT_LISTEN: "listen_sk"}
+WAREHOUSE_TABLES = (STG_LISTENS, STG_LISTENS_DEDUP, *SURROGATE_KEYS, REJECTED_LINES, LOAD_LOG)

@@ -1,12 +1,44 @@
 """Small metadata operations on any file system that Spark can reach."""
 
 import re
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class FileInfo(NamedTuple):
+    """One file: its full path, the same as Spark's `_metadata.file_path`, its size and age."""
+
+    path: str
+    uri: str
+    size: int
+    modified: int
+
+
+class TemporaryFolder:
+    """A folder that this object creates, and that goes when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._filesystem, self._location = _open(spark, path)
+        if self._filesystem.exists(self._location):
+            raise FileExistsError(path)
+        self._filesystem.mkdirs(self._location)
+        self._filesystem.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._filesystem.delete(self._location, True)
+        self._filesystem.cancelDeleteOnExit(self._location)
+
+
+def _hadoop_path(spark: SparkSession):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+
 def _open(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _hadoop_path(spark)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -33,36 +65,43 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed again when this application ends."""
-    filesystem, location = _open(spark, path)
-    if filesystem.exists(location):
-        raise FileExistsError(path)
-    filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names in a folder that match a glob pattern; none if it does not exist."""
+    filesystem, location = _open(spark, f"{literal(folder)}/{pattern}")
+    return sorted(status.getPath().getName() for status in filesystem.globStatus(location) or [])
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
-    filesystem, location = _open(spark, folder)
-    if not filesystem.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
+def walk(spark: SparkSession, path: str, enters: Callable[[str], bool]) -> Iterator[FileInfo]:
+    """The file at `path`, or those in it and in the subfolders whose name passes `enters`."""
+    filesystem, location = _open(spark, path)
+    parse, pending = _hadoop_path(spark), [location]
+    while pending:
+        for status in filesystem.listStatus(pending.pop()):
+            found = status.getPath()
+            if status.isFile():
+                full_path = found.toString()
+                uri = parse(full_path).toUri().toString()
+                yield FileInfo(full_path, uri, status.getLen(), status.getModificationTime())
+            elif enters(found.getName()):
+                pending.append(found)
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file or folder a new path whose parent exists."""
+    """Give a file or folder a path that is still free and whose parent exists."""
     filesystem, location = _open(spark, source)
-    if not filesystem.rename(location, _open(spark, target)[1]):
+    destination = _hadoop_path(spark)(target)
+    if filesystem.exists(destination):
+        raise FileExistsError(target)
+    if not filesystem.rename(location, destination):
         raise OSError(f"could not rename {source} to {target}")
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small text file."""
+def read_bytes(spark: SparkSession, path: str, at_most: int = 2**30) -> bytes:
+    """The content of a small file, or the start of any."""
     filesystem, location = _open(spark, path)
     stream = filesystem.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readNBytes(at_most))
     finally:
         stream.close()
 
@@ -71,7 +110,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that appears whole or not at all."""
     draft = f"{path}.draft"
     filesystem, location = _open(spark, draft)
-    stream = filesystem.create(location, True)
+    stream = filesystem.create(location, False)
     try:
         stream.write(text.encode())
     finally:

@@ -1,11 +1,18 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from playlog.sources import filesystem
+from playlog.sources.filesystem import TemporaryFolder
+
+_short_lived: ContextVar[list[TemporaryFolder] | None] = ContextVar("short_lived", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -22,9 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Create a folder of its own in the shared folder; it lasts as long as the application."""
-    folder = f"{shared_folder(spark)}/playlog-{uuid4().hex}"
-    filesystem.make_temporary_folder(spark, folder)
-    return folder
+    return _new_folder(spark).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -34,6 +39,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     true size from which Spark can decide whether to broadcast.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _new_folder(spark)
+    if (folders := _short_lived.get()) is not None:
+        folders.append(folder)
+    rows.write.parquet(f"{folder.path}/rows")
+    return spark.read.schema(rows.schema).parquet(filesystem.literal(f"{folder.path}/rows"))
+
+
+def materialize_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize`, and the values of some aggregates over the rows from the same pass."""
+    observed = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return materialize(rows.observe(observed, *named)), observed.get
+
+
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """Free the tables that are materialized within the block as soon as it ends."""
+    folders: list[TemporaryFolder] = []
+    token = _short_lived.set(folders)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
+    return TemporaryFolder(spark, f"{shared_folder(spark)}/playlog-{uuid4().hex}")

@@ -1,40 +1,37 @@
-"""Reading tables by name, from a warehouse or from a folder of `<name>.parquet` tables."""
+"""Reading tables from a location: a warehouse, or a folder of `<name>.parquet` tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlog.schemas import TABLES
+from playlog.plans.star import Star
+from playlog.schemas import DIM_TRACK, DIM_USER, FACT_LISTEN, Table
 from playlog.sources import filesystem
-from playlog.sources.scratch import scratch_folder
-from playlog.sources.warehouse import PUBLISHED_BY, Warehouse, read_plain_table
+from playlog.sources.warehouse import Warehouse, read_plain_table
 
+# A stream works off a backlog in batches of this size, so that it keeps what it has done.
+BATCH_BYTES = 256 * 2**30
 
-def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """A table with its declared columns."""
-    if name in PUBLISHED_BY and Warehouse.exists(spark, location):
-        return Warehouse(spark, location).table(name)
-    return read_plain_table(spark, location, name)
-
+# File streams ignore files that are a week older than the newest, unless told otherwise.
+ANY_FILE_AGE = "36500d"
 
-def stream_table(
-    spark: SparkSession, folder: str, name: str, batch_bytes: int = 256 * 2**30
-) -> DataFrame:
-    """The files of `<folder>/<name>.parquet` as a stream, at most `batch_bytes` at a time."""
-    # As a pattern the path may be a folder or a single file; otherwise it must be a folder.
-    pattern = f"{filesystem.literal(folder)}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(TABLES[name])
-    return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d").parquet(pattern)
 
+def read_table(spark: SparkSession, location: str, table: Table) -> DataFrame:
+    """A table with its declared columns."""
+    if Warehouse.exists(spark, location):
+        return Warehouse(spark, location).read(table)
+    return read_plain_table(spark, location, table)
 
-def output_path(spark: SparkSession, output: str | None, name: str) -> str:
-    """Where a job keeps its table `name`: inside `output`, or in a scratch folder without one.
 
-    A job only ever replaces this subfolder, never anything else in `output`.
-    """
-    return f"{output or scratch_folder(spark)}/{name}"
+def read_star(spark: SparkSession, location: str) -> Star:
+    """Both dimensions and the facts, from a warehouse all as of the same moment."""
+    tables = (DIM_USER, DIM_TRACK, FACT_LISTEN)
+    if Warehouse.exists(spark, location):
+        return Star(*map(Warehouse(spark, location).read, tables))
+    return Star(*(read_plain_table(spark, location, table) for table in tables))
 
 
-def replace_table(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write a job's Parquet table in place of its earlier content and read it back."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.literal(path))
+def stream_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """The files that arrive in `<folder>/<name>.parquet` as a stream."""
+    # As a pattern the path may be a folder or a single file; otherwise it must be a folder.
+    pattern = f"{filesystem.literal(folder)}/{{{table.name}.parquet}}"
+    reader = spark.readStream.schema(table.columns)
+    return reader.options(maxBytesPerTrigger=BATCH_BYTES, maxFileAge=ANY_FILE_AGE).parquet(pattern)

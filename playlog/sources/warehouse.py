@@ -1,122 +1,85 @@
-"""The star schema as Parquet folders, one per table and load.
+"""The star schema, its staging tables and its load logs at one location."""
 
-    <location>/<table>/load_id=<id>/...   the rows that one load wrote
-    <location>/_journal/...               the stages that each load has finished
-
-A load's folder counts as part of its table only once the journal holds the stage that wrote
-it. That gives all-or-nothing appends on plain Parquet: an interrupted stage is invisible, and
-running it again rewrites nothing but its own folder.
-"""
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.functions.times import month_of
-from playlog.schemas import SURROGATE_KEYS, TABLES
+from playlog.schemas import FACT_LISTEN, SURROGATE_KEYS, WAREHOUSE_TABLES, Table
 from playlog.sources import filesystem
-from playlog.sources.journal import Journal
-
-# The stages whose journal entry makes a load's rows part of each table.
-PUBLISHED_BY = {
-    "stg_listens": ("load",),
-    "stg_listens_dedup": ("dedup",),
-    "dim_user": ("dimensions", "users"),
-    "dim_track": ("dimensions", "tracks"),
-    "fact_listen": ("facts",),
-    "rejected_lines": ("report",),
-    "load_log": ("report",),
-}
-
-# These hold the latest load only; all other tables accumulate.
-STAGING_TABLES = ("stg_listens", "stg_listens_dedup")
+from playlog.sources.store import Step, Store
 
 
-def read_plain_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_plain_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read `<folder>/<name>.parquet`; facts get the `listen_month` they have in a warehouse."""
-    rows = spark.read.schema(TABLES[name]).parquet(filesystem.literal(f"{folder}/{name}.parquet"))
-    return rows.withColumn("listen_month", month_of("listened_at")) if name == "fact_listen" else rows
-
-
-class Warehouse:
-    """Reads and writes the tables at one location. Only one load may write at a time."""
+    path = filesystem.literal(f"{folder}/{table.name}.parquet")
+    rows = spark.read.schema(table.columns).parquet(path)
+    if table == FACT_LISTEN:
+        rows = rows.withColumn("listen_month", month_of("listened_at"))
+    return rows
 
-    def __init__(self, spark: SparkSession, location: str):
-        self.spark = spark
-        self.location = location
-        self.journal = Journal(spark, f"{location}/_journal")
 
-    @staticmethod
-    def exists(spark: SparkSession, location: str) -> bool:
-        """Whether `location` holds a warehouse."""
-        return filesystem.exists(spark, f"{location}/_journal")
+class Warehouse(Store):
+    """A store that hands out surrogate keys and may continue from tables kept elsewhere."""
 
     def create_tables(self) -> None:
         """Create the tables that are missing and keep those that exist."""
-        present = filesystem.list_names(self.spark, self.location)
-        for name in PUBLISHED_BY:
-            if name not in present:
-                filesystem.make_folder(self.spark, f"{self.location}/{name}")
+        if not self.find("create"):
+            with self.step("create"):
+                for table in WAREHOUSE_TABLES:
+                    filesystem.make_folder(self.spark, f"{self.location}/{table.name}")
 
-    def adopt(self, tables: str) -> None:
-        """Start from the dimension and fact tables in another folder, without copying them.
+    def adopt(self, tables: str) -> "Warehouse":
+        """Start from the plain dimension and fact tables in another folder, without copying them.
 
         They are read in place from then on and never written to.
         """
         tables = filesystem.qualified(self.spark, tables)
-        if self._adopted_folder() == tables:
-            return
-        if self.journal.entries():
-            raise ValueError(f"{self.location} is already in use and cannot adopt {tables}")
-        self.journal.record("initial", "adopt", {"tables": tables})
-
-    def table(self, name: str) -> DataFrame:
-        """The published rows of a table. Facts also carry their partition, `listen_month`."""
-        load_ids = [entry.load_id for entry in self.journal.entries(*PUBLISHED_BY[name])]
-        rows = self.loaded_rows(name, load_ids[-1:] if name in STAGING_TABLES else load_ids)
-        rows = rows.drop("load_id", "file_no")
-        adopted = self._adopted_folder() if name in SURROGATE_KEYS else None
-        return rows.unionByName(read_plain_table(self.spark, adopted, name)) if adopted else rows
-
-    def loaded_rows(self, name: str, load_ids: list[str]) -> DataFrame:
-        """The rows that some loads wrote, with the `load_id` and `file_no` that brought them."""
-        schema = f"{TABLES[name]}, file_no int, load_id string"
-        if name == "fact_listen":
-            schema += ", listen_month date"
-        if not load_ids:
-            return self.spark.range(1).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>"))).limit(0)
-        folders = [filesystem.literal(self._folder(name, load_id)) for load_id in load_ids]
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.location}/{name}")
-        return reader.parquet(*folders)
-
-    def write(self, name: str, load_id: str, rows: DataFrame) -> None:
-        """Write one load's rows of a table, in place of any earlier attempt."""
-        if name == "fact_listen":
-            writer = rows.withColumn("listen_month", month_of("listened_at")).write
-            writer = writer.partitionBy("listen_month").option("partitionOverwriteMode", "static")
-        else:
-            writer = rows.write
-        writer.mode("overwrite").parquet(self._folder(name, load_id))
-
-    def last_key(self, name: str) -> int:
+        if self._adopted != tables:
+            own_folder = filesystem.qualified(self.spark, self.location)
+            if tables == own_folder or Store.exists(self.spark, tables):
+                raise ValueError(f"only another folder of plain tables can be adopted: {tables}")
+            if self._adopted or any(self.folders(table.name) for table in SURROGATE_KEYS):
+                raise ValueError(f"{self.location} already has rows and cannot adopt {tables}")
+            with self.step("adopt") as step:
+                step.details["tables"] = tables
+            self._adopted = tables
+        return self
+
+    def read(self, table: Table) -> DataFrame:
+        """The current rows of a table, adopted ones included."""
+        if not self._adopted or table not in SURROGATE_KEYS:
+            return super().read(table)
+        return super().read(table).unionByName(read_plain_table(self.spark, self._adopted, table))
+
+    def is_blank(self, table: Table) -> bool:
+        """Whether a table is known to be empty without reading it."""
+        return not self._adopted and not self.folders(table.name)
+
+    def last_key(self, table: Table) -> int:
         """The largest surrogate key of a table, 0 if it is empty.
 
-        Loads record it as they publish, so only adopted tables are ever scanned for it.
+        Loads record it as they go, so only adopted tables are ever scanned for it.
         """
-        entries = self.journal.entries(*PUBLISHED_BY[name])
-        if entries:
-            return self.journal.details(entries[-1])[name]
-        if not self._adopted_folder():
+        if folders := self.folders(table.name):
+            latest = next(entry for entry in self.entries if folders[-1].endswith(entry.attempt))
+            return self.details(latest)[f"last_{SURROGATE_KEYS[table]}"]
+        if not self._adopted:
             return 0
-        return self.table(name).agg(F.max(SURROGATE_KEYS[name])).first()[0] or 0
-
-    def register_views(self) -> None:
-        """Make the tables available to `spark.sql` under their own names."""
-        for name in PUBLISHED_BY:
-            self.table(name).createOrReplaceTempView(name)
+        return self.read(table).agg(F.max(SURROGATE_KEYS[table])).first()[0] or 0
 
-    def _folder(self, name: str, load_id: str) -> str:
-        return f"{self.location}/{name}/load_id={load_id}"
+    @staticmethod
+    def record_last_key(step: Step, table: Table, key: int) -> None:
+        """Note the largest key that a table has after a step. Every step that adds rows must."""
+        step.details[f"last_{SURROGATE_KEYS[table]}"] = key
 
-    def _adopted_folder(self) -> str | None:
-        entry = self.journal.find("initial", "adopt")
-        return self.journal.details(entry)["tables"] if entry else None
+    def register_views(self) -> None:
+        """Make the tables, as they are now, available to `spark.sql` under their own names."""
+        for table in WAREHOUSE_TABLES:
+            self.read(table).createOrReplaceTempView(table.name)
+
+    @cached_property
+    def _adopted(self) -> str | None:
+        entry = self.find("adopt")
+        return self.details(entry)["tables"] if entry else None
