@@ -1,44 +1,57 @@
 """What is played most: overall, per week, per user and after a given track.
 
-All count plays rather than fact rows, and break ties by the smaller id or name.
+All count plays or listeners rather than fact rows, and break ties by the smaller id or name.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlog.functions.times import week_of
-from playlog.operators.ranking import top_per_group, top_with_share
-from playlog.operators.sequences import SESSION_PAUSE_SECONDS, with_following
+from playlog.operators.ranking import top_per_group, value_at_place, with_share
+from playlog.operators.sequences import SESSION_PAUSE_SECONDS, count_moves
+from playlog.plans.star import Star
+from playlog.sources.scratch import materialize
 from playlog.sources.tables import read_star
 
 
 def top_tracks(spark: SparkSession, location: str, limit: int = 100) -> DataFrame:
-    """The most played tracks, with their listeners and under their first stored spelling."""
-    star, order = read_star(spark, location), [F.desc("num_plays"), "track_id"]
-    return (
-        star.track_plays()
-        .groupBy(F.col("track_key").alias("track_sk"))
-        .agg(F.count("*").alias("num_plays"), F.count_distinct("user_id").alias("num_listeners"))
-        .join(star.tracks, "track_sk")
-        .orderBy(*order)
-        .limit(limit)
-        .select(
-            F.row_number().over(Window.orderBy(*order)).alias("chart_rank"),
-            "track_id",
-            "track_name",
-            "artist_name",
-            "num_plays",
-            "num_listeners",
-        )
+    """The most played tracks, with their listeners and under their first stored spelling.
+
+    Telling plays apart takes a shuffle of their facts, whereas listens can be counted in place
+    and are never fewer. So plays are counted only for the tracks whose listens reach a bar, and
+    the chart is exact once its last place has that many plays.
+    """
+    star = read_star(spark, location)
+    by_key = materialize(star.facts.groupBy("track_sk").count().join(star.track_keys(), "track_sk"))
+    listens = by_key.groupBy("track_key").agg(F.sum("count").alias("num_listens"))
+
+    def count_from(bar: float) -> DataFrame:
+        contenders = listens.where(F.col("num_listens") >= bar)
+        return _count_plays(star, materialize(by_key.join(contenders, "track_key", "left_semi")))
+
+    first_bar = value_at_place(listens, "num_listens", limit) * 0.75
+    plays = count_from(first_bar)
+    if (last_place := value_at_place(plays, "num_plays", limit)) < first_bar:
+        plays = count_from(last_place)
+
+    order = [F.desc("num_plays"), "track_id"]
+    chart = plays.join(star.tracks, "track_sk").orderBy(*order).limit(limit)
+    return chart.select(
+        F.row_number().over(Window.orderBy(*order)).alias("chart_rank"),
+        "track_id",
+        "track_name",
+        "artist_name",
+        "num_plays",
+        "num_listeners",
     )
 
 
 def weekly_artist_chart(spark: SparkSession, location: str, places: int = 10) -> DataFrame:
     """Each week's most played artists, with their place in the chart of the week before."""
-    plays = (
-        read_star(spark, location)
-        .artist_plays()
-        .groupBy(week_of("listened_at").alias("week_start"), "artist_name")
+    star = read_star(spark, location)
+    plays = star.with_artist_name(
+        star.plays("artist_key")
+        .groupBy(week_of("listened_at").alias("week_start"), "artist_key")
         .agg(F.count("*").alias("num_plays"))
     )
     order = [F.desc("num_plays"), "artist_name"]
@@ -49,26 +62,60 @@ def weekly_artist_chart(spark: SparkSession, location: str, places: int = 10) ->
     return chart.select("week_start", "chart_rank", "artist_name", "num_plays", previous)
 
 
+def rising_artists(
+    spark: SparkSession, location: str, places: int = 10, weeks: int = 4
+) -> DataFrame:
+    """Each week's artists whose audience grew most against their own `weeks` before.
+
+    The `rise` is the gain in listeners over what chance would cause, which goes with the square
+    root of the usual number. So a small artist can outrank the large ones that fill every chart.
+    """
+    star, listeners, usual = read_star(spark, location), "num_listeners", F.col("usual_listeners")
+    of_artist = Window.partitionBy("artist_key").orderBy(F.unix_date("week_start"))
+    before = F.zeroifnull(F.sum(listeners).over(of_artist.rangeBetween(-7 * weeks, -7)))
+    rising = star.with_artist_name(
+        star.listens("artist_key")
+        .where(F.col("artist_key").isNotNull())
+        .groupBy(week_of("listened_at").alias("week_start"), "artist_key")
+        .agg(F.count_distinct("user_key").alias(listeners))
+        .withColumn("usual_listeners", before / weeks)
+        .withColumn("rise", (F.col(listeners) - usual) / F.sqrt(usual + 1))
+        .where(F.col("rise") > 0)
+    )
+    order = [F.desc("rise"), "artist_name"]
+    chart = top_per_group(rising, ["week_start"], order, places, "rise_rank")
+    return chart.select("week_start", "rise_rank", "artist_name", listeners, usual, "rise")
+
+
 def top_artists_per_user(spark: SparkSession, location: str, artists: int = 3) -> DataFrame:
     """Each user's most played artists and their share of that user's plays."""
-    plays = read_star(spark, location).plays_per_user_and_artist()
-    top = top_with_share(plays, "user_id", "artist_name", "num_plays", artists, "artist_rank")
-    return top.select("user_id", "artist_rank", "artist_name", "num_plays", "share")
+    star, order = read_star(spark, location), [F.desc("num_plays"), "artist_name"]
+    plays = materialize(star.plays_per_user("artist_key"))
+    top = top_per_group(star.with_artist_name(plays), ["user_key"], order, artists, "artist_rank")
+    return star.with_user_id(with_share(top, plays, "user_key", "num_plays"), "user_key").select(
+        "user_id", "artist_rank", "artist_name", "num_plays", "share"
+    )
 
 
 def next_track_transitions(
     spark: SparkSession, location: str, tracks: int = 3, max_pause: int = SESSION_PAUSE_SECONDS
 ) -> DataFrame:
     """For each track, the other tracks most often played right after it, and their share."""
-    star = read_star(spark, location)
-    moves = (
-        with_following(star.timeline("track_key"), "track_key", max_pause)
-        .where(F.col("track_key") != F.col("following"))
-        .groupBy("track_key", "following")
-        .agg(F.count("*").alias("num_transitions"))
+    star, order = read_star(spark, location), [F.desc("moves"), "next_track_id"]
+    moves = materialize(count_moves(star.timeline("track_key"), "track_key", max_pause))
+    named = star.with_track_id(moves, "target", "next_track_id")
+    top = top_per_group(named, ["source"], order, tracks, "next_rank")
+    return star.with_track_id(with_share(top, moves, "source", "moves"), "source").select(
+        "track_id", "next_rank", "next_track_id", F.col("moves").alias("num_transitions"), "share"
     )
-    named = star.with_track_id(moves, "following", "next_track_id")
-    top = top_with_share(named, "track_key", "next_track_id", "num_transitions", tracks, "next_rank")
-    return star.with_track_id(top).select(
-        "track_id", "next_rank", "next_track_id", "num_transitions", "share"
+
+
+def _count_plays(star: Star, spellings: DataFrame) -> DataFrame:
+    """`num_plays` and `num_listeners` of some tracks, under the `track_sk` of their first row."""
+    return materialize(
+        star.with_user_id(star.facts.join(spellings, "track_sk"))
+        .select(F.col("track_key").alias("track_sk"), "user_id", "listened_at")
+        .distinct()
+        .groupBy("track_sk")
+        .agg(F.count("*").alias("num_plays"), F.count_distinct("user_id").alias("num_listeners"))
     )

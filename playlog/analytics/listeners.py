@@ -23,9 +23,9 @@ def user_listening_summary(spark: SparkSession, location: str) -> DataFrame:
         F.max("listened_at").alias("last"),
     )
     volume = (
-        star.users.join(days, "user_sk", "left")
-        .repartition("user_id")
-        .groupBy("user_id")
+        star.user_keys()
+        .join(days, "user_sk", "left")
+        .groupBy("user_key")
         .agg(
             F.sum("listens").alias("num_listens"),
             F.count_distinct("day").alias("active_days"),
@@ -34,17 +34,13 @@ def user_listening_summary(spark: SparkSession, location: str) -> DataFrame:
         )
     )
     tracks = (
-        star.track_plays()
-        .groupBy("user_id")
+        star.plays("track_key")
+        .groupBy("user_key")
         .agg(F.count("*").alias("num_plays"), F.count_distinct("track_key").alias("num_tracks"))
     )
-    artists = (
-        star.listens("artist_name")
-        .groupBy("user_id")
-        .agg(F.count_distinct("artist_name").alias("num_artists"))
-    )
-    profile = volume.join(tracks, "user_id", "left").join(artists, "user_id", "left").fillna(0)
-    return profile.select(
+    artists = star.heard("artist_key").groupBy("user_key").agg(F.count("*").alias("num_artists"))
+    profile = volume.join(tracks, "user_key", "left").join(artists, "user_key", "left").fillna(0)
+    return star.with_user_id(profile, "user_key").select(
         "user_id",
         "num_listens",
         "num_plays",
@@ -58,15 +54,15 @@ def user_listening_summary(spark: SparkSession, location: str) -> DataFrame:
 
 def monthly_track_discovery(spark: SparkSession, location: str) -> DataFrame:
     """Each user's plays and tracks per month, and how many of the tracks were new to them."""
-    first_month = F.min("listen_month").over(Window.partitionBy("user_id", "track_key"))
-    so_far = Window.partitionBy("user_id").orderBy("listen_month")
-    return (
-        read_star(spark, location)
-        .track_plays()
-        .groupBy("user_id", "track_key", month_of("listened_at").alias("listen_month"))
+    star = read_star(spark, location)
+    of_track = Window.partitionBy("track_key", "user_key").orderBy("listen_month")
+    so_far = Window.partitionBy("user_key").orderBy("listen_month")
+    months = (
+        star.plays("track_key")
+        .groupBy("user_key", "track_key", month_of("listened_at").alias("listen_month"))
         .count()
-        .withColumn("is_new", F.col("listen_month") == first_month)
-        .groupBy("user_id", "listen_month")
+        .withColumn("is_new", F.lag("listen_month").over(of_track).isNull())
+        .groupBy("user_key", "listen_month")
         .agg(
             F.sum("count").alias("num_plays"),
             F.count("*").alias("num_tracks"),
@@ -74,6 +70,7 @@ def monthly_track_discovery(spark: SparkSession, location: str) -> DataFrame:
         )
         .withColumn("tracks_so_far", F.sum("new_tracks").over(so_far))
     )
+    return star.with_user_id(months, "user_key").select("user_id", *months.columns[1:])
 
 
 def longest_listening_streaks(spark: SparkSession, location: str) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.functions.ratios import percentage
-from playlog.functions.times import midnight
 from playlog.operators.joins import union_all
 from playlog.operators.ranking import first_per_group, top_per_group
 from playlog.operators.rolling import on_days_with_listens, on_every_day, rolling_users
-from playlog.sources.scratch import materialize
+from playlog.plans.star import Star
+from playlog.sources.scratch import materialize, materialize_with
 from playlog.sources.tables import read_star
 
 TOP_USERS = 10
@@ -27,30 +27,14 @@ def top_users_by_listens(spark: SparkSession, location: str, limit: int = TOP_US
 
 def users_listening_on_day(spark: SparkSession, location: str, day: date = REPORT_DAY) -> DataFrame:
     """How many different users listened on one UTC day."""
-    star, time = read_star(spark, location), F.col("listened_at")
-    on_day = (time >= midnight(day)) & (time < midnight(day + timedelta(days=1)))
-    facts = star.facts.where(on_day & (F.col("listen_month") == day.replace(day=1)))
-    listeners = star.with_user_id(facts.select("user_sk").distinct())
+    star = read_star(spark, location).since(day).before(day + timedelta(days=1))
+    listeners = star.with_user_id(star.facts.select("user_sk").distinct())
     return listeners.agg(F.count_distinct("user_id").alias("num_users"))
 
 
 def first_song_per_user(spark: SparkSession, location: str) -> DataFrame:
-    """Each user's earliest listen of a known track; ties go to the one stored first.
-
-    Joining every fact to dim_track would shuffle the whole table, so the earliest fact of each
-    key is found first. Only for the few whose track is then missing are all facts looked up.
-    """
-    star, order = read_star(spark, location), ["listened_at", "listen_sk"]
-    facts = star.facts.select("user_sk", "track_sk", *order)
-    tracks = star.tracks.select("track_sk", "track_name", "artist_name", F.lit(True).alias("known"))
-    earliest = materialize(first_per_group(facts, ["user_sk"], order).join(tracks, "track_sk", "left"))
-
-    found, unresolved = earliest.where("known"), earliest.where(F.isnull("known")).select("user_sk")
-    if not unresolved.isEmpty():
-        their_facts = facts.join(materialize(unresolved), "user_sk", "left_semi")
-        found = found.unionByName(their_facts.join(tracks, "track_sk"))
-    first = first_per_group(star.with_user_id(found), ["user_id"], order)
-    return first.select("user_id", "track_name", "artist_name", "listened_at")
+    """Each user's earliest listen of a known track; ties go to the one stored first."""
+    return earliest_songs(read_star(spark, location))
 
 
 def top_days_per_user(spark: SparkSession, location: str, days: int = TOP_DAYS) -> DataFrame:
@@ -63,7 +47,7 @@ def top_days_per_user(spark: SparkSession, location: str, days: int = TOP_DAYS)
 def rolling_active_users(
     spark: SparkSession, location: str, window_days: int = ACTIVE_DAYS
 ) -> DataFrame:
-    """For each day with listens, the users active in the week ending on it, as a share of dim_user."""
+    """For each day with listens, the users of the week ending on it and their share of dim_user."""
     star = read_star(spark, location)
     daily = on_days_with_listens(rolling_users(star.user_days(), {"active": window_days}))
     return with_active_share(daily, star.users.agg(F.count("*")).scalar()).orderBy("listen_date")
@@ -78,6 +62,28 @@ def rolling_active_users_dense(
     return with_active_share(daily, F.col("all_users")).orderBy("listen_date")
 
 
+def earliest_songs(star: Star) -> DataFrame:
+    """Each user's first song.
+
+    Joining every fact to dim_track would shuffle the whole table, so the earliest fact of each
+    key is found first. Only for the few whose track is then missing are all facts looked up.
+    """
+    order = ["listened_at", "listen_sk"]
+    facts = star.facts.select("user_sk", "track_sk", *order)
+    tracks = star.tracks.select("track_sk", "track_name", "artist_name", F.lit(True).alias("known"))
+    earliest, seen = materialize_with(
+        first_per_group(facts, ["user_sk"], order).join(tracks, "track_sk", "left"),
+        unresolved=F.count_if(F.isnull("known")),
+    )
+    found = earliest.where("known")
+    if seen["unresolved"]:
+        unresolved = materialize(earliest.where(F.isnull("known")).select("user_sk"))
+        their_facts = facts.join(unresolved, "user_sk", "left_semi")
+        found = found.unionByName(their_facts.join(tracks, "track_sk"))
+    first = first_per_group(star.with_user_id(found), ["user_id"], order)
+    return first.select("user_id", "track_name", "artist_name", "listened_at")
+
+
 def with_active_share(daily: DataFrame, users: Column, halves_to_even: bool = False) -> DataFrame:
     """Present each day's `active` count and its percentage of `users`."""
     return daily.select(

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlog.analytics.questions import ACTIVE_DAYS
+from playlog.analytics.questions import ACTIVE_DAYS, earliest_songs
 from playlog.crosscheck.raw_questions import TABLE_ORDER, as_tallies, first_songs
 from playlog.functions.text import normalise_name, null_if_token
 from playlog.functions.times import day_of, seconds_interval
@@ -20,30 +20,23 @@ from playlog.operators.rolling import on_days_with_listens, rolling_users
 from playlog.plans import staging
 from playlog.plans.fields import select_from_fields
 from playlog.plans.raw import is_usable, lenient_columns, read_leniently
+from playlog.plans.star import Star
 from playlog.plans.validation import is_accepted, validated_columns
-from playlog.schemas import LISTEN_COLUMNS, LISTEN_LINES
+from playlog.schemas import LISTEN_COLUMNS
 from playlog.sources.scratch import materialize
-from playlog.sources.tables import read_star, read_table
+from playlog.sources.tables import read_listen_lines, read_star
 
 _SONG = ("track_name", "artist_name")
 
 
-class _Sides(NamedTuple):
-    """Raw listens; stored ones, one per fact with a `key_order`; and their users and times."""
-
-    raw: DataFrame
-    stored: DataFrame
-    stored_times: DataFrame
-
-
 def crosscheck_user_counts(
     spark: SparkSession, location: str, warehouse: str | None = None
 ) -> DataFrame:
     """Each user's raw and stored listens. Dropped repeats lower the latter, spellings raise it."""
-    sides = _read_sides(spark, location, warehouse)
-    raw = sides.raw.groupBy("user_id").agg(F.count("*").alias("raw_listens"))
-    stored = sides.stored.groupBy("user_id").agg(F.count("*").alias("stored_listens"))
-    both = raw.join(stored, "user_id", "full").fillna(0)
+    raw, stored = _read_sides(spark, location, warehouse)
+    raw_counts = raw.groupBy("user_id").agg(F.count("*").alias("raw_listens"))
+    stored_counts = stored.counts().withColumnRenamed("num_listens", "stored_listens")
+    both = raw_counts.join(stored_counts, "user_id", "full").fillna(0)
     return both.withColumn("difference", F.col("stored_listens") - F.col("raw_listens"))
 
 
@@ -51,14 +44,12 @@ def crosscheck_first_songs(
     spark: SparkSession, location: str, warehouse: str | None = None
 ) -> DataFrame:
     """Whether each user's first song is the same on both sides, once the raw one is cleaned."""
-    sides = _read_sides(spark, location, warehouse)
-    order = ["listened_at", "key_order", *_SONG]
-    cleaned = (null_if_token(normalise_name(F.col(name))).alias(name) for name in _SONG)
-    raw = first_songs(as_tallies(sides.raw)).select(
-        "user_id", F.col("listened_at").alias("raw_listened_at"), F.struct(*cleaned).alias("raw")
-    )
-    stored = first_per_group(sides.stored, ["user_id"], order).select(
-        "user_id", F.col("listened_at").alias("stored_listened_at"), F.struct(*_SONG).alias("stored")
+    raw, stored = _read_sides(spark, location, warehouse)
+    cleaned = F.struct(*(null_if_token(normalise_name(F.col(name))).alias(name) for name in _SONG))
+    sent = first_songs(as_tallies(raw)).select("user_id", "listened_at", cleaned)
+    kept = stored.first_songs().select("user_id", "listened_at", F.struct(*_SONG))
+    both = sent.toDF("user_id", "raw_listened_at", "raw_song").join(
+        kept.toDF("user_id", "stored_listened_at", "stored_song"), "user_id", "full"
     )
     raw_time, stored_time = F.col("raw_listened_at"), F.col("stored_listened_at")
     same_second = (raw_time >= stored_time) & (raw_time < stored_time + seconds_interval(1))
@@ -66,10 +57,9 @@ def crosscheck_first_songs(
         F.when(stored_time.isNull(), "raw_only")
         .when(raw_time.isNull(), "stored_only")
         .when(~same_second, "other_time")
-        .when(F.col("raw") != F.col("stored"), "other_song")
+        .when(F.col("raw_song") != F.col("stored_song"), "other_song")
         .otherwise("same")
     )
-    both = raw.join(stored, "user_id", "full")
     return both.select("user_id", raw_time, stored_time, verdict.alias("verdict"))
 
 
@@ -77,7 +67,7 @@ def crosscheck_active_users(
     spark: SparkSession, location: str, warehouse: str | None = None, window_days: int = ACTIVE_DAYS
 ) -> DataFrame:
     """Active users on both sides for each day with a listen, and how many are on just one."""
-    sides = _read_sides(spark, location, warehouse)
+    raw, stored = _read_sides(spark, location, warehouse)
 
     def user_days(listens: DataFrame, side: str) -> DataFrame:
         counts_for = F.explode(F.lit([side, "either"])).alias("side")
@@ -86,7 +76,7 @@ def crosscheck_active_users(
     def active(side: str) -> Column:
         return F.sum(F.when(F.col("side") == side, F.col("active")).otherwise(0))
 
-    days = user_days(sides.raw, "raw").union(user_days(sides.stored_times, "stored")).distinct()
+    days = user_days(raw, "raw").union(user_days(stored.times(), "stored")).distinct()
     daily = (
         rolling_users(days, {"active": window_days}, by=["side"])
         .groupBy("listen_date")
@@ -100,26 +90,56 @@ def crosscheck_active_users(
     return on_days_with_listens(daily).drop("day_users")
 
 
-def _read_sides(spark: SparkSession, location: str, warehouse: str | None) -> _Sides:
-    lines = read_table(spark, location, LISTEN_LINES)
-    if warehouse is None:
-        return _preview_sides(lines)
-    star = read_star(spark, warehouse)
-    key_order = F.col("listen_sk").alias("key_order")
-    stored = star.listens(*_SONG).select("user_id", "listened_at", *_SONG, key_order)
-    return _Sides(read_leniently(lines).where(is_usable()), stored, star.with_user_id(star.facts))
+class _Loaded(NamedTuple):
+    """The stored side as a warehouse has it."""
+
+    star: Star
+
+    def counts(self) -> DataFrame:
+        return self.star.listens_per_user()
+
+    def first_songs(self) -> DataFrame:
+        return earliest_songs(self.star)
+
+    def times(self) -> DataFrame:
+        return self.star.with_user_id(self.star.facts)
+
 
+class _Preview(NamedTuple):
+    """The stored side as it follows from complete staged rows, without handing out any keys."""
 
-def _preview_sides(lines: DataFrame) -> _Sides:
-    """Read each line both ways in one parse, and give a staged listen one row per spelling."""
+    staged: DataFrame
+
+    def counts(self) -> DataFrame:
+        """Each distinct row becomes one fact per spelling of its track."""
+        spellings = self.staged.select("track_id", *_SONG).distinct().groupBy("track_id").count()
+        several = materialize(spellings.where(F.col("count") > 1))
+        facts = F.sum(F.coalesce("count", F.lit(1))).alias("num_listens")
+        rows = self.staged.distinct().join(several, "track_id", "left")
+        return rows.groupBy("user_id").agg(facts)
+
+    def first_songs(self) -> DataFrame:
+        """Facts of one instant are stored in the order of their track ids and then spellings."""
+        listens = self.staged.drop(*_SONG)
+        earliest = first_per_group(listens, ["user_id"], ["listened_at", "track_id"])
+        spellings = first_per_group(self.staged.select("track_id", *_SONG), ["track_id"], _SONG)
+        return lookup(earliest, spellings, "track_id")
+
+    def times(self) -> DataFrame:
+        return self.staged
+
+
+def _read_sides(
+    spark: SparkSession, location: str, warehouse: str | None
+) -> tuple[DataFrame, _Loaded | _Preview]:
+    lines = read_listen_lines(spark, location)
+    if warehouse is not None:
+        return read_leniently(lines).where(is_usable()), _Loaded(read_star(spark, warehouse))
+
+    # One parse serves both readings of a line.
     lenient = F.struct(*(column.alias(name) for name, column in lenient_columns().items()))
-    read = materialize(select_from_fields(lines, raw=lenient, **validated_columns()).drop("line_text"))
+    both_ways = select_from_fields(lines, raw=lenient, **validated_columns())
+    read = materialize(both_ways.drop("line_text"))
+    accepted = staging.with_nulls_for_tokens(read.where(is_accepted()).select(*LISTEN_COLUMNS))
     raw = read.select(*TABLE_ORDER, "raw.*").where(is_usable())
-
-    accepted = read.where(is_accepted()).select(*LISTEN_COLUMNS)
-    staged = staging.complete(staging.with_nulls_for_tokens(accepted))
-    spellings = staged.select("track_id", *_SONG).distinct()
-    stored = lookup(staged.distinct().drop(*_SONG), spellings, "track_id").select(
-        "user_id", "listened_at", F.col("track_id").alias("key_order"), *_SONG
-    )
-    return _Sides(raw, stored, staged)
+    return raw, _Preview(staging.complete(accepted))

@@ -22,13 +22,13 @@ from playlog.functions.times import day_of
 from playlog.operators.ranking import top_per_group
 from playlog.operators.rolling import on_every_day, rolling_users
 from playlog.plans.raw import is_usable, is_worth_reporting, read_leniently
-from playlog.schemas import LISTEN_LINES, Table
+from playlog.schemas import Table
 from playlog.session import concurrently
 from playlog.sources import landing
 from playlog.sources.lines import LINE_ORDER, number_lines, read_lines
 from playlog.sources.scratch import materialize
 from playlog.sources.store import Store
-from playlog.sources.tables import read_table
+from playlog.sources.tables import read_listen_lines
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +39,7 @@ TABLE_ORDER = ("file_path", "line_no")
 
 def raw_listens_load(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """The usable lines as uncleaned listens. The others, unless blank, are listed in `output`."""
-    lines = materialize(read_leniently(read_table(spark, location, LISTEN_LINES)).drop("line_text"))
+    lines = materialize(read_leniently(read_listen_lines(spark, location)).drop("line_text"))
     _report_unusable(lines.where(is_worth_reporting()), Store(spark, output))
     return lines.where(is_usable()).drop("problem")
 
@@ -115,7 +115,7 @@ def first_songs(tallies: DataFrame) -> DataFrame:
 
 
 def _tallies(spark: SparkSession, location: str) -> DataFrame:
-    return as_tallies(read_leniently(read_table(spark, location, LISTEN_LINES)).where(is_usable()))
+    return as_tallies(read_leniently(read_listen_lines(spark, location)).where(is_usable()))
 
 
 def _add_up(tallies: DataFrame, *by: str) -> DataFrame:

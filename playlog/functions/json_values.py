@@ -9,10 +9,8 @@ from uuid import uuid4
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-JSON_WHITE_SPACE = " \t\r\n"
-
 # Random, so that no line can imitate it.
-_END_MARKER = uuid4().hex[:16]
+_MARKER = f"end{uuid4().hex[:16]}"
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -20,8 +18,8 @@ _STRICT = {
     "columnNameOfCorruptRecord": "error",
 }
 
-_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*)'
 _NOT_PLAINLY_TEXT = r'\A(?:[\[{"]|(?:true|false|-?+\d[\d.eE+-]*+)\z)'
+_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*)'
 
 # JSON's name for a value, by the first two letters of the type that a variant gives it.
 _JSON_TYPES = {
@@ -43,8 +41,9 @@ def let_last_key_win(spark: SparkSession) -> None:
 
 def parse_typed(line: Column, fields: str) -> Column:
     """Parse a line against declared `fields`, for `typed_record`. Faster than `parse_document`."""
-    wrapped = F.concat(F.lit('{"items":['), line, F.lit(f',{{"end":"{_END_MARKER}"}}]}}'))
-    return F.from_json(wrapped, f"items array<struct<{fields}, end string>>, error string", _STRICT)
+    wrapped = F.concat(F.lit(f'{{"{_MARKER}":'), _with_marker(line), F.lit("}"))
+    schema = f"{_MARKER} array<struct<{fields}, {_MARKER} int>>, error string"
+    return F.from_json(wrapped, schema, _STRICT)
 
 
 def typed_record(parsed: Column) -> Column:
@@ -52,8 +51,8 @@ def typed_record(parsed: Column) -> Column:
 
     A string field also takes any other value, as its JSON text: see `is_plainly_text`.
     """
-    ends_in_time = F.get(parsed["items"], 1)["end"] == _END_MARKER
-    return F.when(parsed["error"].isNull() & ends_in_time, F.get(parsed["items"], 0))
+    ends_in_time = F.get(parsed[_MARKER], 1)[_MARKER].isNotNull()
+    return F.when(parsed["error"].isNull() & ends_in_time, F.get(parsed[_MARKER], 0))
 
 
 def is_plainly_text(text: Column) -> Column:
@@ -61,15 +60,20 @@ def is_plainly_text(text: Column) -> Column:
     return ~text.rlike(_NOT_PLAINLY_TEXT)
 
 
-def parse_document(line: Column) -> Column:
-    """Parse a line with all its types, for `is_one_object` and `field`; null if it is malformed."""
-    return F.try_parse_json(F.concat(F.lit("["), line, F.lit(f',"{_END_MARKER}"]')))
+def unpadded(line: Column) -> Column:
+    """The line without the white space that JSON allows at its ends."""
+    is_bare = line.startswith("{") & line.endswith("}")
+    return F.when(is_bare, line).otherwise(F.btrim(line, F.lit(" \t\r\n")))
+
+
+def parse_document(text: Column) -> Column:
+    """Parse an `unpadded` line with all its types, for `is_one_object` and `field`."""
+    return F.when(text.startswith("{"), F.try_parse_json(_with_marker(text)))
 
 
-def is_one_object(document: Column, line: Column) -> Column:
-    """Whether the whole line is exactly one JSON object."""
-    ends_in_time = F.try_variant_get(document, "$[1]", "string").eqNullSafe(_END_MARKER)
-    return ends_in_time & line.rlike(rf"\A[{JSON_WHITE_SPACE}]*+\{{")
+def is_one_object(document: Column) -> Column:
+    """Whether the whole line was exactly one JSON object."""
+    return F.try_variant_get(document, f"$[1].{_MARKER}", "variant").isNotNull()
 
 
 def field(document: Column, path: str = "", data_type: str = "variant") -> Column:
@@ -86,12 +90,16 @@ def json_type(value: Column) -> Column:
     return F.expr(f"map({entries})")[F.substring(F.schema_of_variant(value), 1, 2)]
 
 
-def with_quoted_numbers(line: Column) -> Column:
-    """The line with its numbers as strings, so that parsing keeps a spelling like 1.50 or 1e3."""
-    return F.regexp_replace(line, _STRING_OR_NUMBER, '"$1$2"')
+def number_as_written(text: Column, path: str) -> Column:
+    """A number in its own spelling, such as 1.50 or 1e3, which a variant forgets.
+
+    This parses the line again, so use it under a `when`.
+    """
+    quoted = F.regexp_replace(text, _STRING_OR_NUMBER, '"$1$2"')
+    return F.try_variant_get(F.try_parse_json(quoted), f"$.{path}", "string")
 
 
-def compact_text(line: Column, path: str) -> Column:
+def compact_text(text: Column, path: str) -> Column:
     """A value as compact JSON with its keys in their written order, which a variant forgets.
 
     This parses the line again, so use it under a `when`.
@@ -100,7 +108,11 @@ def compact_text(line: Column, path: str) -> Column:
     schema = "string"
     for step in reversed(steps):
         schema = f"struct<{step}: {schema}>"
-    value = F.from_json(line, schema)
+    value = F.from_json(text, schema)
     for step in steps:
         value = value[step]
     return value
+
+
+def _with_marker(line: Column) -> Column:
+    return F.concat(F.lit("["), line, F.lit(f',{{"{_MARKER}":0}}]'))

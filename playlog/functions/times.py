@@ -28,11 +28,6 @@ def from_epoch_micros(micros: Column) -> Column:
     return F.timestamp_add("MICROSECOND", micros, _epoch())
 
 
-def epoch_micros(time: Column | str) -> Column:
-    """Microseconds since the epoch."""
-    return F.timestamp_diff("MICROSECOND", _epoch(), time)
-
-
 def in_calendar(seconds: Column) -> Column:
     """Whether epoch seconds lie in the years 1 to 9999."""
     return (seconds >= FIRST_EPOCH_SECOND) & (seconds < END_EPOCH_SECOND)

@@ -7,8 +7,9 @@ from playlog.operators.communities import item_communities
 from playlog.operators.joins import lookup
 from playlog.operators.pagerank import pagerank
 from playlog.operators.ranking import top_per_group
-from playlog.operators.sequences import with_following
-from playlog.sources.scratch import materialize
+from playlog.operators.sequences import count_moves
+from playlog.operators.sizing import broadcast_if_small
+from playlog.sources.scratch import keeps_only_result, materialize
 from playlog.sources.tables import read_star
 
 # A user is a fan of this many artists, their most played.
@@ -22,65 +23,66 @@ def related_artists(
 
     What makes a fan also bounds the work: any user adds to at most 190 pairs of artists.
     """
-    plays = read_star(spark, location).plays_per_user_and_artist()
-    order = [F.desc("num_plays"), "artist_name"]
+    star = read_star(spark, location)
+    plays = star.with_artist_name(
+        star.plays_per_user("artist_key").withColumn("artist", F.col("artist_key"))
+    )
     favourites = materialize(
-        top_per_group(plays, ["user_id"], order, FAVOURITE_ARTISTS)
-        .groupBy("user_id")
-        .agg(F.sort_array(F.collect_list("artist_name")).alias("artists"))
+        top_per_group(plays, ["user_key"], [F.desc("num_plays"), "artist_name"], FAVOURITE_ARTISTS)
+        .groupBy("user_key")
+        .agg(F.sort_array(F.collect_list("artist")).alias("artists"))
         .select("artists")
     )
-    fans = favourites.select(F.explode("artists").alias("artist")).groupBy("artist").count()
+    each = favourites.select(F.explode("artists").alias("artist"))
+    fans = broadcast_if_small(materialize(each.groupBy("artist").count()))
     later = F.slice("artists", F.col("place") + 2, FAVOURITE_ARTISTS)
-    pairs = (
+    both_ways = (
         favourites.select("artists", F.posexplode("artists").alias("place", "a"))
         .select("a", F.explode(later).alias("b"))
         .groupBy("a", "b")
         .agg(F.count("*").alias("common_fans"))
         .where(F.col("common_fans") >= min_common_fans)
+        .join(fans.toDF("a", "fans_a"), "a")
+        .join(fans.toDF("b", "fans_b"), "b")
+        .selectExpr(
+            "stack(2, a, b, b, a) AS (artist_key, other)",
+            "common_fans",
+            "common_fans / (fans_a + fans_b - common_fans) AS similarity",
+        )
     )
-    with_fans = lookup(lookup(pairs, fans.toDF("a", "fans_a"), "a"), fans.toDF("b", "fans_b"), "b")
-    both_ways = with_fans.selectExpr(
-        "stack(2, a, b, b, a) AS (artist_name, related_artist)",
-        "common_fans",
-        "common_fans / (fans_a + fans_b - common_fans) AS similarity",
-    )
+    named = star.with_artist_name(both_ways, "other", "related_artist")
     order = [F.desc("similarity"), "related_artist"]
-    return top_per_group(both_ways, ["artist_name"], order, related, "related_rank").select(
+    closest = top_per_group(named, ["artist_key"], order, related, "related_rank")
+    return star.with_artist_name(closest).select(
         "artist_name", "related_rank", "related_artist", "common_fans", "similarity"
     )
 
 
+@keeps_only_result
 def artist_flow_rank(spark: SparkSession, location: str) -> DataFrame:
-    """PageRank of artists, to within 1%, over listeners' moves from one to the next in a session."""
-    moves = (
-        with_following(read_star(spark, location).timeline("artist_name"), "artist_name")
-        .toDF("source", "target")
-        .where(F.col("source") != F.col("target"))
-        .groupBy("source", "target")
-        .agg(F.count("*").alias("weight"))
-    )
-    return pagerank(moves).toDF("artist_name", "moves_in", "score")
+    """PageRank of artists, to within 1%, over listeners' moves from one to the next."""
+    star = read_star(spark, location)
+    moves = count_moves(star.timeline("artist_key"), "artist_key")
+    ranked = star.with_artist_name(pagerank(moves.withColumnRenamed("moves", "weight")), "node")
+    return ranked.select("artist_name", F.col("weight_in").alias("moves_in"), "score")
 
 
+@keeps_only_result
 def artist_communities(spark: SparkSession, location: str) -> DataFrame:
     """Divide the played artists into scenes that share far more listeners than chance would give.
 
-    A scene is named after its member with the most listeners.
+    A scene is named after its member with the most listeners. `scene_share` tells how firmly an
+    artist belongs: it is the share of its listeners who are themselves at home in that scene.
     """
-    listens = read_star(spark, location).listens("artist_name")
-    heard = materialize(listens.select(F.xxhash64("user_id"), "artist_name").dropna().distinct())
-    heard = heard.toDF("user", "artist_name")
-    item = F.xxhash64("artist_name").alias("item")
-    artists = materialize(
-        heard.groupBy("artist_name")
-        .agg(item, F.count("*").alias("num_listeners"))
-        .join(item_communities(heard.select("user", item)), "item")
-    )
-    best_known = F.min(F.struct(-F.col("num_listeners"), "artist_name"))["artist_name"]
-    scenes = artists.groupBy("community").agg(
-        best_known.alias("name"), F.count("*").alias("community_size")
-    )
-    return lookup(artists, scenes, "community").select(
-        "artist_name", F.col("name").alias("community"), "community_size", "num_listeners"
+    star = read_star(spark, location)
+    artists = item_communities(star.plays_per_user("artist_key").toDF("user", "item", "weight"))
+    best_known = F.min(F.struct(-F.col("degree"), "item"))["item"].alias("best_known")
+    scenes = artists.groupBy("community").agg(best_known, F.count("*").alias("community_size"))
+    members = star.with_artist_name(lookup(artists, scenes, "community").drop("community"), "item")
+    return star.with_artist_name(members, "best_known", "community").select(
+        "artist_name",
+        "community",
+        "community_size",
+        F.col("degree").alias("num_listeners"),
+        (F.col("inside") / F.col("degree")).alias("scene_share"),
     )

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from playlog.operators.components import connected_components
 from playlog.operators.joins import lookup
 from playlog.schemas import DIM_TRACK
-from playlog.sources.scratch import materialize
+from playlog.sources.scratch import keeps_only_result, materialize
 from playlog.sources.tables import read_table
 
 
+@keeps_only_result
 def song_identity_groups(spark: SparkSession, location: str) -> DataFrame:
     """Group the track ids joined by chains of equal title and artist, under their smallest id."""
     tracks, spelling = read_table(spark, location, DIM_TRACK), ["track_name", "artist_name"]

@@ -24,9 +24,8 @@ from pyspark.sql import functions as F
 from playlog.functions.times import month_of, utc_now
 from playlog.operators.joins import union_all
 from playlog.operators.keys import assign_keys
-from playlog.operators.pruning import days_in, on_days
 from playlog.plans import merge, staging
-from playlog.plans.validation import is_accepted, validate_lines
+from playlog.plans.validation import is_accepted, keeping_rejected_text, validate_lines
 from playlog.schemas import (
     DIM_TRACK,
     DIM_USER,
@@ -118,22 +117,23 @@ class Load:
     def add_tracks(self, step: Step, listens: DataFrame) -> None:
         """Append the new rows of dim_track."""
         new = merge.unknown_tracks(listens, self.warehouse.read(DIM_TRACK))
+        if self.spans_files:
+            new = merge.from_first_file(new, ["track_id"])
         keyed = self._with_next_keys(step, DIM_TRACK, new, merge.TRACK_ORDER, new.columns)
         step.append(DIM_TRACK, keyed.withColumn("created_at", utc_now()))
 
     def add_facts(self, step: Step, listens: DataFrame) -> None:
-        """Append the new rows of fact_listen. Only the delivery's days are compared."""
+        """Append the new rows of fact_listen."""
         users, tracks, facts = map(self.warehouse.read, (DIM_USER, DIM_TRACK, FACT_LISTEN))
-        if not self.warehouse.is_blank(FACT_LISTEN):
-            facts = on_days(facts, "listened_at", days_in(listens, "listened_at"))
-        new = merge.unstored_facts(listens, users, tracks, facts)
+        new = merge.as_facts(listens, users, tracks).select(*merge.FACT_ORDER)
         if self.spans_files:
             new = merge.from_first_file(new, merge.FACT_IDENTITY)
+        if not self.warehouse.is_blank(FACT_LISTEN):
+            new = merge.unstored(new, facts)
         columns = [*merge.FACT_IDENTITY, "file_no"]
         keyed = self._with_next_keys(step, FACT_LISTEN, new, merge.FACT_ORDER, columns)
         stamps = {"ingestion_ts": utc_now(), "listen_month": month_of("listened_at")}
-        # Late listens would otherwise leave one tiny file per task in every month they touch.
-        step.append(FACT_LISTEN, keyed.withColumns(stamps).hint("rebalance", "listen_month"))
+        step.append(FACT_LISTEN, keyed.withColumns(stamps))
 
     def _with_next_keys(
         self, step: Step, table: Table, new: DataFrame, order: tuple[str, ...], keep: list[str]
@@ -167,6 +167,7 @@ class FileLoad(Load):
 
     def run(self) -> None:
         """Run the stages that are not recorded yet."""
+        self.warehouse.create_tables()
         self.run_stage("schema", self._begin)
         self.run_stage("parse", self._parse)
         self.run_stage("load", self._stage)
@@ -179,16 +180,12 @@ class FileLoad(Load):
         return file_names(self.warehouse.spark, self.files)
 
     def _begin(self, step: Step) -> None:
-        self.warehouse.create_tables()
         step.details["files"] = self.files
 
     def _parse(self, step: Step) -> None:
         counted = Observation()
-        lines = (
-            validate_lines(read_lines(self.warehouse.spark, self.files))
-            .withColumn("line_text", F.when(~is_accepted(), F.col("line_text")))
-            .observe(counted, F.count("reason").alias("skipped"))
-        )
+        lines = keeping_rejected_text(validate_lines(read_lines(self.warehouse.spark, self.files)))
+        lines = lines.observe(counted, F.count("reason").alias("skipped"))
         total = step.replace(PARSED_LINES, lines)
         skipped = step.details["skipped"] = counted.get["skipped"]
         if skipped:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playlog.ingest.load import FileLoad, Load
 from playlog.plans.staging import with_nulls_for_tokens
-from playlog.schemas import DIM_TRACK, DIM_USER, FACT_LISTEN, STG_LISTENS
+from playlog.schemas import DIM_TRACK, DIM_USER, FACT_LISTEN, LISTEN_COLUMNS, STG_LISTENS
 from playlog.sources import landing
 from playlog.sources.csv_files import read_listens_csv
 from playlog.sources.lines import LandedFile
@@ -85,7 +85,7 @@ def new_load(warehouse: Warehouse, load_id: str | None = None) -> Load:
 
 def as_one_file(listens: DataFrame) -> DataFrame:
     """Mark listens as coming from a single file."""
-    return listens.withColumn("file_no", F.lit(1))
+    return listens.select(*LISTEN_COLUMNS, F.lit(1).alias("file_no"))
 
 
 def facts_by_file(warehouse: Warehouse, loads: list[FileLoad]) -> DataFrame:

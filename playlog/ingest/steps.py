@@ -18,7 +18,6 @@ from playlog.schemas import (
     DIM_TRACK,
     DIM_USER,
     FACT_LISTEN,
-    LISTEN_LINES,
     PARSED_LISTENS,
     REJECTED_LINES,
     STG_LISTENS,
@@ -26,7 +25,7 @@ from playlog.schemas import (
     Table,
 )
 from playlog.sources.store import Store
-from playlog.sources.tables import read_table
+from playlog.sources.tables import read_listen_lines, read_table
 from playlog.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -35,7 +34,7 @@ log = logging.getLogger(__name__)
 def parse_listen_lines(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Validate and normalise JSON lines, and store the accepted ones as flat rows."""
     counted, store = Observation(), Store(spark, output)
-    lines = validate_lines(read_table(spark, location, LISTEN_LINES))
+    lines = validate_lines(read_listen_lines(spark, location))
     lines = lines.drop("line_text").observe(counted, F.count("reason").alias("skipped"))
     with store.step("parse") as step:
         written = step.replace(PARSED_LISTENS, accepted(lines))
@@ -48,7 +47,7 @@ def quarantine_rejected_lines(
     spark: SparkSession, location: str, output: str | None = None
 ) -> DataFrame:
     """Store each line that validation skips with its place and reason, so it can be repaired."""
-    lines = validate_lines(read_table(spark, location, LISTEN_LINES))
+    lines = validate_lines(read_listen_lines(spark, location))
     return Store(spark, output).replace(REJECTED_LINES, rejected(lines))
 
 

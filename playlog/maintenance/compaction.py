@@ -1,13 +1,14 @@
 """A fact table with one row per real play."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.functions.times import month_of
-from playlog.schemas import DIM_TRACK, FACT_LISTEN
+from playlog.operators.sizing import broadcast_if_small
+from playlog.schemas import FACT_LISTEN
 from playlog.sources.scratch import materialize
 from playlog.sources.store import Store
-from playlog.sources.tables import read_table
+from playlog.sources.tables import read_star
 
 FACT_PLAY = FACT_LISTEN.plus("copies bigint")._replace(name="fact_play")
 
@@ -18,17 +19,12 @@ def compact_fact_table(spark: SparkSession, location: str, output: str | None =
     A play keeps its row with the smallest listen_sk, and `copies` tells how many rows that stands
     for. fact_listen is left as it is.
     """
-    first_spelling = F.min("track_sk").over(Window.partitionBy("track_id")).alias("first_spelling")
+    star = read_star(spark, location)
     # Stored first, so that Spark knows how few they are and need not shuffle every fact for them.
-    other_spellings = materialize(
-        read_table(spark, location, DIM_TRACK)
-        .select("track_sk", first_spelling)
-        .where(F.col("track_sk") != F.col("first_spelling"))
-    )
+    other_spellings = materialize(star.track_keys().where("track_sk != track_key"))
     plays = (
-        read_table(spark, location, FACT_LISTEN)
-        .join(other_spellings, "track_sk", "left")
-        .groupBy("user_sk", "listened_at", F.coalesce("first_spelling", "track_sk").alias("track"))
+        star.facts.join(broadcast_if_small(other_spellings), "track_sk", "left")
+        .groupBy("user_sk", "listened_at", F.coalesce("track_key", "track_sk").alias("track"))
         .agg(
             F.min("listen_sk").alias("listen_sk"),
             F.min_by("track_sk", "listen_sk").alias("track_sk"),
@@ -38,5 +34,4 @@ def compact_fact_table(spark: SparkSession, location: str, output: str | None =
         .drop("track")
         .withColumn("listen_month", month_of("listened_at"))
     )
-    written = Store(spark, output).replace(FACT_PLAY, plays.hint("rebalance", "listen_month"))
-    return written.drop("listen_month")
+    return Store(spark, output).replace(FACT_PLAY, plays).drop("listen_month")

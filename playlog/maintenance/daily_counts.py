@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.functions.times import day_of, midnight, month_of
-from playlog.operators.pruning import days_in, on_days
+from playlog.operators.pruning import days_seen, on_days
 from playlog.plans.star import Star
 from playlog.schemas import Table
-from playlog.sources.scratch import materialize
+from playlog.sources.scratch import materialize_with
 from playlog.sources.store import Store
 from playlog.sources.tables import read_star
 
@@ -52,23 +52,29 @@ def merge_loads(star: Star, store: Store, through: datetime | None = None) -> No
         through = star.facts.agg(F.max(loaded_at)).first()[0] or datetime.min
     is_due = loaded_at <= _literal(through)
 
-    if previous is None:
-        rows = _count(star.where(is_due | loaded_at.isNull()))
-    else:
+    if previous:
         merged_through = datetime.fromisoformat(store.details(previous)["through"])
         if through <= merged_through:
             return
-        added = materialize(_count(star.where(is_due & (loaded_at > _literal(merged_through)))))
-        stored = on_days(store.read(DAILY_USER_COUNTS), "listen_date", days_in(added, "listen_date"))
-        affected = stored.join(added, list(DAILY_USER_COUNTS.key), "left_semi")
-        rows = _add_up(added.unionByName(affected.drop("listen_month")), "user_id")
+        is_due &= loaded_at > _literal(merged_through)
+    else:
+        is_due |= loaded_at.isNull()
 
     with store.step("merge") as step:
-        rows = rows.withColumn("listen_month", month_of("listen_date"))
-        step.upsert(DAILY_USER_COUNTS, rows.hint("rebalance", "listen_month"))
+        rows = _count(star.where(is_due))
+        if previous:
+            rows = _plus_stored(rows, store.read(DAILY_USER_COUNTS))
+        step.upsert(DAILY_USER_COUNTS, rows.withColumn("listen_month", month_of("listen_date")))
         step.details["through"] = through.isoformat()
 
 
+def _plus_stored(added: DataFrame, stored: DataFrame) -> DataFrame:
+    added, seen = materialize_with(added, days=days_seen("listen_date"))
+    same_days = on_days(stored, "listen_date", seen["days"]).drop("listen_month")
+    affected = same_days.join(added, list(DAILY_USER_COUNTS.key), "left_semi")
+    return _add_up(added.unionByName(affected), "user_id")
+
+
 def _count(star: Star) -> DataFrame:
     loaded_at = F.coalesce("ingestion_ts", _literal(datetime.min))
     singles = star.facts.select(

@@ -1,12 +1,18 @@
-"""Copies of the data for other consumers. Each export replaces the one before it in one step."""
+"""Copies of the data for other consumers.
+
+An export to a store replaces the one before it in one step, and logs the folder to read from.
+"""
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from playlog.plans.validation import is_accepted, validate_lines
 from playlog.schemas import LISTEN, LISTEN_COLUMNS, STG_LISTENS, Table
+from playlog.sources import landing
 from playlog.sources.csv_files import read_written_csv, write_listens_csv
+from playlog.sources.lines import read_lines
 from playlog.sources.store import Store
 from playlog.sources.tables import read_star, read_table
 
@@ -20,26 +26,33 @@ LISTENING_HISTORY = Table(
 
 def export_listens_csv(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Write the staged listens as CSV with a header in each file, and return them read back."""
-    folder = publish_csv(read_table(spark, location, STG_LISTENS), Store(spark, output))
+    with Store(spark, output).step("export") as step:
+        folder = step.replacement_folder(LISTENS_CSV)
+        write_listens_csv(read_table(spark, location, STG_LISTENS), folder)
+    log.info("the current CSV export is %s", folder)
     return read_written_csv(spark, folder)
 
 
-def publish_csv(listens: DataFrame, store: Store) -> str:
-    """Make flat listens a store's current CSV export and return its folder."""
-    with store.step("export") as step:
-        folder = step.replacement_folder(LISTENS_CSV)
-        write_listens_csv(listens, folder)
-    log.info("the current CSV export is %s", folder)
-    return folder
+def json_file_to_csv(spark: SparkSession, path: str, folder: str) -> dict[str, int]:
+    """Write a JSON file's valid listens to a new CSV folder; count lines written and skipped."""
+    counted = Observation()
+    lines = validate_lines(read_lines(spark, [landing.find_file(spark, path)])).observe(
+        counted, F.count_if(is_accepted()).alias("written"), F.count("reason").alias("skipped")
+    )
+    write_listens_csv(lines.where(is_accepted()), folder)
+    log.info("wrote %(written)d listens and skipped %(skipped)d lines", counted.get)
+    return counted.get
 
 
 def export_history_by_month(
     spark: SparkSession, location: str, output: str | None = None
 ) -> DataFrame:
     """Write all listens with their names, one folder per month; return figures for each month."""
-    listens = read_star(spark, location).listens("track_id", "track_name", "artist_name")
+    listens = read_star(spark, location).named_listens("track_id", "track_name", "artist_name")
     flat = listens.select("listen_sk", *LISTEN_COLUMNS, "listen_month")
-    written = Store(spark, output).replace(LISTENING_HISTORY, flat.hint("rebalance", "listen_month"))
+    store = Store(spark, output)
+    written = store.replace(LISTENING_HISTORY, flat)
+    log.info("the current history export is %s", *store.folders(LISTENING_HISTORY.name))
     return written.groupBy("listen_month").agg(
         F.count("*").alias("num_rows"),
         F.count_distinct("user_id").alias("num_users"),

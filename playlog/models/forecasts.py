@@ -67,15 +67,15 @@ def forecast_artist_plays(spark: SparkSession, location: str, cutoff: date = CUT
     """
     star = read_star(spark, location).before(cutoff + timedelta(weeks=1))
     weeks_ago = F.ceil(F.datediff(F.lit(cutoff), day_of("listened_at")) / 7).alias("weeks_ago")
-    weekly = star.artist_plays().groupBy("artist_name", weeks_ago).count()
+    weekly = star.plays("artist_key").groupBy("artist_key", weeks_ago).count()
     age = F.col("weeks_ago") - F.col("weeks_back")
 
     def plays(first: int, last: int) -> Column:
         return F.sum(F.when(age.between(first, last), F.col("count")).otherwise(0))
 
     examples, seen = materialize_with(
-        _at_each_cutoff(weekly.repartition("artist_name"))
-        .groupBy("artist_name", "weeks_back")
+        _at_each_cutoff(weekly.repartition("artist_key"))
+        .groupBy("artist_key", "weeks_back")
         .agg(
             plays(1, 1).alias("last_week_plays"),
             plays(0, 0).alias("actual_plays"),
@@ -88,7 +88,7 @@ def forecast_artist_plays(spark: SparkSession, location: str, cutoff: date = CUT
     forecast = F.col("features")[1]
     if seen["examples"] >= _MIN_EXAMPLES:
         forecast = _least_absolute_errors(_training(examples, "actual_plays"), forecast)
-    return examples.where(~_is_past()).select(
+    return star.with_artist_name(examples.where(~_is_past())).select(
         "artist_name",
         "last_week_plays",
         "actual_plays",

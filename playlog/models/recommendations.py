@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from playlog.operators.joins import lookup
 from playlog.operators.keys import assign_keys
 from playlog.operators.ranking import top_per_group
-from playlog.sources.scratch import materialize
+from playlog.sources.scratch import keeps_only_result, materialize
 from playlog.sources.tables import read_star
 
 CUTOFF = date(2019, 3, 18)
@@ -28,26 +28,28 @@ _HEAD = 64
 _PLACES_PER_TASK = 10_000
 
 
+@keeps_only_result
 def recommend_tracks(
     spark: SparkSession, location: str, cutoff: date = CUTOFF, tracks: int = 10
 ) -> DataFrame:
-    """For each user with a play before `cutoff`, the likeliest tracks they had not played by then."""
+    """For each user with a play before `cutoff`, the likeliest tracks still unheard by then."""
     star = read_star(spark, location).before(cutoff)
-    heard = materialize(star.track_plays().groupBy("user_id", "track_key").count())
+    heard = materialize(star.plays_per_user("track_key"))
     entries = _chart_entries(heard, star.tracks)
     score = F.col("plays") * F.col("artist_share") + GENERAL_TASTE_PLAYS * F.col("overall_share")
     scored = _unheard_entries(heard, entries, tracks).join(entries, "entry")
-    scored = scored.select("user_id", "track_key", score.alias("score"))
+    scored = scored.select("user_key", "track_key", score.alias("score"))
 
     # A track may come from its artist's chart and, with a lower score, from the overall one.
     order = [F.desc("score"), "track_key"]
     distinct = (
-        top_per_group(scored, ["user_id"], order, 2 * tracks)
-        .groupBy("user_id", "track_key")
+        top_per_group(scored, ["user_key"], order, 2 * tracks)
+        .groupBy("user_key", "track_key")
         .agg(F.max("score").alias("score"))
     )
-    best = top_per_group(distinct, ["user_id"], order, tracks, "rec_rank")
-    return star.with_track_id(best).select("user_id", "rec_rank", "track_id", "score")
+    best = top_per_group(distinct, ["user_key"], order, tracks, "rec_rank")
+    named = star.with_track_id(star.with_user_id(best, "user_key"))
+    return named.select("user_id", "rec_rank", "track_id", "score")
 
 
 def _chart_entries(heard: DataFrame, tracks: DataFrame) -> DataFrame:
@@ -81,18 +83,23 @@ def _chart_entries(heard: DataFrame, tracks: DataFrame) -> DataFrame:
 
 
 def _unheard_entries(heard: DataFrame, entries: DataFrame, wanted: int) -> DataFrame:
-    """At least the first `wanted` unheard entries of each of a user's charts, with their `plays`."""
+    """At least the first `wanted` unheard entries of each chart of a user, with its `plays`."""
     place, head = F.col("entry") - F.col("first_entry"), F.col("head")
     played = heard.join(entries, "track_key")
     bit = F.when(place < _HEAD, F.expr("shiftleft(1L, int(entry - first_entry))")).otherwise(0)
-    to_skip = F.when(F.bit_count(head) + wanted <= _HEAD, F.bit_count(head)).otherwise(F.col("heard"))
+    in_head = F.bit_count(head)
+    to_skip = F.when(in_head + wanted <= _HEAD, in_head).otherwise(F.col("heard"))
     charts = materialize(
-        played.groupBy("user_id", "first_entry", "places")
-        .agg(F.sum("count").alias("plays"), F.count("*").alias("heard"), F.bit_or(bit).alias("head"))
+        played.groupBy("user_key", "first_entry", "places")
+        .agg(
+            F.sum("num_plays").alias("plays"),
+            F.count("*").alias("heard"),
+            F.bit_or(bit).alias("head"),
+        )
         .where(F.col("heard") < F.col("places"))
         .withColumn("depth", F.least(to_skip + wanted, F.col("places")))
     )
-    columns = ["user_id", "plays", (F.col("first_entry") + F.col("place")).alias("entry")]
+    columns = ["user_key", "plays", (F.col("first_entry") + F.col("place")).alias("entry")]
     shallow = (
         charts.where(F.col("depth") <= _HEAD)
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.col("depth") - 1)))
@@ -103,14 +110,14 @@ def _unheard_entries(heard: DataFrame, entries: DataFrame, wanted: int) -> DataF
     # Someone who has heard most of a chart is checked deep into it, a stretch per task.
     deep_charts = charts.where(F.col("depth") > _HEAD)
     last = F.least(F.col("start") + _PLACES_PER_TASK, F.col("depth")) - 1
-    known = heard.join(materialize(deep_charts.select("user_id")), "user_id", "left_semi")
+    known = heard.join(materialize(deep_charts.select("user_key")), "user_key", "left_semi")
     deep = (
         deep_charts.withColumn(
             "start", F.explode(F.sequence(F.lit(0), F.col("depth") - 1, F.lit(_PLACES_PER_TASK)))
         )
-        .repartition("user_id", "start")
+        .repartition("user_key", "start")
         .withColumn("place", F.explode(F.sequence("start", last)))
         .select(*columns)
-        .join(known.join(entries, "track_key"), ["user_id", "entry"], "left_anti")
+        .join(known.join(entries, "track_key"), ["user_key", "entry"], "left_anti")
     )
     return shallow.unionByName(deep)

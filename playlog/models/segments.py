@@ -1,14 +1,12 @@
 """Listeners grouped by the hours at which they listen."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.operators.kmeans import kmeans
 from playlog.sources.scratch import materialize
 from playlog.sources.tables import read_star
 
-_HOURS = [f"hour_{hour}" for hour in range(24)]
-
 
 def segment_listeners_by_hour(
     spark: SparkSession, location: str, min_listens: int = 20
@@ -18,27 +16,27 @@ def segment_listeners_by_hour(
     The search starts from each user's busiest quarter of the day, so it is repeatable and never
     ends worse than that simple grouping.
     """
-    star = read_star(spark, location)
-    by_key = (
-        star.facts.select("user_sk", F.hour("listened_at").alias("hour"))
-        .groupBy("user_sk")
-        .agg(
-            F.count("*").alias("listens"),
-            *(F.expr(f"count_if(hour = {hour}) AS {name}") for hour, name in enumerate(_HOURS)),
-        )
-    )
+
+    def listens_in(hour: Column) -> Column:
+        return F.zeroifnull(F.try_element_at("by_hour", hour))
+
+    def listens_from(first: Column) -> Column:
+        hours, none = F.sequence(first, first + 5), F.lit(0).cast("long")
+        return F.aggregate(hours, none, lambda total, hour: total + listens_in(hour))
+
+    profile = F.transform(F.lit(list(range(24))), lambda hour: listens_in(hour) / F.col("total"))
+    quarters = F.transform(F.lit([0, 6, 12, 18]), listens_from)
     profiles = materialize(
-        star.with_user_id(by_key)
+        read_star(spark, location)
+        .listens_per_user(hour=F.hour("listened_at"))
         .groupBy("user_id")
         .agg(
-            F.sum("listens").alias("num_listens"),
-            *(F.expr(f"sum({name}) / sum(listens) AS {name}") for name in _HOURS),
-            F.array(
-                *(F.expr(f"sum({' + '.join(_HOURS[hour : hour + 6])})") for hour in (0, 6, 12, 18))
-            ).alias("quarters"),
+            F.sum("num_listens").alias("total"),
+            F.map_from_entries(F.collect_list(F.struct("hour", "num_listens"))).alias("by_hour"),
         )
-        .where(F.col("num_listens") >= min_listens)
+        .where(F.col("total") >= min_listens)
+        .select("user_id", "total", profile.alias("point"), quarters.alias("quarters"))
     )
     busiest_quarter = F.array_position("quarters", F.array_max("quarters")) - 1
-    segmented = kmeans(profiles, _HOURS, busiest_quarter, k=4)
-    return segmented.select("user_id", "num_listens", "segment", "distance")
+    segmented = kmeans(profiles, busiest_quarter, k=4)
+    return segmented.select("user_id", F.col("total").alias("num_listens"), "segment", "distance")

@@ -1,50 +1,62 @@
-"""Communities of a bipartite graph by label propagation under modularity (Barber and Clark, 2009)."""
+"""Communities of a bipartite graph by label propagation under modularity (Barber, Clark 2009)."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlog.operators.joins import lookup
-from playlog.operators.ranking import first_per_group
+from playlog.operators.sizing import broadcast_if_small
+from playlog.session import concurrently
 from playlog.sources.scratch import materialize, materialize_with
 
 
-def item_communities(links: DataFrame, min_gain: float = 0.002, max_passes: int = 30) -> DataFrame:
-    """Give each `item` of the distinct (`user`, `item`) links a `community`.
+def item_communities(links: DataFrame, min_gain: float = 0.01, max_passes: int = 30) -> DataFrame:
+    """Give each `item` of the distinct (`user`, `item`, `weight`) links a `community`.
 
-    Every item starts alone. Then the two sides take turns: each node joins the community to which
-    it has the most links beyond those expected by chance. Nodes of one side never influence each
+    An item also gets its `degree` and the number of its links that stay `inside` the community.
+
+    Users start out grouped by their heaviest item; starting alone, a large sparse graph would
+    stall in tiny groups. Then the two sides take turns: each node joins the community to which it
+    has the most links beyond those expected by chance. Nodes of one side never influence each
     other, so modularity rises with every turn, and no pairs of a user's items are ever formed.
+    The search ends when a pass raises modularity by less than the fraction `min_gain`.
     """
     links, size = materialize_with(links, links=F.count("*"))
-    degrees = {side: links.groupBy(side).count().toDF(side, f"{side}_degree") for side in links.columns}
-    items = degrees["item"].withColumn("community", F.col("item"))
-    if not size["links"]:
-        return items.select("item", "community")
-    links = materialize(lookup(lookup(links, degrees["user"], "user"), degrees["item"], "item"))
+    heaviest = F.min(F.struct(-F.col("weight"), "item"))["item"].alias("community")
+    users, items = concurrently(
+        links.sparkSession,
+        lambda: materialize(links.groupBy("user").agg(F.count("*").alias("degree"), heaviest)),
+        lambda: materialize(links.groupBy("item").agg(F.count("*").alias("degree"))),
+    )
+    for side, nodes in (("user", users), ("item", items)):
+        degrees = nodes.select(side, F.col("degree").alias(f"{side}_degree"))
+        links = links.join(broadcast_if_small(degrees), side)
+    links, num_links = materialize(links.drop("weight")), max(size["links"], 1)
 
-    modularity = -1.0
+    items, modularity = _choose(links, num_links, "item", users, "user")
     for _ in range(max_passes):
-        users, _ = _choose(links, size["links"], "user", items, "item")
-        items, reached = _choose(links, size["links"], "item", users, "user")
-        if reached - modularity < min_gain:
+        before = modularity
+        users, _ = _choose(links, num_links, "user", items, "item")
+        items, modularity = _choose(links, num_links, "item", users, "user")
+        if modularity - before <= min_gain * abs(before):
             break
-        modularity = reached
-    return items.select("item", "community")
+    return items.select("item", "community", "degree", "inside")
 
 
 def _choose(
     links: DataFrame, num_links: int, side: str, others: DataFrame, other_side: str
 ) -> tuple[DataFrame, float]:
     """The best community for each node of one side, and the modularity that results."""
-    degree = f"{side}_degree"
-    volumes = others.groupBy("community").agg(F.sum(f"{other_side}_degree").alias("volume"))
+    volumes = others.groupBy("community").agg(F.sum("degree").alias("volume"))
     labels = lookup(others.select(other_side, "community"), volumes, "community")
-    shortfall = F.max(degree) * (F.max("volume") / num_links) - F.count("*")
-    options = (
-        links.join(labels, other_side)
-        .groupBy(side, "community")
-        .agg(F.max(degree).alias(degree), shortfall.alias("shortfall"))
+    expected = F.col("degree") * (F.col("volume") / num_links)
+    shortfall = (expected - F.col("inside")).alias("shortfall")
+    best = (
+        links.join(broadcast_if_small(labels, bounded_by=others), other_side)
+        .groupBy(side, F.col(f"{side}_degree").alias("degree"), "community", "volume")
+        .agg(F.count("*").alias("inside"))
+        .groupBy(side)
+        .agg(F.min(F.struct(shortfall, "community", "degree", "inside")).alias("best"))
+        .select(side, "best.*")
     )
-    best = first_per_group(options, [side], ["shortfall", "community"])
     chosen, total = materialize_with(best, shortfall=F.sum("shortfall"))
-    return chosen, -total["shortfall"] / num_links
+    return chosen, -(total["shortfall"] or 0) / num_links

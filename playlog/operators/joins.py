@@ -6,7 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 
-def lookup(rows: DataFrame, totals: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, totals: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
     """Join `rows` to a table that was just aggregated by the join key.
 
     Spark would reuse that aggregation's partitioning, and adaptive execution splits a hot key
@@ -18,3 +20,8 @@ def lookup(rows: DataFrame, totals: DataFrame, on: str | list[str], how: str = "
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of all tables, matched by column name; a column that one lacks is null in it."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
+
+
+def stack_counts(name: str, value: str, *counts: DataFrame) -> DataFrame:
+    """Turn each column of some one-row tables into a row with its `name` and `value`."""
+    return union_all(row.unpivot([], row.columns, name, value) for row in counts)

@@ -1,77 +1,73 @@
 """k-means from a given starting assignment, which MLlib's DataFrame API cannot take."""
 
-from collections.abc import Mapping, Sequence
+import json
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-Centres = Mapping[int, Sequence[float]]
+Means = dict[int, list[float]]
 
 # Squared distances below this are rounding errors of a mean.
 _SAME_POINT = 1e-24
 
 
 def kmeans(
-    points: DataFrame,
-    features: Sequence[str],
-    start: Column,
-    k: int,
-    settled: float = 0.99,
-    max_passes: int = 100,
+    points: DataFrame, start: Column, k: int, settled: float = 0.99, max_passes: int = 100
 ) -> DataFrame:
-    """Add each point's `segment`, from 0 to k - 1, and its squared `distance` to that one's mean.
+    """Give each `point`, an array, a `segment` from 0 and the squared `distance` to its mean.
 
     Lloyd's passes improve on the segments in `start` until the share `settled` of the points has
     no nearer mean. A pass is one aggregation of `points`, which should be stored, into at most
     k * k rows. An empty segment is restarted at the point farthest from every mean.
     """
+    example = points.select("point").first()
+    if example is None:
+        return points.withColumns({"segment": F.lit(0), "distance": F.lit(0.0)})
+    totals = [F.count("*"), *(F.expr(f"sum(point[{axis}])") for axis in range(len(example.point)))]
+
     segment, means = start, {}
     for passes_left in reversed(range(max_passes)):
-        proposed = _nearest(features, means)["segment"] if means else segment
-        moves = points.groupBy(segment.alias("old"), proposed.alias("new"))
-        sums = np.array(moves.agg(F.count("*"), *map(F.sum, features)).collect(), dtype=float)
-        if not len(sums):
-            means = {0: [0.0] * len(features)}
-            break
+        proposed = _nearest(means)["segment"] if means else segment
+        moves = points.select(segment.alias("old"), proposed.alias("new"), "point")
+        sums = np.array(moves.groupBy("old", "new").agg(*totals).collect(), dtype=float)
         old, new, sizes = sums[:, :3].T
         is_settled = sizes[old == new].sum() >= settled * sizes.sum() and set(new) <= set(old)
         if (means and is_settled) or not passes_left:
-            means = _means(old, sums)
             break
-        segment, means = proposed, _with_empty_restarted(points, features, _means(new, sums), k)
+        segment, means = proposed, _with_empty_restarted(points, _means(new, sums), k)
 
-    distances = F.create_map(
-        *(part for n, mean in means.items() for part in (F.lit(n), _distance(features, mean)))
-    )
+    own_mean = _as_map(_means(old, sums))[F.col("segment").cast("string")]
     assigned = points.withColumn("segment", segment.cast("int"))
-    return assigned.withColumn("distance", distances[F.col("segment")])
+    return assigned.withColumn("distance", _distance(own_mean))
 
 
-def _means(segments: np.ndarray, sums: np.ndarray) -> dict[int, Sequence[float]]:
+def _means(segments: np.ndarray, sums: np.ndarray) -> Means:
     totals = {int(number): sums[segments == number, 2:].sum(axis=0) for number in set(segments)}
-    return {number: total[1:] / total[0] for number, total in totals.items()}
+    return {number: (total[1:] / total[0]).tolist() for number, total in totals.items()}
 
 
-def _with_empty_restarted(
-    points: DataFrame, features: Sequence[str], means: Centres, k: int
-) -> Centres:
+def _with_empty_restarted(points: DataFrame, means: Means, k: int) -> Means:
     for number in sorted(set(range(k)) - set(means)):
-        gaps = points.select(_nearest(features, means)["distance"].alias("gap"), *features)
-        gap, *farthest = gaps.orderBy(F.desc("gap"), *features).first()
-        if gap < _SAME_POINT:
+        gaps = points.select(_nearest(means)["distance"].alias("gap"), "point")
+        farthest = gaps.orderBy(F.desc("gap"), "point").first()
+        if farthest.gap < _SAME_POINT:
             break
-        means = {**means, number: farthest}
+        means = {**means, number: farthest.point}
     return means
 
 
-def _nearest(features: Sequence[str], means: Centres) -> Column:
-    options = (
-        F.struct(_distance(features, mean).alias("distance"), F.lit(number).alias("segment"))
-        for number, mean in means.items()
-    )
-    return F.array_min(F.array(*options))
+def _nearest(means: Means) -> Column:
+    def option(number: Column, mean: Column) -> Column:
+        return F.struct(_distance(mean).alias("distance"), number.cast("int").alias("segment"))
+
+    return F.array_min(F.map_values(F.transform_values(_as_map(means), option)))
+
+
+def _as_map(means: Means) -> Column:
+    return F.from_json(F.lit(json.dumps(means)), "map<string, array<double>>")
 
 
-def _distance(features: Sequence[str], mean: Sequence[float]) -> Column:
-    return F.expr(" + ".join(f"pow({name} - {x:.17e}, 2)" for name, x in zip(features, mean)))
+def _distance(mean: Column) -> Column:
+    gaps = F.zip_with("point", mean, lambda own, other: own - other)
+    return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)

@@ -1,64 +1,72 @@
-"""Weighted PageRank with a guaranteed relative error for every node."""
+"""Weighted PageRank with a guaranteed relative error for every node.
+
+Up to a common factor the scores solve x = jump + damping * P x, whatever the constant `jump`. A
+change r in the last step leaves the error r * (damping * P) + r * (damping * P)^2 + ... So if no
+score changed by more than a * jump + b * score, each is within a + b * memory of its true value,
+the smallest ones included. `memory` is the number of steps after which walks from all nodes
+together no longer add one jump's worth to any node.
+"""
 
 import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlog.operators.joins import union_all
+from playlog.operators.sizing import fits_broadcast
 from playlog.sources.scratch import materialize, materialize_with
 
+_STEPS_PER_CHECK = 4
+
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """The `score` and `weight_in` of each `node` of the edges (`source`, `target`, `weight`).
 
     A walk follows an edge with probability `damping` and otherwise, or at a dead end, jumps to
-    any node. The scores solve a linear system whose constant term is the share that jumps to one
-    node. So once no score changes by more than a fraction e of that share, each is within
-    2e / (1 - e) of its true value, the smallest ones included.
+    any node. A score is the walk's long-run share of visits, within the fraction `tolerance`.
     """
-    edges, zero = materialize(edges), F.lit(0)
-    nodes, totals = materialize_with(
+    edges, score, zero = materialize(edges), F.col("score"), F.lit(0)
+    sums = {"total": F.sum(score), "moving": F.sum(F.when(F.col("weight_out") > 0, score))}
+    scores, seen = materialize_with(
         edges.select(F.col("source").alias("node"), F.col("weight").alias("out"), zero.alias("in"))
         .union(edges.select("target", zero, "weight"))
         .groupBy("node")
-        .agg(F.sum("out").alias("weight_out"), F.sum("in").alias("weight_in")),
+        .agg(F.sum("out").alias("weight_out"), F.sum("in").alias("weight_in"))
+        .withColumn("score", F.col("weight_in").cast("double")),
         nodes=F.count("*"),
-        weight=F.sum("weight_in"),
-        moving=F.sum(F.when(F.col("weight_out") > 0, F.col("weight_in"))),
+        **sums,
     )
-    if not totals["nodes"]:
-        return nodes.select("node", "weight_in", F.lit(0.0).alias("score"))
+    if not seen["nodes"]:
+        return scores.drop("weight_out")
 
-    scores = nodes.withColumn("score", F.col("weight_in") / totals["weight"])
-    moving, allowed = totals["moving"] / totals["weight"], tolerance / (2 + tolerance)
-    # The summed change starts below 2 and shrinks by the damping factor in every pass.
-    passes = math.log(allowed * (1 - damping) / totals["nodes"] / 2, damping)
-    for _ in range(math.ceil(passes) + 1):
-        jump = (1 - damping * moving) / totals["nodes"]
-        scores, seen = materialize_with(
-            _step(edges, scores, damping, jump),
-            change=F.max(F.abs(F.col("score") - F.col("before"))),
-            moving=F.sum(F.when(F.col("weight_out") > 0, F.col("score"))),
-        )
-        moving = seen["moving"]
-        if seen["change"] <= allowed * jump:
-            break
-    return scores.select("node", "weight_in", "score")
+    # A weightless loop keeps a node in the table even if nothing leads to it.
+    loops = scores.select(F.col("node").alias("source"), F.col("node").alias("target"))
+    links = union_all([edges, loops.withColumn("weight", zero)])
+    is_small = fits_broadcast(scores)
+    memory = 2 + max(math.log((1 - damping) ** 2 / seen["nodes"], damping), 0)
+    # Half for each kind of change, and half again because dividing by the total may double it.
+    allowed = tolerance / (2 + tolerance) / 2 / (1 + tolerance)
 
+    while True:
+        jump = (seen["total"] - damping * seen["moving"]) / seen["nodes"]
+        for _ in range(_STEPS_PER_CHECK):
+            scores = _step(links, F.broadcast(scores) if is_small else scores, damping, jump)
+        change = F.max(F.abs(score - F.col("before")) / (jump + score / memory))
+        scores, seen = materialize_with(scores, nodes=F.count("*"), change=change, **sums)
+        if seen["change"] <= allowed:
+            return scores.select("node", "weight_in", (score / seen["total"]).alias("score"))
 
-def _step(edges: DataFrame, scores: DataFrame, damping: float, jump: float) -> DataFrame:
-    per_weight = F.try_divide("score", "weight_out").alias("per_weight")
-    arriving = edges.join(scores.select(F.col("node").alias("source"), per_weight), "source").select(
-        F.col("target").alias("node"), (F.col("weight") * F.col("per_weight")).alias("arriving")
-    )
+
+def _step(links: DataFrame, scores: DataFrame, damping: float, jump: float) -> DataFrame:
+    is_own = F.col("source") == F.col("target")
+    arriving = F.col("score") * F.col("weight") / F.greatest("weight_out", F.lit(1))
     return (
-        scores.select("node", "weight_out", "weight_in", "score", F.lit(0.0).alias("arriving"))
-        .unionByName(arriving, allowMissingColumns=True)
-        .groupBy("node")
+        links.join(scores.select(F.col("node").alias("source"), "score", "weight_out"), "source")
+        .groupBy(F.col("target").alias("node"))
         .agg(
-            F.max("weight_out").alias("weight_out"),
-            F.max("weight_in").alias("weight_in"),
-            F.max("score").alias("before"),
-            (F.sum("arriving") * damping + jump).alias("score"),
+            F.max(F.when(is_own, F.col("weight_out"))).alias("weight_out"),
+            F.sum("weight").alias("weight_in"),
+            F.max(F.when(is_own, F.col("score"))).alias("before"),
+            (jump + damping * F.sum(arriving)).alias("score"),
         )
     )

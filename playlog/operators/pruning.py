@@ -1,24 +1,32 @@
-"""Reading only some days of a large table that is partitioned by `listen_month`.
+"""Cutting a long history down to what a delivery can touch, before anything is shuffled.
 
 Days are numbered from 1970-01-01. The calendar bounds how many there are, so they can be listed
-and turned into a constant filter, which prunes partitions before the scan.
+and turned into a constant filter, which prunes the partitions of `listen_month` before the scan.
 """
 
-from collections.abc import Iterable
-from datetime import date, timedelta
+from collections.abc import Collection, Iterable, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlog.functions.times import day_of
 
-_EPOCH = date(1970, 1, 1)
-_CALENDAR = range((date.min - _EPOCH).days, (date.max - _EPOCH).days + 1)
+# A Bloom filter has at most this many 64-bit words, which bounds its broadcast to 192 MiB.
+_MAX_WORDS = 2**23
 
+# With 4 rows to a word, 1 stranger in 200 gets through the filter; with 16 it is 1 in 6.
+_ROWS_PER_WORD, _MOST_ROWS_PER_WORD = 4, 16
 
-def days_in(rows: DataFrame, time: str) -> set[int]:
-    """The days that occur in a time or date column."""
-    return {day for (day,) in rows.select(F.unix_date(day_of(time))).dropna().distinct().collect()}
+
+def day_number(time: str) -> Column:
+    """The day of a time or date."""
+    return F.unix_date(day_of(time))
+
+
+def days_seen(time: str) -> Column:
+    """An aggregate: the days that occur in a time or date column."""
+    return F.collect_set(day_number(time))
 
 
 def is_on_days(time: str, days: Iterable[int]) -> Column:
@@ -27,10 +35,31 @@ def is_on_days(time: str, days: Iterable[int]) -> Column:
     return F.expr(f"unix_date(date({time})) IN ({listed})") if listed else F.lit(False)
 
 
-def on_days(table: DataFrame, time: str, days: set[int]) -> DataFrame:
+def on_days(table: DataFrame, time: str, days: Collection[int]) -> DataFrame:
     """The rows whose `time` falls on one of the days, read from those months alone."""
-    rows = table.where(is_on_days(time, days))
-    if not all(day in _CALENDAR for day in days):
+    months = np.unique(np.array(list(days), "datetime64[D]").astype("datetime64[M]"))
+    first_days = months.astype("datetime64[D]").astype(int).tolist()
+    return table.where(is_on_days(time, days) & is_on_days("listen_month", first_days))
+
+
+def likely_among(rows: DataFrame, wanted: DataFrame, on: Sequence[str], size: int) -> DataFrame:
+    """All `rows` that agree with one of about `size` wanted rows, and a few that do not.
+
+    The wanted rows are aggregated into a Bloom filter, which lets `rows` be thinned out during
+    their scan. Too many for a filter of bounded size leave `rows` as they are.
+    """
+    if size > _MAX_WORDS * _MOST_ROWS_PER_WORD:
         return rows
-    months = {day + 1 - (_EPOCH + timedelta(days=day)).day for day in days}
-    return rows.where(is_on_days("listen_month", months))
+    words = min(size // _ROWS_PER_WORD + 1, _MAX_WORDS)
+    bits = (f"shiftleft(1L, int(shiftright(digest, {shift}) & 63))" for shift in (0, 6, 12, 18))
+    place = {
+        "word": F.pmod(F.shiftright("digest", 24), F.lit(words)),
+        "mask": F.expr(" | ".join(bits)),
+    }
+
+    def placed(table: DataFrame) -> DataFrame:
+        return table.withColumn("digest", F.xxhash64(*on)).withColumns(place)
+
+    bloom = placed(wanted).groupBy("word").agg(F.bit_or("mask").alias("set_bits"))
+    passing = placed(rows).join(F.broadcast(bloom), "word").where("mask & set_bits = mask")
+    return passing.select(*rows.columns)

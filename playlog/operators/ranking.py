@@ -9,8 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_SLICES = 256
-
 
 def top_per_group(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int, rank: str = "rank"
@@ -20,21 +18,10 @@ def top_per_group(
     return rows.withColumn(rank, place).where(F.col(rank) <= k)
 
 
-def top_with_share(
-    counts: DataFrame, by: str, item: str, count: str, k: int, rank: str = "rank"
-) -> DataFrame:
-    """Each group's `k` items with the highest count, and their `share` of the group's total.
-
-    A total needs every row, so groups cannot be cut before the shuffle. Each is dealt into slices
-    instead, and a slice passes on its total together with its own best `k`.
-    """
-    order, group = [F.desc(count), item], Window.partitionBy(by)
-    sliced = counts.withColumn("slice", F.pmod(F.xxhash64(item), F.lit(_SLICES)))
-    sliced = sliced.withColumn("subtotal", F.sum(count).over(Window.partitionBy(by, "slice")))
-    finalists = top_per_group(sliced, [by, "slice"], order, k, rank)
-    total = F.sum(F.when(F.col(rank) == 1, F.col("subtotal"))).over(group)
-    shares = finalists.withColumn("share", F.col(count) / total).drop("slice", "subtotal", rank)
-    return top_per_group(shares, [by], order, k, rank)
+def with_share(top: DataFrame, counts: DataFrame, by: str, count: str) -> DataFrame:
+    """Add to the few top rows of each group their `share` of the group's total in `counts`."""
+    totals = counts.groupBy(by).agg(F.sum(count).alias("total"))
+    return top.join(totals, by).withColumn("share", F.col(count) / F.col("total")).drop("total")
 
 
 def first_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -46,5 +33,13 @@ def first_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[str]) ->
 
 def tied_for_first(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """All rows of each group that no other row of it comes before."""
-    place = F.rank().over(Window.partitionBy(*by).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") == 1).drop("place")
+    # Sorting is quickest when the first column alone tells most rows apart, as a hash does.
+    place = F.rank().over(Window.partitionBy("group", *by).orderBy(*order))
+    ranked = rows.withColumn("group", F.xxhash64(*by)).withColumn("place", place)
+    return ranked.where(F.col("place") == 1).drop("group", "place")
+
+
+def value_at_place(rows: DataFrame, column: str, place: int) -> int:
+    """The count that stands at a place, from 1, in descending order; 0 if there are fewer rows."""
+    top = rows.select(column).orderBy(F.desc(column)).take(place)
+    return top[-1][column] if 0 < place == len(top) else 0

@@ -64,11 +64,16 @@ def on_days_with_listens(daily: DataFrame) -> DataFrame:
 
 def on_every_day(daily: DataFrame) -> DataFrame:
     """`rolling_users` for each day from the first listen to the last, plus `all_users`."""
-    days = F.sequence(F.min(F.unix_date("listen_date")), F.max(F.unix_date("listen_date")))
-    calendar = (
-        on_days_with_listens(daily)
-        .agg(days.alias("days"), F.sum("new_users").alias("all_users"))
-        .select(F.explode("days").alias("day"), "all_users")
-        .select(F.date_from_unix_date("day").alias("listen_date"), "all_users")
-    )
+    calendar = calendar_of(on_days_with_listens(daily), all_users=F.sum("new_users"))
     return calendar.join(daily, "listen_date", "left").fillna(0)
+
+
+def calendar_of(daily: DataFrame, **totals: Column) -> DataFrame:
+    """Every `listen_date` from the first in `daily` to the last, each with the same `totals`."""
+    day = F.unix_date("listen_date")
+    named = (total.alias(name) for name, total in totals.items())
+    return (
+        daily.agg(F.sequence(F.min(day), F.max(day)).alias("days"), *named)
+        .select(F.explode("days").alias("day"), *totals)
+        .select(F.date_from_unix_date("day").alias("listen_date"), *totals)
+    )

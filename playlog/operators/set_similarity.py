@@ -28,7 +28,8 @@ def similar_sets(
     `sought` is missed once in a thousand times, and none below `reported` is returned.
     """
     members, found = materialize_with(members, owners=F.approx_count_distinct("owner"))
-    signed = materialize(_signatures(members, found["owners"], sought).where(F.col("size") >= min_size))
+    signatures = _signatures(members, found["owners"], sought)
+    signed = materialize(signatures.where(F.col("size") >= min_size))
     originals = materialize(
         signed.groupBy("content", "size", "bands").agg(F.min("owner").alias("owner"))
     )
@@ -99,9 +100,8 @@ def _pairs(owners: DataFrame, group: list[str]) -> DataFrame:
     """The owners `a` < `b` that share a group. A large group is cut into tiles for many tasks."""
     sizes = owners.groupBy(*group).count().where(F.col("count") > 1)
     tiles = F.ceil(F.col("count") / _TILE_SIZE)
-    tiled = lookup(owners.select(*group, "owner"), sizes, group).select(
-        *group, "owner", F.pmod(F.xxhash64("owner"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
-    )
+    own, each = F.pmod(F.xxhash64("owner"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
+    tiled = lookup(owners.select(*group, "owner"), sizes, group).select(*group, "owner", own, each)
     left, right = tiled.toDF(*group, "a", "row", "column"), tiled.toDF(*group, "b", "column", "row")
     return left.join(right, [*group, "row", "column"]).where("a < b")
 

@@ -16,9 +16,11 @@ PATHS = {
     "time": "listened_at",
     "title": "track_metadata.track_name",
     "artist": "track_metadata.artist_name",
+    "metadata": "track_metadata",
 }
 
 _TEXT_FIELDS = ("user", "track", "title", "artist")
+_USUAL_TYPES = {**dict.fromkeys(_TEXT_FIELDS, "string"), "time": "number", "metadata": "object"}
 _USUAL_RECORD = (
     "user_name string, recording_msid string, listened_at double, "
     "track_metadata struct<track_name string, artist_name string>"
@@ -29,43 +31,46 @@ _DECIMAL_NUMBER = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
 def select_from_fields(lines: DataFrame, **columns: Column) -> DataFrame:
     """Add `columns`, built from the functions below, to rows that have a `line_text`."""
     js.let_last_key_win(lines.sparkSession)
-    line, usual, document = F.col("line_text"), F.col("is_usual"), F.col("document")
-
-    is_usual = F.col("record.listened_at").isNotNull()
-    for name in _TEXT_FIELDS:
-        is_usual &= js.is_plainly_text(F.col(f"record.{PATHS[name]}"))
-
-    fields = {"is_object": usual | js.is_one_object(document, strip(line))}
-    for name, path in PATHS.items():
-        usual_type = "string" if name in _TEXT_FIELDS else "number"
-        usual_text = F.col(f"record.{path}") if name in _TEXT_FIELDS else None
-        value = js.field(document, path)
-        fields[f"{name}_type"] = F.when(usual, usual_type).otherwise(js.json_type(value))
-        fields[f"{name}_text"] = F.when(usual, usual_text).otherwise(value.try_cast("string"))
+    line, is_usual, document = F.col("line_text"), F.col("is_usual"), F.col("document")
+    usual_texts = {name: F.col(f"record.{PATHS[name]}") for name in _TEXT_FIELDS}
 
+    fits = F.col("record.listened_at").isNotNull()
+    for text in usual_texts.values():
+        fits &= js.is_plainly_text(text)
     parsed = (
         lines.withColumn("typed", js.parse_typed(line, _USUAL_RECORD))
         .withColumn("record", js.typed_record(F.col("typed")))
-        .withColumn("is_usual", is_usual.eqNullSafe(True))
-        .withColumn("document", F.when(~usual, js.parse_document(strip(line))))
-        .withColumns(fields)
-        .withColumn("seconds", _seconds())
+        .withColumn("is_usual", fits.eqNullSafe(True))
+        .withColumn("body", F.when(~is_usual, strip(line)))
+        .withColumn("document", js.parse_document(body()))
     )
-    # Spark pushes a later filter below a projection by repeating the expressions it refers to,
-    # which would parse each line many times over. Filters stop at a generator.
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return parsed.select(*lines.columns, F.inline(F.array(values)))
+
+    fields = {"is_object": is_usual | js.is_one_object(document)}
+    for name, path in PATHS.items():
+        kind = js.json_type(js.field(document, path))
+        fields[f"{name}_type"] = F.when(is_usual, _USUAL_TYPES[name]).otherwise(kind)
+    for name in (*_TEXT_FIELDS, "time"):
+        text = js.field(document, PATHS[name], "string")
+        fields[f"{name}_text"] = F.when(is_usual, usual_texts.get(name)).otherwise(text)
+
+    read = _settled(parsed.withColumns(fields).drop("typed", "document"))
+    added = read.withColumn("seconds", _seconds()).withColumns(columns)
+    return _settled(added.select(*lines.columns, *columns))
+
+
+def body() -> Column:
+    """The line, stripped of white space of any kind; null for a usual line, which needs none."""
+    return F.col("body")
 
 
 def is_object() -> Column:
-    """Whether the line, stripped of white space of any kind, is exactly one JSON object."""
+    """Whether the stripped line is exactly one JSON object."""
     return F.col("is_object")
 
 
 def has_foreign_padding() -> Column:
     """Whether the line starts or ends with white space that JSON does not allow."""
-    line = F.col("line_text")
-    return ~F.col("is_usual") & (strip(line) != F.btrim(line, F.lit(js.JSON_WHITE_SPACE)))
+    return ~F.col("is_usual") & (js.unpadded(F.col("line_text")) != body())
 
 
 def type_of(name: str) -> Column:
@@ -73,12 +78,6 @@ def type_of(name: str) -> Column:
     return F.col(f"{name}_type")
 
 
-def metadata_type() -> Column:
-    """The JSON type of `track_metadata`; null if it is absent."""
-    value = js.field(F.col("document"), "track_metadata")
-    return F.when(F.col("is_usual"), "object").otherwise(js.json_type(value))
-
-
 def text_of(name: str) -> Column:
     """A string's content, or another value's JSON text. For a numeric time see `epoch_seconds`."""
     return F.col(f"{name}_text")
@@ -90,10 +89,22 @@ def epoch_seconds() -> Column:
 
 
 def _seconds() -> Column:
-    kind, text = type_of("time"), strip(text_of("time"))
+    kind, text = type_of("time"), text_of("time")
     # The pattern keeps out what only Spark's cast takes for a number, such as "1d" or "NaN".
+    decimal = F.regexp_extract(strip(text), _DECIMAL_NUMBER, 0)
     return (
         F.when(F.col("is_usual"), F.col("record.listened_at"))
+        .when(kind == "number", text.try_cast("double"))
         .when(kind == "boolean", (text == "true").cast("double"))
-        .when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
+        .when(kind == "string", decimal.try_cast("double"))
     )
+
+
+def _settled(rows: DataFrame) -> DataFrame:
+    """The same rows, passed through a generator.
+
+    Spark pushes a filter below a projection by repeating the expressions it refers to, which
+    would parse each line many times over. Filters stop at a generator. So does the generated
+    method, which would otherwise grow past the size that the JVM compiles to machine code.
+    """
+    return rows.select(F.inline(F.array(F.struct("*"))))

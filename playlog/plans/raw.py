@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlog.functions import json_values as js
-from playlog.functions.text import strip
 from playlog.functions.times import in_calendar, time_to_the_microsecond
 from playlog.plans import fields
 from playlog.plans.fields import text_of, type_of
@@ -25,7 +24,7 @@ def read_leniently(lines: DataFrame) -> DataFrame:
 def lenient_columns() -> dict[str, Column]:
     """The columns that `read_leniently` adds."""
     seconds = fields.epoch_seconds()
-    not_json = F.when(strip(F.col("line_text")) == "", BLANK).otherwise("not_json")
+    not_json = F.when(fields.body() == "", BLANK).otherwise("not_json")
     problem = (
         F.when(~fields.is_object(), not_json)
         .when(~type_of("user").eqNullSafe("string"), "bad_user")
@@ -52,5 +51,8 @@ def is_worth_reporting() -> Column:
 
 
 def _name_as_sent(name: str) -> Column:
-    as_json = js.compact_text(strip(F.col("line_text")), fields.PATHS[name])
-    return F.when(type_of(name) == "string", text_of(name)).when(type_of(name) != "null", as_json)
+    kind, text = type_of(name), text_of(name)
+    # Compact text would spell a large fraction with an exponent.
+    is_plain = (kind == "string") | ((kind == "number") & text.contains("."))
+    as_json = js.compact_text(fields.body(), fields.PATHS[name])
+    return F.when(is_plain, text).when(kind != "null", as_json)

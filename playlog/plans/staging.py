@@ -1,6 +1,6 @@
 """From parsed listens to the distinct, complete rows that are merged into the star schema."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlog.functions.text import null_if_token
@@ -12,9 +12,14 @@ def with_nulls_for_tokens(listens: DataFrame) -> DataFrame:
     return listens.withColumns({name: null_if_token(F.col(name)) for name in LISTEN_TEXT_COLUMNS})
 
 
+def is_complete() -> Column:
+    """Whether a row has a user, a track and a time."""
+    return F.isnotnull("user_id") & F.isnotnull("track_id") & F.isnotnull("listened_at")
+
+
 def complete(listens: DataFrame) -> DataFrame:
-    """The rows that have a user, a track and a time."""
-    return listens.dropna(subset=["user_id", "track_id", "listened_at"])
+    """The rows that are complete."""
+    return listens.where(is_complete())
 
 
 def deduplicate(listens: DataFrame) -> DataFrame:

@@ -4,15 +4,23 @@ Surrogate keys are unique but ids are not: a user id may have several keys, and
 per spelling, with a fact row for each. Reports therefore count by id, and tell *listens*, which
 are fact rows, from *plays*, in which spellings and repeats count once. Facts whose key is missing
 from a dimension drop out wherever that dimension is needed.
+
+Wherever every fact must be shuffled, a text travels as the smallest surrogate key that has it:
+`user_key` for a user id, `track_key` for a track id and `artist_key` for an artist's name. That
+halves the shuffle, and the texts are joined back once the rows are few.
 """
 
 from datetime import date
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlog.functions.times import day_of, midnight
+from playlog.operators.joins import lookup
+from playlog.operators.sizing import broadcast_if_small
+
+Item = Literal["track_key", "artist_key"]
 
 
 class Star(NamedTuple):
@@ -30,21 +38,47 @@ class Star(NamedTuple):
         """The same schema with only the listens before a day."""
         return self.where((F.col("listened_at") < midnight(day)) & (F.col("listen_month") < day))
 
-    def with_user_id(self, rows: DataFrame) -> DataFrame:
-        """Replace `user_sk` by `user_id`."""
-        return rows.join(self.users.select("user_sk", "user_id"), "user_sk").drop("user_sk")
+    def since(self, day: date) -> "Star":
+        """The same schema with only the listens from a day on."""
+        in_months = F.col("listen_month") >= day.replace(day=1)
+        return self.where((F.col("listened_at") >= midnight(day)) & in_months)
+
+    def user_keys(self) -> DataFrame:
+        """The `user_key` of each `user_sk`."""
+        return _smallest_keys(self.users, "user_id", "user_sk", "user_key")
+
+    def track_keys(self) -> DataFrame:
+        """The `track_key` of each `track_sk`."""
+        return _smallest_keys(self.tracks, "track_id", "track_sk", "track_key")
 
-    def keyed_tracks(self) -> DataFrame:
-        """dim_track plus `track_key`, the smallest key of the id, which is cheaper to shuffle."""
-        smallest = F.min("track_sk").over(Window.partitionBy("track_id"))
-        return self.tracks.withColumn("track_key", smallest)
+    def artist_keys(self) -> DataFrame:
+        """The `artist_key` of each `track_sk`; null if it names no artist."""
+        keyed = lookup(self.tracks, self.artists(), "artist_name", "left")
+        return keyed.select("track_sk", "artist_key")
+
+    def artists(self) -> DataFrame:
+        """The `artist_key` of each `artist_name`."""
+        named = self.tracks.where(F.col("artist_name").isNotNull())
+        return named.groupBy("artist_name").agg(F.min("track_sk").alias("artist_key"))
+
+    def with_user_id(self, rows: DataFrame, key: str = "user_sk") -> DataFrame:
+        """Replace a column of user keys by `user_id`."""
+        ids = self.users.select(F.col("user_sk").alias(key), "user_id")
+        return rows.join(broadcast_if_small(ids), key).drop(key)
 
     def with_track_id(
         self, rows: DataFrame, key: str = "track_key", name: str = "track_id"
     ) -> DataFrame:
         """Replace a column of track keys by the column `name` with their ids."""
-        ids = self.tracks.select(F.col("track_sk").alias(key), F.col("track_id").alias(name))
-        return rows.join(ids, key).drop(key)
+        return rows.join(self.tracks.select("track_sk", "track_id").toDF(key, name), key).drop(key)
+
+    def with_artist_name(
+        self, rows: DataFrame, key: str = "artist_key", name: str = "artist_name"
+    ) -> DataFrame:
+        """Replace a column of artist keys by the column `name` with their names."""
+        every_row = self.tracks.select("track_sk", "artist_name")
+        names = broadcast_if_small(self.artists().toDF(name, key), bounded_by=every_row)
+        return rows.join(names, key).drop(key)
 
     def listens_per_user(self, **periods: Column) -> DataFrame:
         """`num_listens` per `user_id` and period, partitioned by user.
@@ -60,26 +94,48 @@ class Star(NamedTuple):
         """`num_listens` per `user_id` and `listen_date`."""
         return self.listens_per_user(listen_date=day_of("listened_at"))
 
-    def listens(self, *track_columns: str) -> DataFrame:
-        """The facts found in both dimensions, with `user_id` and columns of `keyed_tracks`."""
-        tracks = self.keyed_tracks().select("track_sk", *track_columns)
-        return self.with_user_id(self.facts.join(tracks, "track_sk"))
-
-    def track_plays(self) -> DataFrame:
-        """The distinct (`user_id`, `track_key`, `listened_at`)."""
-        return self.listens("track_key").select("user_id", "track_key", "listened_at").distinct()
-
-    def artist_plays(self) -> DataFrame:
-        """The distinct (`user_id`, `artist_name`, `listened_at`) that have an artist."""
-        named = self.listens("artist_name").where(F.col("artist_name").isNotNull())
-        return named.select("user_id", "artist_name", "listened_at").distinct()
-
-    def plays_per_user_and_artist(self) -> DataFrame:
-        """`num_plays` per `user_id` and `artist_name`."""
-        by_pair = self.artist_plays().groupBy("user_id", "artist_name")
-        return by_pair.agg(F.count("*").alias("num_plays"))
-
-    def timeline(self, track_column: str) -> DataFrame:
-        """One row per `user_id` and `listened_at`, with the column of its first-stored listen."""
-        first = F.min_by(track_column, "listen_sk").alias(track_column)
-        return self.listens(track_column).groupBy("user_id", "listened_at").agg(first)
+    def named_listens(self, *track_columns: str) -> DataFrame:
+        """The facts found in both dimensions, with `user_id` and some columns of dim_track."""
+        tracks = broadcast_if_small(self.tracks.select("track_sk", *track_columns))
+        return self.with_user_id(self.facts).join(tracks, "track_sk")
+
+    def listens(self, *items: Item) -> DataFrame:
+        """The facts found in both dimensions, with `user_key` and the keys named in `items`."""
+        keys = {"track_key": self.track_keys, "artist_key": self.artist_keys}
+        rows = self.facts.join(_two_keys_each(self.user_keys(), self.users), "user_sk")
+        for item in items:
+            rows = rows.join(_two_keys_each(keys[item](), self.tracks), "track_sk")
+        return rows
+
+    def heard(self, item: Item) -> DataFrame:
+        """The distinct (`user_key`, item)."""
+        return self.listens(item).select("user_key", item).dropna(subset=item).distinct()
+
+    def plays(self, item: Item) -> DataFrame:
+        """The distinct (`user_key`, item, `listened_at`)."""
+        listens = self.listens(item).where(F.col(item).isNotNull())
+        return listens.select("user_key", item, "listened_at").distinct()
+
+    def plays_per_user(self, item: Item) -> DataFrame:
+        """`num_plays` per `user_key` and item."""
+        return self.plays(item).groupBy("user_key", item).agg(F.count("*").alias("num_plays"))
+
+    def timeline(self, item: Item) -> DataFrame:
+        """One row per `user_key` and `listened_at`, with the item of its first-stored listen."""
+        first = F.min_by(item, "listen_sk").alias(item)
+        return self.listens(item).groupBy("user_key", "listened_at").agg(first)
+
+
+def _smallest_keys(dimension: DataFrame, text: str, key: str, name: str) -> DataFrame:
+    # Few ids have several rows, and only those need to be joined back.
+    repeated = (
+        dimension.groupBy(text)
+        .agg(F.min(key).alias(name), F.count("*").alias("rows"))
+        .where(F.col("rows") > 1)
+    )
+    return lookup(dimension, repeated, text, "left").select(key, F.coalesce(name, key).alias(name))
+
+
+def _two_keys_each(keys: DataFrame, dimension: DataFrame) -> DataFrame:
+    key = keys.columns[0]
+    return broadcast_if_small(keys, bounded_by=dimension.select(key, F.col(key).alias("again")))

@@ -36,14 +36,14 @@ def validated_columns() -> dict[str, Column]:
         .when(_is_missing("user") | _is_missing("track") | _is_missing("time"), "missing_field")
         .when(_is_container("user") | _is_container("track"), "bad_id")
         .when(~in_calendar(seconds).eqNullSafe(True), "bad_time")
-        .when(has_bad_name | (fields.metadata_type() != "object"), "bad_metadata")
+        .when(has_bad_name | (type_of("metadata") != "object"), "bad_metadata")
     )
     return {
         "reason": reason,
         "user_id": _id_text("user"),
         "track_id": _id_text("track"),
-        "track_name": normalise_name(F.coalesce(text_of("title"), F.lit(""))),
-        "artist_name": normalise_name(F.coalesce(text_of("artist"), F.lit(""))),
+        "track_name": F.coalesce(normalise_name(text_of("title")), F.lit("")),
+        "artist_name": F.coalesce(normalise_name(text_of("artist")), F.lit("")),
         "listened_at": time_to_the_second(seconds),
     }
 
@@ -63,6 +63,11 @@ def rejected(validated: DataFrame) -> DataFrame:
     return validated.where(~is_accepted()).select("file_path", "line_no", "reason", "line_text")
 
 
+def keeping_rejected_text(validated: DataFrame) -> DataFrame:
+    """Validated lines without the text of the accepted ones, which is most of their size."""
+    return validated.withColumn("line_text", F.when(~is_accepted(), F.col("line_text")))
+
+
 def _is_missing(name: str) -> Column:
     kind, text = type_of(name), text_of(name)
     number = fields.epoch_seconds() if name == "time" else text.try_cast("double")
@@ -78,9 +83,8 @@ def _is_container(name: str) -> Column:
 
 
 def _id_text(name: str) -> Column:
-    quoted = js.parse_document(js.with_quoted_numbers(F.col("line_text")))
     return (
         F.when(type_of(name) == "string", text_of(name))
-        .when(type_of(name) == "number", js.field(quoted, fields.PATHS[name], "string"))
+        .when(type_of(name) == "number", js.number_as_written(fields.body(), fields.PATHS[name]))
         .when(type_of(name) == "boolean", "True")
     )

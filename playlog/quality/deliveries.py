@@ -4,14 +4,35 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlog.functions import json_values as js
-from playlog.plans import staging
+from playlog.operators.joins import stack_counts
+from playlog.plans import merge, staging
 from playlog.plans.validation import accepted, validate_lines
-from playlog.schemas import DIM_TRACK, LISTEN_LINES, STG_LISTENS
-from playlog.sources.tables import read_table
+from playlog.schemas import DIM_TRACK, LISTEN_COLUMNS, STG_LISTENS
+from playlog.sources.scratch import materialize
+from playlog.sources.tables import read_listen_lines, read_star, read_table
 
 _SPELLING = ("track_id", "track_name", "artist_name")
 
 
+def preview_staged_delivery(spark: SparkSession, location: str) -> DataFrame:
+    """What a load would do with each staged row, as counts that add up to the delivery.
+
+    Rows that are incomplete, repeated or stored are dropped. The rest are added: as they are if
+    new, and together with a dimension row if their user or track is unknown.
+    """
+    staged = read_table(spark, location, STG_LISTENS)
+    distinct = materialize(staging.complete(staged).groupBy(*LISTEN_COLUMNS).count())
+    tagged = merge.with_status(distinct, read_star(spark, location))
+    statuses = ("stored", "new", "unknown_user", "unknown_track")
+    return stack_counts(
+        "outcome",
+        "num_rows",
+        staged.agg(F.count_if(~staging.is_complete()).alias("incomplete")),
+        distinct.agg(F.zeroifnull(F.sum(F.col("count") - 1)).alias("repeated")),
+        tagged.agg(*(F.count_if(F.col("status") == status).alias(status) for status in statuses)),
+    )
+
+
 def ignored_track_renames(spark: SparkSession, location: str) -> DataFrame:
     """Staged new spellings of known tracks, which the insert-only dim_track would drop."""
     staged = staging.complete(read_table(spark, location, STG_LISTENS))
@@ -33,7 +54,7 @@ def ignored_track_renames(spark: SparkSession, location: str) -> DataFrame:
 def repeated_listens_across_files(spark: SparkSession, location: str) -> DataFrame:
     """How many listens each `.json` file repeats, by the file that first delivered them."""
     listen = ["user_id", "track_id", "listened_at"]
-    lines = read_table(spark, location, LISTEN_LINES)
+    lines = read_listen_lines(spark, location)
     return (
         accepted(validate_lines(lines.where(F.col("file_path").rlike(r"(?i)\.json\z"))))
         .select(*listen, F.col("file_path").alias("later_file"))
@@ -57,10 +78,11 @@ def json_field_profile(spark: SparkSession, location: str) -> DataFrame:
         F.lit("record"), members(""), F.lit("track_metadata"), members("track_metadata")
     )
     return (
-        read_table(spark, location, LISTEN_LINES)
-        .withColumn("document", js.parse_document(line))
-        .select("file_path", F.explode(F.when(js.is_one_object(document, line), scopes)))
-        .select("file_path", F.col("key").alias("scope"), F.explode("value").alias("field_name", "v"))
-        .groupBy("scope", "field_name", js.json_type(F.col("v")).alias("json_type"))
+        read_listen_lines(spark, location)
+        .withColumn("document", js.parse_document(js.unpadded(line)))
+        .select("file_path", F.explode(F.when(js.is_one_object(document), scopes)))
+        .toDF("file_path", "scope", "members")
+        .select("file_path", "scope", F.explode("members").alias("field_name", "value"))
+        .groupBy("scope", "field_name", js.json_type(F.col("value")).alias("json_type"))
         .agg(F.count("*").alias("num_lines"), F.count_distinct("file_path").alias("num_files"))
     )

@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playlog.functions.text import normalise_name
 from playlog.functions.times import day_of
-from playlog.operators.joins import union_all
+from playlog.operators.joins import lookup, stack_counts, union_all
+from playlog.operators.sizing import broadcast_if_small
 from playlog.plans.merge import FACT_IDENTITY
 from playlog.plans.star import Star
 from playlog.schemas import DIM_TRACK, FACT_LISTEN, SURROGATE_KEYS
-from playlog.sources.scratch import materialize
+from playlog.sources.scratch import materialize, materialize_with
 from playlog.sources.tables import read_star, read_table
 
 
@@ -23,32 +25,28 @@ def warehouse_integrity_audit(spark: SparkSession, location: str) -> DataFrame:
         .union(tracks.select(F.lit(2), "track_sk"))
     )
     is_ahead = F.col("listened_at") > F.col("ingestion_ts")
-    return union_all(
-        counts.unpivot([], counts.columns, "check_name", "violations")
-        for counts in (
-            _repeated(keys, "repeated_key"),
-            _repeated(users.select("user_id"), "repeated_user_id"),
-            _repeated(tracks.select("track_id"), "repeated_track_id"),
-            _unmatched(facts, users, "user"),
-            _unmatched(facts, tracks, "track"),
-            facts.agg((F.count("*") - F.count_distinct(*FACT_IDENTITY)).alias("surplus_facts")),
-            facts.agg(F.count_if(is_ahead).alias("listened_after_load")),
-        )
+    return stack_counts(
+        "check_name",
+        "violations",
+        _repeated(_near_a_repeat(keys), "repeated_key"),
+        _repeated(users.select("user_id"), "repeated_user_id"),
+        _repeated(tracks.select("track_id"), "repeated_track_id"),
+        _unmatched(facts, users, "user"),
+        _unmatched(facts, tracks, "track"),
+        facts.agg((F.count("*") - F.count_distinct(*FACT_IDENTITY)).alias("surplus_facts")),
+        facts.agg(F.count_if(is_ahead).alias("listened_after_load")),
     )
 
 
 def track_spelling_fanout(spark: SparkSession, location: str) -> DataFrame:
     """The tracks stored under several spellings, and how far each inflates the listen counts."""
-    spellings = F.count("*").over(Window.partitionBy("track_id")).alias("spellings")
+    tracks = read_table(spark, location, DIM_TRACK).select("track_sk", "track_id")
+    several = tracks.groupBy("track_id").agg(F.count("*").alias("spellings")).where("spellings > 1")
     # Stored first, so that Spark knows how few they are and need not shuffle every fact.
-    variants = materialize(
-        read_table(spark, location, DIM_TRACK)
-        .select("track_sk", "track_id", spellings)
-        .where(F.col("spellings") > 1)
-    )
+    variants = materialize(lookup(tracks, several, "track_id"))
     counts = (
         read_table(spark, location, FACT_LISTEN)
-        .join(variants, "track_sk")
+        .join(broadcast_if_small(variants), "track_sk")
         .groupBy("track_id")
         .agg(
             F.count("*").alias("fact_rows"),
@@ -84,6 +82,25 @@ def late_listens_per_load(spark: SparkSession, location: str, grace_days: int =
     )
 
 
+def lookalike_user_ids(spark: SparkSession, location: str) -> DataFrame:
+    """User ids that differ only in case or padding, and so may split one person's history."""
+    users, _, facts = read_star(spark, location)
+    users = users.withColumn("plain_id", normalise_name(F.col("user_id")))
+    spellings = F.count_distinct("user_id").alias("spellings")
+    alike = users.groupBy("plain_id").agg(spellings).where(F.col("spellings") > 1)
+    keys = materialize(lookup(users, alike, "plain_id"))
+    theirs = facts.join(broadcast_if_small(keys.select("user_sk")), "user_sk")
+    return (
+        keys.join(theirs.groupBy("user_sk").count(), "user_sk", "left")
+        .groupBy("plain_id", "user_id")
+        .agg(
+            F.count("*").alias("num_keys"),
+            F.zeroifnull(F.sum("count")).alias("num_listens"),
+            F.max("spellings").alias("spellings"),
+        )
+    )
+
+
 def table_growth(states: Sequence[Star]) -> DataFrame:
     """Each table's size, growth and largest key in successive states, numbered from 0."""
     sizes = union_all(
@@ -101,6 +118,15 @@ def table_growth(states: Sequence[Star]) -> DataFrame:
     return sizes.select("state_no", "table_name", "row_count", added, "max_key")
 
 
+def _near_a_repeat(keys: DataFrame) -> DataFrame:
+    """The keys in those runs of 64 values that hold a repeat. Dense keys shuffle as bitmaps."""
+    in_runs = keys.withColumn("run", F.shiftright("key", 6))
+    distinct = F.bit_count(F.bit_or(F.expr("shiftleft(1L, int(key & 63))")))
+    runs = in_runs.groupBy("table", "run").agg((F.count("*") > distinct).alias("has_repeat"))
+    suspect, seen = materialize_with(runs.where("has_repeat"), runs=F.count("*"))
+    return in_runs.join(suspect, ["table", "run"], "left_semi") if seen["runs"] else keys.limit(0)
+
+
 def _repeated(values: DataFrame, name: str) -> DataFrame:
     counts = values.groupBy(*values.columns).count()
     return counts.agg(F.count_if(F.col("count") > 1).alias(name))

@@ -24,7 +24,8 @@ def approx_rolling_active_users(
     """Store one HyperLogLog sketch of users per day, and estimate 7 and 28 days from those."""
     star = read_star(spark, location)
     seen = star.facts.select("user_sk", day_of("listened_at").alias("listen_date")).distinct()
-    sketches = star.with_user_id(seen).groupBy("listen_date").agg(_user_sketch().alias("users"))
+    by_day = star.with_user_id(seen).groupBy("listen_date")
+    sketches = by_day.agg(_sketch_of("user_id").alias("users"))
     return estimate_active_users(Store(spark, output).replace(DAILY_USER_SKETCHES, sketches))
 
 
@@ -47,24 +48,26 @@ def estimate_active_users(sketches: DataFrame, windows: tuple[int, ...] = (7, 28
 
 def approx_listeners_per_artist(spark: SparkSession, location: str) -> DataFrame:
     """Exact listens and estimated listeners per artist and month; a null month is all time."""
+    star = read_star(spark, location)
     monthly = (
-        read_star(spark, location)
-        .listens("artist_name")
-        .where(F.col("artist_name").isNotNull())
-        .groupBy("artist_name", "listen_month")
-        .agg(F.count("*").alias("num_listens"), _user_sketch().alias("users"))
+        star.listens("artist_key")
+        .where(F.col("artist_key").isNotNull())
+        .groupBy("artist_key", "listen_month")
+        .agg(F.count("*").alias("num_listens"), _sketch_of("user_key").alias("users"))
     )
-    periods = [("artist_name", "listen_month"), ("artist_name",)]
-    return monthly.groupingSets(periods, "artist_name", "listen_month").agg(
+    periods = [("artist_key", "listen_month"), ("artist_key",)]
+    totals = monthly.groupingSets(periods, "artist_key", "listen_month").agg(
         F.sum("num_listens").alias("num_listens"),
         F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_listeners"),
     )
+    return star.with_artist_name(totals).select("artist_name", *totals.columns[1:])
 
 
 def approx_heavy_tracks(spark: SparkSession, location: str) -> DataFrame:
     """The tracks with a noticeable share of stg_listens: surely from 0.2%, never below 0.1%.
 
     Only sketches are shuffled, and they are merged in two levels so that no task takes them all.
+    The second level has a group too, since Spark cannot merge an empty set of sketches.
     """
     sketch = F.expr(f"approx_top_k_accumulate(track_id, {_TRACKED_ITEMS})").alias("sketch")
     merged = f"approx_top_k_combine(sketch, {_TRACKED_ITEMS})"
@@ -74,6 +77,7 @@ def approx_heavy_tracks(spark: SparkSession, location: str) -> DataFrame:
         .where(F.col("track_id").isNotNull())
         .groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
         .agg(sketch, F.count("*").alias("listens"))
+        .groupBy(F.lit("all"))
         .agg(estimates, F.sum("listens").alias("total_listens"))
         .select(F.inline("estimates").alias("track_id", "approx_listens"), "total_listens")
         .where(F.col("approx_listens") >= 0.0015 * F.col("total_listens"))
@@ -96,6 +100,6 @@ def approx_daily_listen_quantiles(spark: SparkSession, location: str) -> DataFra
     )
 
 
-def _user_sketch() -> Column:
+def _sketch_of(user: str) -> Column:
     # Hashed first, because the sketch would pass over the empty string, which is a valid id.
-    return F.hll_sketch_agg(F.xxhash64("user_id"), _REGISTER_BITS)
+    return F.hll_sketch_agg(F.xxhash64(user), _REGISTER_BITS)

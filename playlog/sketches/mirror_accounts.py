@@ -1,17 +1,27 @@
 """Accounts with nearly the same listening history."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playlog.operators.set_similarity import similar_sets
+from playlog.sources.scratch import keeps_only_result
 from playlog.sources.tables import read_star
 
 
+@keeps_only_result
 def approx_mirror_accounts(spark: SparkSession, location: str, min_tracks: int = 10) -> DataFrame:
     """Pairs of users who played nearly the same tracks, such as a history imported twice.
 
     The search aims at a Jaccard similarity of 0.8 and also reports what it meets from 0.6. Equal
     histories are never missed, and the figures of each reported pair are exact.
     """
-    heard = read_star(spark, location).listens("track_key").select("user_id", "track_key").distinct()
-    pairs = similar_sets(heard.toDF("owner", "item"), min_tracks, sought=0.8, reported=0.6)
-    return pairs.toDF("user_a", "user_b", "shared_tracks", "similarity")
+    star = read_star(spark, location)
+    heard = star.heard("track_key").toDF("owner", "item")
+    pairs = similar_sets(heard, min_tracks, sought=0.8, reported=0.6)
+    one_named = star.with_user_id(pairs, "a").withColumnRenamed("user_id", "one")
+    return star.with_user_id(one_named, "b").select(
+        F.least("one", "user_id").alias("user_a"),
+        F.greatest("one", "user_id").alias("user_b"),
+        F.col("shared").alias("shared_tracks"),
+        "similarity",
+    )

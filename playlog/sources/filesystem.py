@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -17,13 +18,13 @@ class FileInfo(NamedTuple):
 
 
 class TemporaryFolder:
-    """A folder that this object creates, and that goes when the application ends at the latest."""
+    """A new folder with a random name, which goes when the application ends at the latest."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.path = path
-        self._filesystem, self._location = _open(spark, path)
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/playlog-{uuid4().hex}"
+        self._filesystem, self._location = _open(spark, self.path)
         if self._filesystem.exists(self._location):
-            raise FileExistsError(path)
+            raise FileExistsError(self.path)
         self._filesystem.mkdirs(self._location)
         self._filesystem.deleteOnExit(self._location)
 
@@ -74,6 +75,8 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str
 def walk(spark: SparkSession, path: str, enters: Callable[[str], bool]) -> Iterator[FileInfo]:
     """The file at `path`, or those in it and in the subfolders whose name passes `enters`."""
     filesystem, location = _open(spark, path)
+    if not filesystem.exists(location):
+        raise FileNotFoundError(path)
     parse, pending = _hadoop_path(spark), [location]
     while pending:
         for status in filesystem.listStatus(pending.pop()):

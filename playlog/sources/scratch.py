@@ -1,18 +1,24 @@
-"""Intermediate tables in the cluster's shared folder, where they outlive any executor."""
+"""Intermediate tables in the cluster's shared folder, where they outlive any executor.
+
+Each gets a new folder with a random name. It is removed at the end of the enclosing `short_lived`
+block or, without one, when the application ends.
+"""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from typing import Any
-from uuid import uuid4
+from functools import wraps
+from typing import Any, ParamSpec
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from playlog.sources import filesystem
 from playlog.sources.filesystem import TemporaryFolder
 
-_short_lived: ContextVar[list[TemporaryFolder] | None] = ContextVar("short_lived", default=None)
+P = ParamSpec("P")
+
+_open_block: ContextVar[list[TemporaryFolder] | None] = ContextVar("open_block", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,8 +34,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Create a folder of its own in the shared folder; it lasts as long as the application."""
-    return _new_folder(spark).path
+    """Create a folder of its own in the shared folder."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    if (folders := _open_block.get()) is not None:
+        folders.append(folder)
+    return folder.path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -39,14 +48,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     true size from which Spark can decide whether to broadcast.
     """
     spark = rows.sparkSession
-    folder = _new_folder(spark)
-    if (folders := _short_lived.get()) is not None:
-        folders.append(folder)
-    rows.write.parquet(f"{folder.path}/rows")
-    return spark.read.schema(rows.schema).parquet(filesystem.literal(f"{folder.path}/rows"))
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(filesystem.literal(path))
 
 
-def materialize_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_with(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """`materialize`, and the values of some aggregates over the rows from the same pass."""
     observed = Observation()
     named = (aggregate.alias(name) for name, aggregate in aggregates.items())
@@ -54,17 +61,39 @@ def materialize_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame,
 
 
 @contextmanager
-def short_lived_tables() -> Iterator[None]:
-    """Free the tables that are materialized within the block as soon as it ends."""
+def short_lived() -> Iterator[None]:
+    """Free the scratch folders and tables that are made within the block as soon as it ends."""
+    with _freeing() as folders, _noting_in(folders):
+        yield
+
+
+def keeps_only_result(job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a job store its result and then free the large tables it made on the way."""
+
+    @wraps(job)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        with _freeing() as folders:
+            with _noting_in(folders):
+                result = job(*args, **kwargs)
+            return materialize(result)
+
+    return run
+
+
+@contextmanager
+def _freeing() -> Iterator[list[TemporaryFolder]]:
     folders: list[TemporaryFolder] = []
-    token = _short_lived.set(folders)
     try:
-        yield
+        yield folders
     finally:
-        _short_lived.reset(token)
         for folder in folders:
             folder.remove()
 
 
-def _new_folder(spark: SparkSession) -> TemporaryFolder:
-    return TemporaryFolder(spark, f"{shared_folder(spark)}/playlog-{uuid4().hex}")
+@contextmanager
+def _noting_in(folders: list[TemporaryFolder]) -> Iterator[None]:
+    token = _open_block.set(folders)
+    try:
+        yield
+    finally:
+        _open_block.reset(token)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from playlog.operators.ranking import tied_for_first
 from playlog.schemas import Table
 from playlog.sources import filesystem
-from playlog.sources.scratch import scratch_folder, short_lived_tables
+from playlog.sources.scratch import scratch_folder, short_lived
 
 _ADDS, _REPLACES = "write=add-", "write=all-"
 _UPSERT_COLUMNS = "version int, is_deleted boolean"
@@ -52,8 +52,8 @@ class Store:
         """Open `location`, or without one a scratch folder that lasts as long as the session."""
         self.spark = spark
         self.location = location or scratch_folder(spark)
-        self._journal = f"{self.location}/_journal"
-        names = (name.split(".") for name in filesystem.list_names(spark, self._journal, "*.json"))
+        self.journal = f"{self.location}/_journal"
+        names = (name.split(".") for name in filesystem.list_names(spark, self.journal, "*.json"))
         self.entries = [Entry(int(number), step, attempt) for number, step, attempt, _ in names]
 
     @staticmethod
@@ -71,11 +71,11 @@ class Store:
             raise ValueError(f"a step's name may hold only letters, digits, - and _: {name!r}")
         entry = Entry(len(self.entries) + 1, name, uuid4().hex[:16])
         step = Step(self, entry)
-        with short_lived_tables():
+        with short_lived():
             yield step
-        if filesystem.list_names(self.spark, self._journal, f"{entry.number:09d}.*.json"):
+        if filesystem.list_names(self.spark, self.journal, f"{entry.number:09d}.*.json"):
             raise RuntimeError(f"another writer has changed {self.location} since it was opened")
-        path = f"{self._journal}/{entry.file_name}"
+        path = f"{self.journal}/{entry.file_name}"
         filesystem.write_text(self.spark, path, json.dumps(step.details))
         self.entries.append(entry)
 
@@ -85,7 +85,7 @@ class Store:
 
     def details(self, entry: Entry) -> dict[str, Any]:
         """What a step recorded about itself."""
-        return json.loads(filesystem.read_bytes(self.spark, f"{self._journal}/{entry.file_name}"))
+        return json.loads(filesystem.read_bytes(self.spark, f"{self.journal}/{entry.file_name}"))
 
     def read(self, table: Table) -> DataFrame:
         """The current rows of a table; none if it was never written."""
@@ -116,11 +116,14 @@ class Store:
             current.append(folder)
         return current
 
-    def unused_folders(self, table: str) -> list[str]:
-        """A table's replaced and unfinished folders, which may be cleared while no job runs."""
-        root, current = f"{self.location}/{table}", set(self.folders(table))
-        present = [f"{root}/{name}" for name in filesystem.list_names(self.spark, root, "write=*")]
-        return [folder for folder in present if folder not in current]
+    def unused_folders(self) -> list[str]:
+        """The replaced and abandoned folders, which may be cleared once every job has finished."""
+        unused = []
+        for table in filesystem.list_names(self.spark, self.location, "[^_]*"):
+            root, current = f"{self.location}/{table}", set(self.folders(table))
+            names = filesystem.list_names(self.spark, root, "write=*")
+            unused += [folder for name in names if (folder := f"{root}/{name}") not in current]
+        return unused
 
     def _written_folders(self, table: str, entries: list[Entry]) -> list[str]:
         root = f"{self.location}/{table}"
@@ -179,6 +182,9 @@ class Step:
         return f"{self.store.location}/{table}/{kind}{self._entry.attempt}"
 
     def _write(self, table: Table, rows: DataFrame, folder: str) -> int:
+        if table.partition:
+            # Late rows would otherwise leave one tiny file per task in every partition they touch.
+            rows = rows.hint("rebalance", table.partition)
         counted = Observation()
         writer = rows.observe(counted, F.count("*").alias("rows")).write
         writer.parquet(folder, partitionBy=table.partition)

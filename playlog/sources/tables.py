@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playlog.operators.sizing import spread_if_small
 from playlog.plans.star import Star
-from playlog.schemas import DIM_TRACK, DIM_USER, FACT_LISTEN, Table
+from playlog.schemas import DIM_TRACK, DIM_USER, FACT_LISTEN, LISTEN_LINES, Table
 from playlog.sources import filesystem
 from playlog.sources.warehouse import Warehouse, read_plain_table
 
@@ -21,6 +22,11 @@ def read_table(spark: SparkSession, location: str, table: Table) -> DataFrame:
     return read_plain_table(spark, location, table)
 
 
+def read_listen_lines(spark: SparkSession, location: str) -> DataFrame:
+    """The table of delivered lines, in enough partitions to parse them on every core."""
+    return spread_if_small(read_table(spark, location, LISTEN_LINES), "file_path", "line_no")
+
+
 def read_star(spark: SparkSession, location: str) -> Star:
     """Both dimensions and the facts, from a warehouse all as of the same moment."""
     tables = (DIM_USER, DIM_TRACK, FACT_LISTEN)
@@ -31,6 +37,8 @@ def read_star(spark: SparkSession, location: str) -> Star:
 
 def stream_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """The files that arrive in `<folder>/<name>.parquet` as a stream."""
+    if not filesystem.exists(spark, f"{folder}/{table.name}.parquet"):
+        raise FileNotFoundError(f"there is no {table.name}.parquet to watch in {folder}")
     # As a pattern the path may be a folder or a single file; otherwise it must be a folder.
     pattern = f"{filesystem.literal(folder)}/{{{table.name}.parquet}}"
     reader = spark.readStream.schema(table.columns)

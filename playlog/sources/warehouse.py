@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playlog.functions.times import month_of
 from playlog.schemas import FACT_LISTEN, SURROGATE_KEYS, WAREHOUSE_TABLES, Table
 from playlog.sources import filesystem
-from playlog.sources.store import Step, Store
+from playlog.sources.store import Entry, Step, Store
 
 
 def read_plain_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
@@ -23,6 +23,13 @@ def read_plain_table(spark: SparkSession, folder: str, table: Table) -> DataFram
 class Warehouse(Store):
     """A store that hands out surrogate keys and may continue from tables kept elsewhere."""
 
+    @classmethod
+    def existing(cls, spark: SparkSession, location: str) -> "Warehouse":
+        """Open a warehouse that must be there, so that a mistyped path is not taken for empty."""
+        if not cls.exists(spark, location):
+            raise FileNotFoundError(f"there is no warehouse at {location}")
+        return cls(spark, location)
+
     def create_tables(self) -> None:
         """Create the tables that are missing and keep those that exist."""
         if not self.find("create"):
@@ -53,6 +60,22 @@ class Warehouse(Store):
             return super().read(table)
         return super().read(table).unionByName(read_plain_table(self.spark, self._adopted, table))
 
+    def facts_added_by(self, entries: list[Entry]) -> DataFrame:
+        """The facts that some steps brought into the warehouse, by loading or adopting them."""
+        facts = self.written_by(FACT_LISTEN, [e for e in entries if e.step != "consolidate"])
+        if self.find("adopt") in entries:
+            facts = facts.unionByName(read_plain_table(self.spark, self._adopted, FACT_LISTEN))
+        return facts
+
+    def consolidate(self) -> None:
+        """Rewrite each table that many loads have added to as one piece, with the same rows."""
+        with self.step("consolidate") as step:
+            for table in WAREHOUSE_TABLES:
+                if len(self.folders(table.name)) > 1:
+                    step.replace(table, super().read(table))
+                    if table in SURROGATE_KEYS:
+                        self.record_last_key(step, table, self.last_key(table))
+
     def is_blank(self, table: Table) -> bool:
         """Whether a table is known to be empty without reading it."""
         return not self._adopted and not self.folders(table.name)

@@ -1,12 +1,12 @@
 """Loading, validating, deduplicating and tagging listens as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.ingest.loader import load_files
-from playlog.operators.pruning import days_in, on_days
-from playlog.plans import staging
-from playlog.plans.validation import accepted, is_accepted, rejected, validate_lines
+from playlog.operators.sizing import spread_if_small
+from playlog.plans import merge, staging
+from playlog.plans.validation import accepted, keeping_rejected_text, rejected, validate_lines
 from playlog.schemas import (
     LISTEN_LINES,
     PARSED_LISTENS,
@@ -58,19 +58,19 @@ def watch_folder(folder: str, warehouse: Warehouse, every: str | None = None) ->
 def stream_validate_lines(
     spark: SparkSession, location: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Route arriving lines to a listens or a quarantine table; return counts per file and outcome."""
+    """Route arriving lines to a listens or a quarantine table; count them by file and outcome."""
     store = Store(spark, output)
 
     def route(batch: DataFrame, step: Step) -> None:
-        lines = materialize(batch.withColumn("line_text", F.when(~is_accepted(), F.col("line_text"))))
+        validated = validate_lines(spread_if_small(batch, "file_path", "line_no"))
+        lines = materialize(keeping_rejected_text(validated))
         concurrently(
             spark,
             lambda: step.append(PARSED_LISTENS, accepted(lines)),
             lambda: step.append(REJECTED_LINES, rejected(lines)),
         )
 
-    validated = validate_lines(stream_table(spark, location, LISTEN_LINES))
-    run_in_steps(validated, store, "validate", route, every)
+    run_in_steps(stream_table(spark, location, LISTEN_LINES), store, "validate", route, every)
     return (
         store.read(PARSED_LISTENS)
         .select("file_path", F.lit("accepted").alias("outcome"))
@@ -85,50 +85,23 @@ def stream_dedup_listens(
 ) -> DataFrame:
     """Append each distinct, complete staged listen once, however late or often it is sent."""
     store = Store(spark, output)
+
+    def append(new: DataFrame, step: Step) -> None:
+        step.append(STG_LISTENS_DEDUP, new)
+
     unseen = staging.deduplicate(stream_table(spark, location, STG_LISTENS))
-    run_in_steps(unseen, store, "dedup", lambda new, step: step.append(STG_LISTENS_DEDUP, new), every)
+    run_in_steps(unseen, store, "dedup", append, every)
     return store.read(STG_LISTENS_DEDUP)
 
 
 def stream_resolve_keys(
     spark: SparkSession, location: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Tag arriving listens with the smallest keys of their ids, and with what a load would do.
-
-    The status is unknown_user or unknown_track if a dimension row is lacking, stored if the facts
-    hold the listen under any of its keys, and otherwise new.
-    """
+    """Tag arriving listens with their keys, and flag those that are stored or have unknown ids."""
     store, star = Store(spark, output), read_star(spark, location)
-    user_key = F.min("user_sk").over(Window.partitionBy("user_id")).alias("user_key")
-    users, tracks = concurrently(
-        spark,
-        lambda: materialize(star.users.select("user_id", "user_sk", user_key)),
-        lambda: materialize(star.keyed_tracks().select("track_id", "track_sk", "track_key")),
-    )
-    listen = ["user_key", "track_key", "listened_at"]
-    status = (
-        F.when(F.isnull("user_key"), "unknown_user")
-        .when(F.isnull("track_key"), "unknown_track")
-        .when(F.col("is_stored"), "stored")
-        .otherwise("new")
-    )
 
     def tag(batch: DataFrame, step: Step) -> None:
-        stored = (
-            on_days(star.facts, "listened_at", days_in(batch, "listened_at"))
-            .join(users, "user_sk")
-            .join(tracks, "track_sk")
-            .select(*listen, F.lit(True).alias("is_stored"))
-            .distinct()
-        )
-        tagged = (
-            batch.join(users.where("user_sk = user_key").drop("user_sk"), "user_id", "left")
-            .join(tracks.where("track_sk = track_key").drop("track_sk"), "track_id", "left")
-            .join(stored, listen, "left")
-            .select("user_id", "track_id", *listen, status.alias("status"))
-            .withColumnsRenamed({"user_key": "user_sk", "track_key": "track_sk"})
-        )
-        step.append(TAGGED_LISTENS, tagged)
+        step.append(TAGGED_LISTENS, merge.with_status(batch, star))
 
     listens = staging.complete(stream_table(spark, location, STG_LISTENS))
     run_in_steps(listens.select("user_id", "track_id", "listened_at"), store, "resolve", tag, every)

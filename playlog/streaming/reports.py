@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playlog.analytics.questions import ACTIVE_DAYS, TOP_DAYS, TOP_USERS, with_active_share
 from playlog.functions.times import day_of, month_of
-from playlog.operators.pruning import days_in, is_on_days, on_days
+from playlog.operators.pruning import days_seen, is_on_days, on_days
 from playlog.operators.ranking import first_per_group, top_per_group
 from playlog.operators.rolling import on_days_with_listens, rolling_users
 from playlog.operators.sequences import (
@@ -15,12 +15,13 @@ from playlog.operators.sequences import (
     to_spans,
 )
 from playlog.plans import staging
-from playlog.schemas import DIM_USER, FACT_LISTEN, LISTEN, STG_LISTENS, Table
+from playlog.plans.star import Star
+from playlog.schemas import LISTEN, STG_LISTENS, Table
 from playlog.session import concurrently
-from playlog.sources.scratch import materialize
+from playlog.sources.scratch import materialize, materialize_with
 from playlog.sources.store import Step, Store
-from playlog.sources.tables import read_table, stream_table
-from playlog.streaming.runner import run_in_steps
+from playlog.sources.tables import stream_table
+from playlog.streaming.runner import follow_facts, run_in_steps
 
 USER_TOTALS = Table("user_totals", "user_id string, num_listens bigint", key=("user_id",))
 USER_RANKING = Table("user_ranking", USER_TOTALS.columns)
@@ -50,12 +51,10 @@ def stream_top_users(
 
     Totals only grow, so the new top ten lie among the old ones and the users in the batch.
     """
-    store, users = Store(spark, output), read_table(spark, location, DIM_USER)
-    order = [F.desc("num_listens"), "user_id"]
+    store, order = Store(spark, output), [F.desc("num_listens"), "user_id"]
 
-    def update(facts: DataFrame, step: Step) -> None:
-        counts = facts.groupBy("user_sk").agg(F.count("*").alias("num_listens"))
-        added = counts.join(users, "user_sk").select("user_id", "num_listens")
+    def update(arrived: Star, step: Step) -> None:
+        added = materialize(arrived.listens_per_user())
         earlier = store.read(USER_TOTALS).join(added, "user_id", "left_semi")
         totals = materialize(
             added.union(earlier).groupBy("user_id").agg(F.sum("num_listens").alias("num_listens"))
@@ -67,8 +66,7 @@ def stream_top_users(
             lambda: step.replace(USER_RANKING, contenders.orderBy(*order).limit(TOP_USERS)),
         )
 
-    arriving = stream_table(spark, location, FACT_LISTEN).select("user_sk")
-    run_in_steps(arriving, store, "top-users", update, every)
+    follow_facts(location, store, "top-users", update, every)
     return store.read(USER_RANKING).orderBy(*order)
 
 
@@ -77,9 +75,12 @@ def stream_first_song_per_user(
 ) -> DataFrame:
     """Keep each user's first staged song current, correcting it when an older listen arrives."""
     store, order = Store(spark, output), ["listened_at", "track_id", "track_name", "artist_name"]
+
+    def update(changed: DataFrame, step: Step) -> None:
+        step.upsert(FIRST_SONGS, changed)
+
     listens = staging.complete(stream_table(spark, location, STG_LISTENS))
-    first = first_per_group(listens, ["user_id"], order)
-    run_in_steps(first, store, "first-songs", lambda rows, step: step.upsert(FIRST_SONGS, rows), every)
+    run_in_steps(first_per_group(listens, ["user_id"], order), store, "first-songs", update, every)
     return store.read(FIRST_SONGS)
 
 
@@ -101,7 +102,8 @@ def stream_top_days_per_user(
             .agg(F.max("num_listens").alias("num_listens"))
         )
         order = [F.desc("num_listens"), "listen_date"]
-        step.upsert(BUSIEST_DAYS, top_per_group(contenders, ["user_id"], order, TOP_DAYS).drop("rank"))
+        busiest = top_per_group(contenders, ["user_id"], order, TOP_DAYS)
+        step.upsert(BUSIEST_DAYS, busiest.drop("rank"))
 
     counts = (
         staging.deduplicate(stream_table(spark, location, STG_LISTENS))
@@ -116,28 +118,30 @@ def stream_rolling_active_users(
     spark: SparkSession, location: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep seven-day active users current, recounting the days that a new user-day reaches."""
-    store, users = Store(spark, output), read_table(spark, location, DIM_USER)
-    user_day, all_users = ["user_id", "listen_date"], F.lit(users.count())
+    store, user_day = Store(spark, output), ["user_id", "listen_date"]
 
-    def update(facts: DataFrame, step: Step) -> None:
-        arrived = materialize(facts.distinct().join(users, "user_sk").select(*user_day).distinct())
-        affected = {day + age for day in days_in(arrived, "listen_date") for age in range(ACTIVE_DAYS)}
+    def update(arrived: Star, step: Step) -> None:
+        user_days, seen = materialize_with(
+            arrived.user_days().select(*user_day), days=days_seen("listen_date")
+        )
+        affected = {day + age for day in seen["days"] for age in range(ACTIVE_DAYS)}
         relevant = {day - age for day in affected for age in range(ACTIVE_DAYS)}
         stored = on_days(store.read(USER_DAYS), "listen_date", relevant).select(*user_day)
-        new = arrived.join(stored, user_day, "left_anti")
-
-        daily = on_days_with_listens(rolling_users(stored.union(new), {"active": ACTIVE_DAYS}))
-        recounted = with_active_share(daily.where(is_on_days("listen_date", affected)), all_users)
-        by_month = new.withColumn("listen_month", month_of("listen_date"))
+        new = user_days.join(stored, user_day, "left_anti")
+
+        is_affected, before = is_on_days("listen_date", affected), store.read(ACTIVE_USERS)
+        recounted = on_days_with_listens(rolling_users(stored.union(new), {"active": ACTIVE_DAYS}))
+        untouched = before.where(~is_affected).select("listen_date", "number_active_users")
+        daily = recounted.where(is_affected).select("listen_date", "active").union(untouched)
+        # An untouched day still changes its percentage if dim_user has grown.
+        changed = with_active_share(daily, F.lit(arrived.users.count())).subtract(before)
         concurrently(
             spark,
-            lambda: step.append(USER_DAYS, by_month.hint("rebalance", "listen_month")),
-            lambda: step.upsert(ACTIVE_USERS, recounted),
+            lambda: step.append(USER_DAYS, new.withColumn("listen_month", month_of("listen_date"))),
+            lambda: step.upsert(ACTIVE_USERS, changed),
         )
 
-    facts = stream_table(spark, location, FACT_LISTEN)
-    arriving = facts.select("user_sk", day_of("listened_at").alias("listen_date"))
-    run_in_steps(arriving, store, "active-users", update, every)
+    follow_facts(location, store, "active-users", update, every)
     return store.read(ACTIVE_USERS).orderBy("listen_date")
 
 
@@ -161,7 +165,7 @@ def stream_listening_sessions(
             .where("has_new")
         )
         merged = touched.groupBy("user_id", "session_no").agg(*session_totals()).drop("session_no")
-        absorbed = touched.where(~F.col("is_new") & (F.col("session_start") > F.col("merged_start")))
+        absorbed = touched.where("NOT is_new AND session_start > merged_start")
         step.upsert(SESSIONS, merged.withColumnRenamed("num_listens", "num_plays"), absorbed)
 
     listens = staging.complete(stream_table(spark, location, STG_LISTENS))

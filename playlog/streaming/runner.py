@@ -5,7 +5,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playlog.plans.star import Star
+from playlog.schemas import FACT_LISTEN
+from playlog.sources import filesystem
 from playlog.sources.store import Step, Store
+from playlog.sources.tables import ANY_FILE_AGE, read_star, stream_table
+from playlog.sources.warehouse import Warehouse
 
 # Without a watermark state only grows, so it belongs on disk rather than on the heap.
 _STATE_SETTINGS = {
@@ -38,6 +43,37 @@ def run_in_steps(
     run_batches(rows, store, job, commit, every)
 
 
+def follow_facts(
+    location: str,
+    store: Store,
+    job: str,
+    apply: Callable[[Star, Step], None],
+    every: str | None = None,
+) -> None:
+    """Call `apply(star, step)` with each batch of new facts and the dimensions as they then are.
+
+    A warehouse is followed through its journal, so the facts of an unfinished load are not seen.
+    """
+    spark = store.spark
+
+    def apply_to_facts(facts: DataFrame, step: Step) -> None:
+        apply(read_star(spark, location)._replace(facts=facts), step)
+
+    def apply_to_entries(entries: DataFrame, step: Step) -> None:
+        warehouse, names = Warehouse(spark, location), {name for (name,) in entries.collect()}
+        finished = [entry for entry in warehouse.entries if entry.file_name in names]
+        apply_to_facts(warehouse.facts_added_by(finished), step)
+
+    if not Warehouse.exists(spark, location):
+        run_in_steps(stream_table(spark, location, FACT_LISTEN), store, job, apply_to_facts, every)
+        return
+    if filesystem.qualified(spark, location) == filesystem.qualified(spark, store.location):
+        raise ValueError("a report cannot be kept inside the warehouse that it follows")
+    reader = spark.readStream.options(pathGlobFilter="*.json", maxFileAge=ANY_FILE_AGE)
+    journal = reader.text(filesystem.literal(Warehouse(spark, location).journal))
+    run_in_steps(journal.select("_metadata.file_name"), store, job, apply_to_entries, every)
+
+
 def run_batches(
     rows: DataFrame,
     store: Store,
