@@ -14,6 +14,10 @@ def definition(name: str, *other_roots: Path) -> str:
     """The complete statement `<name>.sql`, from this package or from one of `other_roots`."""
     for root in (*other_roots, _PACKAGE):
         for file in root.glob(f"*/sql/{name}.sql"):
-            text = file.read_text(encoding="utf-8")
-            return re.sub(r"\{\{(\w+)}}", lambda use: f"({definition(use[1], *other_roots)})", text)
+            return expand(file.read_text(encoding="utf-8"), *other_roots)
     raise LookupError(f"there is no definition of {name}")
+
+
+def expand(sql: str, *other_roots: Path) -> str:
+    """A statement with the definitions that it uses written out."""
+    return re.sub(r"\{\{(\w+)}}", lambda use: f"({definition(use[1], *other_roots)})", sql)

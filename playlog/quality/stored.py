@@ -102,20 +102,20 @@ def lookalike_user_ids(spark: SparkSession, location: str) -> DataFrame:
 
 
 def table_growth(states: Sequence[Star]) -> DataFrame:
-    """Each table's size, growth and largest key in successive states, numbered from 0."""
+    """Each table's size, growth and largest key after each run of a load into a new warehouse."""
     sizes = union_all(
         rows.agg(
-            F.lit(number).alias("state_no"),
+            F.lit(number).alias("run_no"),
             F.lit(table.name).alias("table_name"),
             F.count("*").alias("row_count"),
             F.zeroifnull(F.max(key)).alias("max_key"),
         )
-        for number, state in enumerate(states)
+        for number, state in enumerate(states, 1)
         for rows, (table, key) in zip(state, SURROGATE_KEYS.items())
     )
-    before = F.lag("row_count", 1, 0).over(Window.partitionBy("table_name").orderBy("state_no"))
+    before = F.lag("row_count", 1, 0).over(Window.partitionBy("table_name").orderBy("run_no"))
     added = (F.col("row_count") - before).alias("rows_added")
-    return sizes.select("state_no", "table_name", "row_count", added, "max_key")
+    return sizes.select("run_no", "table_name", "row_count", added, "max_key")
 
 
 def _near_a_repeat(keys: DataFrame) -> DataFrame:

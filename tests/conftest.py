@@ -1,4 +1,4 @@
-"""One Spark session and three sets of tables for all tests."""
+"""One Spark session and four sets of tables for all tests."""
 
 import os
 from collections.abc import Iterator
@@ -21,6 +21,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.memory": "6g",
         # Tests are many short jobs, which never pay back the JVM's optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "1m",
         "spark.log.level": "ERROR",
     }
     session = build_session("local[*]", settings)
@@ -38,6 +39,11 @@ def sample_tables(data_dir: Path) -> str:
     return str(data_dir / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def larger_tables(data_dir: Path) -> str:
+    return str(data_dir / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_rows.tables())

@@ -40,6 +40,19 @@ TRACKS = [
     (14, "unplayed", "seven", "nobody"),
 ]
 
+CSV_RECORDS = [
+    "user_id,track_id,track_name,artist_name,listened_at",
+    '007,"NA",none,#N/A N/A,2019-03-10 02:30:00',
+    'u,m,"never closed',
+    "short,m",
+    "",
+    'u,m,"two\r\nlines, ""quoted""", back\\,2019-03-10 02:30:00',
+    "u,m,t,a,2019-03-10 02:30:00,sixth",
+    'u,m,"closed" early,a,2019-03-10 02:30:00',
+    "u,m,t,a,2019-02-30 00:00:00",
+    "v,m,t,a,2019-03-01T00:00:00",
+]
+
 # JSON texts of every type, valid or not where an id, a time or a name belongs.
 VALUES = (
     "null true false 0 0.0 -0 0e3 7 -7 1.5 1.50 1e3 -0.5 1551400000.75 1551400000000 "
@@ -118,6 +131,7 @@ def tables() -> dict[str, list[tuple]]:
         "fact_listen": facts,
         "stg_listens": _staged(chance, facts),
         "listen_lines": _lines(chance),
+        "listen_csv": [("a.csv", *record) for record in enumerate(CSV_RECORDS, 1)],
     }
 
 

@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from playlog import schemas
+from playlog.definitions import expand
 
 _TYPES = {"string": pa.string(), "bigint": pa.int64(), "timestamp_ntz": pa.timestamp("us")}
 
@@ -25,6 +26,7 @@ INPUT_TABLES = {
     )
     for table in (
         schemas.LISTEN_LINES,
+        schemas.LISTEN_CSV,
         schemas.STG_LISTENS,
         schemas.DIM_USER,
         schemas.DIM_TRACK,
@@ -76,6 +78,15 @@ def run_sql(sql: str, folder: Path | str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def defined_rows(sql: str, folder: str) -> list[tuple]:
+    """The rows of a statement that may use the library's definitions."""
+    return rows_of(run_sql(expand(sql), folder))
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], *columns: str) -> DataFrame:
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns, row)) for row in rows]))
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result's rows in order, with fractions cut to nine decimals."""
     table = result if isinstance(result, pa.Table) else result.toArrow()

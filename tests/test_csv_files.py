@@ -46,22 +46,13 @@ def test_what_a_standard_writer_wrote_is_read_back_from_parallel_splits(spark, t
 
 
 def test_staging_turns_tokens_into_nulls_and_leaves_out_broken_records(spark, tmp_path):
-    records = [
-        f'007,"NA",none,#N/A N/A,{TIME}',
-        'u,m,"never closed',
-        "short,m",
-        "",
-        f"u,m,t,a,{TIME},sixth",
-        f'u,m,"closed" early,a,{TIME}',
-        "u,m,t,a,2019-02-30 00:00:00",
-        "v,m,t,a,2019-03-01T00:00:00",
-    ]
-    write_lines(tmp_path / "in" / "one.csv", [HEADER, *records])
+    write_lines(tmp_path / "in" / "one.csv", odd_rows.CSV_RECORDS)
     write_lines(tmp_path / "in" / "only header.csv", [HEADER])
     warehouse = Warehouse(spark)
     assert set(rows_of(stage_csv(str(tmp_path / "in"), warehouse))) == {
         ("007", None, "none", None, TIME),
         ("short", "m", None, None, None),
+        ("u", "m", 'two\r\nlines, "quoted"', " back\\", TIME),
         ("u", "m", "t", "a", None),
         ("v", "m", "t", "a", None),
     }
