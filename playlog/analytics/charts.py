@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlog.functions.times import week_of
+from playlog.operators.joins import Dimension, join_dimensions
 from playlog.operators.ranking import top_per_group, value_at_place, with_share
 from playlog.operators.sequences import SESSION_PAUSE_SECONDS, count_moves
 from playlog.plans.star import Star
@@ -112,8 +113,9 @@ def next_track_transitions(
 
 def _count_plays(star: Star, spellings: DataFrame) -> DataFrame:
     """`num_plays` and `num_listeners` of some tracks, under the `track_sk` of their first row."""
+    users = Dimension(star.users.select("user_sk", "user_id"), ["user_sk"])
     return materialize(
-        star.with_user_id(star.facts.join(spellings, "track_sk"))
+        join_dimensions(star.facts, Dimension(spellings, ["track_sk"]), users)
         .select(F.col("track_key").alias("track_sk"), "user_id", "listened_at")
         .distinct()
         .groupBy("track_sk")

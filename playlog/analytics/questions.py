@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.functions.ratios import percentage
-from playlog.operators.joins import union_all
+from playlog.operators.joins import Dimension, join_dimensions, union_all
 from playlog.operators.ranking import first_per_group, top_per_group
 from playlog.operators.rolling import on_days_with_listens, on_every_day, rolling_users
 from playlog.plans.star import Star
@@ -66,7 +66,7 @@ def earliest_songs(star: Star) -> DataFrame:
     """Each user's first song.
 
     Joining every fact to dim_track would shuffle the whole table, so the earliest fact of each
-    key is found first. Only for the few whose track is then missing are all facts looked up.
+    key is found first. Only for the few whose track is then missing are all tracks looked up.
     """
     order = ["listened_at", "listen_sk"]
     facts = star.facts.select("user_sk", "track_sk", *order)
@@ -78,8 +78,9 @@ def earliest_songs(star: Star) -> DataFrame:
     found = earliest.where("known")
     if seen["unresolved"]:
         unresolved = materialize(earliest.where(F.isnull("known")).select("user_sk"))
-        their_facts = facts.join(unresolved, "user_sk", "left_semi")
-        found = found.unionByName(their_facts.join(tracks, "track_sk"))
+        their_facts = join_dimensions(facts, Dimension(unresolved, ["user_sk"]))
+        per_track = first_per_group(their_facts, ["track_sk", "user_sk"], order)
+        found = found.unionByName(per_track.join(tracks, "track_sk"))
     first = first_per_group(star.with_user_id(found), ["user_id"], order)
     return first.select("user_id", "track_name", "artist_name", "listened_at")
 

@@ -41,7 +41,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("playlog").setLevel(logging.INFO)
-    result = args.run(SparkSession.getActiveSession() or build_session(args.master), args)
+    settings = dict(setting.partition("=")[::2] for setting in args.conf)
+    result = args.run(SparkSession.getActiveSession() or build_session(args.master, settings), args)
     if result is not None and args.save:
         result.write.parquet(args.save)
     elif result is not None:
@@ -122,6 +123,7 @@ def _job_options(job: Job, options: Sequence[str]) -> dict[str, object]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="playlog", description=__doc__)
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
+    parser.add_argument("--conf", action="append", default=[], help="a Spark setting, NAME=VALUE")
     parser.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
     parser.add_argument("--rows", type=int, default=50, help="how many rows to show otherwise")
     commands = parser.add_subparsers(dest="command", required=True)

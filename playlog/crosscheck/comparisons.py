@@ -102,7 +102,7 @@ class _Loaded(NamedTuple):
         return earliest_songs(self.star)
 
     def times(self) -> DataFrame:
-        return self.star.with_user_id(self.star.facts)
+        return self.star.user_days().withColumnRenamed("listen_date", "listened_at")
 
 
 class _Preview(NamedTuple):

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from playlog.functions.times import month_of, utc_now
 from playlog.operators.joins import union_all
 from playlog.operators.keys import assign_keys
+from playlog.operators.pruning import unstored
 from playlog.plans import merge, staging
 from playlog.plans.validation import is_accepted, keeping_rejected_text, validate_lines
 from playlog.schemas import (
@@ -129,7 +130,7 @@ class Load:
         if self.spans_files:
             new = merge.from_first_file(new, merge.FACT_IDENTITY)
         if not self.warehouse.is_blank(FACT_LISTEN):
-            new = merge.unstored(new, facts)
+            new = unstored(new, facts, merge.FACT_IDENTITY)
         columns = [*merge.FACT_IDENTITY, "file_no"]
         keyed = self._with_next_keys(step, FACT_LISTEN, new, merge.FACT_ORDER, columns)
         stamps = {"ingestion_ts": utc_now(), "listen_month": month_of("listened_at")}
@@ -227,4 +228,4 @@ class FileLoad(Load):
         )
         num_lines = (F.col("num_written") + F.col("num_skipped")).alias("num_lines")
         every_file = self.file_names.join(counts, "file_no", "left").fillna(0)
-        return every_file.select("file_path", num_lines, *tags, "file_no")
+        return every_file.select("file_path", num_lines, *tags, "file_no").hint("rebalance")

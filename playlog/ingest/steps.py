@@ -24,6 +24,7 @@ from playlog.schemas import (
     STG_LISTENS_DEDUP,
     Table,
 )
+from playlog.sources.scratch import materialize, short_lived
 from playlog.sources.store import Store
 from playlog.sources.tables import read_listen_lines, read_table
 from playlog.sources.warehouse import Warehouse
@@ -80,7 +81,9 @@ def upsert_track_dimension(
 def insert_new_facts(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Append and return the staged listens of known users and tracks that are not stored yet."""
     load, listens = _begin(spark, location, output)
-    load.run_stage("facts", load.add_facts, listens.distinct())
+    with short_lived():
+        distinct = materialize(listens.distinct().drop("track_name", "artist_name"))
+        load.run_stage("facts", load.add_facts, distinct)
     return load.rows(FACT_LISTEN).select("listen_sk", "user_sk", "track_sk", "listened_at")
 
 

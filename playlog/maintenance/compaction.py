@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.functions.times import month_of
-from playlog.operators.sizing import broadcast_if_small
+from playlog.operators.joins import Dimension, join_dimensions
 from playlog.schemas import FACT_LISTEN
 from playlog.sources.scratch import materialize
 from playlog.sources.store import Store
@@ -23,7 +23,7 @@ def compact_fact_table(spark: SparkSession, location: str, output: str | None =
     # Stored first, so that Spark knows how few they are and need not shuffle every fact for them.
     other_spellings = materialize(star.track_keys().where("track_sk != track_key"))
     plays = (
-        star.facts.join(broadcast_if_small(other_spellings), "track_sk", "left")
+        join_dimensions(star.facts, Dimension(other_spellings, ["track_sk"], "left"))
         .groupBy("user_sk", "listened_at", F.coalesce("track_key", "track_sk").alias("track"))
         .agg(
             F.min("listen_sk").alias("listen_sk"),

@@ -16,10 +16,9 @@ from playlog.sources.tables import read_star
 DAILY_USER_COUNTS = Table(
     "daily_user_counts",
     "user_id string, listen_date date, num_listens bigint, first_loaded_at timestamp_ntz, "
-    "last_loaded_at timestamp_ntz, listen_month date",
-    partition="listen_month",
+    "last_loaded_at timestamp_ntz",
     key=("user_id", "listen_date"),
-)
+).by_month()
 
 
 def refresh_daily_user_counts(

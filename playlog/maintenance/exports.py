@@ -19,9 +19,7 @@ from playlog.sources.tables import read_star, read_table
 log = logging.getLogger(__name__)
 
 LISTENS_CSV = "listens_csv"
-LISTENING_HISTORY = Table(
-    "listening_history", f"listen_sk bigint, {LISTEN}, listen_month date", partition="listen_month"
-)
+LISTENING_HISTORY = Table("listening_history", f"listen_sk bigint, {LISTEN}").by_month()
 
 
 def export_listens_csv(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:

@@ -17,15 +17,15 @@ from pyspark.sql import functions as F
 from playlog.operators.joins import lookup
 from playlog.operators.keys import assign_keys
 from playlog.operators.ranking import top_per_group
-from playlog.sources.scratch import keeps_only_result, materialize
+from playlog.operators.sizing import broadcast_if_small
+from playlog.sources.scratch import keeps_only_result, materialize, materialize_with
 from playlog.sources.tables import read_star
 
 CUTOFF = date(2019, 3, 18)
 GENERAL_TASTE_PLAYS = 20
 
-# The first places of a chart, whose heard tracks fit the bits of one bigint.
-_HEAD = 64
-_PLACES_PER_TASK = 10_000
+# A chart is read in pages of this many places, whose heard tracks fit the bits of one bigint.
+_PAGE = 64
 
 
 @keeps_only_result
@@ -34,11 +34,17 @@ def recommend_tracks(
 ) -> DataFrame:
     """For each user with a play before `cutoff`, the likeliest tracks still unheard by then."""
     star = read_star(spark, location).before(cutoff)
-    heard = materialize(star.plays_per_user("track_key"))
+    heard, seen = materialize_with(star.plays_per_user("track_key"), pairs=F.count("*"))
     entries = _chart_entries(heard, star.tracks)
-    score = F.col("plays") * F.col("artist_share") + GENERAL_TASTE_PLAYS * F.col("overall_share")
-    scored = _unheard_entries(heard, entries, tracks).join(entries, "entry")
-    scored = scored.select("user_key", "track_key", score.alias("score"))
+
+    overall_share = F.col("listeners") / max(seen["pairs"], 1)
+    score = F.col("plays") * F.col("artist_share") + GENERAL_TASTE_PLAYS * overall_share
+    popularity = entries.select("entry", "track_key", "listeners", "artist_share")
+    scored = (
+        _unheard_entries(heard, entries, tracks)
+        .join(broadcast_if_small(popularity), "entry")
+        .select("user_key", "track_key", score.alias("score"))
+    )
 
     # A track may come from its artist's chart and, with a lower score, from the overall one.
     order = [F.desc("score"), "track_key"]
@@ -61,63 +67,57 @@ def _chart_entries(heard: DataFrame, tracks: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("listeners"))
         .join(artists, "track_key")
         .select("track_key", "listeners", F.explode(charts).alias("artist_name"))
-        .withColumn("chart", F.struct("artist_name"))
     )
     entries = assign_keys(listed, ["artist_name", F.desc("listeners"), "track_key"], "entry").rows
+    # In a struct, the null name of the overall chart joins like any other.
+    entries = entries.withColumn("chart", F.struct("artist_name"))
     extents = entries.groupBy("chart").agg(
         F.min("entry").alias("first_entry"),
         F.count("*").alias("places"),
         F.sum("listeners").alias("chart_listeners"),
     )
     of_artist = F.when(F.col("artist_name").isNotNull(), F.col("listeners")).otherwise(0)
-    return materialize(
-        lookup(entries, extents, "chart").select(
-            "entry",
-            "first_entry",
-            "places",
-            "track_key",
-            (of_artist / F.col("chart_listeners")).alias("artist_share"),
-            (F.col("listeners") / heard.agg(F.count("*")).scalar()).alias("overall_share"),
-        )
-    )
+    share = (of_artist / F.col("chart_listeners")).alias("artist_share")
+    columns = ["entry", "first_entry", "places", "track_key", "listeners", share]
+    return materialize(lookup(entries, extents, "chart").select(*columns))
 
 
 def _unheard_entries(heard: DataFrame, entries: DataFrame, wanted: int) -> DataFrame:
-    """At least the first `wanted` unheard entries of each chart of a user, with its `plays`."""
-    place, head = F.col("entry") - F.col("first_entry"), F.col("head")
-    played = heard.join(entries, "track_key")
-    bit = F.when(place < _HEAD, F.expr("shiftleft(1L, int(entry - first_entry))")).otherwise(0)
-    in_head = F.bit_count(head)
-    to_skip = F.when(in_head + wanted <= _HEAD, in_head).otherwise(F.col("heard"))
+    """At least the first `wanted` unheard entries of each chart of a user, with its `plays`.
+
+    They nearly always lie on the first page. Someone who has heard most of that is followed as
+    deep into the chart as their heard tracks could reach, with the pages spread over tasks.
+    """
+    page, mask, chart = F.col("page"), F.col("mask"), ["user_key", "first_entry"]
+    place = F.col("entry") - F.col("first_entry")
+    placed = entries.select("track_key", "first_entry", "places", place.alias("place"))
+    played = heard.join(broadcast_if_small(placed), "track_key").withColumns(
+        {"page": F.expr(f"place div {_PAGE}"), "mask": F.expr(f"1L << int(place % {_PAGE})")}
+    )
+    fits_first_page = F.bit_count(mask) + wanted <= _PAGE
+    reach = F.least(F.col("heard") + wanted, F.col("places"))
     charts = materialize(
-        played.groupBy("user_key", "first_entry", "places")
+        played.groupBy(*chart, "places")
         .agg(
             F.sum("num_plays").alias("plays"),
             F.count("*").alias("heard"),
-            F.bit_or(bit).alias("head"),
+            F.bit_or(F.when(page == 0, mask).otherwise(0)).alias("mask"),
         )
         .where(F.col("heard") < F.col("places"))
-        .withColumn("depth", F.least(to_skip + wanted, F.col("places")))
-    )
-    columns = ["user_key", "plays", (F.col("first_entry") + F.col("place")).alias("entry")]
-    shallow = (
-        charts.where(F.col("depth") <= _HEAD)
-        .withColumn("place", F.explode(F.sequence(F.lit(0), F.col("depth") - 1)))
-        .where(F.getbit(head, F.col("place").cast("int")) == 0)
-        .select(*columns)
+        .withColumn("pages", F.when(fits_first_page, 1).otherwise(F.ceil(reach / _PAGE)))
     )
 
-    # Someone who has heard most of a chart is checked deep into it, a stretch per task.
-    deep_charts = charts.where(F.col("depth") > _HEAD)
-    last = F.least(F.col("start") + _PLACES_PER_TASK, F.col("depth")) - 1
-    known = heard.join(materialize(deep_charts.select("user_key")), "user_key", "left_semi")
-    deep = (
-        deep_charts.withColumn(
-            "start", F.explode(F.sequence(F.lit(0), F.col("depth") - 1, F.lit(_PLACES_PER_TASK)))
-        )
-        .repartition("user_key", "start")
-        .withColumn("place", F.explode(F.sequence("start", last)))
-        .select(*columns)
-        .join(known.join(entries, "track_key"), ["user_key", "entry"], "left_anti")
+    deep = materialize(charts.where(F.col("pages") > 1).drop("mask"))
+    masks = played.join(deep, chart, "left_semi").groupBy(*chart, page).agg(F.bit_or(mask))
+    later_pages = deep.withColumn("page", F.explode(F.sequence(F.lit(1), F.col("pages") - 1)))
+    later_pages = later_pages.join(masks.toDF(*chart, "page", "mask"), [*chart, "page"], "left")
+
+    on_page = F.least(F.bit_count(mask) + wanted, F.col("places") - page * _PAGE, F.lit(_PAGE))
+    entry = F.col("first_entry") + page * _PAGE + F.col("bit")
+    return (
+        charts.withColumn("page", F.lit(0))
+        .unionByName(later_pages.fillna(0, "mask"))
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), on_page.cast("int") - 1)))
+        .where(F.getbit(mask, "bit") == 0)
+        .select("user_key", "plays", entry.alias("entry"))
     )
-    return shallow.unionByName(deep)

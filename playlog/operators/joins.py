@@ -1,15 +1,49 @@
-"""Combining tables."""
+"""Combining tables, also when one key holds a large part of the rows."""
 
 from collections.abc import Iterable
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from playlog.operators.sizing import fits_broadcast
+
+# Hot keys are looked for in this share of the rows. No result depends on which are found.
+_SAMPLE = 0.01
+_MOST_HOT_KEYS = 100
+
+
+class Dimension(NamedTuple):
+    """A table to look rows up in. If it is derived, `bounded_by` is a stored one no smaller."""
+
+    table: DataFrame
+    on: list[str]
+    how: str = "inner"
+    bounded_by: DataFrame | None = None
+
+
+def join_dimensions(rows: DataFrame, *dimensions: Dimension) -> DataFrame:
+    """Join a large stored table to others: by broadcast if they fit, else with hot keys salted.
+
+    Adaptive execution cannot be left to split hot keys here. It goes by compressed size, and a
+    flood of equal rows compresses to almost nothing.
+    """
+    joined = rows
+    for table, on, how, bounded_by in dimensions:
+        if fits_broadcast(table if bounded_by is None else bounded_by):
+            joined = joined.join(F.broadcast(table), on, how)
+        elif hot := _hot_keys(rows, on):
+            joined = _salted_join(joined, table, on, how, hot)
+        else:
+            joined = joined.join(table, on, how)
+    return joined
 
 
 def lookup(
     rows: DataFrame, totals: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:
-    """Join `rows` to a table that was just aggregated by the join key.
+    """Join distinct `rows` to a table that was just aggregated by the join key.
 
     Spark would reuse that aggregation's partitioning, and adaptive execution splits a hot key
     only when both sides come straight from a shuffle. Rebalancing the small side allows it.
@@ -25,3 +59,25 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 def stack_counts(name: str, value: str, *counts: DataFrame) -> DataFrame:
     """Turn each column of some one-row tables into a row with its `name` and `value`."""
     return union_all(row.unpivot([], row.columns, name, value) for row in counts)
+
+
+def _hot_keys(rows: DataFrame, on: list[str]) -> list[int]:
+    """The hashes of the keys that would each fill half a shuffle partition."""
+    frequent = F.expr(f"approx_top_k(digest, {_MOST_HOT_KEYS}, {10 * _MOST_HOT_KEYS})")
+    digests = rows.sample(_SAMPLE, seed=0).select(F.xxhash64(*on).alias("digest"))
+    counts, total = digests.agg(frequent, F.count("*")).first()
+    return [digest for digest, count in counts if 2 * count * _shuffle_partitions(rows) >= total]
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, on: list[str], how: str, hot: list[int]
+) -> DataFrame:
+    salts = F.when(F.xxhash64(*on).isin(hot), _shuffle_partitions(rows)).otherwise(1)
+    # Copies differ in nothing but where they lie, and that is the same when a task is run again.
+    salted = rows.withColumn("salt", F.spark_partition_id() % salts)
+    for_each_salt = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(for_each_salt, [*on, "salt"], how).drop("salt")
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

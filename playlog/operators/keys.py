@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlog.sources.scratch import materialize
+from playlog.sources.scratch import materialize_with
 
 # monotonically_increasing_id() counts a partition's rows in this many low bits.
 _ROW_BITS = 33
@@ -36,9 +36,15 @@ def assign_keys(
     return beside the key; the default is all.
     """
     position = F.monotonically_increasing_id().alias(key)
-    stored = materialize(rows.orderBy(*order).select(position, *(keep or rows.columns)))
     partition = F.shiftright(key, _ROW_BITS).cast("int")
-    sizes = dict(stored.groupBy(partition).count().collect())
+    stored, seen = materialize_with(
+        rows.orderBy(*order).select(position, *(keep or rows.columns)),
+        rows=F.count("*"),
+        is_split=F.max(partition) > 0,
+    )
+    sizes = {0: seen["rows"]}
+    if seen["is_split"]:
+        sizes = dict(stored.groupBy(partition).count().collect())
 
     shifts, last_key = [], after
     for number in range(max(sizes, default=-1) + 1):

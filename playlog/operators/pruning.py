@@ -11,22 +11,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlog.functions.times import day_of
+from playlog.operators.sizing import broadcast_if_small, broadcast_limit
+from playlog.sources.scratch import materialize, materialize_with
 
-# A Bloom filter has at most this many 64-bit words, which bounds its broadcast to 192 MiB.
-_MAX_WORDS = 2**23
+# What one 64-bit word of a Bloom filter takes as a broadcast row.
+_WORD_BYTES = 24
 
 # With 4 rows to a word, 1 stranger in 200 gets through the filter; with 16 it is 1 in 6.
 _ROWS_PER_WORD, _MOST_ROWS_PER_WORD = 4, 16
 
 
-def day_number(time: str) -> Column:
-    """The day of a time or date."""
-    return F.unix_date(day_of(time))
+def unstored(delivered: DataFrame, history: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """The delivered listens whose `identity` the history lacks. Nulls equal each other."""
+    delivered, stored = with_likely_repeats(delivered, history, identity)
+    is_same = [delivered[name].eqNullSafe(stored[name]) for name in identity]
+    return delivered.join(broadcast_if_small(stored), is_same, "left_anti")
+
+
+def with_likely_repeats(
+    delivered: DataFrame, history: DataFrame, identity: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Return the delivered listens, computed once, and the stored identities they may repeat.
+
+    Only the delivery's months of the history are read, and only rows that are likely to be in the
+    delivery too get past the scan.
+    """
+    delivered, seen = materialize_with(delivered, rows=F.count("*"), days=days_seen("listened_at"))
+    same_days = on_days(history, "listened_at", seen["days"]).select(*identity)
+    likely = likely_among(same_days, delivered, identity, seen["rows"])
+    return delivered, materialize(likely.distinct())
 
 
 def days_seen(time: str) -> Column:
     """An aggregate: the days that occur in a time or date column."""
-    return F.collect_set(day_number(time))
+    return F.collect_set(F.unix_date(day_of(time)))
 
 
 def is_on_days(time: str, days: Iterable[int]) -> Column:
@@ -46,11 +64,11 @@ def likely_among(rows: DataFrame, wanted: DataFrame, on: Sequence[str], size: in
     """All `rows` that agree with one of about `size` wanted rows, and a few that do not.
 
     The wanted rows are aggregated into a Bloom filter, which lets `rows` be thinned out during
-    their scan. Too many for a filter of bounded size leave `rows` as they are.
+    their scan. Too many for a filter that can be broadcast leave `rows` as they are.
     """
-    if size > _MAX_WORDS * _MOST_ROWS_PER_WORD:
+    words = min(size // _ROWS_PER_WORD + 1, broadcast_limit(rows.sparkSession) // _WORD_BYTES)
+    if size > words * _MOST_ROWS_PER_WORD:
         return rows
-    words = min(size // _ROWS_PER_WORD + 1, _MAX_WORDS)
     bits = (f"shiftleft(1L, int(shiftright(digest, {shift}) & 63))" for shift in (0, 6, 12, 18))
     place = {
         "word": F.pmod(F.shiftright("digest", 24), F.lit(words)),

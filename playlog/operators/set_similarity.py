@@ -15,6 +15,7 @@ from playlog.sources.scratch import materialize, materialize_with
 
 CROWDED_BUCKET = 64
 
+_HASHES_PER_BAND = 5
 _MISS_PROBABILITY = 0.001
 _TILE_SIZE = 1000
 
@@ -27,16 +28,16 @@ def similar_sets(
     `members` holds distinct (`owner`, `item`) rows. All equal sets are found, a pair of similarity
     `sought` is missed once in a thousand times, and none below `reported` is returned.
     """
-    members, found = materialize_with(members, owners=F.approx_count_distinct("owner"))
-    signatures = _signatures(members, found["owners"], sought)
-    signed = materialize(signatures.where(F.col("size") >= min_size))
+    # With each set kept together, few of the wide partial signatures need to be shuffled.
+    members = materialize(members.hint("rebalance", "owner").sortWithinPartitions("owner"))
+    signed = materialize(_signatures(members, sought).where(F.col("size") >= min_size))
     originals = materialize(
         signed.groupBy("content", "size", "bands").agg(F.min("owner").alias("owner"))
     )
     copies = signed.join(originals.select("content", F.col("owner").alias("original")), "content")
 
-    candidates = materialize(_candidates(members, originals, sought, crowded))
-    measured = _measure(candidates, members, originals).where(F.col("similarity") >= reported)
+    candidates = _candidates(members, originals, sought, crowded)
+    measured = _measure(candidates, members, originals, reported)
     unequal = (
         measured.join(copies.select("original", "owner").toDF("a", "one"), "a")
         .hint("rebalance")
@@ -47,13 +48,12 @@ def similar_sets(
     return unequal.union(equal).toDF("a", "b", "shared", "similarity")
 
 
-def _signatures(members: DataFrame, owners: int, sought: float) -> DataFrame:
-    # Longer bands keep chance collisions per owner level as the number of owners grows.
-    rows = max(5, math.ceil(math.log10(owners + 1)))
-    bands = math.ceil(math.log(_MISS_PROBABILITY, max(1 - sought**rows, _MISS_PROBABILITY)))
+def _signatures(members: DataFrame, sought: float) -> DataFrame:
+    """Each owner's `size`, a 128-bit hash of its `content`, and its `bands`."""
+    band_misses = max(1 - sought**_HASHES_PER_BAND, _MISS_PROBABILITY)
     band_hashes = (
-        ", ".join(f"min(xxhash64({band * rows + row}, item))" for row in range(rows))
-        for band in range(bands)
+        ", ".join(f"min(xxhash64({band}, {row}, item))" for row in range(_HASHES_PER_BAND))
+        for band in range(math.ceil(math.log(_MISS_PROBABILITY, band_misses)))
     )
     content = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in (-1, -2)))
     return members.groupBy("owner").agg(
@@ -106,16 +106,23 @@ def _pairs(owners: DataFrame, group: list[str]) -> DataFrame:
     return left.join(right, [*group, "row", "column"]).where("a < b")
 
 
-def _measure(pairs: DataFrame, members: DataFrame, originals: DataFrame) -> DataFrame:
+def _measure(
+    pairs: DataFrame, members: DataFrame, originals: DataFrame, at_least: float
+) -> DataFrame:
+    """The pairs that reach a similarity. Their sizes alone rule out many."""
+    sizes = originals.select("owner", "size")
+    pairs = materialize(
+        pairs.join(sizes.toDF("a", "size_a"), "a")
+        .join(sizes.toDF("b", "size_b"), "b")
+        .where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= at_least)
+    )
     involved = pairs.select(F.explode(F.array("a", "b")).alias("owner"))
     members = members.join(involved, "owner", "left_semi").select("owner", "item")
-    sizes = originals.select("owner", "size")
     return (
         pairs.join(members.toDF("a", "item"), "a")
         .join(members.toDF("b", "item"), ["b", "item"])
-        .groupBy("a", "b")
+        .groupBy("a", "b", "size_a", "size_b")
         .agg(F.count("*").alias("shared"))
-        .join(sizes.toDF("a", "size_a"), "a")
-        .join(sizes.toDF("b", "size_b"), "b")
         .withColumn("similarity", F.expr("shared / (size_a + size_b - shared)"))
+        .where(F.col("similarity") >= at_least)
     )

@@ -1,6 +1,6 @@
 """Choices that depend on how large a table is."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The most that is ever broadcast, in bytes of uncompressed rows.
@@ -13,6 +13,11 @@ _PLAINLY_SMALL_BYTES = 10 * 2**20
 _ROW_GROUP_BYTES = 16 * 2**20
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """`BROADCAST_BYTES`, or less on a small heap: a hash table is far larger than its rows."""
+    return min(BROADCAST_BYTES, spark._jvm.Runtime.getRuntime().maxMemory() // 32)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether some columns of a stored table are small enough to copy to every executor.
 
@@ -20,17 +25,17 @@ def fits_broadcast(table: DataFrame) -> bool:
     has automatic broadcasts switched off.
     """
     threshold = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    estimate = _estimated_bytes(table)
-    if threshold.startswith("-") or estimate > BROADCAST_BYTES:
+    estimate, limit = _estimated_bytes(table), broadcast_limit(table.sparkSession)
+    if threshold.startswith("-") or estimate > limit:
         return False
-    return estimate <= _PLAINLY_SMALL_BYTES or _measured_bytes(table) <= BROADCAST_BYTES
+    return estimate <= _PLAINLY_SMALL_BYTES or _measured_bytes(table) <= limit
 
 
 def broadcast_if_small(rows: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
     """Mark `rows` for broadcast if they fit, or if a stored table that is no smaller does.
 
     Adaptive execution would find the same join, but only after shuffling the large side. Rows
-    that do not fit are left to a shuffled join, in which it splits hot keys.
+    that do not fit are left to a shuffled join.
     """
     return F.broadcast(rows) if fits_broadcast(rows if bounded_by is None else bounded_by) else rows
 

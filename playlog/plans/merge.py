@@ -8,12 +8,11 @@ listen is always added by the first file that holds it and ignored in all later
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlog.operators.joins import lookup
-from playlog.operators.pruning import days_seen, likely_among, on_days
+from playlog.operators.joins import Dimension, join_dimensions
+from playlog.operators.pruning import with_likely_repeats
 from playlog.operators.ranking import tied_for_first
-from playlog.operators.sizing import broadcast_if_small
 from playlog.plans.star import Star
-from playlog.sources.scratch import materialize, materialize_with
+from playlog.sources.scratch import materialize
 
 # The orders in which new rows get their surrogate keys; text by code point, nulls first.
 USER_ORDER = ("file_no", "user_id")
@@ -36,19 +35,20 @@ def unknown_tracks(listens: DataFrame, tracks: DataFrame) -> DataFrame:
 
 
 def as_facts(listens: DataFrame, users: DataFrame, tracks: DataFrame) -> DataFrame:
-    """Pair listens with every `user_sk` and `track_sk` of their ids.
+    """Pair stored listens with every `user_sk` and `track_sk` of their ids.
 
     Tracks are looked up by id alone, so a listen gives one fact for each stored spelling.
     """
-    known_users = broadcast_if_small(users.select("user_id", "user_sk"))
-    with_track = listens.join(tracks.select("track_id", "track_sk"), "track_id")
-    return with_track.join(known_users, "user_id")
+    return join_dimensions(
+        listens,
+        Dimension(tracks.select("track_id", "track_sk"), ["track_id"]),
+        Dimension(users.select("user_id", "user_sk"), ["user_id"]),
+    )
 
 
-def unstored(delivered: DataFrame, facts: DataFrame) -> DataFrame:
-    """The delivered facts that are not stored yet. Equal ones among them all stay."""
-    delivered, stored = _with_likely_repeats(delivered, facts)
-    return delivered.join(broadcast_if_small(stored), FACT_IDENTITY, "left_anti")
+def from_first_file(rows: DataFrame, identity: list[str]) -> DataFrame:
+    """Of the rows that agree in `identity`, all those from the first file that has any."""
+    return tied_for_first(rows, identity, ["file_no"])
 
 
 def with_status(listens: DataFrame, star: Star) -> DataFrame:
@@ -57,35 +57,24 @@ def with_status(listens: DataFrame, star: Star) -> DataFrame:
     The status is unknown_user or unknown_track if a dimension row is lacking, stored if the facts
     hold the listen under any of its keys, and otherwise new.
     """
-    listen = ["user_id", "track_id", "listened_at"]
     under_every_key = as_facts(listens, star.users, star.tracks).select(*FACT_IDENTITY)
-    _, likely = _with_likely_repeats(under_every_key, star.facts)
-    stored = star.with_track_id(star.with_user_id(likely), "track_sk").distinct()
-    users = star.users.groupBy("user_id").agg(F.min("user_sk").alias("user_sk"))
-    tracks = star.tracks.groupBy("track_id").agg(F.min("track_sk").alias("track_sk"))
+    _, likely = with_likely_repeats(under_every_key, star.facts, FACT_IDENTITY)
+    stored = materialize(star.with_track_id(star.with_user_id(likely), "track_sk").distinct())
+    keyed = join_dimensions(
+        listens,
+        Dimension(stored.withColumn("is_stored", F.lit(True)), stored.columns, "left"),
+        _smallest_key(star.users, "user_id", "user_sk"),
+        _smallest_key(star.tracks, "track_id", "track_sk"),
+    )
     status = (
         F.when(F.isnull("user_sk"), "unknown_user")
         .when(F.isnull("track_sk"), "unknown_track")
         .when(F.col("is_stored"), "stored")
         .otherwise("new")
     )
-    flagged = listens.join(materialize(stored).withColumn("is_stored", F.lit(True)), listen, "left")
-    keyed = lookup(lookup(flagged, users, "user_id", "left"), tracks, "track_id", "left")
     return keyed.select(*listens.columns, "user_sk", "track_sk", status.alias("status"))
 
 
-def from_first_file(rows: DataFrame, identity: list[str]) -> DataFrame:
-    """Of the rows that agree in `identity`, all those from the first file that has any."""
-    return tied_for_first(rows, identity, ["file_no"])
-
-
-def _with_likely_repeats(delivered: DataFrame, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Return the delivered facts, computed once, and the stored identities they may repeat.
-
-    The history is far longer than a delivery. Only the delivery's months of it are read, and only
-    rows that are likely to be in the delivery too get past the scan.
-    """
-    delivered, seen = materialize_with(delivered, rows=F.count("*"), days=days_seen("listened_at"))
-    same_days = on_days(facts, "listened_at", seen["days"]).select(*FACT_IDENTITY)
-    likely = likely_among(same_days, delivered, FACT_IDENTITY, seen["rows"])
-    return delivered, materialize(likely.distinct())
+def _smallest_key(dimension: DataFrame, text: str, key: str) -> Dimension:
+    smallest = dimension.groupBy(text).agg(F.min(key).alias(key))
+    return Dimension(smallest, [text], "left", bounded_by=dimension.select(text, key))

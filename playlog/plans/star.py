@@ -10,29 +10,47 @@ Wherever every fact must be shuffled, a text travels as the smallest surrogate k
 halves the shuffle, and the texts are joined back once the rows are few.
 """
 
+from collections.abc import Callable
 from datetime import date
-from typing import Literal, NamedTuple
+from functools import cache
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlog.functions.times import day_of, midnight
-from playlog.operators.joins import lookup
+from playlog.operators.joins import Dimension, join_dimensions, lookup
 from playlog.operators.sizing import broadcast_if_small
+from playlog.schemas import DIM_TRACK, DIM_USER, FACT_LISTEN, Table
 
 Item = Literal["track_key", "artist_key"]
 
 
-class Star(NamedTuple):
-    """dim_user, dim_track and fact_listen."""
+class Star:
+    """dim_user, dim_track and fact_listen, each opened by `read` when it is first needed."""
 
-    users: DataFrame
-    tracks: DataFrame
-    facts: DataFrame
+    def __init__(self, read: Callable[[Table], DataFrame]):
+        self.read = cache(read)
+
+    @property
+    def users(self) -> DataFrame:
+        return self.read(DIM_USER)
+
+    @property
+    def tracks(self) -> DataFrame:
+        return self.read(DIM_TRACK)
+
+    @property
+    def facts(self) -> DataFrame:
+        return self.read(FACT_LISTEN)
+
+    def with_facts(self, facts: DataFrame) -> "Star":
+        """The same dimensions with other facts."""
+        return Star(lambda table: facts if table == FACT_LISTEN else self.read(table))
 
     def where(self, condition: Column) -> "Star":
         """The same schema with only some of its facts."""
-        return self._replace(facts=self.facts.where(condition))
+        return self.with_facts(self.facts.where(condition))
 
     def before(self, day: date) -> "Star":
         """The same schema with only the listens before a day."""
@@ -96,16 +114,18 @@ class Star(NamedTuple):
 
     def named_listens(self, *track_columns: str) -> DataFrame:
         """The facts found in both dimensions, with `user_id` and some columns of dim_track."""
-        tracks = broadcast_if_small(self.tracks.select("track_sk", *track_columns))
-        return self.with_user_id(self.facts).join(tracks, "track_sk")
-
-    def listens(self, *items: Item) -> DataFrame:
-        """The facts found in both dimensions, with `user_key` and the keys named in `items`."""
-        keys = {"track_key": self.track_keys, "artist_key": self.artist_keys}
-        rows = self.facts.join(_two_keys_each(self.user_keys(), self.users), "user_sk")
-        for item in items:
-            rows = rows.join(_two_keys_each(keys[item](), self.tracks), "track_sk")
-        return rows
+        return join_dimensions(
+            self.facts,
+            Dimension(self.users.select("user_sk", "user_id"), ["user_sk"]),
+            Dimension(self.tracks.select("track_sk", *track_columns), ["track_sk"]),
+        )
+
+    def listens(self, item: Item) -> DataFrame:
+        """The facts found in both dimensions, with `user_key` and the key of an item."""
+        items = self.track_keys() if item == "track_key" else self.artist_keys()
+        return join_dimensions(
+            self.facts, _key_map(self.user_keys(), self.users), _key_map(items, self.tracks)
+        )
 
     def heard(self, item: Item) -> DataFrame:
         """The distinct (`user_key`, item)."""
@@ -136,6 +156,7 @@ def _smallest_keys(dimension: DataFrame, text: str, key: str, name: str) -> Data
     return lookup(dimension, repeated, text, "left").select(key, F.coalesce(name, key).alias(name))
 
 
-def _two_keys_each(keys: DataFrame, dimension: DataFrame) -> DataFrame:
+def _key_map(keys: DataFrame, dimension: DataFrame) -> Dimension:
+    """`keys` holds two numbers for each row of `dimension`, which bounds its size."""
     key = keys.columns[0]
-    return broadcast_if_small(keys, bounded_by=dimension.select(key, F.col(key).alias("again")))
+    return Dimension(keys, [key], bounded_by=dimension.select(key, F.col(key).alias("again")))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlog.functions import json_values as js
-from playlog.operators.joins import stack_counts
+from playlog.operators.joins import Dimension, join_dimensions, stack_counts
 from playlog.plans import merge, staging
 from playlog.plans.validation import accepted, validate_lines
 from playlog.schemas import DIM_TRACK, LISTEN_COLUMNS, STG_LISTENS
@@ -35,11 +35,21 @@ def preview_staged_delivery(spark: SparkSession, location: str) -> DataFrame:
 
 def ignored_track_renames(spark: SparkSession, location: str) -> DataFrame:
     """Staged new spellings of known tracks, which the insert-only dim_track would drop."""
+    # In a struct, null names join like any others.
+    spelling = F.struct(*_SPELLING).alias("spelling")
     staged = staging.complete(read_table(spark, location, STG_LISTENS))
-    tracks = read_table(spark, location, DIM_TRACK)
-    same_spelling = [staged[name].eqNullSafe(tracks[name]) for name in _SPELLING]
+    known = read_table(spark, location, DIM_TRACK).select(*_SPELLING)
+    unknown = (
+        staged.select(*_SPELLING, F.lit(False).alias("is_known"))
+        .union(known.withColumn("is_known", F.lit(True)))
+        .groupBy(*_SPELLING)
+        .agg(F.max("is_known").alias("is_known"))
+        .where("NOT is_known")
+    )
+    renames = materialize(unknown.join(known.select("track_id").distinct(), "track_id"))
+    by_spelling = Dimension(renames.select(spelling), ["spelling"], bounded_by=renames)
     return (
-        staged.join(tracks, same_spelling, "left_anti")
+        join_dimensions(staged.select("*", spelling), by_spelling)
         .distinct()
         .groupBy(*_SPELLING)
         .agg(
@@ -47,7 +57,6 @@ def ignored_track_renames(spark: SparkSession, location: str) -> DataFrame:
             F.count_distinct("user_id").alias("num_users"),
             F.max("listened_at").alias("last_listened_at"),
         )
-        .join(tracks, "track_id", "left_semi")
     )
 
 

@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 
 from playlog.functions.text import normalise_name
 from playlog.functions.times import day_of
-from playlog.operators.joins import lookup, stack_counts, union_all
-from playlog.operators.sizing import broadcast_if_small
+from playlog.operators.joins import Dimension, join_dimensions, lookup, stack_counts, union_all
 from playlog.plans.merge import FACT_IDENTITY
 from playlog.plans.star import Star
-from playlog.schemas import DIM_TRACK, FACT_LISTEN, SURROGATE_KEYS
+from playlog.schemas import FACT_LISTEN, SURROGATE_KEYS
 from playlog.sources.scratch import materialize, materialize_with
 from playlog.sources.tables import read_star, read_table
 
 
 def warehouse_integrity_audit(spark: SparkSession, location: str) -> DataFrame:
     """The violations of nine rules on keys, references and load times, 0 included."""
-    users, tracks, facts = read_star(spark, location)
+    star = read_star(spark, location)
+    users, tracks, facts = star.users, star.tracks, star.facts
     keys = (
         facts.select(F.lit(0).alias("table"), F.col("listen_sk").alias("key"))
         .union(users.select(F.lit(1), "user_sk"))
@@ -40,13 +40,13 @@ def warehouse_integrity_audit(spark: SparkSession, location: str) -> DataFrame:
 
 def track_spelling_fanout(spark: SparkSession, location: str) -> DataFrame:
     """The tracks stored under several spellings, and how far each inflates the listen counts."""
-    tracks = read_table(spark, location, DIM_TRACK).select("track_sk", "track_id")
+    star = read_star(spark, location)
+    tracks = star.tracks.select("track_sk", "track_id")
     several = tracks.groupBy("track_id").agg(F.count("*").alias("spellings")).where("spellings > 1")
     # Stored first, so that Spark knows how few they are and need not shuffle every fact.
     variants = materialize(lookup(tracks, several, "track_id"))
     counts = (
-        read_table(spark, location, FACT_LISTEN)
-        .join(broadcast_if_small(variants), "track_sk")
+        join_dimensions(star.facts, Dimension(variants, ["track_sk"]))
         .groupBy("track_id")
         .agg(
             F.count("*").alias("fact_rows"),
@@ -84,12 +84,12 @@ def late_listens_per_load(spark: SparkSession, location: str, grace_days: int =
 
 def lookalike_user_ids(spark: SparkSession, location: str) -> DataFrame:
     """User ids that differ only in case or padding, and so may split one person's history."""
-    users, _, facts = read_star(spark, location)
-    users = users.withColumn("plain_id", normalise_name(F.col("user_id")))
+    star = read_star(spark, location)
+    users = star.users.withColumn("plain_id", normalise_name(F.col("user_id")))
     spellings = F.count_distinct("user_id").alias("spellings")
     alike = users.groupBy("plain_id").agg(spellings).where(F.col("spellings") > 1)
     keys = materialize(lookup(users, alike, "plain_id"))
-    theirs = facts.join(broadcast_if_small(keys.select("user_sk")), "user_sk")
+    theirs = join_dimensions(star.facts, Dimension(keys.select("user_sk"), ["user_sk"]))
     return (
         keys.join(theirs.groupBy("user_sk").count(), "user_sk", "left")
         .groupBy("plain_id", "user_id")
@@ -104,14 +104,14 @@ def lookalike_user_ids(spark: SparkSession, location: str) -> DataFrame:
 def table_growth(states: Sequence[Star]) -> DataFrame:
     """Each table's size, growth and largest key after each run of a load into a new warehouse."""
     sizes = union_all(
-        rows.agg(
+        state.read(table).agg(
             F.lit(number).alias("run_no"),
             F.lit(table.name).alias("table_name"),
             F.count("*").alias("row_count"),
             F.zeroifnull(F.max(key)).alias("max_key"),
         )
         for number, state in enumerate(states, 1)
-        for rows, (table, key) in zip(state, SURROGATE_KEYS.items())
+        for table, key in SURROGATE_KEYS.items()
     )
     before = F.lag("row_count", 1, 0).over(Window.partitionBy("table_name").orderBy("run_no"))
     added = (F.col("row_count") - before).alias("rows_added")
@@ -124,7 +124,9 @@ def _near_a_repeat(keys: DataFrame) -> DataFrame:
     distinct = F.bit_count(F.bit_or(F.expr("shiftleft(1L, int(key & 63))")))
     runs = in_runs.groupBy("table", "run").agg((F.count("*") > distinct).alias("has_repeat"))
     suspect, seen = materialize_with(runs.where("has_repeat"), runs=F.count("*"))
-    return in_runs.join(suspect, ["table", "run"], "left_semi") if seen["runs"] else keys.limit(0)
+    if not seen["runs"]:
+        return keys.limit(0)
+    return join_dimensions(in_runs, Dimension(suspect, ["table", "run"]))
 
 
 def _repeated(values: DataFrame, name: str) -> DataFrame:

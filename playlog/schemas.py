@@ -19,6 +19,10 @@ class Table(NamedTuple):
         """The same table with further columns."""
         return self._replace(columns=f"{self.columns}, {columns}")
 
+    def by_month(self) -> "Table":
+        """The same table partitioned by a further column `listen_month`."""
+        return self.plus("listen_month date")._replace(partition="listen_month")
+
 
 LISTEN_TEXT_COLUMNS = ("user_id", "track_id", "track_name", "artist_name")
 LISTEN_COLUMNS = (*LISTEN_TEXT_COLUMNS, "listened_at")
@@ -43,9 +47,8 @@ DIM_TRACK = Table(
 FACT_LISTEN = Table(
     "fact_listen",
     "listen_sk bigint, user_sk bigint, track_sk bigint, listened_at timestamp_ntz, "
-    "ingestion_ts timestamp_ntz, listen_month date",
-    partition="listen_month",
-)
+    "ingestion_ts timestamp_ntz",
+).by_month()
 
 REJECTED_LINES = Table(
     "rejected_lines", "file_path string, line_no bigint, reason string, line_text string"

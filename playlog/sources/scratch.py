@@ -49,7 +49,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    # Dictionaries slow the write down and would make a large table look small.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(filesystem.literal(path))
 
 

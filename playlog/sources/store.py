@@ -174,6 +174,10 @@ class Step:
         latest = _latest(table, self.store.read(table).withColumns(older).unionByName(changes))
         self.replace(table, latest.where(~F.col("is_deleted")))
 
+    def written(self, table: Table) -> DataFrame:
+        """The rows that this attempt has written to a table."""
+        return self.store.written_by(table, [self._entry])
+
     def replacement_folder(self, table: str) -> str:
         """The new folder whose files, in any format, will be the whole content of a table."""
         return self._folder(table, _REPLACES)

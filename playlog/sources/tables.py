@@ -1,10 +1,13 @@
 """Reading tables from a location: a warehouse, or a folder of `<name>.parquet` tables."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playlog.operators.sizing import spread_if_small
 from playlog.plans.star import Star
-from playlog.schemas import DIM_TRACK, DIM_USER, FACT_LISTEN, LISTEN_LINES, Table
+from playlog.schemas import LISTEN_LINES, Table
 from playlog.sources import filesystem
 from playlog.sources.warehouse import Warehouse, read_plain_table
 
@@ -17,9 +20,7 @@ ANY_FILE_AGE = "36500d"
 
 def read_table(spark: SparkSession, location: str, table: Table) -> DataFrame:
     """A table with its declared columns."""
-    if Warehouse.exists(spark, location):
-        return Warehouse(spark, location).read(table)
-    return read_plain_table(spark, location, table)
+    return _reader(spark, location)(table)
 
 
 def read_listen_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -29,10 +30,7 @@ def read_listen_lines(spark: SparkSession, location: str) -> DataFrame:
 
 def read_star(spark: SparkSession, location: str) -> Star:
     """Both dimensions and the facts, from a warehouse all as of the same moment."""
-    tables = (DIM_USER, DIM_TRACK, FACT_LISTEN)
-    if Warehouse.exists(spark, location):
-        return Star(*map(Warehouse(spark, location).read, tables))
-    return Star(*(read_plain_table(spark, location, table) for table in tables))
+    return Star(_reader(spark, location))
 
 
 def stream_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
@@ -43,3 +41,9 @@ def stream_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     pattern = f"{filesystem.literal(folder)}/{{{table.name}.parquet}}"
     reader = spark.readStream.schema(table.columns)
     return reader.options(maxBytesPerTrigger=BATCH_BYTES, maxFileAge=ANY_FILE_AGE).parquet(pattern)
+
+
+def _reader(spark: SparkSession, location: str) -> Callable[[Table], DataFrame]:
+    if Warehouse.exists(spark, location):
+        return Warehouse(spark, location).read
+    return partial(read_plain_table, spark, location)

@@ -1,6 +1,9 @@
 """Structured Streaming jobs that keep tables current as files arrive.
 
-No row is ever too late, so none of them uses a watermark. Each works off what has arrived and
-returns its table, or with `every`, such as "1 minute", keeps running. Tables and checkpoint live
-in `output`; started again with the same one, a job goes on where it stopped.
+Each works off what has arrived and returns its table, or with `every`, such as "1 minute", keeps
+running. Tables and checkpoint live in `output`; started again with the same one, a job goes on
+where it stopped.
+
+No row is ever too late, so there are no watermarks and state could never be dropped. Whatever
+grows with the listens is therefore kept in tables, partitioned by month, rather than in state.
 """

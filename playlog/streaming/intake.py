@@ -7,14 +7,7 @@ from playlog.ingest.loader import load_files
 from playlog.operators.sizing import spread_if_small
 from playlog.plans import merge, staging
 from playlog.plans.validation import accepted, keeping_rejected_text, rejected, validate_lines
-from playlog.schemas import (
-    LISTEN_LINES,
-    PARSED_LISTENS,
-    REJECTED_LINES,
-    STG_LISTENS,
-    STG_LISTENS_DEDUP,
-    Table,
-)
+from playlog.schemas import LISTEN, LISTEN_LINES, PARSED_LISTENS, REJECTED_LINES, STG_LISTENS, Table
 from playlog.session import concurrently
 from playlog.sources import filesystem, landing
 from playlog.sources.filesystem import FileInfo
@@ -22,8 +15,9 @@ from playlog.sources.scratch import materialize
 from playlog.sources.store import Step, Store
 from playlog.sources.tables import ANY_FILE_AGE, read_star, stream_table
 from playlog.sources.warehouse import Warehouse
-from playlog.streaming.runner import run_batches, run_in_steps
+from playlog.streaming.runner import append_unseen, run_batches, run_in_steps
 
+DISTINCT_LISTENS = Table("distinct_listens", LISTEN).by_month()
 TAGGED_LISTENS = Table(
     "tagged_listens",
     "user_id string, track_id string, listened_at timestamp_ntz, user_sk bigint, track_sk bigint, "
@@ -86,12 +80,12 @@ def stream_dedup_listens(
     """Append each distinct, complete staged listen once, however late or often it is sent."""
     store = Store(spark, output)
 
-    def append(new: DataFrame, step: Step) -> None:
-        step.append(STG_LISTENS_DEDUP, new)
+    def append(batch: DataFrame, step: Step) -> None:
+        append_unseen(batch, step, DISTINCT_LISTENS)
 
-    unseen = staging.deduplicate(stream_table(spark, location, STG_LISTENS))
-    run_in_steps(unseen, store, "dedup", append, every)
-    return store.read(STG_LISTENS_DEDUP)
+    listens = staging.complete(stream_table(spark, location, STG_LISTENS))
+    run_in_steps(listens, store, "dedup", append, every)
+    return store.read(DISTINCT_LISTENS).drop("listen_month")
 
 
 def stream_resolve_keys(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playlog.analytics.questions import ACTIVE_DAYS, TOP_DAYS, TOP_USERS, with_active_share
 from playlog.functions.times import day_of, month_of
-from playlog.operators.pruning import days_seen, is_on_days, on_days
+from playlog.operators.pruning import days_seen, is_on_days, likely_among, on_days
 from playlog.operators.ranking import first_per_group, top_per_group
 from playlog.operators.rolling import on_days_with_listens, rolling_users
 from playlog.operators.sequences import (
@@ -21,7 +21,7 @@ from playlog.session import concurrently
 from playlog.sources.scratch import materialize, materialize_with
 from playlog.sources.store import Step, Store
 from playlog.sources.tables import stream_table
-from playlog.streaming.runner import follow_facts, run_in_steps
+from playlog.streaming.runner import append_unseen, follow_facts, run_in_steps
 
 USER_TOTALS = Table("user_totals", "user_id string, num_listens bigint", key=("user_id",))
 USER_RANKING = Table("user_ranking", USER_TOTALS.columns)
@@ -29,14 +29,16 @@ FIRST_SONGS = Table("first_songs", LISTEN, key=("user_id",))
 BUSIEST_DAYS = Table(
     "busiest_days", "user_id string, listen_date date, num_listens bigint", key=("user_id",)
 )
-USER_DAYS = Table(
-    "user_days", "user_id string, listen_date date, listen_month date", partition="listen_month"
-)
+COUNTED_LISTENS = Table("counted_listens", LISTEN).by_month()
+USER_DAYS = Table("user_days", "user_id string, listen_date date").by_month()
 ACTIVE_USERS = Table(
     "active_users",
     "listen_date date, number_active_users bigint, percentage_active_users double",
     key=("listen_date",),
 )
+SESSION_PLAYS = Table(
+    "session_plays", "user_id string, track_id string, listened_at timestamp_ntz"
+).by_month()
 SESSIONS = Table(
     "sessions",
     "user_id string, session_start timestamp_ntz, session_end timestamp_ntz, num_plays bigint",
@@ -93,8 +95,17 @@ def stream_top_days_per_user(
     """
     store, user_day = Store(spark, output), ["user_id", "listen_date"]
 
+    def dated(listens: DataFrame) -> DataFrame:
+        return listens.select("user_id", day_of("listened_at").alias("listen_date"), "listen_month")
+
     def update(batch: DataFrame, step: Step) -> None:
-        changed = materialize(batch)
+        counted = new = dated(append_unseen(batch, step, COUNTED_LISTENS))
+        if store.folders(COUNTED_LISTENS.name):
+            size, days = new.agg(F.count("*"), days_seen("listen_date")).first()
+            same_days = on_days(dated(store.read(COUNTED_LISTENS)), "listen_date", days)
+            # The filter lets a user's day through whole or not at all, so every count is right.
+            counted = new.union(likely_among(same_days, new, user_day, size))
+        changed = materialize(counted.groupBy(*user_day).agg(F.count("*").alias("num_listens")))
         contenders = (
             changed.unionByName(store.read(BUSIEST_DAYS).join(changed, "user_id", "left_semi"))
             .repartition("user_id")
@@ -105,12 +116,8 @@ def stream_top_days_per_user(
         busiest = top_per_group(contenders, ["user_id"], order, TOP_DAYS)
         step.upsert(BUSIEST_DAYS, busiest.drop("rank"))
 
-    counts = (
-        staging.deduplicate(stream_table(spark, location, STG_LISTENS))
-        .groupBy("user_id", day_of("listened_at").alias("listen_date"))
-        .agg(F.count("*").alias("num_listens"))
-    )
-    run_in_steps(counts, store, "top-days", update, every)
+    listens = staging.complete(stream_table(spark, location, STG_LISTENS))
+    run_in_steps(listens, store, "top-days", update, every)
     return store.read(BUSIEST_DAYS)
 
 
@@ -152,7 +159,8 @@ def stream_listening_sessions(
     store = Store(spark, output)
     session = Window.partitionBy("user_id", "session_no")
 
-    def update(plays: DataFrame, step: Step) -> None:
+    def update(batch: DataFrame, step: Step) -> None:
+        plays = append_unseen(batch, step, SESSION_PLAYS)
         new = materialize(to_spans(plays, "user_id", SESSION_PAUSE_SECONDS))
         stored = store.read(SESSIONS).withColumnRenamed("num_plays", "num_listens")
         spans = new.withColumn("is_new", F.lit(True)).unionByName(
@@ -169,6 +177,5 @@ def stream_listening_sessions(
         step.upsert(SESSIONS, merged.withColumnRenamed("num_listens", "num_plays"), absorbed)
 
     listens = staging.complete(stream_table(spark, location, STG_LISTENS))
-    unseen = listens.select("user_id", "track_id", "listened_at").distinct()
-    run_in_steps(unseen, store, "sessions", update, every)
+    run_in_steps(listens.drop("track_name", "artist_name"), store, "sessions", update, every)
     return store.read(SESSIONS)

@@ -1,25 +1,38 @@
 """Running a stream so that each batch changes its tables exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from playlog.functions.times import month_of
+from playlog.operators.pruning import unstored
 from playlog.plans.star import Star
-from playlog.schemas import FACT_LISTEN
+from playlog.schemas import FACT_LISTEN, Table
 from playlog.sources import filesystem
 from playlog.sources.store import Step, Store
 from playlog.sources.tables import ANY_FILE_AGE, read_star, stream_table
 from playlog.sources.warehouse import Warehouse
 
-# Without a watermark state only grows, so it belongs on disk rather than on the heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+
+def run_batches(
+    rows: DataFrame,
+    store: Store,
+    job: str,
+    handle: Callable[[DataFrame, int], None],
+    every: str | None = None,
+) -> None:
+    """Call `handle(batch, batch_id)` for each batch; after a failure it may see one again."""
+    writer = (
+        rows.writeStream.foreachBatch(handle)
+        .outputMode("update")
+        .option("checkpointLocation", f"{store.location}/_checkpoints/{job}")
+    )
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    query = writer.start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 def run_in_steps(
@@ -30,6 +43,10 @@ def run_in_steps(
     every: str | None = None,
 ) -> None:
     """Call `apply(batch, step)` for each batch of new or updated rows, in one step of `store`."""
+    has_checkpoint = filesystem.exists(store.spark, f"{store.location}/_checkpoints/{job}")
+    if store.find(f"{job}-0") and not has_checkpoint:
+        # Batches would be numbered from 0 again, and new ones be taken for done.
+        raise RuntimeError(f"{job} has lost its checkpoint in {store.location}; use a new output")
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         name = f"{job}-{batch_id}"
@@ -57,7 +74,7 @@ def follow_facts(
     spark = store.spark
 
     def apply_to_facts(facts: DataFrame, step: Step) -> None:
-        apply(read_star(spark, location)._replace(facts=facts), step)
+        apply(read_star(spark, location).with_facts(facts), step)
 
     def apply_to_entries(entries: DataFrame, step: Step) -> None:
         warehouse, names = Warehouse(spark, location), {name for (name,) in entries.collect()}
@@ -74,36 +91,10 @@ def follow_facts(
     run_in_steps(journal.select("_metadata.file_name"), store, job, apply_to_entries, every)
 
 
-def run_batches(
-    rows: DataFrame,
-    store: Store,
-    job: str,
-    handle: Callable[[DataFrame, int], None],
-    every: str | None = None,
-) -> None:
-    """Call `handle(batch, batch_id)` for each batch; after a failure it may see one again."""
-    writer = (
-        rows.writeStream.foreachBatch(handle)
-        .outputMode("update")
-        .option("checkpointLocation", f"{store.location}/_checkpoints/{job}")
-    )
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _unless_set(store.spark, _STATE_SETTINGS):
-        query = writer.start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the user left open. A query takes a copy of them as it starts."""
-    left_open = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in left_open:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in left_open:
-            spark.conf.unset(name)
+def append_unseen(listens: DataFrame, step: Step, table: Table) -> DataFrame:
+    """Add the distinct listens that a table partitioned by month lacks, and return them."""
+    new = listens.distinct()
+    if step.store.folders(table.name):
+        new = unstored(new, step.store.read(table), listens.columns)
+    step.append(table, new.withColumn("listen_month", month_of("listened_at")))
+    return step.written(table)

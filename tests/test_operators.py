@@ -3,6 +3,7 @@
 import random
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from playlog.analytics import charts, questions
@@ -10,13 +11,22 @@ from playlog.definitions import definition
 from playlog.functions.ratios import percentage
 from playlog.ingest.steps import ingest_staged_delivery
 from playlog.operators import pruning, sizing
+from playlog.operators.joins import Dimension, join_dimensions
 from playlog.operators.keys import assign_keys
 from playlog.quality.stored import warehouse_integrity_audit
 from playlog.schemas import DIM_TRACK, FACT_LISTEN
 from playlog.sources.store import Store
 from playlog.sources.tables import read_table
 from tests import odd_rows
-from tests.support import assert_same_table, frame, rows_of, run_sql, session_with, write_tables
+from tests.support import (
+    assert_same_table,
+    bag,
+    frame,
+    rows_of,
+    run_sql,
+    session_with,
+    write_tables,
+)
 
 
 def plan_of(rows, capsys):
@@ -36,11 +46,24 @@ def test_keys_are_consecutive_and_a_hot_value_spreads_over_tasks(spark):
     assert max(row[1] for row in rows_of(keyed.rows.groupBy(F.input_file_name()).count())) < 1500
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_flood_of_copies_is_joined_by_many_tasks(spark, how):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    session = session_with(spark, settings)
+    rows = session.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, 7, id % 1000) AS key")
+    table = session.range(1800).selectExpr("id % 900 AS key", "id AS value")
+
+    joined = join_dimensions(rows, Dimension(table, ["key"], how))
+    assert bag(joined) == bag(rows.join(table, "key", how))
+    tasks = joined.select("key", F.spark_partition_id()).where("key = 7").distinct()
+    assert tasks.count() >= 4
+
+
 def test_a_bloom_filter_keeps_every_wanted_row_and_few_others(spark, monkeypatch):
     rows, wanted = spark.range(100_000), spark.range(0, 100_000, 100)
     kept = {key for (key,) in rows_of(pruning.likely_among(rows, wanted, ["id"], 1000))}
     assert kept >= set(range(0, 100_000, 100)) and len(kept) < 2000
-    monkeypatch.setattr(pruning, "_MAX_WORDS", 10)
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 240)
     assert pruning.likely_among(rows, wanted, ["id"], 1000) is rows
 
 

@@ -12,6 +12,7 @@ from playlog.definitions import definition
 from playlog.ingest.steps import ingest_staged_delivery
 from playlog.jobs import JOBS
 from playlog.schemas import FACT_LISTEN
+from playlog.sources.store import Store
 from playlog.sources.warehouse import Warehouse
 from playlog.streaming import reports
 from tests import odd_rows
@@ -75,6 +76,14 @@ def test_a_late_play_joins_two_sessions(spark, tmp_path):
     assert after_plays(30, 60) == [("u", at(0), at(60), 3)]
 
 
+def test_a_stream_that_lost_its_checkpoint_does_not_skip_new_rows(spark, odd_tables):
+    store = Store(spark)
+    with store.step("top-users-0"):
+        pass
+    with pytest.raises(RuntimeError, match="lost its checkpoint"):
+        reports.stream_top_users(spark, odd_tables, store.location)
+
+
 def test_reports_follow_the_finished_loads_of_a_warehouse(spark, odd_tables, tmp_path):
     warehouse = Warehouse(spark).adopt(odd_tables)
 
