@@ -44,7 +44,7 @@ def crosscheck_first_songs(
     spark: SparkSession, location: str, warehouse: str | None = None
 ) -> DataFrame:
     """Whether each user's first song is the same on both sides, once the raw one is cleaned."""
-    raw, stored = _read_sides(spark, location, warehouse)
+    raw, stored = _read_sides(spark, location, warehouse, *TABLE_ORDER, *_SONG, "listened_at")
     cleaned = F.struct(*(null_if_token(normalise_name(F.col(name))).alias(name) for name in _SONG))
     sent = first_songs(as_tallies(raw)).select("user_id", "listened_at", cleaned)
     kept = stored.first_songs().select("user_id", "listened_at", F.struct(*_SONG))
@@ -67,7 +67,7 @@ def crosscheck_active_users(
     spark: SparkSession, location: str, warehouse: str | None = None, window_days: int = ACTIVE_DAYS
 ) -> DataFrame:
     """Active users on both sides for each day with a listen, and how many are on just one."""
-    raw, stored = _read_sides(spark, location, warehouse)
+    raw, stored = _read_sides(spark, location, warehouse, "listened_at")
 
     def user_days(listens: DataFrame, side: str) -> DataFrame:
         counts_for = F.explode(F.lit([side, "either"])).alias("side")
@@ -130,16 +130,17 @@ class _Preview(NamedTuple):
 
 
 def _read_sides(
-    spark: SparkSession, location: str, warehouse: str | None
+    spark: SparkSession, location: str, warehouse: str | None, *raw_columns: str
 ) -> tuple[DataFrame, _Loaded | _Preview]:
+    """The raw listens with their `user_id` and `raw_columns`, and the stored side."""
     lines = read_listen_lines(spark, location)
     if warehouse is not None:
         return read_leniently(lines).where(is_usable()), _Loaded(read_star(spark, warehouse))
 
     # One parse serves both readings of a line.
-    lenient = F.struct(*(column.alias(name) for name, column in lenient_columns().items()))
-    both_ways = select_from_fields(lines, raw=lenient, **validated_columns())
-    read = materialize(both_ways.drop("line_text"))
-    accepted = staging.with_nulls_for_tokens(read.where(is_accepted()).select(*LISTEN_COLUMNS))
-    raw = read.select(*TABLE_ORDER, "raw.*").where(is_usable())
-    return raw, _Preview(staging.complete(accepted))
+    strict = F.struct(*(column.alias(name) for name, column in validated_columns().items()))
+    both_ways = select_from_fields(lines, strict=strict, **lenient_columns())
+    read = materialize(both_ways.select("strict", "problem", "user_id", *raw_columns))
+    accepted = read.select("strict.*").where(is_accepted()).select(*LISTEN_COLUMNS)
+    staged = staging.complete(staging.with_nulls_for_tokens(accepted))
+    return read.where(is_usable()), _Preview(staged)

@@ -19,7 +19,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether some columns of a stored table are small enough to copy to every executor.
+    """Whether some flat columns of a stored table are small enough to copy to every executor.
 
     File sizes settle the clear cases and the rest is measured. Nothing fits in a session that
     has automatic broadcasts switched off.
@@ -52,6 +52,7 @@ def _estimated_bytes(table: DataFrame) -> int:
 
 
 def _measured_bytes(table: DataFrame) -> int:
-    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string")
-    row = sum(texts, F.lit(8 + 8 * len(table.columns)).cast("long"))
+    varying = [name for name, kind in table.dtypes if kind in ("string", "binary")]
+    fixed = F.lit(8 + 8 * len(table.columns)).cast("long")
+    row = sum((F.zeroifnull(F.octet_length(name)) for name in varying), fixed)
     return table.agg(F.sum(row)).first()[0] or 0

@@ -1,6 +1,6 @@
 """Checks on a delivery before it is loaded."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlog.functions import json_values as js
@@ -35,18 +35,12 @@ def preview_staged_delivery(spark: SparkSession, location: str) -> DataFrame:
 
 def ignored_track_renames(spark: SparkSession, location: str) -> DataFrame:
     """Staged new spellings of known tracks, which the insert-only dim_track would drop."""
-    # In a struct, null names join like any others.
-    spelling = F.struct(*_SPELLING).alias("spelling")
     staged = staging.complete(read_table(spark, location, STG_LISTENS))
     known = read_table(spark, location, DIM_TRACK).select(*_SPELLING)
-    unknown = (
-        staged.select(*_SPELLING, F.lit(False).alias("is_known"))
-        .union(known.withColumn("is_known", F.lit(True)))
-        .groupBy(*_SPELLING)
-        .agg(F.max("is_known").alias("is_known"))
-        .where("NOT is_known")
-    )
-    renames = materialize(unknown.join(known.select("track_id").distinct(), "track_id"))
+    unknown = staged.select(*_SPELLING).distinct().exceptAll(known)
+    renames = materialize(unknown.join(known, "track_id", "left_semi"))
+    # In a struct, null names join like any others.
+    spelling = F.struct(*_SPELLING).alias("spelling")
     by_spelling = Dimension(renames.select(spelling), ["spelling"], bounded_by=renames)
     return (
         join_dimensions(staged.select("*", spelling), by_spelling)
@@ -62,7 +56,7 @@ def ignored_track_renames(spark: SparkSession, location: str) -> DataFrame:
 
 def repeated_listens_across_files(spark: SparkSession, location: str) -> DataFrame:
     """How many listens each `.json` file repeats, by the file that first delivered them."""
-    listen = ["user_id", "track_id", "listened_at"]
+    listen = ["listened_at", "user_id", "track_id"]
     lines = read_listen_lines(spark, location)
     return (
         accepted(validate_lines(lines.where(F.col("file_path").rlike(r"(?i)\.json\z"))))
@@ -80,18 +74,21 @@ def json_field_profile(spark: SparkSession, location: str) -> DataFrame:
     js.let_last_key_win(spark)
     line, document = F.col("line_text"), F.col("document")
 
-    def members(path: str):
+    def members(path: str) -> Column:
         return js.field(document, path, "map<string, variant>")
 
     scopes = F.create_map(
         F.lit("record"), members(""), F.lit("track_metadata"), members("track_metadata")
     )
+    # Objects are told apart first, since working out their type describes all that is inside.
+    is_object = F.col("value").try_cast("struct<>").isNotNull()
+    kind = F.when(is_object, "object").otherwise(js.json_type(F.col("value")))
     return (
         read_listen_lines(spark, location)
         .withColumn("document", js.parse_document(js.unpadded(line)))
         .select("file_path", F.explode(F.when(js.is_one_object(document), scopes)))
         .toDF("file_path", "scope", "members")
         .select("file_path", "scope", F.explode("members").alias("field_name", "value"))
-        .groupBy("scope", "field_name", js.json_type(F.col("value")).alias("json_type"))
+        .groupBy("scope", "field_name", kind.alias("json_type"))
         .agg(F.count("*").alias("num_lines"), F.count_distinct("file_path").alias("num_files"))
     )

@@ -1,10 +1,11 @@
 """The standard reports, kept current by writing only what each batch changes."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.analytics.questions import ACTIVE_DAYS, TOP_DAYS, TOP_USERS, with_active_share
 from playlog.functions.times import day_of, month_of
+from playlog.operators.joins import union_all
 from playlog.operators.pruning import days_seen, is_on_days, likely_among, on_days
 from playlog.operators.ranking import first_per_group, top_per_group
 from playlog.operators.rolling import on_days_with_listens, rolling_users
@@ -157,24 +158,28 @@ def stream_listening_sessions(
 ) -> DataFrame:
     """Keep sessions current over a feed in any order; a late play extends or joins stored ones."""
     store = Store(spark, output)
-    session = Window.partitionBy("user_id", "session_no")
 
     def update(batch: DataFrame, step: Step) -> None:
         plays = append_unseen(batch, step, SESSION_PLAYS)
         new = materialize(to_spans(plays, "user_id", SESSION_PAUSE_SECONDS))
-        stored = store.read(SESSIONS).withColumnRenamed("num_plays", "num_listens")
-        spans = new.withColumn("is_new", F.lit(True)).unionByName(
-            stored.join(new, "user_id", "left_semi").withColumn("is_new", F.lit(False))
+        stored = store.read(SESSIONS).join(new, "user_id", "left_semi")
+        spans = union_all(
+            [new, stored.toDF(*new.columns).withColumn("stored_start", F.col("session_start"))]
         )
-        touched = (
+        # Sessions lie over half an hour apart, so the calendar bounds how many one can replace.
+        changed = materialize(
             number_sessions(spans, SESSION_PAUSE_SECONDS)
-            .withColumn("has_new", F.max("is_new").over(session))
-            .withColumn("merged_start", F.min("session_start").over(session))
-            .where("has_new")
+            .groupBy("user_id", "session_no")
+            .agg(
+                *session_totals(),
+                F.collect_list("stored_start").alias("replaced"),
+                F.count("*").alias("spans"),
+            )
+            .where(F.col("spans") > F.size("replaced"))
+            .withColumnRenamed("num_listens", "num_plays")
         )
-        merged = touched.groupBy("user_id", "session_no").agg(*session_totals()).drop("session_no")
-        absorbed = touched.where("NOT is_new AND session_start > merged_start")
-        step.upsert(SESSIONS, merged.withColumnRenamed("num_listens", "num_plays"), absorbed)
+        gone = F.explode(F.array_remove("replaced", F.col("session_start"))).alias("session_start")
+        step.upsert(SESSIONS, changed.select(*stored.columns), changed.select("user_id", gone))
 
     listens = staging.complete(stream_table(spark, location, STG_LISTENS))
     run_in_steps(listens.drop("track_name", "artist_name"), store, "sessions", update, every)

@@ -9,6 +9,7 @@ from pathlib import Path
 from uuid import uuid4
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -110,6 +111,17 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     assert not surplus and not missing, f"surplus {list(surplus)[:5]}, missing {list(missing)[:5]}"
 
 
+def exact_pagerank(edges: list[tuple]) -> dict:
+    """Each node's score, by solving the linear system."""
+    nodes = {node: place for place, node in enumerate({end for edge in edges for end in edge[:2]})}
+    weights = np.zeros((len(nodes), len(nodes)))
+    for source, target, weight in edges:
+        weights[nodes[target], nodes[source]] += weight
+    weights[:, weights.sum(axis=0) == 0] = 1
+    walk = np.eye(len(nodes)) - 0.85 * weights / weights.sum(axis=0)
+    return dict(zip(nodes, np.linalg.solve(walk, np.full(len(nodes), 0.15 / len(nodes)))))
+
+
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session whose settings do not leak into other tests."""
     session = spark.newSession()

@@ -7,8 +7,7 @@ import numpy as np
 import pytest
 
 from playlog.jobs import JOBS
-from tests.support import UNFRIENDLY_SETTINGS, defined_rows, rows_of, running
-from tests.test_graph_operators import exact_pagerank
+from tests.support import UNFRIENDLY_SETTINGS, defined_rows, exact_pagerank, rows_of, running
 
 ESTIMATES = [name for name in JOBS if name.startswith("approx_")] + ["artist_flow_rank"]
 

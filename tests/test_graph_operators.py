@@ -11,21 +11,11 @@ from playlog.operators.components import connected_components
 from playlog.operators.pagerank import pagerank
 from playlog.operators.set_similarity import similar_sets
 from playlog.operators.vectors import nearest_neighbours, propagate_directions
-from tests.support import frame, rows_of, session_with
+from tests.support import exact_pagerank, frame, rows_of, session_with
 
 EDGE = ("source", "target", "weight")
 
 
-def exact_pagerank(edges):
-    nodes = {node: place for place, node in enumerate({end for edge in edges for end in edge[:2]})}
-    weights = np.zeros((len(nodes), len(nodes)))
-    for source, target, weight in edges:
-        weights[nodes[target], nodes[source]] += weight
-    weights[:, weights.sum(axis=0) == 0] = 1
-    walk = np.eye(len(nodes)) - 0.85 * weights / weights.sum(axis=0)
-    return dict(zip(nodes, np.linalg.solve(walk, np.full(len(nodes), 0.15 / len(nodes)))))
-
-
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = random.Random(1).sample(range(600), 600)
     links = [*zip(chain, chain[1:]), *((1000, leaf) for leaf in range(1001, 1400)), (5000, 5001)]

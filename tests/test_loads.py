@@ -2,11 +2,12 @@
 
 import random
 from collections import Counter
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from playlog.analytics.questions import rolling_active_users
 from playlog.crosscheck import comparisons
 from playlog.ingest import loader, steps
 from playlog.ingest.load import FileLoad, Load
@@ -181,6 +182,16 @@ def test_a_file_without_good_lines_leaves_empty_tables(spark, tmp_path):
     assert sizes == {**dict.fromkeys(WAREHOUSE_TABLES, 0), REJECTED_LINES: 2, LOAD_LOG: 1}
 
 
+def test_listens_at_both_ends_of_the_calendar_are_stored_once(spark, tmp_path):
+    lines = [listen_line(time=-62_135_596_800), listen_line(time=253_402_300_799)]
+    warehouse = Warehouse(spark)
+    for name in ("one.json", "again.json"):
+        loader.load_file(write_lines(tmp_path / name, lines), warehouse)
+    assert stored(warehouse) == loaded(lines)
+    active = rolling_active_users(spark, warehouse.location)
+    assert rows_of(active) == [(date.min, 1, 100), (date.max, 1, 100)]
+
+
 def test_a_missing_file_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         loader.load_file(str(tmp_path / "absent.json"), Warehouse(spark))

@@ -74,6 +74,7 @@ def test_a_broadcast_goes_by_measured_size_not_by_file_size(spark, tmp_path, mon
     monkeypatch.setattr(sizing, "BROADCAST_BYTES", 100_000)
     assert sizing.fits_broadcast(tracks.select("track_sk"))
     assert not sizing.fits_broadcast(tracks.select("track_sk", "track_id"))
+    assert not sizing.fits_broadcast(tracks.select(F.col("track_id").cast("binary")))
 
 
 def test_a_day_is_read_from_its_own_month(spark, odd_tables, tmp_path):

@@ -16,8 +16,8 @@ from playlog.sources.store import Store
 from playlog.sources.warehouse import Warehouse
 from playlog.streaming import reports
 from tests import odd_rows
+from tests.job_kinds import STREAM_DEFINITIONS
 from tests.support import add_rows, assert_same_table, rows_of, run_sql, running, write_tables
-from tests.test_definitions import STREAM_DEFINITIONS
 
 FEEDS = {
     **dict.fromkeys(STREAM_DEFINITIONS, "stg_listens"),
