@@ -50,7 +50,7 @@ def rolling_active_users(
     """For each day with listens, the users of the week ending on it and their share of dim_user."""
     star = read_star(spark, location)
     daily = on_days_with_listens(rolling_users(star.user_days(), {"active": window_days}))
-    return with_active_share(daily, star.users.agg(F.count("*")).scalar()).orderBy("listen_date")
+    return with_active_share(daily, F.lit(star.users.count())).orderBy("listen_date")
 
 
 def rolling_active_users_dense(

@@ -104,6 +104,12 @@ def _tidy(spark: SparkSession, args: argparse.Namespace) -> None:
         print(folder)
 
 
+def _folders(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders that make up a table now, for other tools to read."""
+    for folder in Warehouse.existing(spark, args.location).folders(args.table):
+        print(folder)
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a job on a warehouse or on a folder of Parquet tables."""
     return JOBS[args.job](spark, args.location, **args.options)
@@ -154,6 +160,7 @@ def _parser() -> argparse.ArgumentParser:
     add("to-csv", _to_csv, "json_file", "folder")
     add("sql", _sql, "warehouse", "sql")
     add("tidy", _tidy, "warehouse")
+    add("folders", _folders, "location", "table")
 
     run = add("run", _run)
     run.add_argument("job", choices=JOBS, metavar="job")

@@ -75,7 +75,8 @@ def artist_communities(spark: SparkSession, location: str) -> DataFrame:
     artist belongs: it is the share of its listeners who are themselves at home in that scene.
     """
     star = read_star(spark, location)
-    artists = item_communities(star.plays_per_user("artist_key").toDF("user", "item", "weight"))
+    listens = star.listens("artist_key").groupBy("user_key", "artist_key").count().dropna()
+    artists = item_communities(listens.toDF("user", "item", "weight"))
     best_known = F.min(F.struct(-F.col("degree"), "item"))["item"].alias("best_known")
     scenes = artists.groupBy("community").agg(best_known, F.count("*").alias("community_size"))
     members = star.with_artist_name(lookup(artists, scenes, "community").drop("community"), "item")

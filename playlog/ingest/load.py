@@ -21,7 +21,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from playlog.functions.times import month_of, utc_now
+from playlog.functions.times import utc_now
 from playlog.operators.joins import union_all
 from playlog.operators.keys import assign_keys
 from playlog.operators.pruning import unstored
@@ -133,8 +133,7 @@ class Load:
             new = unstored(new, facts, merge.FACT_IDENTITY)
         columns = [*merge.FACT_IDENTITY, "file_no"]
         keyed = self._with_next_keys(step, FACT_LISTEN, new, merge.FACT_ORDER, columns)
-        stamps = {"ingestion_ts": utc_now(), "listen_month": month_of("listened_at")}
-        step.append(FACT_LISTEN, keyed.withColumns(stamps))
+        step.append(FACT_LISTEN, keyed.withColumn("ingestion_ts", utc_now()))
 
     def _with_next_keys(
         self, step: Step, table: Table, new: DataFrame, order: tuple[str, ...], keep: list[str]

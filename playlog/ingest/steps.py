@@ -97,8 +97,11 @@ def ingest_staged_delivery(
 
 
 def _continue_from(spark: SparkSession, location: str, output: str | None) -> Warehouse:
-    warehouse = Warehouse(spark, output)
-    return warehouse if output == location and warehouse.entries else warehouse.adopt(location)
+    if not Warehouse.exists(spark, location):
+        return Warehouse(spark, output).adopt(location)
+    if output != location:
+        raise ValueError(f"a warehouse is only added to in place: pass output={location}")
+    return Warehouse(spark, location)
 
 
 def _begin(spark: SparkSession, location: str, output: str | None) -> tuple[Load, DataFrame]:

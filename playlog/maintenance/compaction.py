@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlog.functions.times import month_of
 from playlog.operators.joins import Dimension, join_dimensions
 from playlog.schemas import FACT_LISTEN
 from playlog.sources.scratch import materialize
@@ -32,6 +31,5 @@ def compact_fact_table(spark: SparkSession, location: str, output: str | None =
             F.count("*").alias("copies"),
         )
         .drop("track")
-        .withColumn("listen_month", month_of("listened_at"))
     )
     return Store(spark, output).replace(FACT_PLAY, plays).drop("listen_month")

@@ -5,7 +5,7 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlog.functions.times import day_of, midnight, month_of
+from playlog.functions.times import day_of, midnight
 from playlog.operators.pruning import days_seen, on_days
 from playlog.plans.star import Star
 from playlog.schemas import Table
@@ -18,7 +18,7 @@ DAILY_USER_COUNTS = Table(
     "user_id string, listen_date date, num_listens bigint, first_loaded_at timestamp_ntz, "
     "last_loaded_at timestamp_ntz",
     key=("user_id", "listen_date"),
-).by_month()
+).by_month("listen_date")
 
 
 def refresh_daily_user_counts(
@@ -63,7 +63,7 @@ def merge_loads(star: Star, store: Store, through: datetime | None = None) -> No
         rows = _count(star.where(is_due))
         if previous:
             rows = _plus_stored(rows, store.read(DAILY_USER_COUNTS))
-        step.upsert(DAILY_USER_COUNTS, rows.withColumn("listen_month", month_of("listen_date")))
+        step.upsert(DAILY_USER_COUNTS, rows)
         step.details["through"] = through.isoformat()
 
 

@@ -47,7 +47,7 @@ def export_history_by_month(
 ) -> DataFrame:
     """Write all listens with their names, one folder per month; return figures for each month."""
     listens = read_star(spark, location).named_listens("track_id", "track_name", "artist_name")
-    flat = listens.select("listen_sk", *LISTEN_COLUMNS, "listen_month")
+    flat = listens.select("listen_sk", *LISTEN_COLUMNS)
     store = Store(spark, output)
     written = store.replace(LISTENING_HISTORY, flat)
     log.info("the current history export is %s", *store.folders(LISTENING_HISTORY.name))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlog.functions.times import day_of
-from playlog.operators.sizing import broadcast_if_small, broadcast_limit
+from playlog.operators.sizing import broadcast_if_small, broadcast_limit, is_plainly_small
 from playlog.sources.scratch import materialize, materialize_with
 
 # What one 64-bit word of a Bloom filter takes as a broadcast row.
@@ -31,11 +31,13 @@ def unstored(delivered: DataFrame, history: DataFrame, identity: Sequence[str])
 def with_likely_repeats(
     delivered: DataFrame, history: DataFrame, identity: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """Return the delivered listens, computed once, and the stored identities they may repeat.
+    """Return the delivered listens, and the distinct stored identities that they may repeat.
 
     Only the delivery's months of the history are read, and only rows that are likely to be in the
     delivery too get past the scan.
     """
+    if is_plainly_small(history):
+        return delivered, history.select(*identity).distinct()
     delivered, seen = materialize_with(delivered, rows=F.count("*"), days=days_seen("listened_at"))
     same_days = on_days(history, "listened_at", seen["days"]).select(*identity)
     likely = likely_among(same_days, delivered, identity, seen["rows"])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 # The most that is ever broadcast, in bytes of uncompressed rows.
 BROADCAST_BYTES = 256 * 2**20
 
-# Spark's default for broadcasting on the strength of file sizes alone.
+# Spark's own default threshold, which goes by file sizes.
 _PLAINLY_SMALL_BYTES = 10 * 2**20
 
 # About one Parquet row group, the smallest piece that a task can read.
@@ -18,15 +18,19 @@ def broadcast_limit(spark: SparkSession) -> int:
     return min(BROADCAST_BYTES, spark._jvm.Runtime.getRuntime().maxMemory() // 32)
 
 
+def is_plainly_small(table: DataFrame) -> bool:
+    """Whether a stored table could be broadcast on the strength of its file sizes alone."""
+    return _may_broadcast(table) and _estimated_bytes(table) <= _PLAINLY_SMALL_BYTES
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether some flat columns of a stored table are small enough to copy to every executor.
 
     File sizes settle the clear cases and the rest is measured. Nothing fits in a session that
     has automatic broadcasts switched off.
     """
-    threshold = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     estimate, limit = _estimated_bytes(table), broadcast_limit(table.sparkSession)
-    if threshold.startswith("-") or estimate > limit:
+    if not _may_broadcast(table) or estimate > limit:
         return False
     return estimate <= _PLAINLY_SMALL_BYTES or _measured_bytes(table) <= limit
 
@@ -47,6 +51,10 @@ def spread_if_small(table: DataFrame, *key: str) -> DataFrame:
     return table.repartition(cores, *key) if is_small else table
 
 
+def _may_broadcast(table: DataFrame) -> bool:
+    return not table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
 def _estimated_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playlog.functions.times import day_of
+from playlog.functions.times import day_of, week_of
 from playlog.operators.rolling import calendar_of
 from playlog.schemas import FACT_LISTEN
 from playlog.sources.tables import read_star, read_table
@@ -41,27 +41,28 @@ def daily_volume_alerts(
     )
 
 
-def sleepless_accounts(spark: SparkSession, location: str, hours: int = 20) -> DataFrame:
-    """Accounts that played in more hours of a day than a person is awake: shared ones and bots.
+def sleepless_accounts(spark: SparkSession, location: str, hours: int = 22) -> DataFrame:
+    """Accounts that went through a week without a nightly pause: shared ones and bots.
 
-    They distort every chart, so each comes with its share of all stored listens.
+    In such a week at least `hours` of the 24 hours of the day have a listen. These accounts distort
+    every chart, so each comes with its share of all stored listens.
     """
     star = read_star(spark, location)
     hour_bit = F.expr("shiftleft(1, hour(listened_at))")
-    by_key = star.facts.groupBy("user_sk", day_of("listened_at").alias("day")).agg(
+    by_key = star.facts.groupBy("user_sk", week_of("listened_at").alias("week")).agg(
         F.count("*").alias("listens"), F.bit_or(hour_bit).alias("hours")
     )
     return (
         star.with_user_id(by_key)
         .repartition("user_id")
-        .groupBy("user_id", "day")
+        .groupBy("user_id", "week")
         .agg(F.sum("listens").alias("listens"), F.bit_count(F.bit_or("hours")).alias("hours"))
         .groupBy("user_id")
         .agg(
-            F.count("*").alias("active_days"),
-            F.count_if(F.col("hours") >= hours).alias("sleepless_days"),
+            F.count("*").alias("active_weeks"),
+            F.count_if(F.col("hours") >= hours).alias("sleepless_weeks"),
             F.sum("listens").alias("num_listens"),
         )
-        .where(F.col("sleepless_days") > 0)
+        .where(F.col("sleepless_weeks") > 0)
         .withColumn("share", F.col("num_listens") / star.facts.agg(F.count("*")).scalar())
     )

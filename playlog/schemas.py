@@ -8,20 +8,20 @@ from typing import NamedTuple
 
 
 class Table(NamedTuple):
-    """A table's name and columns, the column it is partitioned by and the key it is upserted by."""
+    """A table's name and columns, the time it is partitioned by and the key it is upserted by."""
 
     name: str
     columns: str
-    partition: str | None = None
+    time: str | None = None
     key: tuple[str, ...] = ()
 
     def plus(self, columns: str) -> "Table":
         """The same table with further columns."""
         return self._replace(columns=f"{self.columns}, {columns}")
 
-    def by_month(self) -> "Table":
-        """The same table partitioned by a further column `listen_month`."""
-        return self.plus("listen_month date")._replace(partition="listen_month")
+    def by_month(self, time: str = "listened_at") -> "Table":
+        """The same table partitioned by `listen_month`, the month of a time or date column."""
+        return self.plus("listen_month date")._replace(time=time)
 
 
 LISTEN_TEXT_COLUMNS = ("user_id", "track_id", "track_name", "artist_name")

@@ -18,6 +18,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from playlog.functions.times import day_of, month_of
 from playlog.operators.ranking import tied_for_first
 from playlog.schemas import Table
 from playlog.sources import filesystem
@@ -55,6 +56,8 @@ class Store:
         self.journal = f"{self.location}/_journal"
         names = (name.split(".") for name in filesystem.list_names(spark, self.journal, "*.json"))
         self.entries = [Entry(int(number), step, attempt) for number, step, attempt, _ in names]
+        self._by_step = {entry.step: entry for entry in self.entries}
+        self._details: dict[Entry, dict[str, Any]] = {}
 
     @staticmethod
     def exists(spark: SparkSession, location: str) -> bool:
@@ -78,14 +81,18 @@ class Store:
         path = f"{self.journal}/{entry.file_name}"
         filesystem.write_text(self.spark, path, json.dumps(step.details))
         self.entries.append(entry)
+        self._by_step[name] = entry
 
     def find(self, step: str) -> Entry | None:
         """The latest entry of a step, if it has ever finished."""
-        return next((entry for entry in reversed(self.entries) if entry.step == step), None)
+        return self._by_step.get(step)
 
     def details(self, entry: Entry) -> dict[str, Any]:
         """What a step recorded about itself."""
-        return json.loads(filesystem.read_bytes(self.spark, f"{self.journal}/{entry.file_name}"))
+        if entry not in self._details:
+            content = filesystem.read_bytes(self.spark, f"{self.journal}/{entry.file_name}")
+            self._details[entry] = json.loads(content)
+        return self._details[entry]
 
     def read(self, table: Table) -> DataFrame:
         """The current rows of a table; none if it was never written."""
@@ -136,7 +143,7 @@ class Store:
             no_rows = F.inline(F.lit(None).cast(f"array<struct<{table.columns}>>"))
             return self.spark.range(1).select(no_rows).limit(0)
         reader = self.spark.read.schema(table.columns)
-        if table.partition:
+        if table.time:
             reader = reader.option("basePath", f"{self.location}/{table.name}")
         return reader.parquet(*map(filesystem.literal, folders)).drop("write")
 
@@ -186,17 +193,18 @@ class Step:
         return f"{self.store.location}/{table}/{kind}{self._entry.attempt}"
 
     def _write(self, table: Table, rows: DataFrame, folder: str) -> int:
-        if table.partition:
-            # Late rows would otherwise leave one tiny file per task in every partition they touch.
-            rows = rows.hint("rebalance", table.partition)
+        if table.time:
+            # Late rows would otherwise leave one tiny file per task in every month they touch.
+            by_day = rows.withColumn("day", day_of(table.time)).hint("rebalance", "day")
+            rows = by_day.withColumn("listen_month", month_of("day")).drop("day")
         counted = Observation()
         writer = rows.observe(counted, F.count("*").alias("rows")).write
-        writer.parquet(folder, partitionBy=table.partition)
+        writer.parquet(folder, partitionBy="listen_month" if table.time else None)
         self.details[f"{table.name}_rows"] = count = counted.get["rows"]
         return count
 
 
 def _latest(table: Table, versions: DataFrame) -> DataFrame:
     # A key never leaves its partition, and saying so lets filters on it reach the scan.
-    identity = [*table.key, table.partition] if table.partition else table.key
+    identity = [*table.key, "listen_month"] if table.time else table.key
     return tied_for_first(versions, identity, [F.desc("version")])

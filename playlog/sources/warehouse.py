@@ -15,9 +15,7 @@ def read_plain_table(spark: SparkSession, folder: str, table: Table) -> DataFram
     """Read `<folder>/<name>.parquet`; facts get the `listen_month` they have in a warehouse."""
     path = filesystem.literal(f"{folder}/{table.name}.parquet")
     rows = spark.read.schema(table.columns).parquet(path)
-    if table == FACT_LISTEN:
-        rows = rows.withColumn("listen_month", month_of("listened_at"))
-    return rows
+    return rows.withColumn("listen_month", month_of(table.time)) if table.time else rows
 
 
 class Warehouse(Store):

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.analytics.questions import ACTIVE_DAYS, TOP_DAYS, TOP_USERS, with_active_share
-from playlog.functions.times import day_of, month_of
+from playlog.functions.times import day_of
 from playlog.operators.joins import union_all
 from playlog.operators.pruning import days_seen, is_on_days, likely_among, on_days
 from playlog.operators.ranking import first_per_group, top_per_group
@@ -31,7 +31,7 @@ BUSIEST_DAYS = Table(
     "busiest_days", "user_id string, listen_date date, num_listens bigint", key=("user_id",)
 )
 COUNTED_LISTENS = Table("counted_listens", LISTEN).by_month()
-USER_DAYS = Table("user_days", "user_id string, listen_date date").by_month()
+USER_DAYS = Table("user_days", "user_id string, listen_date date").by_month("listen_date")
 ACTIVE_USERS = Table(
     "active_users",
     "listen_date date, number_active_users bigint, percentage_active_users double",
@@ -145,7 +145,7 @@ def stream_rolling_active_users(
         changed = with_active_share(daily, F.lit(arrived.users.count())).subtract(before)
         concurrently(
             spark,
-            lambda: step.append(USER_DAYS, new.withColumn("listen_month", month_of("listen_date"))),
+            lambda: step.append(USER_DAYS, new),
             lambda: step.upsert(ACTIVE_USERS, changed),
         )
 

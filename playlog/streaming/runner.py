@@ -4,7 +4,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from playlog.functions.times import month_of
 from playlog.operators.pruning import unstored
 from playlog.plans.star import Star
 from playlog.schemas import FACT_LISTEN, Table
@@ -96,5 +95,5 @@ def append_unseen(listens: DataFrame, step: Step, table: Table) -> DataFrame:
     new = listens.distinct()
     if step.store.folders(table.name):
         new = unstored(new, step.store.read(table), listens.columns)
-    step.append(table, new.withColumn("listen_month", month_of("listened_at")))
+    step.append(table, new)
     return step.written(table)

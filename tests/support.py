@@ -23,7 +23,7 @@ INPUT_TABLES = {
     table.name: pa.schema(
         (name, _TYPES[kind])
         for name, kind in map(str.split, table.columns.split(","))
-        if name != table.partition
+        if name != "listen_month"
     )
     for table in (
         schemas.LISTEN_LINES,

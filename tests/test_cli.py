@@ -39,6 +39,8 @@ def test_loading_by_way_of_csv(run, tmp_path, capsys):
     run("tidy", tmp_path / "w")
     assert capsys.readouterr().out == ""
     assert rows_of(run("sql", tmp_path / "w", "SELECT listen_sk FROM fact_listen")) == [(1,)]
+    run("folders", tmp_path / "w", "dim_user")
+    assert pq.read_table(capsys.readouterr().out.strip())["user_id"].to_pylist() == ["u"]
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):

@@ -237,6 +237,16 @@ def test_steps_run_one_by_one_equal_a_whole_load_and_add_nothing_twice(spark, od
     assert stored(Warehouse(spark, location)) == expected
 
 
+def test_a_step_changes_a_warehouse_only_when_told_to(spark, tmp_path):
+    location = str(tmp_path / "warehouse")
+    records = [odd_rows.CSV_RECORDS[0], "ann,m,song,band,2019-03-01 00:00:00"]
+    loader.stage_csv(write_lines(tmp_path / "one.csv", records), Warehouse(spark, location))
+    with pytest.raises(ValueError, match="in place"):
+        steps.upsert_user_dimension(spark, location)
+    assert rows_of(steps.upsert_user_dimension(spark, location, location)) == [(1, "ann", True)]
+    assert rows_of(steps.upsert_user_dimension(spark, location, location)) == [(1, "ann", False)]
+
+
 def test_consolidating_keeps_rows_and_keys(spark, tmp_path):
     files, warehouse = overlapping_files(3), Warehouse(spark)
     for number, lines in enumerate(files):

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from playlog.analytics import charts, questions
 from playlog.definitions import definition
 from playlog.functions.ratios import percentage
+from playlog.functions.times import month_of
 from playlog.ingest.steps import ingest_staged_delivery
 from playlog.operators import pruning, sizing
 from playlog.operators.joins import Dimension, join_dimensions
 from playlog.operators.keys import assign_keys
+from playlog.plans.staging import complete
 from playlog.quality.stored import warehouse_integrity_audit
-from playlog.schemas import DIM_TRACK, FACT_LISTEN
+from playlog.schemas import DIM_TRACK, FACT_LISTEN, STG_LISTENS
+from playlog.sources.scratch import materialize
 from playlog.sources.store import Store
 from playlog.sources.tables import read_table
 from tests import odd_rows
@@ -67,6 +70,17 @@ def test_a_bloom_filter_keeps_every_wanted_row_and_few_others(spark, monkeypatch
     assert pruning.likely_among(rows, wanted, ["id"], 1000) is rows
 
 
+@pytest.mark.parametrize("plainly_small", [0, 2**30])
+def test_unstored_listens_are_the_same_with_a_thinned_history(
+    spark, odd_tables, monkeypatch, plainly_small
+):
+    monkeypatch.setattr(sizing, "_PLAINLY_SMALL_BYTES", plainly_small)
+    staged = complete(read_table(spark, odd_tables, STG_LISTENS))
+    some = staged.where("hash(*) % 2 = 0")
+    history = materialize(some.withColumn("listen_month", month_of("listened_at")))
+    assert bag(pruning.unstored(staged, history, staged.columns)) == bag(staged) - bag(some)
+
+
 def test_a_broadcast_goes_by_measured_size_not_by_file_size(spark, tmp_path, monkeypatch):
     tables = write_tables(tmp_path, dim_track=[(key, "x" * 1000) for key in range(1000)])
     tracks = read_table(spark, tables, DIM_TRACK)
