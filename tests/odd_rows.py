@@ -175,7 +175,7 @@ def _staged(chance: random.Random, facts: list[tuple]) -> list[tuple]:
         ("new", None, "z"),
         ("new", "", None),
         ("new", " back\\slash\r\n", "NA"),
-        ("#newer", '"', "\r"),
+        ("#newer", '\0"', "\r"),
         (None, "no id", "band"),
     ]
     times = [None, datetime(1970, 1, 1), datetime(2019, 3, 10, 2, 30), *_instants(chance, 60)]

@@ -10,7 +10,7 @@ from playlog.operators.communities import item_communities
 from playlog.operators.components import connected_components
 from playlog.operators.pagerank import pagerank
 from playlog.operators.set_similarity import similar_sets
-from playlog.operators.vectors import nearest_neighbours, propagate_directions
+from playlog.operators.vectors import nearest_neighbours, propagate_directions, undirected_links
 from tests.support import exact_pagerank, frame, rows_of, session_with
 
 EDGE = ("source", "target", "weight")
@@ -65,8 +65,13 @@ def cliques():
 
 
 @pytest.fixture(scope="module")
-def vectors(spark, cliques):
-    return propagate_directions(frame(spark, cliques, *EDGE), passes=2)
+def links(spark, cliques):
+    return undirected_links(frame(spark, cliques, *EDGE))
+
+
+@pytest.fixture(scope="module")
+def vectors(links):
+    return propagate_directions(links, passes=2)
 
 
 def test_vectors_do_not_depend_on_batches_or_partitions(spark, cliques, vectors):
@@ -75,18 +80,18 @@ def test_vectors_do_not_depend_on_batches_or_partitions(spark, cliques, vectors)
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.enabled": "false",
     }
-    edges = frame(session_with(spark, settings), cliques, *EDGE)
-    assert sorted(rows_of(propagate_directions(edges, passes=2))) == sorted(rows_of(vectors))
+    links = undirected_links(frame(session_with(spark, settings), cliques, *EDGE))
+    assert sorted(rows_of(propagate_directions(links, passes=2))) == sorted(rows_of(vectors))
 
 
 @pytest.mark.parametrize(("block_size", "recall"), [(1000, 1.0), (40, 0.95)])
-def test_nearest_neighbours_against_all_cosines(vectors, block_size, recall):
+def test_nearest_neighbours_against_all_cosines(vectors, links, block_size, recall):
     matrix = np.array([np.frombuffer(row[1], np.int8) for row in sorted(rows_of(vectors))], float)
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
     cosines = matrix @ matrix.T - 3 * np.eye(len(matrix))
     third_best = np.sort(cosines, axis=1)[:, -3]
 
-    found = rows_of(nearest_neighbours(vectors, 3, block_size=block_size))
+    found = rows_of(nearest_neighbours(vectors, links, 3, block_size=block_size))
     assert len({row[:2] for row in found}) == len(found) == 3 * len(matrix)
     assert [row[2] for row in found] == pytest.approx([cosines[row[:2]] for row in found], abs=1e-5)
     assert np.mean([row[2] > third_best[row[0]] - 1e-5 for row in found]) >= recall

@@ -10,6 +10,8 @@ import pytest
 from playlog.jobs import JOBS
 from playlog.models.recommendations import recommend_tracks
 from playlog.models.segments import segment_listeners_by_hour
+from playlog.models.track_vectors import TRACK_VECTORS, similar_tracks_by_context
+from playlog.sources.store import Store
 from tests import odd_rows
 from tests.support import UNFRIENDLY_SETTINGS, defined_rows, rows_of, running, write_tables
 
@@ -164,6 +166,17 @@ def test_scenes_share_far_more_listeners_than_chance(learned, larger_tables):
     assert all(scene_of[scene] == scene for scene in result.community)
 
 
+def test_tracks_with_odd_rows_get_vectors_and_exact_neighbours(spark, odd_tables, tmp_path):
+    found = rows_of(similar_tracks_by_context(spark, odd_tables, 1, str(tmp_path)))
+    stored = rows_of(Store(spark, str(tmp_path)).read(TRACK_VECTORS))
+    vectors = {track: np.frombuffer(packed, np.int8).astype(float) for track, packed in stored}
+    units = {track: vector / np.linalg.norm(vector) for track, vector in vectors.items()}
+    assert sorted(row[0] for row in found) == sorted(units) and len(units) == 10
+    for track, _, _, similarity in found:
+        best = max(units[track] @ units[other] for other in units if other != track)
+        assert similarity == pytest.approx(best, abs=1e-5)
+
+
 def test_similar_tracks_share_an_artist_that_the_model_never_saw(learned, larger_tables):
     result = learned("similar_tracks_by_context").sort_values("similar_rank")
     artist = dict(defined_rows("SELECT track_id, artist_name FROM dim_track", larger_tables))
