@@ -65,8 +65,10 @@ def _hot_keys(rows: DataFrame, on: list[str]) -> list[int]:
     """The hashes of the keys that would each fill half a shuffle partition."""
     frequent = F.expr(f"approx_top_k(digest, {_MOST_HOT_KEYS}, {10 * _MOST_HOT_KEYS})")
     digests = rows.sample(_SAMPLE, seed=0).select(F.xxhash64(*on).alias("digest"))
-    counts, total = digests.agg(frequent, F.count("*")).first()
-    return [digest for digest, count in counts if 2 * count * _shuffle_partitions(rows) >= total]
+    # One task merges the sketches, so there must not be one for every input split.
+    partitions = _shuffle_partitions(rows)
+    counts, total = digests.coalesce(partitions).agg(frequent, F.count("*")).first()
+    return [digest for digest, count in counts if 2 * count * partitions >= total]
 
 
 def _salted_join(
