@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The most that is ever broadcast, in bytes of uncompressed rows.
+# The most that a measured table may hold to be broadcast, in bytes of uncompressed rows.
 BROADCAST_BYTES = 256 * 2**20
 
 # Spark's own default threshold, which goes by file sizes.
