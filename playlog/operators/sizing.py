@@ -1,7 +1,8 @@
 """Choices that depend on how large a table is."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 # The most that a measured table may hold to be broadcast, in bytes of uncompressed rows.
 BROADCAST_BYTES = 256 * 2**20
@@ -15,7 +16,11 @@ _ROW_GROUP_BYTES = 16 * 2**20
 
 def broadcast_limit(spark: SparkSession) -> int:
     """`BROADCAST_BYTES`, or less on a small heap: a hash table is far larger than its rows."""
-    return min(BROADCAST_BYTES, spark._jvm.Runtime.getRuntime().maxMemory() // 32)
+    context = spark.sparkContext._jsc.sc()
+    heap = spark._jvm.Runtime.getRuntime().maxMemory()
+    if not context.isLocal():
+        heap = min(heap, context.executorMemory() * 2**20)
+    return min(BROADCAST_BYTES, heap // 32)
 
 
 def is_plainly_small(table: DataFrame) -> bool:
@@ -24,7 +29,7 @@ def is_plainly_small(table: DataFrame) -> bool:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether some flat columns of a stored table are small enough to copy to every executor.
+    """Whether some columns of a stored table are small enough to copy to every executor.
 
     File sizes settle the clear cases and the rest is measured. Nothing fits in a session that
     has automatic broadcasts switched off.
@@ -60,7 +65,16 @@ def _estimated_bytes(table: DataFrame) -> int:
 
 
 def _measured_bytes(table: DataFrame) -> int:
-    varying = [name for name, kind in table.dtypes if kind in ("string", "binary")]
-    fixed = F.lit(8 + 8 * len(table.columns)).cast("long")
-    row = sum((F.zeroifnull(F.octet_length(name)) for name in varying), fixed)
-    return table.agg(F.sum(row)).first()[0] or 0
+    return table.agg(F.sum(_bytes_of(F.struct("*"), table.schema))).first()[0] or 0
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    own = F.lit(8).cast("long")
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), own)
+    if isinstance(kind, ArrayType):
+        sizes = F.transform(value, lambda item: _bytes_of(item, kind.elementType))
+        return F.ifnull(F.aggregate(sizes, own, lambda total, size: total + size), own)
+    if isinstance(kind, StringType | BinaryType):
+        return own + F.zeroifnull(F.octet_length(value))
+    return own

@@ -68,6 +68,18 @@ def short_lived() -> Iterator[None]:
         yield
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, free a query's shuffle files when it ends, not at some later collection."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def keeps_only_result(job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
     """Make a job store its result and then free the large tables it made on the way."""
 
