@@ -64,7 +64,7 @@ KINDS = tuple(_SEEDS)
 
 # What could be an identifier: six or more letters, digits and joining marks with a digit or an @.
 _CANDIDATE = _Shape(
-    r"(?<![\w@])[\w@]++(?:[./+-][\w@]++)*+(?<=[0-9@][\w@./+-]{0,64})",
+    r"(?<![\w@])(?<![\w@][./+-])(?=(?:[A-Za-z_]++[./+-]?+)*+[0-9@])[\w@]++(?:[./+-][\w@]++)*+",
     "[0-9@]",
     lambda value: F.length(value) >= 6,
 )

@@ -69,7 +69,8 @@ def test_seeds_are_the_plain_matches_in_tangled_texts(spark):
 def test_very_long_runs_neither_overflow_nor_stall(spark):
     size = 200_000
     texts = ["1" * size, "1 " * size, "a" * size + " @", "+" + "1 " * size, "a@b" + ".c" * size]
-    assert found(spark, texts, learned=False) == [[], [], [], [], [("email", 0, 3 + 2 * size)]]
+    texts += ["a." * size + " 1", "a.." * size + " 1"]
+    assert found(spark, texts, learned=False) == [*[[]] * 4, [("email", 0, 3 + 2 * size)], [], []]
 
 
 def test_patterns_of_seeds_find_new_identifiers_and_through_them_new_patterns(spark):
