@@ -1,8 +1,8 @@
 """Language identification by cross-parsing (Ziv and Merhav, 1993).
 
 A text is cut greedily into the longest phrases that occur in a language's reference text.
-Phrases times the logarithm of the reference's length estimate the text's cross-entropy, and the
-language with the least wins.
+Each phrase costs the bits that name its place in the reference and the byte that ends it. Their
+sum estimates the text's cross-entropy, and the language with the least wins.
 """
 
 from typing import NamedTuple
@@ -148,7 +148,7 @@ def _classify(texts: pa.Array, names: list[str], automata: list[Automaton]) -> p
     known = np.flatnonzero(pc.match_substring_regex(texts, r"\pL").fill_null(False))
     if automata and len(known):
         phrases, sizes = _phrases(texts.take(known), automata)
-        bits = np.log2([automaton.length for automaton in automata])
+        bits = 8 + np.log2([automaton.length for automaton in automata])
         cost = phrases * (bits / bits.max())[:, None]
         best[known] = cost.argmin(axis=0)
         score[known] = 1 / np.exp(cost.min(axis=0) - cost).sum(axis=0)

@@ -1,5 +1,7 @@
 """Cross-parsing against plain substring search, and accuracy on held-out documents."""
 
+import random
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -55,6 +57,13 @@ def test_the_whole_of_a_long_text_decides(spark):
     assert [lang for lang, *_ in predictions(spark, model, texts)] == ["de", "ru", "de"]
 
 
+def test_a_language_with_hardly_any_text_does_not_win_by_its_cheap_phrases(spark):
+    chance = random.Random(1)
+    *labelled, new = ("".join(chance.choices("abcdefghijklmnop ", k=500)) for _ in range(40))
+    model = fit_languages(documents(spark, [(0, "z", "rare"), *((1, t, "usual") for t in labelled)]))
+    assert predictions(spark, model, [new])[0][0] == "usual"
+
+
 def test_only_texts_without_a_letter_are_undetermined(spark):
     found = predictions(spark, fit_languages(documents(spark, LABELLED)), ODD_TEXTS)
     for text, (lang, score, _) in zip(ODD_TEXTS, found):
