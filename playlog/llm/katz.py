@@ -287,10 +287,12 @@ def _count_ngrams(
 def _route_tokens(
     batches: Iterator[pa.RecordBatch], unigrams: Broadcast, order: int, bounds: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """Blocks of n-grams with their `doc_id`, for one of the lanes of their shard."""
+    """Blocks of n-grams with their `doc_id`, for one of the lanes of their shard.
+
+    The lane depends on the document alone, so a task that is run again sends each the same.
+    """
     for rows in text_slices(batches):
         grams, lengths = ngrams_of(rows["text"], Unigrams(*unigrams.value).frequent, order)
-        ids = rows["doc_id"].to_numpy()
-        lanes = bounds[:-1] + (key_of(ids[None, :1]) >> 32) % np.diff(bounds)
-        tokens = np.vstack([grams, np.repeat(ids, lengths)])
-        yield ngram_blocks(tokens, lanes[shard_of(grams, len(lanes))])
+        ids, shards = rows["doc_id"].to_numpy(), shard_of(grams, len(bounds) - 1)
+        lanes = np.repeat(key_of(ids[None]) >> 32, lengths) % np.diff(bounds)[shards]
+        yield ngram_blocks(np.vstack([grams, np.repeat(ids, lengths)]), bounds[shards] + lanes)
