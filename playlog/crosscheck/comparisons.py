@@ -15,6 +15,7 @@ from playlog.crosscheck.raw_questions import TABLE_ORDER, as_tallies, first_song
 from playlog.functions.text import normalise_name, null_if_token
 from playlog.functions.times import day_of, seconds_interval
 from playlog.operators.joins import lookup
+from playlog.operators.joins import Dimension, join_dimensions
 from playlog.operators.ranking import first_per_group
 from playlog.operators.rolling import on_days_with_listens, rolling_users
 from playlog.plans import staging
@@ -115,7 +116,7 @@ class _Preview(NamedTuple):
         spellings = self.staged.select("track_id", *_SONG).distinct().groupBy("track_id").count()
         several = materialize(spellings.where(F.col("count") > 1))
         facts = F.sum(F.coalesce("count", F.lit(1))).alias("num_listens")
-        rows = self.staged.distinct().join(several, "track_id", "left")
+        rows = join_dimensions(self.staged.distinct(), Dimension(several, ["track_id"], "left"))
         return rows.groupBy("user_id").agg(facts)
 
     def first_songs(self) -> DataFrame:

@@ -4,12 +4,13 @@ Each model learns by going back in time: the features as they stood some weeks b
 are paired with the outcome of the week that followed.
 """
 
+import logging
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+import numpy as np
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,17 +18,23 @@ from playlog.functions.times import day_of
 from playlog.sources.scratch import materialize_with
 from playlog.sources.tables import read_star
 
+log = logging.getLogger(__name__)
+
 CUTOFF = date(2019, 3, 25)
-TRAINING_WEEKS = 6
 
-# With fewer examples than this, a fit would be noise and a plain average is used.
-_MIN_EXAMPLES = 30
+# An artist's forecast weighs its mean weekly plays over these numbers of weeks.
+_AVERAGED_WEEKS = (1, 4, 12)
 
 
 def predict_active_next_week(
-    spark: SparkSession, location: str, cutoff: date = CUTOFF
+    spark: SparkSession, location: str, cutoff: date = CUTOFF, training_weeks: int = 6
 ) -> DataFrame:
-    """Each user's probability of listening in the week from `cutoff`, by logistic regression."""
+    """Each user's probability of listening in the week from `cutoff`, by logistic regression.
+
+    The classifier is fitted on every user's outcomes in the last `training_weeks` weeks, which
+    bounds its examples per user; its features look back over the whole history. Only if those
+    outcomes are all alike, so that no fit exists, does everyone get their smoothed share.
+    """
     star = read_star(spark, location).before(cutoff + timedelta(weeks=1))
     age = F.datediff(F.lit(cutoff), "listen_date") - 7 * F.col("weeks_back")
     idle, tenure = F.min(F.when(age > 0, age)), F.max(age)
@@ -38,7 +45,8 @@ def predict_active_next_week(
 
     features = [F.log(idle), idle / 100, F.log(tenure), *map(active_share, (7, 28, 84))]
     examples, seen = materialize_with(
-        _at_each_cutoff(star.user_days())
+        star.user_days()
+        .withColumn("weeks_back", F.explode(F.sequence(F.lit(0), F.lit(training_weeks))))
         .groupBy("user_id", "weeks_back")
         .agg(
             idle.alias("days_idle"),
@@ -49,11 +57,16 @@ def predict_active_next_week(
         examples=F.count_if(_is_past()),
         active=F.count_if(_is_past() & F.col("was_active")),
     )
-    probability = F.lit((seen["active"] + 1) / (seen["examples"] + 2))
-    if seen["examples"] >= _MIN_EXAMPLES and 0 < seen["active"] < seen["examples"]:
-        regression = LogisticRegression(featuresCol="vector", regParam=1e-3, maxIter=30)
-        model = regression.fit(_training(examples, "was_active"))
-        probability = 1 / (1 + F.exp(-_linear(model)))
+    if 0 < seen["active"] < seen["examples"]:
+        training = examples.where(_is_past()).select(
+            array_to_vector(F.col("features")).alias("features"),
+            F.col("was_active").cast("double").alias("label"),
+        )
+        model = LogisticRegression(regParam=1e-3).fit(training)
+        probability = 1 / (1 + F.exp(-_weighed(model.coefficients.toArray()) - model.intercept))
+    else:
+        log.warning("%(active)d of %(examples)d past outcomes are active: nothing to fit", seen)
+        probability = F.lit((seen["active"] + 1) / (seen["examples"] + 2))
     return examples.where(~_is_past()).select(
         "user_id", "days_idle", "was_active", probability.alias("probability")
     )
@@ -62,8 +75,9 @@ def predict_active_next_week(
 def forecast_artist_plays(spark: SparkSession, location: str, cutoff: date = CUTOFF) -> DataFrame:
     """Each artist's plays in the week from `cutoff`, from its recent weekly averages.
 
-    The averages are weighed by a regression that minimises absolute errors, so that the few
-    largest artists do not decide the fit for all.
+    The averages are weighed by a regression on every earlier week. It minimises absolute errors,
+    so that the few largest artists do not decide the fit for all. Only if there is no earlier
+    week to learn from is the last week's figure repeated.
     """
     star = read_star(spark, location).before(cutoff + timedelta(weeks=1))
     weeks_ago = F.ceil(F.datediff(F.lit(cutoff), day_of("listened_at")) / 7).alias("weeks_ago")
@@ -73,21 +87,27 @@ def forecast_artist_plays(spark: SparkSession, location: str, cutoff: date = CUT
     def plays(first: int, last: int) -> Column:
         return F.sum(F.when(age.between(first, last), F.col("count")).otherwise(0))
 
+    # Weeks further from a play have no features and no outcome, so they cannot affect the fit.
+    in_reach = F.sequence(F.col("weeks_ago") - max(_AVERAGED_WEEKS), F.col("weeks_ago"))
+    cutoffs = F.array_prepend(F.filter(in_reach, lambda weeks_back: weeks_back > 0), 0)
     examples, seen = materialize_with(
-        _at_each_cutoff(weekly.repartition("artist_key"))
+        weekly.repartition("artist_key")
+        .withColumn("weeks_back", F.explode(cutoffs))
         .groupBy("artist_key", "weeks_back")
         .agg(
             plays(1, 1).alias("last_week_plays"),
             plays(0, 0).alias("actual_plays"),
-            F.array(*(plays(1, weeks) / weeks for weeks in (1, 4, 12))).alias("features"),
+            F.array(*(plays(1, weeks) / weeks for weeks in _AVERAGED_WEEKS)).alias("features"),
             F.max(age).alias("weeks_known"),
         )
         .where(F.col("weeks_known") > 0),
-        examples=F.count_if(_is_past() & (F.least("last_week_plays", "actual_plays") > 0)),
+        examples=F.count_if(_is_past()),
     )
-    forecast = F.col("features")[1]
-    if seen["examples"] >= _MIN_EXAMPLES:
-        forecast = _least_absolute_errors(_training(examples, "actual_plays"), forecast)
+    forecast = F.col("features")[0]
+    if seen["examples"]:
+        forecast = _least_absolute_errors(examples.where(_is_past()), F.col("actual_plays"))
+    else:
+        log.warning("no week before %s has a week before it: nothing to fit", cutoff)
     return star.with_artist_name(examples.where(~_is_past())).select(
         "artist_name",
         "last_week_plays",
@@ -96,31 +116,26 @@ def forecast_artist_plays(spark: SparkSession, location: str, cutoff: date = CUT
     )
 
 
-def _at_each_cutoff(history: DataFrame) -> DataFrame:
-    return history.withColumn("weeks_back", F.explode(F.sequence(F.lit(0), F.lit(TRAINING_WEEKS))))
-
-
 def _is_past() -> Column:
     return F.col("weeks_back") > 0
 
 
-def _training(examples: DataFrame, outcome: str) -> DataFrame:
-    columns = {"vector": array_to_vector(F.col("features")), "label": F.col(outcome).cast("double")}
-    return examples.where(_is_past()).withColumns(columns)
-
-
-def _least_absolute_errors(training: DataFrame, forecast: Column, passes: int = 4) -> Column:
-    """Improve a forecast by least squares, each time weighing a row by 1 / its last error."""
-    regression = LinearRegression(
-        featuresCol="vector", weightCol="weight", solver="normal", regParam=1e-6
-    )
-    for _ in range(passes):
-        weight = 1 / F.greatest(F.abs(F.col("label") - forecast), F.lit(0.25))
-        forecast = _linear(regression.fit(training.withColumn("weight", weight)))
-    return forecast
-
-
-def _linear(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
-    weights: Sequence[float] = model.coefficients.toArray().tolist()
-    terms = (F.col("features")[place] * weight for place, weight in enumerate(weights))
-    return sum(terms, F.lit(model.intercept))
+def _least_absolute_errors(training: DataFrame, outcome: Column, min_gain: float = 1e-3) -> Column:
+    """Repeat least squares, weighing a row by 1 / its last error, until that gains little."""
+    size = len(_AVERAGED_WEEKS)
+    terms = [*(F.col("features")[place] for place in range(size)), outcome]
+    weights, errors_before = np.full(size, 1 / size), np.inf
+    while True:
+        error = F.abs(outcome - _weighed(weights))
+        scale = F.greatest(error, F.lit(0.25))
+        products = (F.sum(one * other / scale) for one in terms[:size] for other in terms)
+        errors, *sums = training.agg(F.sum(error), *products).first()
+        if errors >= (1 - min_gain) * errors_before:
+            return _weighed(weights)
+        equations = np.reshape(sums, (size, size + 1))
+        weights = np.linalg.lstsq(equations[:, :size], equations[:, size], rcond=1e-10)[0]
+        errors_before = errors
+
+
+def _weighed(weights: Sequence[float]) -> Column:
+    return sum(F.col("features")[place] * float(weight) for place, weight in enumerate(weights))

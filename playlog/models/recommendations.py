@@ -14,10 +14,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlog.operators.joins import lookup
+from playlog.operators.joins import Dimension, join_dimensions
 from playlog.operators.keys import assign_keys
 from playlog.operators.ranking import top_per_group
-from playlog.operators.sizing import broadcast_if_small
 from playlog.sources.scratch import keeps_only_result, materialize, materialize_with
 from playlog.sources.tables import read_star
 
@@ -40,11 +39,9 @@ def recommend_tracks(
     overall_share = F.col("listeners") / max(seen["pairs"], 1)
     score = F.col("plays") * F.col("artist_share") + GENERAL_TASTE_PLAYS * overall_share
     popularity = entries.select("entry", "track_key", "listeners", "artist_share")
-    scored = (
-        _unheard_entries(heard, entries, tracks)
-        .join(broadcast_if_small(popularity), "entry")
-        .select("user_key", "track_key", score.alias("score"))
-    )
+    unheard = _unheard_entries(heard, entries, tracks)
+    scored = join_dimensions(unheard, Dimension(popularity, ["entry"]))
+    scored = scored.select("user_key", "track_key", score.alias("score"))
 
     # A track may come from its artist's chart and, with a lower score, from the overall one.
     order = [F.desc("score"), "track_key"]
@@ -79,7 +76,8 @@ def _chart_entries(heard: DataFrame, tracks: DataFrame) -> DataFrame:
     of_artist = F.when(F.col("artist_name").isNotNull(), F.col("listeners")).otherwise(0)
     share = (of_artist / F.col("chart_listeners")).alias("artist_share")
     columns = ["entry", "first_entry", "places", "track_key", "listeners", share]
-    return materialize(lookup(entries, extents, "chart").select(*columns))
+    of_chart = Dimension(materialize(extents), ["chart"])
+    return materialize(join_dimensions(entries, of_chart).select(*columns))
 
 
 def _unheard_entries(heard: DataFrame, entries: DataFrame, wanted: int) -> DataFrame:
@@ -91,7 +89,7 @@ def _unheard_entries(heard: DataFrame, entries: DataFrame, wanted: int) -> DataF
     page, mask, chart = F.col("page"), F.col("mask"), ["user_key", "first_entry"]
     place = F.col("entry") - F.col("first_entry")
     placed = entries.select("track_key", "first_entry", "places", place.alias("place"))
-    played = heard.join(broadcast_if_small(placed), "track_key").withColumns(
+    played = join_dimensions(heard, Dimension(placed, ["track_key"])).withColumns(
         {"page": F.expr(f"place div {_PAGE}"), "mask": F.expr(f"1L << int(place % {_PAGE})")}
     )
     fits_first_page = F.bit_count(mask) + wanted <= _PAGE
@@ -108,7 +106,8 @@ def _unheard_entries(heard: DataFrame, entries: DataFrame, wanted: int) -> DataF
     )
 
     deep = materialize(charts.where(F.col("pages") > 1).drop("mask"))
-    masks = played.join(deep, chart, "left_semi").groupBy(*chart, page).agg(F.bit_or(mask))
+    followed = join_dimensions(played, Dimension(deep.select(chart), chart))
+    masks = materialize(followed.groupBy(*chart, page).agg(F.bit_or(mask)))
     later_pages = deep.withColumn("page", F.explode(F.sequence(F.lit(1), F.col("pages") - 1)))
     later_pages = later_pages.join(masks.toDF(*chart, "page", "mask"), [*chart, "page"], "left")
 

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlog.operators.joins import lookup
-from playlog.operators.sizing import broadcast_if_small
+from playlog.operators.joins import Dimension, join_dimensions, lookup
 from playlog.session import concurrently
 from playlog.sources.scratch import materialize, materialize_with
 
 
-def item_communities(links: DataFrame, min_gain: float = 0.01, max_passes: int = 30) -> DataFrame:
+def item_communities(links: DataFrame, min_gain: float = 0.01) -> DataFrame:
     """Give each `item` of the distinct (`user`, `item`, `weight`) links a `community`.
 
     An item also gets its `degree` and the number of its links that stay `inside` the community.
@@ -18,7 +17,8 @@ def item_communities(links: DataFrame, min_gain: float = 0.01, max_passes: int =
     stall in tiny groups. Then the two sides take turns: each node joins the community to which it
     has the most links beyond those expected by chance. Nodes of one side never influence each
     other, so modularity rises with every turn, and no pairs of a user's items are ever formed.
-    The search ends when a pass raises modularity by less than the fraction `min_gain`.
+    The search ends when a pass raises modularity by less than the fraction `min_gain`, which
+    it must come to, since modularity cannot exceed 1.
     """
     links, size = materialize_with(links, links=F.count("*"))
     heaviest = F.min(F.struct(-F.col("weight"), "item"))["item"].alias("community")
@@ -27,19 +27,20 @@ def item_communities(links: DataFrame, min_gain: float = 0.01, max_passes: int =
         lambda: materialize(links.groupBy("user").agg(F.count("*").alias("degree"), heaviest)),
         lambda: materialize(links.groupBy("item").agg(F.count("*").alias("degree"))),
     )
-    for side, nodes in (("user", users), ("item", items)):
-        degrees = nodes.select(side, F.col("degree").alias(f"{side}_degree"))
-        links = links.join(broadcast_if_small(degrees), side)
-    links, num_links = materialize(links.drop("weight")), max(size["links"], 1)
+    degrees = (
+        Dimension(nodes.select(side, F.col("degree").alias(f"{side}_degree")), [side])
+        for side, nodes in (("user", users), ("item", items))
+    )
+    links = materialize(join_dimensions(links.drop("weight"), *degrees))
+    num_links = max(size["links"], 1)
 
     items, modularity = _choose(links, num_links, "item", users, "user")
-    for _ in range(max_passes):
+    while True:
         before = modularity
         users, _ = _choose(links, num_links, "user", items, "item")
         items, modularity = _choose(links, num_links, "item", users, "user")
         if modularity - before <= min_gain * abs(before):
-            break
-    return items.select("item", "community", "degree", "inside")
+            return items.select("item", "community", "degree", "inside")
 
 
 def _choose(
@@ -51,7 +52,7 @@ def _choose(
     expected = F.col("degree") * (F.col("volume") / num_links)
     shortfall = (expected - F.col("inside")).alias("shortfall")
     best = (
-        links.join(broadcast_if_small(labels, bounded_by=others), other_side)
+        join_dimensions(links, Dimension(labels, [other_side], bounded_by=others))
         .groupBy(side, F.col(f"{side}_degree").alias("degree"), "community", "volume")
         .agg(F.count("*").alias("inside"))
         .groupBy(side)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlog.operators.joins import Dimension, join_dimensions
 from playlog.sources.scratch import materialize, materialize_with
 
 
@@ -27,10 +28,9 @@ def connected_components(links: DataFrame) -> DataFrame:
             .agg(F.min_by("end", F.xxhash64(seed, "end")).alias("component"))
         )
         merges.append(merge)
-        links = (
-            links.join(merge.toDF("a", "new_a"), "a")
-            .join(merge.toDF("b", "new_b"), "b")
-            .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
+        ends = (Dimension(merge.toDF(end, f"new_{end}"), [end]) for end in "ab")
+        links = join_dimensions(links, *ends).select(
+            F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")
         )
 
     labels = merges.pop() if merges else links.toDF("node", "component")

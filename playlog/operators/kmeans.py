@@ -13,13 +13,14 @@ _SAME_POINT = 1e-24
 
 
 def kmeans(
-    points: DataFrame, start: Column, k: int, settled: float = 0.99, max_passes: int = 100
+    points: DataFrame, start: Column, k: int, settled: float = 0.99, max_passes: int = 1000
 ) -> DataFrame:
     """Give each `point`, an array, a `segment` from 0 and the squared `distance` to its mean.
 
     Lloyd's passes improve on the segments in `start` until the share `settled` of the points has
     no nearer mean. A pass is one aggregation of `points`, which should be stored, into at most
-    k * k rows. An empty segment is restarted at the point farthest from every mean.
+    k * k rows. An empty segment is restarted at the point farthest from every mean. Segments that
+    have not settled after `max_passes` are an error, never a result.
     """
     example = points.select("point").first()
     if example is None:
@@ -27,15 +28,17 @@ def kmeans(
     totals = [F.count("*"), *(F.expr(f"sum(point[{axis}])") for axis in range(len(example.point)))]
 
     segment, means = start, {}
-    for passes_left in reversed(range(max_passes)):
+    for _ in range(max_passes):
         proposed = _nearest(means)["segment"] if means else segment
         moves = points.select(segment.alias("old"), proposed.alias("new"), "point")
         sums = np.array(moves.groupBy("old", "new").agg(*totals).collect(), dtype=float)
         old, new, sizes = sums[:, :3].T
         is_settled = sizes[old == new].sum() >= settled * sizes.sum() and set(new) <= set(old)
-        if (means and is_settled) or not passes_left:
+        if means and is_settled:
             break
         segment, means = proposed, _with_empty_restarted(points, _means(new, sums), k)
+    else:
+        raise RuntimeError(f"k-means has not settled after {max_passes} passes")
 
     own_mean = _as_map(_means(old, sums))[F.col("segment").cast("string")]
     assigned = points.withColumn("segment", segment.cast("int"))

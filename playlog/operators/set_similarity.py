@@ -1,128 +1,102 @@
-"""Pairs of nearly equal sets, found by MinHash and then measured exactly.
+"""All pairs of nearly equal sets, by the prefix filter (Xiao, Wang, Lin and Yu, WWW 2008).
 
-Equal sets are searched once, through one of their owners. Sets that agree in a band of min-hashes
-become candidates if the bucket is small. Those in crowded buckets are paired by the exact prefix
-filter (Chaudhuri, Ganti and Kaushik, 2006) instead, which a shared popular core cannot flood.
+Similar sets must share one of their rarest items, so a popular core alone brings no sets together.
+Equal sets are searched once, through one of their owners.
 """
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlog.operators.joins import lookup
-from playlog.sources.scratch import materialize, materialize_with
-
-CROWDED_BUCKET = 64
+from playlog.operators.joins import Dimension, join_dimensions
+from playlog.sources.scratch import materialize
 
-_HASHES_PER_BAND = 5
-_MISS_PROBABILITY = 0.001
 _TILE_SIZE = 1000
 
 
-def similar_sets(
-    members: DataFrame, min_size: int, sought: float, reported: float, crowded: int = CROWDED_BUCKET
-) -> DataFrame:
-    """Pairs `a` < `b` with their `shared` items and Jaccard `similarity`.
+def similar_sets(members: DataFrame, min_size: int, at_least: float) -> DataFrame:
+    """Every pair `a` < `b` with `at_least` a Jaccard `similarity`, and how many items it `shared`.
 
-    `members` holds distinct (`owner`, `item`) rows. All equal sets are found, a pair of similarity
-    `sought` is missed once in a thousand times, and none below `reported` is returned.
+    `members` holds distinct (`owner`, `item`) rows. Whether a pair is returned depends on its two
+    sets alone.
     """
-    # With each set kept together, few of the wide partial signatures need to be shuffled.
-    members = materialize(members.hint("rebalance", "owner").sortWithinPartitions("owner"))
-    signed = materialize(_signatures(members, sought).where(F.col("size") >= min_size))
-    originals = materialize(
-        signed.groupBy("content", "size", "bands").agg(F.min("owner").alias("owner"))
-    )
-    copies = signed.join(originals.select("content", F.col("owner").alias("original")), "content")
-
-    candidates = _candidates(members, originals, sought, crowded)
-    measured = _measure(candidates, members, originals, reported)
-    unequal = (
-        measured.join(copies.select("original", "owner").toDF("a", "one"), "a")
-        .hint("rebalance")
-        .join(copies.select("original", "owner").toDF("b", "other"), "b")
-        .select(F.least("one", "other"), F.greatest("one", "other"), "shared", "similarity")
-    )
-    equal = _pairs(signed, ["content", "size"]).select("a", "b", "size", F.lit(1.0))
-    return unequal.union(equal).toDF("a", "b", "shared", "similarity")
-
-
-def _signatures(members: DataFrame, sought: float) -> DataFrame:
-    """Each owner's `size`, a 128-bit hash of its `content`, and its `bands`."""
-    band_misses = max(1 - sought**_HASHES_PER_BAND, _MISS_PROBABILITY)
-    band_hashes = (
-        ", ".join(f"min(xxhash64({band}, {row}, item))" for row in range(_HASHES_PER_BAND))
-        for band in range(math.ceil(math.log(_MISS_PROBABILITY, band_misses)))
-    )
+    members = materialize(members)
     content = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in (-1, -2)))
-    return members.groupBy("owner").agg(
-        F.count("*").alias("size"),
-        content.alias("content"),
-        F.array(*(F.expr(f"xxhash64({minima})") for minima in band_hashes)).alias("bands"),
+    sets = members.groupBy("owner").agg(F.count("*").alias("size"), content.alias("content"))
+    sets = materialize(sets.where(F.col("size") >= min_size))
+    originals = materialize(sets.groupBy("content").agg(F.min("owner").alias("original")))
+    copies = join_dimensions(sets, Dimension(originals, ["content"])).select("original", "owner")
+    copies = materialize(copies)
+
+    searched = Dimension(originals.select(F.col("original").alias("owner")), ["owner"])
+    members = materialize(join_dimensions(members, searched))
+    measured = materialize(_measure(_candidates(members, at_least), members, at_least))
+    owners = (Dimension(copies.toDF(end, f"owner_{end}"), [end]) for end in "ab")
+    unequal = join_dimensions(measured, *owners).select(
+        F.least("owner_a", "owner_b"), F.greatest("owner_a", "owner_b"), "shared", "similarity"
     )
+    equal = _meet(sets, sets, "content").where("a.owner < b.owner")
+    equal = equal.select("a.owner", "b.owner", "a.size", F.lit(1.0))
+    return unequal.union(equal).toDF("a", "b", "shared", "similarity")
 
 
-def _candidates(members: DataFrame, originals: DataFrame, sought: float, crowded: int) -> DataFrame:
-    entries = originals.select("owner", F.explode("bands").alias("bucket"))
-    shared_buckets = entries.groupBy("bucket").count().where(F.col("count") > 1)
-    is_crowded = F.col("count") > crowded
-    entries, found = materialize_with(
-        lookup(entries, shared_buckets, "bucket"), crowded=F.count_if(is_crowded)
+def _candidates(members: DataFrame, at_least: float) -> DataFrame:
+    """Pairs that would be similar enough if they shared all from their rarest common item on."""
+    remaining, size = F.col("remaining"), F.col("size")
+    larger = materialize(_with_remaining(members).where(remaining / size >= at_least))
+    smaller = larger.where(_jaccard(remaining, size, size) >= at_least)
+    a, b = F.col("a"), F.col("b")
+    return (
+        _meet(smaller, larger, "item")
+        .where((a.size < b.size) | (a.size == b.size) & (a.owner < b.owner))
+        .where(_jaccard(F.least(a.remaining, b.remaining), a.size, b.size) >= at_least)
+        .select(a.owner, b.owner, a.size, b.size)
+        .toDF("a", "b", "size_a", "size_b")
+        .distinct()
     )
-    few = entries.where(~is_crowded).select("bucket", "owner")
-    pairs = few.toDF("bucket", "a").join(few.toDF("bucket", "b"), "bucket").where("a < b")
-    pairs = pairs.select("a", "b")
-    if found["crowded"]:
-        theirs = members.join(entries.where(is_crowded), "owner", "left_semi")
-        pairs = pairs.union(_pairs(_rarest_items(theirs, sought), ["item"]).select("a", "b"))
-    return pairs.distinct()
 
 
-def _rarest_items(members: DataFrame, sought: float) -> DataFrame:
-    """So many of each set's rarest items that two sets of similarity `sought` share one."""
-    members = materialize(members)
+def _with_remaining(members: DataFrame) -> DataFrame:
+    """Add each set's `size`, and how many of its items are at least as common: the `remaining`."""
     # Items are ordered by frequency class and then by a hash, so a set has few places to rank.
     place = F.floor(F.log2(F.count("*"))) * 256 + F.pmod(F.xxhash64("item"), F.lit(256))
-    placed = lookup(members, members.groupBy("item").agg(place.alias("place")), "item")
+    places = materialize(members.groupBy("item").agg(place.alias("place")))
+    placed = join_dimensions(members, Dimension(places, ["item"]))
     of_owner = Window.partitionBy("owner")
-    rarer = F.sum("count").over(of_owner.orderBy("place")) - F.col("count")
-    needed = (
-        placed.groupBy("owner", "place")
-        .count()
-        .withColumn("is_needed", rarer <= F.sum("count").over(of_owner) * (1 - sought) + 1e-6)
-        .where("is_needed")
-    )
-    return materialize(placed.join(needed, ["owner", "place"], "left_semi"))
+    totals = {
+        "size": F.sum("count").over(of_owner),
+        "remaining": F.sum("count").over(of_owner.orderBy(F.desc("place"))),
+    }
+    counted = placed.groupBy("owner", "place").count().withColumns(totals)
+    return placed.join(counted, ["owner", "place"]).select("item", "owner", "size", "remaining")
+
+
+def _meet(left: DataFrame, right: DataFrame, group: str) -> DataFrame:
+    """Rows `a` of `left` with rows `b` of `right` in their group. Large groups are cut in tiles."""
+    large = materialize(right.groupBy(group).count().where(F.col("count") > _TILE_SIZE))
+    tiles = F.ifnull(F.ceil(F.col("count") / _TILE_SIZE), F.lit(1))
+    own, each = F.pmod(F.xxhash64("owner"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
 
+    def tiled(rows: DataFrame, *names: str) -> DataFrame:
+        sized = join_dimensions(rows, Dimension(large, [group], "left"))
+        return sized.select(group, F.struct(*rows.columns), own, each).toDF(group, *names)
 
-def _pairs(owners: DataFrame, group: list[str]) -> DataFrame:
-    """The owners `a` < `b` that share a group. A large group is cut into tiles for many tasks."""
-    sizes = owners.groupBy(*group).count().where(F.col("count") > 1)
-    tiles = F.ceil(F.col("count") / _TILE_SIZE)
-    own, each = F.pmod(F.xxhash64("owner"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
-    tiled = lookup(owners.select(*group, "owner"), sizes, group).select(*group, "owner", own, each)
-    left, right = tiled.toDF(*group, "a", "row", "column"), tiled.toDF(*group, "b", "column", "row")
-    return left.join(right, [*group, "row", "column"]).where("a < b")
-
-
-def _measure(
-    pairs: DataFrame, members: DataFrame, originals: DataFrame, at_least: float
-) -> DataFrame:
-    """The pairs that reach a similarity. Their sizes alone rule out many."""
-    sizes = originals.select("owner", "size")
-    pairs = materialize(
-        pairs.join(sizes.toDF("a", "size_a"), "a")
-        .join(sizes.toDF("b", "size_b"), "b")
-        .where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= at_least)
-    )
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("owner"))
-    members = members.join(involved, "owner", "left_semi").select("owner", "item")
+    sides = tiled(left, "a", "row", "column"), tiled(right, "b", "column", "row")
+    return sides[0].join(sides[1], [group, "row", "column"])
+
+
+def _measure(pairs: DataFrame, members: DataFrame, at_least: float) -> DataFrame:
+    pairs = materialize(pairs)
+    involved = materialize(pairs.select("b").distinct())
+    of_a, of_b = (members.withColumnRenamed("owner", end) for end in "ab")
     return (
-        pairs.join(members.toDF("a", "item"), "a")
-        .join(members.toDF("b", "item"), ["b", "item"])
+        join_dimensions(of_a, Dimension(pairs, ["a"]))
+        .join(join_dimensions(of_b, Dimension(involved, ["b"])), ["b", "item"])
         .groupBy("a", "b", "size_a", "size_b")
         .agg(F.count("*").alias("shared"))
-        .withColumn("similarity", F.expr("shared / (size_a + size_b - shared)"))
+        .withColumn("similarity", _jaccard(*map(F.col, ("shared", "size_a", "size_b"))))
         .where(F.col("similarity") >= at_least)
     )
+
+
+def _jaccard(shared: Column, size_a: Column, size_b: Column) -> Column:
+    return shared / (size_a + size_b - shared)

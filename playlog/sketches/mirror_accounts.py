@@ -9,15 +9,17 @@ from playlog.sources.tables import read_star
 
 
 @keeps_only_result
-def approx_mirror_accounts(spark: SparkSession, location: str, min_tracks: int = 10) -> DataFrame:
+def approx_mirror_accounts(
+    spark: SparkSession, location: str, min_tracks: int = 10, similarity: float = 0.8
+) -> DataFrame:
     """Pairs of users who played nearly the same tracks, such as a history imported twice.
 
-    The search aims at a Jaccard similarity of 0.8 and also reports what it meets from 0.6. Equal
-    histories are never missed, and the figures of each reported pair are exact.
+    Every pair with at least the Jaccard `similarity` is listed, with exact figures, whatever other
+    accounts there are. Less similar pairs are not looked for.
     """
     star = read_star(spark, location)
     heard = star.heard("track_key").toDF("owner", "item")
-    pairs = similar_sets(heard, min_tracks, sought=0.8, reported=0.6)
+    pairs = similar_sets(heard, min_tracks, similarity)
     one_named = star.with_user_id(pairs, "a").withColumnRenamed("user_id", "one")
     return star.with_user_id(one_named, "b").select(
         F.least("one", "user_id").alias("user_a"),

@@ -5,9 +5,12 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from playlog.operators import set_similarity
 from playlog.operators.communities import item_communities
 from playlog.operators.components import connected_components
+from playlog.operators.kmeans import kmeans
 from playlog.operators.pagerank import pagerank
 from playlog.operators.set_similarity import similar_sets
 from playlog.operators.vectors import nearest_neighbours, propagate_directions, undirected_links
@@ -44,19 +47,25 @@ def test_planted_communities_are_found_despite_a_user_of_everything(spark):
     assert len({row[1] for row in found}) == len({(row[0] % 3, row[1]) for row in found}) == 3
 
 
-@pytest.mark.parametrize("crowded", [2, 1000])
-def test_similar_sets_with_and_without_crowded_buckets(spark, crowded):
+@pytest.mark.parametrize("alike", [60, 400])
+def test_similar_sets_are_exact_however_many_are_alike(spark, monkeypatch, alike):
+    monkeypatch.setattr(set_similarity, "_TILE_SIZE", 50)
     chance = random.Random(3)
-    sets = [set(range(20)) | set(chance.sample(range(20, 40), n % 6)) for n in range(60)]
+    sets = [set(range(20)) | set(chance.sample(range(20, 40), n % 6)) for n in range(alike)]
     sets += [set(chance.sample(range(500), 12)) for _ in range(30)] + [{1, 2}, {1, 2}]
     members = [(owner, item) for owner, items in enumerate(sets) for item in items]
     exact = {
         (a, b, len(one & other), round(len(one & other) / len(one | other), 9))
         for (a, one), (b, other) in combinations(enumerate(sets[:-2]), 2)
     }
-    found = rows_of(similar_sets(frame(spark, members, "owner", "item"), 10, 0.8, 0.6, crowded))
-    assert len(found) == len(set(found))
-    assert {p for p in exact if p[3] >= 0.8} <= set(found) <= {p for p in exact if p[3] >= 0.6}
+    found = rows_of(similar_sets(frame(spark, members, "owner", "item"), 10, 0.8))
+    assert sorted(found) == sorted(pair for pair in exact if pair[3] >= 0.8)
+
+
+def test_unsettled_segments_are_an_error(spark):
+    points = frame(spark, [([float(n)],) for n in range(100)], "point")
+    with pytest.raises(RuntimeError, match="not settled"):
+        kmeans(points, (F.col("point")[0] > 1).cast("int"), 2, max_passes=2)
 
 
 @pytest.fixture(scope="module")
@@ -84,7 +93,7 @@ def test_vectors_do_not_depend_on_batches_or_partitions(spark, cliques, vectors)
     assert sorted(rows_of(propagate_directions(links, passes=2))) == sorted(rows_of(vectors))
 
 
-@pytest.mark.parametrize(("block_size", "recall"), [(1000, 1.0), (40, 0.95)])
+@pytest.mark.parametrize(("block_size", "recall"), [(1000, 1.0), (8, 0.99)])
 def test_nearest_neighbours_against_all_cosines(vectors, links, block_size, recall):
     matrix = np.array([np.frombuffer(row[1], np.int8) for row in sorted(rows_of(vectors))], float)
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)

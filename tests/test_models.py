@@ -2,12 +2,14 @@
 
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from functools import partial
 from itertools import islice
 
 import numpy as np
 import pytest
 
 from playlog.jobs import JOBS
+from playlog.models.forecasts import forecast_artist_plays, predict_active_next_week
 from playlog.models.recommendations import recommend_tracks
 from playlog.models.segments import segment_listeners_by_hour
 from playlog.models.track_vectors import TRACK_VECTORS, similar_tracks_by_context
@@ -26,8 +28,15 @@ MODELS = (
 
 
 @pytest.fixture(scope="module")
-def learned(spark, larger_tables):
-    with running(spark, {name: JOBS[name] for name in MODELS}, larger_tables) as results:
+def vector_store(tmp_path_factory):
+    return str(tmp_path_factory.mktemp("vectors"))
+
+
+@pytest.fixture(scope="module")
+def learned(spark, larger_tables, vector_store):
+    jobs = {name: JOBS[name] for name in MODELS}
+    jobs["similar_tracks_by_context"] = partial(similar_tracks_by_context, output=vector_store)
+    with running(spark, jobs, larger_tables) as results:
         yield lambda name: results[name].result().to_pandas()
 
 
@@ -99,6 +108,40 @@ def test_plays_are_forecast_better_than_by_last_week(learned):
     assert errors.predicted_plays.sum() < 0.9 * errors.last_week_plays.sum()
 
 
+def tables_with_plays(folder, days_before_cutoff: dict[int, list[int]]) -> str:
+    """Each key is a user who plays an artist of their own once on each of some days."""
+    plays = [(key, day) for key, days in days_before_cutoff.items() for day in days]
+    return write_tables(
+        folder,
+        dim_user=[(key, f"user {key}") for key in days_before_cutoff],
+        dim_track=[(key, f"track {key}", None, f"artist {key}") for key in days_before_cutoff],
+        fact_listen=[
+            (number, key, key, datetime(2019, 3, 25) - timedelta(day, seconds=-number))
+            for number, (key, day) in enumerate(plays)
+        ],
+    )
+
+
+def test_even_two_users_are_told_apart(spark, tmp_path):
+    folder = tables_with_plays(tmp_path, {1: list(range(1, 60)), 2: [52]})
+    daily, idle = (row[-1] for row in sorted(rows_of(predict_active_next_week(spark, folder))))
+    assert daily > 0.9 and idle < 0.1
+
+
+def test_the_forecast_learns_from_weeks_long_past(spark, tmp_path):
+    halving = [7 * week for week in range(30, 38) for _ in range(2 ** (week - 30))]
+    folder = tables_with_plays(tmp_path, {1: halving, 2: [1] * 40})
+    old, new = (row[-1] for row in sorted(rows_of(forecast_artist_plays(spark, folder))))
+    assert (old, new) == pytest.approx((0, 20), abs=0.5)
+
+
+def test_a_model_says_so_when_there_is_nothing_to_fit(spark, tmp_path, caplog):
+    folder = tables_with_plays(tmp_path, {1: [1, 2, 3]})
+    assert rows_of(predict_active_next_week(spark, folder)) == [("user 1", 1, False, 0.5)]
+    assert rows_of(forecast_artist_plays(spark, folder)) == [("artist 1", 3, 0, 3)]
+    assert caplog.text.count("nothing to fit") == 2
+
+
 def test_listens_after_the_cutoff_affect_no_model(spark, tmp_path, odd_tables):
     cutoff, tables = date(2019, 3, 11), odd_rows.tables()
     tables["fact_listen"] = [row for row in tables["fact_listen"] if row[3].date() < cutoff]
@@ -184,3 +227,15 @@ def test_similar_tracks_share_an_artist_that_the_model_never_saw(learned, larger
     assert (result.track_id != result.similar_track_id).all()
     assert (result.groupby("track_id").similar_track_id.nunique() == 5).all()
     assert (result.groupby("track_id").similarity.diff().dropna() <= 0).all()
+
+
+def test_similar_tracks_are_nearly_all_of_the_true_nearest(spark, learned, vector_store):
+    found = learned("similar_tracks_by_context").groupby("track_id").similar_track_id.agg(set)
+    tracks, packed = zip(*sorted(rows_of(Store(spark, vector_store).read(TRACK_VECTORS))))
+    matrix = np.frombuffer(b"".join(packed), np.int8).reshape(len(tracks), -1).astype(np.float32)
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    hits = []
+    for row in range(0, len(tracks), 10):
+        nearest = [other for other in np.argsort(-(matrix @ matrix[row]))[:6] if other != row][:5]
+        hits += [tracks[other] in found[tracks[row]] for other in nearest]
+    assert np.mean(hits) >= 0.95
