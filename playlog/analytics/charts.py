@@ -70,16 +70,24 @@ def rising_artists(
 
     The `rise` is the gain in listeners over what chance would cause, which goes with the square
     root of the usual number. So a small artist can outrank the large ones that fill every chart.
+    Weeks without any listen are not part of the usual, and a week with none before it has no chart.
     """
     star, listeners, usual = read_star(spark, location), "num_listeners", F.col("usual_listeners")
-    of_artist = Window.partitionBy("artist_key").orderBy(F.unix_date("week_start"))
-    before = F.zeroifnull(F.sum(listeners).over(of_artist.rangeBetween(-7 * weeks, -7)))
-    rising = star.with_artist_name(
+    weekly = materialize(
         star.listens("artist_key")
         .where(F.col("artist_key").isNotNull())
         .groupBy(week_of("listened_at").alias("week_start"), "artist_key")
         .agg(F.count_distinct("user_key").alias(listeners))
-        .withColumn("usual_listeners", before / weeks)
+    )
+    # The calendar bounds the weeks.
+    known = {week for (week,) in weekly.select(F.unix_date("week_start")).distinct().collect()}
+    earlier = (F.unix_date("week_start") - 7 * back for back in range(1, weeks + 1))
+    weeks_known = sum(week.isin(*known).cast("int") for week in earlier)
+
+    of_artist = Window.partitionBy("artist_key").orderBy(F.unix_date("week_start"))
+    before = F.zeroifnull(F.sum(listeners).over(of_artist.rangeBetween(-7 * weeks, -7)))
+    rising = star.with_artist_name(
+        weekly.withColumn("usual_listeners", F.try_divide(before, weeks_known))
         .withColumn("rise", (F.col(listeners) - usual) / F.sqrt(usual + 1))
         .where(F.col("rise") > 0)
     )

@@ -10,33 +10,38 @@ from playlog.sources.tables import read_star, read_table
 
 
 def daily_volume_alerts(
-    spark: SparkSession, location: str, weeks: int = 4, factor: float = 2.0, min_usual: int = 20
+    spark: SparkSession, location: str, weeks: int = 4, factor: float = 1.6, min_usual: int = 20
 ) -> DataFrame:
     """The days on which listens are missing, dropped or surged, as a lost or doubled file causes.
 
-    A day is compared with the median of the same weekday in the `weeks` before it, and is listed
-    if it is off by more than `factor`. Days that usually have under `min_usual` listens are too
+    A day is compared with the median of the last `weeks` same weekdays that had any listens, so
+    an outage of any length leaves the yardstick as it was. It is listed if it is off by more than
+    `factor`, and from both middle values where the median lies between two, which lets a lasting
+    change of level become usual sooner. Days that usually have under `min_usual` listens are too
     noisy to judge.
     """
-    listens, usual = F.col("num_listens"), F.col("usual_listens")
+    listens, usual, earlier = map(F.col, ("num_listens", "usual_listens", "earlier"))
     daily = (
         read_table(spark, location, FACT_LISTEN)
         .groupBy(day_of("listened_at").alias("listen_date"))
         .agg(F.count("*").alias("num_listens"))
     )
     same_weekday = Window.partitionBy(F.weekday("listen_date")).orderBy("listen_date")
-    median = F.percentile(listens, 0.5).over(same_weekday.rowsBetween(-weeks, -1))
+    latest = F.sort_array(F.collect_list(listens).over(same_weekday.rowsBetween(1 - weeks, 0)))
+    before = same_weekday.rowsBetween(Window.unboundedPreceding, -1)
+    lower, upper = (earlier[F.shiftright(F.size(earlier) - less, 1)] for less in (1, 0))
     alert = (
         F.when(listens == 0, "missing")
-        .when(listens * factor < usual, "drop")
-        .when(listens > usual * factor, "surge")
+        .when(listens * factor < lower, "drop")
+        .when(listens > upper * factor, "surge")
     )
     return (
         calendar_of(daily)
-        .join(daily, "listen_date", "left")
+        .join(daily.withColumn("latest", latest), "listen_date", "left")
         .fillna(0)
-        .withColumn("usual_listens", median)
-        .withColumn("alert", alert)
+        .withColumn("earlier", F.last("latest", ignorenulls=True).over(before))
+        .withColumns({"usual_listens": (lower + upper) / 2, "alert": alert})
+        .drop("latest", "earlier")
         .where((usual >= min_usual) & F.col("alert").isNotNull())
     )
 

@@ -7,11 +7,15 @@ daily AS (
     FROM calendar LEFT JOIN fact_listen ON listened_at::DATE = listen_date
     GROUP BY listen_date
 ),
-compared AS (
-    SELECT daily.*, median(earlier.num_listens) AS usual_listens
-    FROM daily JOIN daily AS earlier ON daily.listen_date - earlier.listen_date IN (7, 14, 21, 28)
+yardsticks AS (
+    SELECT daily.*, list_sort(list(earlier.num_listens ORDER BY earlier.listen_date DESC)[:4]) AS latest
+    FROM daily JOIN daily AS earlier
+        ON earlier.listen_date < daily.listen_date AND weekday(earlier.listen_date) = weekday(daily.listen_date)
+    WHERE earlier.num_listens > 0
     GROUP BY ALL
-)
-SELECT *, CASE WHEN num_listens = 0 THEN 'missing' WHEN num_listens < usual_listens THEN 'drop' ELSE 'surge' END AS alert
+),
+compared AS (SELECT *, latest[(len(latest) + 1) // 2] AS low, latest[len(latest) // 2 + 1] AS high FROM yardsticks)
+SELECT listen_date, num_listens, (low + high) / 2 AS usual_listens,
+       CASE WHEN num_listens = 0 THEN 'missing' WHEN num_listens < low THEN 'drop' ELSE 'surge' END AS alert
 FROM compared
-WHERE usual_listens >= 20 AND num_listens NOT BETWEEN usual_listens / 2 AND usual_listens * 2
+WHERE usual_listens >= 20 AND (num_listens * 1.6::DOUBLE < low OR num_listens > high * 1.6::DOUBLE)
