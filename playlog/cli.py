@@ -5,7 +5,7 @@ import inspect
 import logging
 import re
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from playlog.crosscheck.raw_questions import file_report
 from playlog.ingest import loader
 from playlog.jobs import JOBS, Job
 from playlog.maintenance.exports import json_file_to_csv
+from playlog.quality.reconciliation import reconcile_folder
 from playlog.schemas import LOAD_LOG
 from playlog.session import build_session
 from playlog.sources.warehouse import Warehouse
@@ -22,7 +23,7 @@ from playlog.streaming.intake import watch_folder
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
-_CONVERTERS = {int: int, float: float, date: date.fromisoformat}
+_CONVERTERS = {int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -49,25 +50,29 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(args.rows, truncate=False)
 
 
-def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load JSON or CSV listens into a warehouse; files that it has already are skipped."""
     warehouse = Warehouse(spark, args.warehouse)
     if args.continue_from:
         warehouse.adopt(args.continue_from)
     earlier = len(warehouse.entries)
     if args.csv:
-        loader.load_staged(loader.stage_csv(args.csv, warehouse), warehouse)
-        return None
-    if args.json_file:
+        loader.load_csv(args.csv, warehouse, args.skip)
+    elif args.json_file:
         loader.load_file(args.json_file, warehouse)
     else:
-        loader.load_folder(args.json_dir, warehouse, recursive=not args.flat)
+        loader.load_folder(args.json_dir, warehouse, recursive=not args.flat, skip=args.skip)
     return warehouse.written_by(LOAD_LOG, warehouse.entries[earlier:]).orderBy("file_path")
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load each JSON file that arrives below a folder."""
-    watch_folder(args.folder, Warehouse(spark, args.warehouse), args.every)
+    watch_folder(args.folder, Warehouse(spark, args.warehouse), args.every, args.skip)
+
+
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Count the listens of every file below a folder that a warehouse lacks."""
+    return reconcile_folder(spark, args.folder, args.warehouse).orderBy("file_path")
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -151,6 +156,9 @@ def _parser() -> argparse.ArgumentParser:
 
     watch = add("watch", _watch, "warehouse", "folder")
     watch.add_argument("--every", help='keep running, at an interval such as "1 minute"')
+    for command in (load, watch):
+        command.add_argument("--skip", action="append", default=[], help="a subfolder name to omit")
+    add("reconcile", _reconcile, "warehouse", "folder")
 
     crosscheck = add("crosscheck", _crosscheck, "json_file")
     crosscheck.add_argument("--skipped", metavar="FOLDER", help="where to list the skipped lines")

@@ -4,7 +4,7 @@
 everything here is built from arithmetic on a zone-free epoch instead.
 """
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -61,6 +61,11 @@ def midnight(day: date) -> Column:
     return F.lit(day.isoformat()).cast("timestamp_ntz")
 
 
+def instant(time: datetime) -> Column:
+    """A time without a zone, whatever the session's."""
+    return F.lit(time.isoformat()).cast("timestamp_ntz")
+
+
 def seconds_interval(seconds: int) -> Column:
     """An interval to add to or subtract from a time."""
     return F.make_dt_interval(secs=F.lit(seconds))

@@ -1,12 +1,12 @@
 """One load: a delivery on its way through the stages into the warehouse.
 
     schema      create missing tables and fix which files belong to the load
-    parse       validate every line                    -> parsed_lines
-    load        turn null tokens into nulls            -> stg_listens
+    parse       validate lines, null tokens to nulls   -> parsed_lines, rejected_lines
+    load        move the parsed rows, without a copy   -> stg_listens
     dedup       drop repeats and incomplete rows       -> stg_listens_dedup
     dimensions  add unknown users and tracks           -> dim_user, dim_track
     facts       add listens that are not yet stored    -> fact_listen
-    report      number the bad lines, count per file   -> rejected_lines, load_log
+    report      count each file's rows in every stage  -> load_log
 
 A stage reads the stored output of the one before it and is recorded in the journal when its
 own output is complete. Running a load again skips what is recorded and redoes the rest, so a
@@ -16,15 +16,17 @@ stop at any point leads to the same rows and keys as an unbroken run.
 import hashlib
 import logging
 from collections.abc import Callable
+from datetime import datetime, timezone
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlog.functions.times import utc_now
 from playlog.operators.joins import union_all
 from playlog.operators.keys import assign_keys
 from playlog.operators.pruning import unstored
+from playlog.operators.sizing import broadcast_if_small
 from playlog.plans import merge, staging
 from playlog.plans.validation import is_accepted, keeping_rejected_text, validate_lines
 from playlog.schemas import (
@@ -32,7 +34,6 @@ from playlog.schemas import (
     DIM_USER,
     FACT_LISTEN,
     LISTEN,
-    LISTEN_COLUMNS,
     LOAD_LOG,
     REJECTED_LINES,
     STG_LISTENS,
@@ -41,17 +42,16 @@ from playlog.schemas import (
     Table,
 )
 from playlog.session import concurrently
-from playlog.sources.filesystem import FileInfo
+from playlog.sources import filesystem
+from playlog.sources.csv_files import read_listens_csv
+from playlog.sources.filesystem import FileInfo, TemporaryFolder
 from playlog.sources.lines import LandedFile, file_names, number_lines, read_lines
 from playlog.sources.store import Step
-from playlog.sources.warehouse import Warehouse
+from playlog.sources.warehouse import REMOVAL, Warehouse
 
 log = logging.getLogger(__name__)
 
-PARSED_LINES = Table(
-    "parsed_lines",
-    f"part_no int, split_start bigint, position bigint, reason string, line_text string, {LISTEN}",
-)
+PARSED_LINES = Table("parsed_lines", LISTEN)
 
 
 class Load:
@@ -144,27 +144,24 @@ class Load:
 
 
 class FileLoad(Load):
-    """All stages for a list of files, with the outcome of loading them one after another."""
-
-    def __init__(self, warehouse: Warehouse, files: list[LandedFile], retries: int = 1):
-        identity = hashlib.sha256("".join(file.fingerprint for file in files).encode())
-        super().__init__(warehouse, f"files-{identity.hexdigest()[:20]}", retries)
+    """All stages for a list of JSON files, with the outcome of loading them one after another."""
+
+    kind = "files"
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        files: list[LandedFile],
+        retries: int = 1,
+        load_id: str | None = None,
+    ):
+        # After a rollback the same files make a new load, whose stages are all still to do.
+        named = "".join(file.fingerprint for file in files) + str(warehouse.find(REMOVAL) or "")
+        identity = hashlib.sha256(named.encode()).hexdigest()[:20]
+        super().__init__(warehouse, load_id or f"{self.kind}-{identity}", retries)
         self.files = files
         self.spans_files = len(files) > 1
 
-    @classmethod
-    def begun_in(cls, warehouse: Warehouse, retries: int = 1) -> list["FileLoad"]:
-        """Every file load that was ever begun in a warehouse, oldest first."""
-        loads = []
-        for entry in warehouse.entries:
-            if entry.step.startswith("files-") and entry.step.endswith("-schema"):
-                files = [
-                    LandedFile(name, tuple(map(FileInfo._make, parts)))
-                    for name, parts in warehouse.details(entry)["files"]
-                ]
-                loads.append(cls(warehouse, files, retries))
-        return loads
-
     def run(self) -> None:
         """Run the stages that are not recorded yet."""
         self.warehouse.create_tables()
@@ -179,47 +176,48 @@ class FileLoad(Load):
         """The `file_path` of each `file_no` in this load."""
         return file_names(self.warehouse.spark, self.files)
 
+    def add_facts(self, step: Step, listens: DataFrame) -> None:
+        """Append the new rows of fact_listen, and note by when, for a rollback to go by."""
+        super().add_facts(step, listens)
+        step.details["loaded_by"] = datetime.now(timezone.utc).replace(tzinfo=None).isoformat()
+
     def _begin(self, step: Step) -> None:
         step.details["files"] = self.files
 
     def _parse(self, step: Step) -> None:
-        counted = Observation()
-        lines = keeping_rejected_text(validate_lines(read_lines(self.warehouse.spark, self.files)))
-        lines = lines.observe(counted, F.count("reason").alias("skipped"))
-        total = step.replace(PARSED_LINES, lines)
-        skipped = step.details["skipped"] = counted.get["skipped"]
-        if skipped:
-            message = "load %s: skipped %d of %d lines, see the table rejected_lines"
-            log.warning(message, self.load_id, skipped, total)
-
-    def _stage(self, step: Step) -> None:
-        accepted = self.rows(PARSED_LINES).where(is_accepted()).select(*LISTEN_COLUMNS, "file_no")
-        step.replace(STG_LISTENS, staging.with_nulls_for_tokens(accepted))
+        """Write all lines once, the good ones in a folder of their own that is then moved."""
+        spark = self.warehouse.spark
+        lines = keeping_rejected_text(validate_lines(read_lines(spark, self.files)))
+        lines = staging.with_nulls_for_tokens(lines).withColumn("is_good", is_accepted())
+        with TemporaryFolder(spark, f"{self.warehouse.location}/_drafts") as draft:
+            folder = f"{draft.path}/lines"
+            lines.write.partitionBy("is_good").parquet(folder)
+            lines = spark.read.schema(lines.schema).parquet(filesystem.literal(folder))
+            self._set_aside(step, number_lines(lines.where(~F.col("is_good")), lines))
+            filesystem.make_folder(spark, f"{folder}/is_good=true")
+            filesystem.rename(spark, f"{folder}/is_good=true", step.folder(PARSED_LINES))
+
+    def _set_aside(self, step: Step, rejected: DataFrame) -> None:
+        named = rejected.join(broadcast_if_small(self.file_names), "file_no")
+        named = named.select("file_path", "line_no", "reason", "line_text", "file_no")
+        if skipped := step.append(REJECTED_LINES, named):
+            log.warning("load %s: skipped %d lines, see rejected_lines", self.load_id, skipped)
+
+    def _stage(self, _: Step) -> None:
+        parsed = self.warehouse.find(f"{self.load_id}-parse")
+        self.warehouse.hand_over(parsed, PARSED_LINES, STG_LISTENS)
 
     def _report(self, step: Step) -> None:
-        lines = self.rows(PARSED_LINES)
-        concurrently(
-            self.warehouse.spark,
-            lambda: step.append(REJECTED_LINES, self._rejected_lines(lines)),
-            lambda: step.append(LOAD_LOG, self._counts_per_file(lines)),
-        )
-
-    def _rejected_lines(self, lines: DataFrame) -> DataFrame:
-        rejected = number_lines(lines.where(~is_accepted()), lines).join(self.file_names, "file_no")
-        return rejected.select("file_path", "line_no", "reason", "line_text", "file_no")
-
-    def _counts_per_file(self, lines: DataFrame) -> DataFrame:
-        outcome = F.when(is_accepted(), "num_written").otherwise("num_skipped")
         tables = {
+            "num_written": STG_LISTENS,
+            "num_skipped": REJECTED_LINES,
             "num_staged": STG_LISTENS_DEDUP,
             "new_users": DIM_USER,
             "new_tracks": DIM_TRACK,
             "new_facts": FACT_LISTEN,
         }
-        tags = ["num_written", "num_skipped", *tables]
-        tagged = [lines.select("file_no", outcome.alias("tag"))]
-        for tag, table in tables.items():
-            tagged.append(self.rows(table).select("file_no", F.lit(tag).alias("tag")))
+        tags = list(tables)
+        tagged = (self.rows(tables[tag]).select("file_no", F.lit(tag).alias("tag")) for tag in tags)
         counts = (
             union_all(tagged)
             .groupBy("file_no")
@@ -227,4 +225,39 @@ class FileLoad(Load):
         )
         num_lines = (F.col("num_written") + F.col("num_skipped")).alias("num_lines")
         every_file = self.file_names.join(counts, "file_no", "left").fillna(0)
-        return every_file.select("file_path", num_lines, *tags, "file_no").hint("rebalance")
+        logged = every_file.select("file_path", num_lines, *tags, "file_no")
+        step.append(LOAD_LOG, logged.hint("rebalance"))
+
+
+class CsvLoad(FileLoad):
+    """The same for CSV files of flat listens; a record counts as a line."""
+
+    kind = "csv"
+
+    def read_into(self, step: Step, table: Table) -> int:
+        """Replace a table with the files' rows, set broken records aside, and count the rows."""
+        listens, broken = read_listens_csv(self.warehouse.spark, self.files)
+        return concurrently(
+            self.warehouse.spark,
+            lambda: step.replace(table, staging.with_nulls_for_tokens(listens)),
+            lambda: self._set_aside(step, broken),
+        )[0]
+
+    def _parse(self, step: Step) -> None:
+        self.read_into(step, PARSED_LINES)
+
+
+def parsed_loads(warehouse: Warehouse, retries: int = 1) -> list[FileLoad]:
+    """The loads of files that got past parsing and were not rolled back since, oldest first."""
+    kinds, loads, loaded_by = {kind.kind: kind for kind in (FileLoad, CsvLoad)}, {}, {}
+    for entry in warehouse.entries:
+        load_id, _, stage = entry.step.rpartition("-")
+        if stage == "parse" and (kind := kinds.get(load_id.partition("-")[0])):
+            listed = warehouse.details(warehouse.find(f"{load_id}-schema"))["files"]
+            files = [LandedFile(name, tuple(map(FileInfo._make, parts))) for name, parts in listed]
+            loads[load_id] = kind(warehouse, files, retries, load_id)
+        elif stage == "facts" and load_id in loads:
+            loaded_by[load_id] = warehouse.details(entry).get("loaded_by", "")
+        elif entry.step == REMOVAL and (since := warehouse.details(entry).get("undoes_since")):
+            loads = {name: load for name, load in loads.items() if loaded_by[name] < since}
+    return list(loads.values())

@@ -1,16 +1,17 @@
 """Entry points that load files or staged rows into a warehouse. All are safe to run again."""
 
 import logging
+from collections.abc import Collection
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlog.ingest.load import FileLoad, Load
-from playlog.plans.staging import with_nulls_for_tokens
-from playlog.schemas import DIM_TRACK, DIM_USER, FACT_LISTEN, LISTEN_COLUMNS, STG_LISTENS
+from playlog.ingest.load import CsvLoad, FileLoad, Load, parsed_loads
+from playlog.operators.sizing import broadcast_if_small
+from playlog.plans.star import Star
+from playlog.schemas import FACT_LISTEN, LISTEN_COLUMNS, STG_LISTENS
 from playlog.sources import landing
-from playlog.sources.csv_files import read_listens_csv
 from playlog.sources.lines import LandedFile
 from playlog.sources.warehouse import Warehouse
 
@@ -19,6 +20,15 @@ log = logging.getLogger(__name__)
 FILES_PER_LOAD = 10_000
 
 
+def continue_from(spark: SparkSession, location: str, output: str | None) -> Warehouse:
+    """The warehouse at `location`, or one at `output` that continues from the plain tables there."""
+    if not Warehouse.exists(spark, location):
+        return Warehouse(spark, output).adopt(location)
+    if output != location:
+        raise ValueError(f"a warehouse is only changed in place: pass output={location}")
+    return Warehouse(spark, location)
+
+
 def load_file(path: str, warehouse: Warehouse, retries: int = 1) -> list[FileLoad]:
     """Load one newline-delimited JSON file."""
     return load_files([landing.find_file(warehouse.spark, path)], warehouse, retries=retries)
@@ -30,17 +40,30 @@ def load_folder(
     recursive: bool = True,
     files_per_load: int = FILES_PER_LOAD,
     retries: int = 1,
+    skip: Collection[str] = (),
 ) -> list[FileLoad]:
-    """Load the `.json` files of a folder in path order, those of subfolders too if `recursive`."""
-    files = landing.find_json_files(warehouse.spark, folder, recursive)
+    """Load the `.json` files of a folder in path order, whatever they are called.
+
+    If `recursive`, those of all subfolders too, except of folders with a name in `skip`.
+    """
+    files = landing.find_json_files(warehouse.spark, folder, recursive, skip)
     return load_files(files, warehouse, files_per_load, retries)
 
 
+def load_csv(path: str, warehouse: Warehouse, skip: Collection[str] = ()) -> list[FileLoad]:
+    """Load a CSV file, or all files below a folder one after another in path order.
+
+    Broken records go to rejected_lines and are counted in load_log.
+    """
+    return load_files(_csv_files(path, warehouse, skip), warehouse, kind=CsvLoad)
+
+
 def load_files(
     files: list[LandedFile],
     warehouse: Warehouse,
     files_per_load: int = FILES_PER_LOAD,
     retries: int = 1,
+    kind: type[FileLoad] = FileLoad,
 ) -> list[FileLoad]:
     """Finish interrupted loads, then load the files not seen before; return the loads that ran.
 
@@ -50,23 +73,26 @@ def load_files(
     a file that broke it can be repaired or taken away.
     """
     warehouse.create_tables()
-    begun = [load for load in FileLoad.begun_in(warehouse, retries) if load.has_finished("parse")]
+    begun = parsed_loads(warehouse, retries)
     seen = {file.fingerprint for load in begun for file in load.files}
     new = [file for file in files if file.parts and file.fingerprint not in seen]
 
     loads = [load for load in begun if not load.has_finished("report")]
     for start in range(0, len(new), files_per_load):
-        loads.append(FileLoad(warehouse, new[start : start + files_per_load], retries))
+        loads.append(kind(warehouse, new[start : start + files_per_load], retries))
     for load in loads:
         load.run()
     return loads
 
 
 def stage_csv(path: str, warehouse: Warehouse) -> DataFrame:
-    """Replace stg_listens with the records of a CSV file or of a folder of them, and return it."""
-    listens = with_nulls_for_tokens(read_listens_csv(warehouse.spark, path))
+    """Replace stg_listens with the records of a CSV file or of a folder of them, and return it.
+
+    Broken records are counted and go to rejected_lines.
+    """
+    load = CsvLoad(warehouse, _csv_files(path, warehouse))
     with warehouse.step("csv") as step:
-        log.info("staged %d rows from %s", step.replace(STG_LISTENS, listens), path)
+        log.info("staged %d rows from %s", load.read_into(step, STG_LISTENS), path)
     return warehouse.read(STG_LISTENS)
 
 
@@ -92,26 +118,20 @@ def facts_by_file(warehouse: Warehouse, loads: list[FileLoad]) -> DataFrame:
     """The facts that some file loads added, with their dimension values and `file_path`."""
     facts = warehouse.written_by(FACT_LISTEN.plus("file_path string"), [])
     for load in loads:
-        added = load.rows(FACT_LISTEN).join(load.file_names, "file_no").drop("file_no")
-        facts = facts.unionByName(added)
+        added = load.rows(FACT_LISTEN).join(broadcast_if_small(load.file_names), "file_no")
+        facts = facts.unionByName(added.drop("file_no"))
     return describe_facts(warehouse, facts, "file_path")
 
 
 def describe_facts(warehouse: Warehouse, facts: DataFrame | None = None, *extra: str) -> DataFrame:
     """Some facts, by default all, with the values of their two dimension rows."""
-    return (
-        (warehouse.read(FACT_LISTEN) if facts is None else facts)
-        .join(warehouse.read(DIM_USER), "user_sk")
-        .join(warehouse.read(DIM_TRACK), "track_sk")
-        .select(
-            "listen_sk",
-            "user_sk",
-            "user_id",
-            "track_sk",
-            "track_id",
-            "track_name",
-            "artist_name",
-            "listened_at",
-            *extra,
-        )
-    )
+    star, of_track = Star(warehouse.read), ("track_id", "track_name", "artist_name")
+    named = (star if facts is None else star.with_facts(facts)).named_listens(*of_track)
+    keys = ("listen_sk", "user_sk", "user_id", "track_sk")
+    return named.select(*keys, *of_track, "listened_at", *extra)
+
+
+def _csv_files(path: str, warehouse: Warehouse, skip: Collection[str] = ()) -> list[LandedFile]:
+    """Every file with any content, which leaves out a writer's markers such as `_SUCCESS`."""
+    files = landing.find_every_file(warehouse.spark, path, skip)
+    return [file for file in files if any(part.size for part in file.parts)]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.ingest.load import Load
-from playlog.ingest.loader import as_one_file, describe_facts, load_staged, new_load
+from playlog.ingest.loader import as_one_file, continue_from, describe_facts, load_staged, new_load
 from playlog.plans import staging
 from playlog.plans.validation import accepted, rejected, validate_lines
 from playlog.schemas import (
@@ -91,22 +91,14 @@ def ingest_staged_delivery(
     spark: SparkSession, location: str, output: str | None = None
 ) -> DataFrame:
     """Merge stg_listens into the star schema and return the added facts with their names."""
-    warehouse = _continue_from(spark, location, output)
+    warehouse = continue_from(spark, location, output)
     load = load_staged(read_table(spark, location, STG_LISTENS), warehouse)
     return describe_facts(warehouse, load.rows(FACT_LISTEN))
 
 
-def _continue_from(spark: SparkSession, location: str, output: str | None) -> Warehouse:
-    if not Warehouse.exists(spark, location):
-        return Warehouse(spark, output).adopt(location)
-    if output != location:
-        raise ValueError(f"a warehouse is only added to in place: pass output={location}")
-    return Warehouse(spark, location)
-
-
 def _begin(spark: SparkSession, location: str, output: str | None) -> tuple[Load, DataFrame]:
     listens = as_one_file(staging.complete(read_table(spark, location, STG_LISTENS)))
-    return new_load(_continue_from(spark, location, output)), listens
+    return new_load(continue_from(spark, location, output)), listens
 
 
 def _marking_new_rows(before: DataFrame, load: Load, table: Table) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from playlog.analytics import audience, charts, listeners, questions
 from playlog.crosscheck import comparisons, raw_questions
 from playlog.graphs import artists, songs
-from playlog.ingest import repairs, steps
-from playlog.maintenance import compaction, daily_counts, exports
+from playlog.ingest import repairs, steps, track_details
+from playlog.maintenance import compaction, daily_counts, exports, removals
 from playlog.models import forecasts, recommendations, segments, track_vectors
 from playlog.quality import deliveries, monitors, stored
 from playlog.sketches import counts, mirror_accounts
@@ -25,6 +25,7 @@ _ALL: tuple[Job, ...] = (
     steps.insert_new_facts,
     steps.ingest_staged_delivery,
     repairs.repair_rejected_lines,
+    track_details.extract_track_details,
     questions.top_users_by_listens,
     questions.users_listening_on_day,
     questions.first_song_per_user,
@@ -68,6 +69,8 @@ _ALL: tuple[Job, ...] = (
     exports.export_listens_csv,
     exports.export_history_by_month,
     daily_counts.refresh_daily_user_counts,
+    removals.rollback_loads,
+    removals.erase_dormant_users,
     intake.stream_validate_lines,
     intake.stream_dedup_listens,
     intake.stream_resolve_keys,

@@ -2,16 +2,17 @@
 
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlog.functions.times import day_of, midnight
+from playlog.functions.times import day_of, instant, midnight
 from playlog.operators.pruning import days_seen, on_days
 from playlog.plans.star import Star
 from playlog.schemas import Table
 from playlog.sources.scratch import materialize_with
 from playlog.sources.store import Store
 from playlog.sources.tables import read_star
+from playlog.sources.warehouse import Warehouse
 
 DAILY_USER_COUNTS = Table(
     "daily_user_counts",
@@ -28,9 +29,9 @@ def refresh_daily_user_counts(
 
     A table that does not exist yet is first built from the loads before that day.
     """
-    star, store = read_star(spark, location), Store(spark, output)
-    merge_loads(star, store, datetime.combine(since, time()) - timedelta(microseconds=1))
-    merge_loads(star, store)
+    store = Store(spark, output)
+    merge_loads(location, store, datetime.combine(since, time()) - timedelta(microseconds=1))
+    merge_loads(location, store)
     action = (
         F.when(F.col("first_loaded_at") >= midnight(since), "inserted")
         .when(F.col("last_loaded_at") >= midnight(since), "updated")
@@ -40,42 +41,59 @@ def refresh_daily_user_counts(
     return counts.select("user_id", "listen_date", "num_listens", action.alias("merge_action"))
 
 
-def merge_loads(star: Star, store: Store, through: datetime | None = None) -> None:
-    """Add the facts loaded since the last merge, up to `through` or else the latest load.
+def merge_loads(location: str, store: Store, through: datetime = datetime.max) -> None:
+    """Add the facts at `location` that were loaded since the last merge, up to `through`.
 
     Each merge records how far it went in the same step as its rows, so none is counted twice.
-    Facts without a load time belong to the first merge.
+    Facts without a load time belong to the first merge. Of a warehouse only the folders of the
+    new loads are read; a plain table is scanned once.
     """
     loaded_at, previous = F.col("ingestion_ts"), store.find("merge")
-    if through is None:
-        through = star.facts.agg(F.max(loaded_at)).first()[0] or datetime.min
-    is_due = loaded_at <= _literal(through)
-
+    is_due, merged_through, merged_steps = loaded_at <= instant(through), datetime.min, 0
     if previous:
         merged_through = datetime.fromisoformat(store.details(previous)["through"])
+        merged_steps = store.details(previous)["steps"]
         if through <= merged_through:
             return
-        is_due &= loaded_at > _literal(merged_through)
+        is_due &= loaded_at > instant(merged_through)
     else:
         is_due |= loaded_at.isNull()
 
+    star, steps = _after_step(store.spark, location, merged_steps)
     with store.step("merge") as step:
-        rows = _count(star.where(is_due))
+        rows, seen = materialize_with(
+            _count(star.where(is_due)),
+            days=days_seen("listen_date"),
+            micros=F.timestamp_diff("MICROSECOND", instant(datetime.min), F.max("last_loaded_at")),
+        )
         if previous:
-            rows = _plus_stored(rows, store.read(DAILY_USER_COUNTS))
+            rows = _plus_stored(rows, store.read(DAILY_USER_COUNTS), seen["days"])
         step.upsert(DAILY_USER_COUNTS, rows)
-        step.details["through"] = through.isoformat()
+        if through == datetime.max:
+            latest = datetime.min + timedelta(microseconds=seen["micros"] or 0)
+            through, merged_steps = max(latest, merged_through), steps
+        step.details.update(through=through.isoformat(), steps=merged_steps)
+
+
+def _after_step(spark: SparkSession, location: str, steps: int) -> tuple[Star, int]:
+    """The facts that came after so many steps of a warehouse, and how many it has now."""
+    if not Warehouse.exists(spark, location):
+        return read_star(spark, location), 0
+    warehouse = Warehouse(spark, location)
+    star = Star(warehouse.read)
+    if steps:
+        star = star.with_facts(warehouse.facts_added_by(warehouse.entries[steps:]))
+    return star, len(warehouse.entries)
 
 
-def _plus_stored(added: DataFrame, stored: DataFrame) -> DataFrame:
-    added, seen = materialize_with(added, days=days_seen("listen_date"))
-    same_days = on_days(stored, "listen_date", seen["days"]).drop("listen_month")
+def _plus_stored(added: DataFrame, stored: DataFrame, days: list[int]) -> DataFrame:
+    same_days = on_days(stored, "listen_date", days).drop("listen_month")
     affected = same_days.join(added, list(DAILY_USER_COUNTS.key), "left_semi")
     return _add_up(added.unionByName(affected), "user_id")
 
 
 def _count(star: Star) -> DataFrame:
-    loaded_at = F.coalesce("ingestion_ts", _literal(datetime.min))
+    loaded_at = F.coalesce("ingestion_ts", instant(datetime.min))
     singles = star.facts.select(
         "user_sk",
         day_of("listened_at").alias("listen_date"),
@@ -92,7 +110,3 @@ def _add_up(counts: DataFrame, user: str) -> DataFrame:
         F.min("first_loaded_at").alias("first_loaded_at"),
         F.max("last_loaded_at").alias("last_loaded_at"),
     )
-
-
-def _literal(instant: datetime) -> Column:
-    return F.lit(instant.isoformat()).cast("timestamp_ntz")

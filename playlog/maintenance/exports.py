@@ -1,19 +1,22 @@
 """Copies of the data for other consumers.
 
-An export to a store replaces the one before it in one step, and logs the folder to read from.
+An export is published at `<output>/<its name>`, in place of the one before it.
 """
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from playlog.functions.times import day_of, month_of
 from playlog.plans.validation import is_accepted, validate_lines
 from playlog.schemas import LISTEN, LISTEN_COLUMNS, STG_LISTENS, Table
-from playlog.sources import landing
+from playlog.sources import filesystem, landing
 from playlog.sources.csv_files import read_written_csv, write_listens_csv
 from playlog.sources.lines import read_lines
-from playlog.sources.store import Store
+from playlog.sources.publishing import publish
+from playlog.sources.scratch import scratch_folder
 from playlog.sources.tables import read_star, read_table
 
 log = logging.getLogger(__name__)
@@ -24,10 +27,8 @@ LISTENING_HISTORY = Table("listening_history", f"listen_sk bigint, {LISTEN}").by
 
 def export_listens_csv(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Write the staged listens as CSV with a header in each file, and return them read back."""
-    with Store(spark, output).step("export") as step:
-        folder = step.replacement_folder(LISTENS_CSV)
-        write_listens_csv(read_table(spark, location, STG_LISTENS), folder)
-    log.info("the current CSV export is %s", folder)
+    write = partial(write_listens_csv, read_table(spark, location, STG_LISTENS))
+    folder = publish(spark, output or scratch_folder(spark), LISTENS_CSV, write)
     return read_written_csv(spark, folder)
 
 
@@ -47,10 +48,12 @@ def export_history_by_month(
 ) -> DataFrame:
     """Write all listens with their names, one folder per month; return figures for each month."""
     listens = read_star(spark, location).named_listens("track_id", "track_name", "artist_name")
-    flat = listens.select("listen_sk", *LISTEN_COLUMNS)
-    store = Store(spark, output)
-    written = store.replace(LISTENING_HISTORY, flat)
-    log.info("the current history export is %s", *store.folders(LISTENING_HISTORY.name))
+    # Gathered by day, so that a month gets a few large files rather than one from every task.
+    by_day = listens.withColumn("day", day_of("listened_at")).hint("rebalance", "day")
+    flat = by_day.select("listen_sk", *LISTEN_COLUMNS, month_of("day").alias("listen_month"))
+    write = flat.write.partitionBy("listen_month").parquet
+    folder = publish(spark, output or scratch_folder(spark), LISTENING_HISTORY.name, write)
+    written = spark.read.schema(LISTENING_HISTORY.columns).parquet(filesystem.literal(folder))
     return written.groupBy("listen_month").agg(
         F.count("*").alias("num_rows"),
         F.count_distinct("user_id").alias("num_users"),

@@ -44,7 +44,7 @@ def with_likely_repeats(
     return delivered, materialize(likely.distinct())
 
 
-def days_seen(time: str) -> Column:
+def days_seen(time: Column | str) -> Column:
     """An aggregate: the days that occur in a time or date column."""
     return F.collect_set(F.unix_date(day_of(time)))
 
@@ -57,9 +57,14 @@ def is_on_days(time: str, days: Iterable[int]) -> Column:
 
 def on_days(table: DataFrame, time: str, days: Collection[int]) -> DataFrame:
     """The rows whose `time` falls on one of the days, read from those months alone."""
+    return in_months_of(table, days).where(is_on_days(time, days))
+
+
+def in_months_of(table: DataFrame, days: Collection[int]) -> DataFrame:
+    """The partitions of a table that hold the days."""
     months = np.unique(np.array(list(days), "datetime64[D]").astype("datetime64[M]"))
     first_days = months.astype("datetime64[D]").astype(int).tolist()
-    return table.where(is_on_days(time, days) & is_on_days("listen_month", first_days))
+    return table.where(is_on_days("listen_month", first_days))
 
 
 def likely_among(rows: DataFrame, wanted: DataFrame, on: Sequence[str], size: int) -> DataFrame:

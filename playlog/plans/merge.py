@@ -51,18 +51,24 @@ def from_first_file(rows: DataFrame, identity: list[str]) -> DataFrame:
     return tied_for_first(rows, identity, ["file_no"])
 
 
+def marking_stored(listens: DataFrame, star: Star, *more: Dimension) -> DataFrame:
+    """Add `is_stored`: true if the facts hold a listen under any keys of its ids, else null."""
+    under_every_key = as_facts(listens, star.users, star.tracks).select(*FACT_IDENTITY)
+    _, likely = with_likely_repeats(under_every_key, star.facts, FACT_IDENTITY)
+    stored = materialize(star.with_track_id(star.with_user_id(likely), "track_sk").distinct())
+    marks = Dimension(stored.withColumn("is_stored", F.lit(True)), stored.columns, "left")
+    return join_dimensions(listens, marks, *more)
+
+
 def with_status(listens: DataFrame, star: Star) -> DataFrame:
     """Add to listens the smallest `user_sk` and `track_sk` of their ids, and a `status`.
 
     The status is unknown_user or unknown_track if a dimension row is lacking, stored if the facts
     hold the listen under any of its keys, and otherwise new.
     """
-    under_every_key = as_facts(listens, star.users, star.tracks).select(*FACT_IDENTITY)
-    _, likely = with_likely_repeats(under_every_key, star.facts, FACT_IDENTITY)
-    stored = materialize(star.with_track_id(star.with_user_id(likely), "track_sk").distinct())
-    keyed = join_dimensions(
+    keyed = marking_stored(
         listens,
-        Dimension(stored.withColumn("is_stored", F.lit(True)), stored.columns, "left"),
+        star,
         _smallest_key(star.users, "user_id", "user_sk"),
         _smallest_key(star.tracks, "track_id", "track_sk"),
     )

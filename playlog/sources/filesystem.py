@@ -28,14 +28,24 @@ class TemporaryFolder:
         self._filesystem.mkdirs(self._location)
         self._filesystem.deleteOnExit(self._location)
 
+    def __enter__(self) -> "TemporaryFolder":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.remove()
+
     def remove(self) -> None:
         """Remove the folder now."""
         self._filesystem.delete(self._location, True)
         self._filesystem.cancelDeleteOnExit(self._location)
 
 
+def _java(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.{name}")
+
+
 def _hadoop_path(spark: SparkSession):
-    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    return _java(spark, "hadoop.fs.Path")
 
 
 def _open(spark: SparkSession, path: str):
@@ -69,7 +79,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
 def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The sorted names in a folder that match a glob pattern; none if it does not exist."""
     filesystem, location = _open(spark, f"{literal(folder)}/{pattern}")
-    return sorted(status.getPath().getName() for status in filesystem.globStatus(location) or [])
+    paths = _java(spark, "hadoop.fs.FileUtil").stat2Paths(filesystem.globStatus(location))
+    if not paths:
+        return []
+    # Joined in the JVM, since a call for each name would take far longer than the listing.
+    each = _java(spark, "commons.collections4.IteratorUtils").getIterator(paths)
+    joined = _java(spark, "commons.lang3.StringUtils").join(each, "\0\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0\0"))
 
 
 def walk(spark: SparkSession, path: str, enters: Callable[[str], bool]) -> Iterator[FileInfo]:
@@ -90,28 +106,29 @@ def walk(spark: SparkSession, path: str, enters: Callable[[str], bool]) -> Itera
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file or folder a path that is still free and whose parent exists."""
+    """Give a file or folder a path that is still free."""
     filesystem, location = _open(spark, source)
     destination = _hadoop_path(spark)(target)
     if filesystem.exists(destination):
         raise FileExistsError(target)
+    filesystem.mkdirs(destination.getParent())
     if not filesystem.rename(location, destination):
         raise OSError(f"could not rename {source} to {target}")
 
 
-def read_bytes(spark: SparkSession, path: str, at_most: int = 2**30) -> bytes:
-    """The content of a small file, or the start of any."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     filesystem, location = _open(spark, path)
     stream = filesystem.open(location)
     try:
-        return bytes(stream.readNBytes(at_most))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that appears whole or not at all."""
-    draft = f"{path}.draft"
+    draft = f"{path}.{uuid4().hex[:8]}.draft"
     filesystem, location = _open(spark, draft)
     stream = filesystem.create(location, False)
     try:

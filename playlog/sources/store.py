@@ -1,48 +1,37 @@
 """Parquet tables that jobs change in all-or-nothing steps.
 
-    <location>/<table>/write=<kind>-<attempt>/          what one attempt at a step wrote
-    <location>/_journal/<number>.<step>.<attempt>.json  the attempts that finished
+    <location>/<table>/write=<kind>-<attempt>/  what one attempt at a step wrote
+    <location>/_journal/                        the attempts that finished
 
 Every write goes to a new folder, which counts as part of its table only once the journal names
 its attempt. An interrupted step is therefore invisible and can simply be run again, and a reader
 never loses files under its feet: nothing is overwritten or removed.
 """
 
-import json
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import Any, NamedTuple
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.functions.times import day_of, month_of
 from playlog.operators.ranking import tied_for_first
 from playlog.schemas import Table
 from playlog.sources import filesystem
+from playlog.sources.journal import Entry, Journal
 from playlog.sources.scratch import scratch_folder, short_lived
 
 _ADDS, _REPLACES = "write=add-", "write=all-"
 _UPSERT_COLUMNS = "version int, is_deleted boolean"
 
-# An upsert rewrites its table in one piece once readers would have to combine this many.
+# An upsert rewrites a table, or a month of it, in one piece once readers must combine this many.
 MAX_UPSERT_PIECES = 16
 
 
-class Entry(NamedTuple):
-    """The journal's record of a finished step."""
-
-    number: int
-    step: str
-    attempt: str
-
-    @property
-    def file_name(self) -> str:
-        return f"{self.number:09d}.{self.step}.{self.attempt}.json"
-
-
 class Store:
     """The tables at one location as they stood when it was opened, plus this object's steps.
 
@@ -53,11 +42,9 @@ class Store:
         """Open `location`, or without one a scratch folder that lasts as long as the session."""
         self.spark = spark
         self.location = location or scratch_folder(spark)
-        self.journal = f"{self.location}/_journal"
-        names = (name.split(".") for name in filesystem.list_names(spark, self.journal, "*.json"))
-        self.entries = [Entry(int(number), step, attempt) for number, step, attempt, _ in names]
+        self.journal = Journal(spark, f"{self.location}/_journal")
+        self.entries = self.journal.entries
         self._by_step = {entry.step: entry for entry in self.entries}
-        self._details: dict[Entry, dict[str, Any]] = {}
 
     @staticmethod
     def exists(spark: SparkSession, location: str) -> bool:
@@ -76,11 +63,7 @@ class Store:
         step = Step(self, entry)
         with short_lived():
             yield step
-        if filesystem.list_names(self.spark, self.journal, f"{entry.number:09d}.*.json"):
-            raise RuntimeError(f"another writer has changed {self.location} since it was opened")
-        path = f"{self.journal}/{entry.file_name}"
-        filesystem.write_text(self.spark, path, json.dumps(step.details))
-        self.entries.append(entry)
+        self.journal.add(entry, step.details)
         self._by_step[name] = entry
 
     def find(self, step: str) -> Entry | None:
@@ -89,18 +72,15 @@ class Store:
 
     def details(self, entry: Entry) -> dict[str, Any]:
         """What a step recorded about itself."""
-        if entry not in self._details:
-            content = filesystem.read_bytes(self.spark, f"{self.journal}/{entry.file_name}")
-            self._details[entry] = json.loads(content)
-        return self._details[entry]
+        return self.journal.details(entry)
 
     def read(self, table: Table) -> DataFrame:
         """The current rows of a table; none if it was never written."""
-        folders = self.folders(table.name)
         if not table.key:
-            return self._scan(table, folders)
-        versions = self._scan(table.plus(_UPSERT_COLUMNS), folders)
-        if len(folders) > 1:
+            return self._scan(table, self.folders(table.name))
+        pieces = self.pieces(table).values()
+        versions = self._scan(table.plus(_UPSERT_COLUMNS), sum(pieces, []))
+        if any(len(folders) > 1 for folders in pieces):
             versions = _latest(table, versions)
         return versions.where(~F.col("is_deleted")).drop("version", "is_deleted")
 
@@ -123,6 +103,28 @@ class Store:
             current.append(folder)
         return current
 
+    def pieces(self, table: Table) -> dict[str | None, list[str]]:
+        """The folders of an upserted table by month, or under None if it has no months."""
+        if not table.time:
+            return {None: self.folders(table.name)}
+        pieces = defaultdict(list)
+        for entry in self.entries:
+            details, folder = self.details(entry), Step(self, entry).folder(table, _ADDS)
+            for month in details.get(f"{table.name}_rewritten", ()):
+                pieces[month].clear()
+            for month in details.get(f"{table.name}_months", ()):
+                pieces[month].append(f"{folder}/listen_month={month}")
+        return pieces
+
+    def hand_over(self, entry: Entry, source: Table, target: Table) -> None:
+        """Make what a step replaced one table with the content of another, without copying it.
+
+        The rename is all or nothing by itself, and doing it again changes nothing.
+        """
+        folder, destination = (Step(self, entry).folder(table) for table in (source, target))
+        if not filesystem.exists(self.spark, destination):
+            filesystem.rename(self.spark, folder, destination)
+
     def unused_folders(self) -> list[str]:
         """The replaced and abandoned folders, which may be cleared once every job has finished."""
         unused = []
@@ -158,11 +160,11 @@ class Step:
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows to a table and return their number."""
-        return self._write(table, rows, self._folder(table.name, _ADDS))
+        return self._write(table, rows, self.folder(table, _ADDS))
 
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Make rows the whole content of a table and return their number."""
-        return self._write(table, rows, self.replacement_folder(table.name))
+        return self._write(table, rows, self.folder(table))
 
     def upsert(self, table: Table, rows: DataFrame, deleted: DataFrame | None = None) -> None:
         """Put rows in place of all stored rows with the same key, and drop the `deleted` keys.
@@ -171,37 +173,50 @@ class Step:
         """
         changes = rows.withColumn("is_deleted", F.lit(False))
         if deleted is not None:
-            markers = deleted.select(*table.key, F.lit(True).alias("is_deleted"))
+            place = dict.fromkeys(filter(None, (*table.key, table.time)))
+            markers = deleted.select(*place, F.lit(True).alias("is_deleted"))
             changes = changes.unionByName(markers, allowMissingColumns=True)
         changes = changes.withColumn("version", F.lit(self._entry.number))
-        if len(self.store.folders(table.name)) < MAX_UPSERT_PIECES:
+        pieces = self.store.pieces(table)
+        crowded = [month for month in pieces if len(pieces[month]) >= MAX_UPSERT_PIECES]
+        if not crowded:
             self.append(table, changes)
-            return
-        older = {"is_deleted": F.lit(False), "version": F.lit(0)}
-        latest = _latest(table, self.store.read(table).withColumns(older).unionByName(changes))
-        self.replace(table, latest.where(~F.col("is_deleted")))
+        elif not table.time:
+            self.replace(table, self._merged(table, changes, F.lit(True)))
+        else:
+            changes = changes.withColumn("listen_month", month_of(table.time))
+            is_crowded = F.col("listen_month").cast("string").isin(crowded)
+            merged = self._merged(table, changes, is_crowded)
+            self.append(table, merged.unionByName(changes.where(~is_crowded)))
+            self.details[f"{table.name}_rewritten"] = crowded
 
     def written(self, table: Table) -> DataFrame:
         """The rows that this attempt has written to a table."""
         return self.store.written_by(table, [self._entry])
 
-    def replacement_folder(self, table: str) -> str:
-        """The new folder whose files, in any format, will be the whole content of a table."""
-        return self._folder(table, _REPLACES)
+    def folder(self, table: Table, kind: str = _REPLACES) -> str:
+        """This attempt's folder in a table; by default the one that will be its whole content."""
+        return f"{self.store.location}/{table.name}/{kind}{self._entry.attempt}"
 
-    def _folder(self, table: str, kind: str) -> str:
-        return f"{self.store.location}/{table}/{kind}{self._entry.attempt}"
+    def _merged(self, table: Table, changes: DataFrame, is_rewritten: Column) -> DataFrame:
+        older = {"is_deleted": F.lit(False), "version": F.lit(0)}
+        versions = self.store.read(table).withColumns(older).unionByName(changes)
+        return _latest(table, versions.where(is_rewritten)).where(~F.col("is_deleted"))
 
     def _write(self, table: Table, rows: DataFrame, folder: str) -> int:
+        counted, figures = Observation(), [F.count("*").alias(f"{table.name}_rows")]
         if table.time:
             # Late rows would otherwise leave one tiny file per task in every month they touch.
             by_day = rows.withColumn("day", day_of(table.time)).hint("rebalance", "day")
             rows = by_day.withColumn("listen_month", month_of("day")).drop("day")
-        counted = Observation()
-        writer = rows.observe(counted, F.count("*").alias("rows")).write
+        if table.time and table.key:
+            months = F.collect_set("listen_month").cast("array<string>")
+            figures.append(months.alias(f"{table.name}_months"))
+        writer = rows.observe(counted, *figures).write
         writer.parquet(folder, partitionBy="listen_month" if table.time else None)
-        self.details[f"{table.name}_rows"] = count = counted.get["rows"]
-        return count
+        for name, value in counted.get.items():
+            self.details[name] = value if isinstance(value, int) else list(value)
+        return self.details[f"{table.name}_rows"]
 
 
 def _latest(table: Table, versions: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """The star schema, its staging tables and its load logs at one location."""
 
+from collections.abc import Callable
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +10,17 @@ from pyspark.sql import functions as F
 from playlog.functions.times import month_of
 from playlog.schemas import FACT_LISTEN, SURROGATE_KEYS, WAREHOUSE_TABLES, Table
 from playlog.sources import filesystem
-from playlog.sources.store import Entry, Step, Store
+from playlog.sources.journal import Entry
+from playlog.sources.store import Step, Store
+
+# The name of every step that takes rows out of the star schema.
+REMOVAL = "remove"
+
+# Adds to some rows the column `goes`, which is true for those to remove.
+Marking = Callable[[DataFrame], DataFrame]
+
+# A table's pieces are its folders, and under this name the plain table that it continues from.
+_ADOPTED = "adopted"
 
 
 def read_plain_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
@@ -54,12 +66,52 @@ class Warehouse(Store):
 
     def read(self, table: Table) -> DataFrame:
         """The current rows of a table, adopted ones included."""
-        if not self._adopted or table not in SURROGATE_KEYS:
+        if not self._continues(table):
             return super().read(table)
         return super().read(table).unionByName(read_plain_table(self.spark, self._adopted, table))
 
+    def folders(self, table: str) -> list[str]:
+        """The folders that make up a table now, oldest first."""
+        gone = self._removed_pieces(table)
+        return [folder for folder in super().folders(table) if _piece_of(folder) not in gone]
+
+    def remove(self, step: Step, table: Table, mark: Marking, aside: Table | None = None) -> None:
+        """In a `REMOVAL` step, take the marked rows out of a table, and add them to `aside`.
+
+        The pieces that hold any of them leave the table, and their other rows are added anew.
+        """
+        folders, goes = self.folders(table.name), F.col("goes").eqNullSafe(True)
+        going = mark(self._by_piece(table, folders, self._continues(table))).where(goes)
+        touched = [piece for (piece,) in going.select("piece").distinct().collect()]
+        if not touched:
+            return
+        folders = [folder for folder in folders if _piece_of(folder) in touched]
+        rows = mark(self._by_piece(table, folders, _ADOPTED in touched).drop("piece"))
+        step.append(table, rows.where(~goes).drop("goes"))
+        if aside:
+            step.append(aside, rows.where(goes).drop("goes"))
+        step.details[f"{table.name}_removed"] = touched
+        self.record_last_key(step, table, self.last_key(table))
+
+    def move_unused_folders(self) -> str | None:
+        """Move the `unused_folders`, if any, to a folder beside the warehouse and return that."""
+        retired = f"{filesystem.qualified(self.spark, self.location)}.retired"
+        unused = self.unused_folders()
+        for folder in unused:
+            filesystem.rename(self.spark, folder, retired + folder.removeprefix(self.location))
+        return retired if unused else None
+
     def facts_added_by(self, entries: list[Entry]) -> DataFrame:
-        """The facts that some steps brought into the warehouse, by loading or adopting them."""
+        """The facts that some consecutive steps brought in, by loading or adopting them.
+
+        What is derived from added facts cannot follow a removal, and has to start over.
+        """
+        if any(entry.step == REMOVAL for entry in entries):
+            if entries[0].number > 1:
+                raise RuntimeError(f"rows were removed from {self.location}; use a new output")
+            as_it_was = copy(self)
+            as_it_was.entries = entries
+            return as_it_was.read(FACT_LISTEN)
         facts = self.written_by(FACT_LISTEN, [e for e in entries if e.step != "consolidate"])
         if self.find("adopt") in entries:
             facts = facts.unionByName(read_plain_table(self.spark, self._adopted, FACT_LISTEN))
@@ -100,7 +152,28 @@ class Warehouse(Store):
         for table in WAREHOUSE_TABLES:
             self.read(table).createOrReplaceTempView(table.name)
 
+    def _continues(self, table: Table) -> bool:
+        if not self._adopted or table not in SURROGATE_KEYS:
+            return False
+        return _ADOPTED not in self._removed_pieces(table.name)
+
+    def _removed_pieces(self, table: str) -> set[str]:
+        removals = (self.details(entry) for entry in self.entries if entry.step == REMOVAL)
+        return {piece for details in removals for piece in details.get(f"{table}_removed", ())}
+
+    def _by_piece(self, table: Table, folders: list[str], with_adopted: bool) -> DataFrame:
+        below = F.substring_index("_metadata.file_path", "/write=", -1) if folders else F.lit("")
+        rows = self._scan(table, folders).withColumn("piece", F.substring_index(below, "/", 1))
+        if not with_adopted:
+            return rows
+        adopted = read_plain_table(self.spark, self._adopted, table)
+        return rows.unionByName(adopted.withColumn("piece", F.lit(_ADOPTED)))
+
     @cached_property
     def _adopted(self) -> str | None:
         entry = self.find("adopt")
         return self.details(entry)["tables"] if entry else None
+
+
+def _piece_of(folder: str) -> str:
+    return folder.rpartition("/write=")[2]

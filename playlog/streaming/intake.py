@@ -1,17 +1,17 @@
 """Loading, validating, deduplicating and tagging listens as they arrive."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlog.ingest.loader import load_files
+from playlog.ingest.loader import load_folder
 from playlog.operators.sizing import spread_if_small
 from playlog.plans import merge, staging
 from playlog.plans.validation import accepted, keeping_rejected_text, rejected, validate_lines
 from playlog.schemas import LISTEN, LISTEN_LINES, PARSED_LISTENS, REJECTED_LINES, STG_LISTENS, Table
 from playlog.session import concurrently
-from playlog.sources import filesystem, landing
-from playlog.sources.filesystem import FileInfo
-from playlog.sources.scratch import materialize
+from playlog.sources.scratch import materialize, scratch_folder, short_lived
 from playlog.sources.store import Step, Store
 from playlog.sources.tables import ANY_FILE_AGE, read_star, stream_table
 from playlog.sources.warehouse import Warehouse
@@ -25,28 +25,23 @@ TAGGED_LISTENS = Table(
 )
 
 
-def watch_folder(folder: str, warehouse: Warehouse, every: str | None = None) -> None:
+def watch_folder(
+    folder: str, warehouse: Warehouse, every: str | None = None, skip: Collection[str] = ()
+) -> None:
     """Load each `.json` file below a folder once, as it arrives; files must arrive whole.
 
-    Files that arrive together are loaded in path order. The stream carries only their names, so
-    that the load can read a large file in parallel splits. Files and folders named `_*` or `.*`
-    are not seen, which lets an upload finish under such a name.
+    Spark's file streams are blind to paths with a part named `_*` or `.*`. So the stream gives
+    only the beat, and each of its batches takes the new files exactly as `load_folder` does, with
+    the warehouse's journal as its memory. Uploads can finish in a folder that is named in `skip`.
     """
     spark = warehouse.spark
-    arrivals = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
-        .load(filesystem.literal(folder))
-        .select("path", "_metadata.file_path", "length", F.unix_millis("modificationTime"))
-    )
+    beats = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
 
-    def load(batch: DataFrame, _: int) -> None:
-        # One row per new file. A batch seen again is skipped by the warehouse's own journal.
-        parts = map(FileInfo._make, batch.collect())
-        load_files(landing.group_json_files(spark, folder, parts), warehouse)
+    def load_arrivals(*_: object) -> None:
+        load_folder(folder, warehouse, skip=skip)
 
-    run_batches(arrivals, warehouse, "landing", load, every)
+    with short_lived():
+        run_batches(beats.load(), scratch_folder(spark), load_arrivals, every)
 
 
 def stream_validate_lines(

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.analytics.questions import ACTIVE_DAYS, TOP_DAYS, TOP_USERS, with_active_share
-from playlog.functions.times import day_of
+from playlog.functions.times import day_of, month_of, seconds_interval
 from playlog.operators.joins import union_all
-from playlog.operators.pruning import days_seen, is_on_days, likely_among, on_days
+from playlog.operators.pruning import days_seen, in_months_of, is_on_days, likely_among, on_days
 from playlog.operators.ranking import first_per_group, top_per_group
 from playlog.operators.rolling import on_days_with_listens, rolling_users
 from playlog.operators.sequences import (
@@ -40,11 +40,15 @@ ACTIVE_USERS = Table(
 SESSION_PLAYS = Table(
     "session_plays", "user_id string, track_id string, listened_at timestamp_ntz"
 ).by_month()
+
+# A session has a row in every month that it reaches into, so a play need look only at its own.
+_SESSION = ["user_id", "session_start", "session_end", "num_plays"]
 SESSIONS = Table(
     "sessions",
-    "user_id string, session_start timestamp_ntz, session_end timestamp_ntz, num_plays bigint",
+    "user_id string, session_start timestamp_ntz, session_end timestamp_ntz, num_plays bigint, "
+    "first_day_in_month date",
     key=("user_id", "session_start"),
-)
+).by_month("first_day_in_month")
 
 
 def stream_top_users(
@@ -157,14 +161,26 @@ def stream_listening_sessions(
     spark: SparkSession, location: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep sessions current over a feed in any order; a late play extends or joins stored ones."""
-    store = Store(spark, output)
+    store, pause = Store(spark, output), seconds_interval(SESSION_PAUSE_SECONDS)
+    start, end = F.col("session_start"), F.col("session_end")
 
     def update(batch: DataFrame, step: Step) -> None:
         plays = append_unseen(batch, step, SESSION_PLAYS)
-        new = materialize(to_spans(plays, "user_id", SESSION_PAUSE_SECONDS))
-        stored = store.read(SESSIONS).join(new, "user_id", "left_semi")
+        new, seen = materialize_with(
+            to_spans(plays, "user_id", SESSION_PAUSE_SECONDS),
+            from_days=days_seen(start - pause),
+            to_days=days_seen(end + pause),
+        )
+        reach = new.groupBy("user_id").agg(F.min(start - pause), F.max(end + pause))
+        stored = (
+            in_months_of(store.read(SESSIONS), {*seen["from_days"], *seen["to_days"]})
+            .join(reach.toDF("user_id", "earliest", "latest"), "user_id")
+            .where((end >= F.col("earliest")) & (start <= F.col("latest")))
+            .select(_SESSION)
+            .distinct()
+        )
         spans = union_all(
-            [new, stored.toDF(*new.columns).withColumn("stored_start", F.col("session_start"))]
+            [new, stored.toDF(*new.columns).withColumn("stored", F.struct(start, end))]
         )
         # Sessions lie over half an hour apart, so the calendar bounds how many one can replace.
         changed = materialize(
@@ -172,15 +188,24 @@ def stream_listening_sessions(
             .groupBy("user_id", "session_no")
             .agg(
                 *session_totals(),
-                F.collect_list("stored_start").alias("replaced"),
+                F.collect_list("stored").alias("replaced"),
                 F.count("*").alias("spans"),
             )
             .where(F.col("spans") > F.size("replaced"))
             .withColumnRenamed("num_listens", "num_plays")
         )
-        gone = F.explode(F.array_remove("replaced", F.col("session_start"))).alias("session_start")
-        step.upsert(SESSIONS, changed.select(*stored.columns), changed.select("user_id", gone))
+        absorbed = F.inline(F.filter("replaced", lambda session: session.session_start != start))
+        gone = _in_each_month(changed.select("user_id", absorbed))
+        step.upsert(SESSIONS, _in_each_month(changed.select(_SESSION)), gone)
 
     listens = staging.complete(stream_table(spark, location, STG_LISTENS))
     run_in_steps(listens.drop("track_name", "artist_name"), store, "sessions", update, every)
-    return store.read(SESSIONS)
+    return store.read(SESSIONS).where(F.col("listen_month") == month_of(start)).select(_SESSION)
+
+
+def _in_each_month(sessions: DataFrame) -> DataFrame:
+    first, last = month_of("session_start"), month_of("session_end")
+    months = F.sequence(F.lit(0), F.months_between(last, first).cast("int"))
+    day = F.greatest(F.add_months(first, "months_on"), day_of("session_start"))
+    repeated = sessions.withColumn("months_on", F.explode(months))
+    return repeated.withColumn("first_day_in_month", day).drop("months_on")

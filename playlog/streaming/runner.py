@@ -15,17 +15,13 @@ from playlog.sources.warehouse import Warehouse
 
 def run_batches(
     rows: DataFrame,
-    store: Store,
-    job: str,
+    checkpoint: str,
     handle: Callable[[DataFrame, int], None],
     every: str | None = None,
 ) -> None:
     """Call `handle(batch, batch_id)` for each batch; after a failure it may see one again."""
-    writer = (
-        rows.writeStream.foreachBatch(handle)
-        .outputMode("update")
-        .option("checkpointLocation", f"{store.location}/_checkpoints/{job}")
-    )
+    writer = rows.writeStream.foreachBatch(handle).outputMode("update")
+    writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     query = writer.start()
     try:
@@ -42,8 +38,8 @@ def run_in_steps(
     every: str | None = None,
 ) -> None:
     """Call `apply(batch, step)` for each batch of new or updated rows, in one step of `store`."""
-    has_checkpoint = filesystem.exists(store.spark, f"{store.location}/_checkpoints/{job}")
-    if store.find(f"{job}-0") and not has_checkpoint:
+    checkpoint = f"{store.location}/_checkpoints/{job}"
+    if store.find(f"{job}-0") and not filesystem.exists(store.spark, checkpoint):
         # Batches would be numbered from 0 again, and new ones be taken for done.
         raise RuntimeError(f"{job} has lost its checkpoint in {store.location}; use a new output")
 
@@ -56,7 +52,7 @@ def run_in_steps(
         with store.step(name) as step:
             apply(batch, step)
 
-    run_batches(rows, store, job, commit, every)
+    run_batches(rows, checkpoint, commit, every)
 
 
 def follow_facts(
@@ -78,7 +74,7 @@ def follow_facts(
     def apply_to_entries(entries: DataFrame, step: Step) -> None:
         warehouse, names = Warehouse(spark, location), {name for (name,) in entries.collect()}
         finished = [entry for entry in warehouse.entries if entry.file_name in names]
-        apply_to_facts(warehouse.facts_added_by(finished), step)
+        apply(Star(warehouse.read).with_facts(warehouse.facts_added_by(finished)), step)
 
     if not Warehouse.exists(spark, location):
         run_in_steps(stream_table(spark, location, FACT_LISTEN), store, job, apply_to_facts, every)
@@ -86,7 +82,8 @@ def follow_facts(
     if filesystem.qualified(spark, location) == filesystem.qualified(spark, store.location):
         raise ValueError("a report cannot be kept inside the warehouse that it follows")
     reader = spark.readStream.options(pathGlobFilter="*.json", maxFileAge=ANY_FILE_AGE)
-    journal = reader.text(filesystem.literal(Warehouse(spark, location).journal))
+    folder = filesystem.literal(Warehouse(spark, location).journal.folder)
+    journal = reader.text(folder, recursiveFileLookup=True)
     run_in_steps(journal.select("_metadata.file_name"), store, job, apply_to_entries, every)
 
 

@@ -204,7 +204,7 @@ def _lines(chance: random.Random) -> list[tuple]:
             )
         )
     chance.shuffle(texts)
-    paths = ["b.json", "B file.JSON", "sub/a.Json", "sub/deep/é.json", "a.json.bak", "notes.txt"]
+    paths = ["b.json", "B file.JSON", "sub/a.Json", "_sub/deep/.é.json", "a.json.bak", "notes.txt"]
     files = {path: texts[start :: len(paths)] for start, path in enumerate(paths)}
     files |= {"copy.json": files["b.json"], "failed.json": ["", "{"]}
     return [(path, *line) for path, lines in files.items() for line in enumerate(lines, 1)]

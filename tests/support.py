@@ -98,8 +98,9 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 
 
 def bag(result: DataFrame | pa.Table) -> Counter:
-    """A result's rows in no order."""
-    return Counter(rows_of(result))
+    """A result's rows in no order, with lists as tuples."""
+    rows = rows_of(result)
+    return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in row) for row in rows)
 
 
 def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:

@@ -6,16 +6,23 @@ from collections import Counter
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from playlog.ingest.loader import stage_csv
-from playlog.maintenance.exports import LISTENS_CSV, export_listens_csv, json_file_to_csv
-from playlog.schemas import LISTEN_COLUMNS
+from playlog.ingest.loader import load_csv, stage_csv
+from playlog.maintenance.exports import (
+    LISTENS_CSV,
+    export_history_by_month,
+    export_listens_csv,
+    json_file_to_csv,
+)
+from playlog.operators import scans
+from playlog.schemas import DIM_TRACK, LISTEN_COLUMNS, LOAD_LOG, REJECTED_LINES
 from playlog.sources.csv_files import read_listens_csv
-from playlog.sources.store import Store
+from playlog.sources.landing import find_every_file
 from playlog.sources.warehouse import Warehouse
 from tests import odd_rows
-from tests.support import bag, listen_line, rows_of, session_with, write_lines
+from tests.support import bag, listen_line, rows_of, session_with, write_lines, write_tables
 
 HEADER = ",".join(LISTEN_COLUMNS)
 TIME = datetime(2019, 3, 10, 2, 30)
@@ -32,17 +39,54 @@ def records_in(folder: Path | str) -> Counter:
     return records
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_what_a_standard_writer_wrote_is_read_back_from_parallel_splits(spark, tmp_path, line_end):
+def good(number: int) -> str:
+    return f"u{number},m,t,a,{TIME}"
+
+
+def test_standard_records_with_any_line_ends_are_read_in_splits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scans, "LINES_PER_STRETCH", 3)
     chance, pieces = random.Random(3), ["a", " ", ",", '"', '","', "\\", "\n", "\r\n", "é", "007"]
     rows = [
         (*("".join(chance.choices(pieces, k=chance.randrange(5))) for _ in range(4)), TIME)
-        for _ in range(600)
+        for _ in range(1800)
+    ]
+    for number, line_ends in enumerate((["\n"], ["\r\n"], ["\n", "\r\n"])):
+        with (tmp_path / f"{number}.csv").open("w", newline="", encoding="utf-8") as file:
+            for row in (LISTEN_COLUMNS, *rows[number::3]):
+                csv.writer(file, lineterminator=chance.choice(line_ends)).writerow(row)
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "8k"})
+    listens, broken = read_listens_csv(session, find_every_file(session, str(tmp_path)))
+    assert bag(listens.drop("file_no")) == Counter(rows) and broken.isEmpty()
+
+
+def test_a_cut_off_quote_does_not_reach_for_a_later_stray_one(spark, tmp_path):
+    stray = f'z,m,mix 12",a,{TIME}'
+    records = [HEADER, 'u0,m,"cut off', *map(good, range(1000)), stray, good(1000)]
+    records += ['u,"last', "bit"]
+    warehouse = Warehouse(spark)
+    staged = stage_csv(write_lines(tmp_path / "one.csv", records), warehouse)
+    assert bag(staged.select("track_name")) == {("t",): 1001, ('mix 12"',): 1}
+    assert sorted(rows_of(warehouse.read(REJECTED_LINES))) == [
+        ("one.csv", 2, "unclosed_quote", 'u0,m,"cut off'),
+        ("one.csv", 1005, "unclosed_quote", 'u,"last'),
+        ("one.csv", 1006, "after_unclosed_quote", "bit"),
+    ]
+
+
+def test_deliveries_are_loaded_one_after_another_and_only_once(spark, tmp_path):
+    folder, location = tmp_path / "in", str(tmp_path / "warehouse")
+    write_lines(folder / "_a.csv", [HEADER, good(1), "", good(1), f"{good(2)},sixth"], "\r\n")
+    write_lines(folder / "b.csv", [HEADER, good(1), f"u2,m,renamed,a,{TIME}", "u3,m"])
+    write_lines(folder / "_SUCCESS", [])
+    load_csv(str(folder), Warehouse(spark, location))
+
+    warehouse = Warehouse(spark, location)
+    assert load_csv(str(folder), warehouse) == []
+    assert sorted(rows_of(warehouse.read(LOAD_LOG))) == [
+        ("_a.csv", 4, 2, 2, 1, 1, 1, 1),
+        ("b.csv", 3, 3, 0, 2, 1, 0, 1),
     ]
-    with (tmp_path / "listens.csv").open("w", newline="", encoding="utf-8") as file:
-        csv.writer(file, lineterminator=line_end).writerows([LISTEN_COLUMNS, *rows])
-    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "4k"})
-    assert bag(read_listens_csv(session, str(tmp_path))) == Counter(rows)
+    assert rows_of(warehouse.read(DIM_TRACK).select("track_name")) == [("t",)]
 
 
 def test_staging_turns_tokens_into_nulls_and_leaves_out_broken_records(spark, tmp_path):
@@ -53,22 +97,40 @@ def test_staging_turns_tokens_into_nulls_and_leaves_out_broken_records(spark, tm
         ("007", None, "none", None, TIME),
         ("short", "m", None, None, None),
         ("u", "m", 'two\r\nlines, "quoted"', " back\\", TIME),
+        ("u", "m", "closed early", "a", TIME),
         ("u", "m", "t", "a", None),
         ("v", "m", "t", "a", None),
     }
+    broken = sorted(rows_of(warehouse.read(REJECTED_LINES).select("line_no", "reason")))
+    assert broken == [(3, "unclosed_quote"), (5, "empty"), (8, "too_many_fields")]
     assert stage_csv(write_lines(tmp_path / "next.csv", [HEADER, "w,m"]), warehouse).count() == 1
 
 
 def test_an_export_suits_a_standard_reader_and_replaces_the_last(spark, odd_tables, tmp_path):
     export_listens_csv(spark, odd_tables, str(tmp_path))
     export_listens_csv(spark, odd_tables, str(tmp_path))
-    (folder,) = Store(spark, str(tmp_path)).folders(LISTENS_CSV)
-    assert records_in(folder) == Counter(
+    assert records_in(tmp_path / LISTENS_CSV) == Counter(
         (*(text or "" for text in texts), f"{time:%Y-%m-%d %H:%M:%S}" if time else "")
         for *texts, time in odd_rows.tables()["stg_listens"]
     )
 
 
+def test_a_plain_reader_sees_only_the_months_of_the_last_history_export(spark, tmp_path):
+    for months in ([1, 2], [2, 3]):
+        facts = [(month, 1, 1, datetime(2019, month, 1)) for month in months]
+        tables = dict(dim_user=[(1, "u")], dim_track=[(1, "m")], fact_listen=facts)
+        location = write_tables(tmp_path / f"from {months[0]}", **tables)
+        export_history_by_month(spark, location, str(tmp_path / "export"))
+    assert sorted(pq.read_table(tmp_path / "export")["listen_sk"].to_pylist()) == [2, 3]
+
+
+def test_an_export_leaves_a_folder_of_the_user_alone(spark, odd_tables, tmp_path):
+    own = Path(write_lines(tmp_path / LISTENS_CSV / "own.csv", [HEADER]))
+    with pytest.raises(FileExistsError):
+        export_listens_csv(spark, odd_tables, str(tmp_path))
+    assert own.exists()
+
+
 def test_a_json_file_becomes_a_header_and_its_valid_listens(spark, tmp_path):
     lines = [listen_line("ann", title=" Song, A "), "{", listen_line("bo", time=60)]
     path, folder = write_lines(tmp_path / "in.json", lines), str(tmp_path / "out")

@@ -22,7 +22,7 @@ from playlog.schemas import (
     STG_LISTENS_DEDUP,
     WAREHOUSE_TABLES,
 )
-from playlog.sources.landing import find_json_files
+from playlog.sources.landing import ONE_FILE, find_json_files
 from playlog.sources.warehouse import Warehouse
 from playlog.streaming.intake import watch_folder
 from tests import odd_rows, row_by_row
@@ -199,16 +199,41 @@ def test_a_missing_file_is_an_error(spark, tmp_path):
 
 def test_files_are_found_by_suffix_and_in_path_order(spark, tmp_path):
     paths = ("b.json", "C.JSON", "a/x.Json", "big.json/part-0", "big.json/part-1", "b.json.bak")
-    for path in (*paths, "big.json/_SUCCESS", "_temporary/y.json"):
+    for path in (*paths, "big.json/_SUCCESS", f"big.json/{ONE_FILE}", "_temporary/y.json"):
         write_lines(tmp_path / path, ["{}"])
 
     def found(recursive):
-        return [(f.name, len(f.parts)) for f in find_json_files(spark, str(tmp_path), recursive)]
+        files = find_json_files(spark, str(tmp_path), recursive, skip=["_temporary"])
+        return [(file.name, len(file.parts)) for file in files]
 
     assert found(True) == [("C.JSON", 1), ("a/x.Json", 1), ("b.json", 1), ("big.json", 2)]
     assert found(False) == [("C.JSON", 1), ("b.json", 1), ("big.json", 2)]
 
 
+@pytest.mark.parametrize("load", [loader.load_folder, watch_folder])
+def test_no_name_hides_a_file_or_merges_it_with_another(spark, tmp_path, load):
+    first = [".d.json", "_c [1] 100%é.json", "_temporary/d.json"]
+    first += ["x.json/part-1.json", "x.json/part-2.json", "x.json/part-3.txt"]
+    files = dict(zip([*first, "_late/_b.json"], overlapping_files(7)))
+    landing, location = tmp_path / "in box", str(tmp_path / "w")
+    for wave in (first, ["_late/_b.json"]):
+        for path in wave:
+            write_lines(landing / path, files[path])
+        load(str(landing), Warehouse(spark, location))
+
+    del files["x.json/part-3.txt"]
+    warehouse = Warehouse(spark, location)
+    assert stored(warehouse) == loaded(*files.values())
+    assert {row[:2] for row in rows_of(warehouse.read(REJECTED_LINES))} == {(p, 61) for p in files}
+
+
+def test_a_finished_load_has_written_its_parsed_rows_only_once(spark, tmp_path):
+    path = write_lines(tmp_path / "one.json", overlapping_files(1)[0])
+    loader.load_file(path, Warehouse(spark, str(tmp_path / "w")))
+    written = {file.relative_to(tmp_path / "w").parts[0] for file in tmp_path.rglob("*.parquet")}
+    assert written == {table.name for table in WAREHOUSE_TABLES}
+
+
 def test_a_watched_folder_loads_each_file_once(spark, tmp_path):
     files, landing, location = overlapping_files(4), tmp_path / "in box", str(tmp_path / "w")
     write_lines(landing / "0.json", files[0])

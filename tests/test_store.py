@@ -1,11 +1,14 @@
 """All-or-nothing steps, and the lifetime of scratch tables."""
 
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from playlog.schemas import Table
+from playlog.sources import filesystem, journal
 from playlog.sources import store as store_module
 from playlog.sources.scratch import keeps_only_result, materialize, short_lived
 from playlog.sources.store import Store
@@ -61,6 +64,41 @@ def test_upserts_keep_the_latest_row_of_each_key_in_few_pieces(spark, monkeypatc
         assert len(store.folders(LABELS.name)) <= 2
 
 
+def test_an_upsert_rewrites_only_the_months_with_many_pieces(spark, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_UPSERT_PIECES", 2)
+    store, table = Store(spark), LABELS.plus("since date").by_month("since")
+
+    def in_own_months(*ids: int):
+        since = F.make_date(F.lit(2019), F.col("id").cast("int"), F.lit(5))
+        return spark.range(1, 4).where(F.col("id").isin(*ids)).withColumn("since", since)
+
+    for label, (changed, deleted) in enumerate([((1, 2, 3), ()), ((2,), (3,)), ((2,), ())]):
+        with store.step("label") as step:
+            rows = in_own_months(*changed).withColumn("label", F.lit(label))
+            step.upsert(table, rows, in_own_months(*deleted))
+    reopened = Store(spark, store.location)
+    assert sorted(rows_of(reopened.read(table).select("id", "label"))) == [(1, 0), (2, 2)]
+    (january,), (february,), () = (reopened.pieces(table)[f"2019-0{n}-01"] for n in (1, 2, 3))
+    assert store.entries[0].attempt in january and store.entries[2].attempt in february
+
+
+def test_opening_a_long_journal_reads_a_few_summaries(spark, monkeypatch):
+    monkeypatch.setattr(journal, "PAGE_ENTRIES", 4)
+    location, steps = Store(spark).location, 46
+    for number in range(steps):
+        with Store(spark, location).step(f"step-{number}") as step:
+            step.details["number"] = number
+
+    listed, read = (Mock(wraps=call) for call in (filesystem.list_names, filesystem.read_bytes))
+    monkeypatch.setattr(filesystem, "list_names", listed)
+    monkeypatch.setattr(filesystem, "read_bytes", read)
+    store = Store(spark, location)
+    assert [entry.step for entry in store.entries] == [f"step-{number}" for number in range(steps)]
+    assert read.call_count == 3 and {call.args[2] for call in listed.mock_calls} == {"11/*.json"}
+    assert [store.details(entry)["number"] for entry in store.entries] == list(range(steps))
+    assert read.call_count == 3 + 3 + 2
+
+
 def test_a_warehouse_adopts_tables_only_once(spark, odd_tables, empty_tables):
     warehouse = Warehouse(spark).adopt(odd_tables).adopt(odd_tables)
     with pytest.raises(ValueError, match="already has rows"):
