@@ -53,7 +53,7 @@ def spread_if_small(table: DataFrame, *key: str) -> DataFrame:
     """Deal out a table that has fewer row groups than there are cores, before costly row work."""
     cores = table.sparkSession.sparkContext.defaultParallelism
     is_small = _estimated_bytes(table) < cores * _ROW_GROUP_BYTES
-    return table.repartition(cores, *key) if is_small else table
+    return table.repartition(cores, *key) if is_small and len(table.inputFiles()) < cores else table
 
 
 def _may_broadcast(table: DataFrame) -> bool:
