@@ -21,11 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlog.llm.arrays import bounds_of
+from playlog.llm.blocks import BLOCKS, dealt, gathered, matrices_in
 from playlog.llm.columns import long_array, shuffle_partitions
 from playlog.llm.katz_shards import (
-    CONTEXT_BLOCK,
     SCORE_UNIT,
-    SUM_BLOCK,
     SUMS,
     Unigrams,
     Weights,
@@ -37,10 +36,8 @@ from playlog.llm.katz_shards import (
     score_tokens,
 )
 from playlog.llm.ngrams import (
-    BLOCKS,
     EMPTY_CONTEXT,
     key_of,
-    ngram_blocks,
     ngrams_of,
     shard_of,
     summed,
@@ -53,7 +50,9 @@ from playlog.sources.scratch import freeing_shuffles, keeps_only_result, materia
 
 # So many of the most frequent words and contexts are broadcast, 40 bytes for each at most. The
 # others are reached through shuffles; no score depends on the number.
-MOST_FREQUENT = 2**20
+MOST_FREQUENT = 2**19
+
+_SHARDS = f"{BLOCKS}, tokens long, spectra array<long>"
 
 
 class KatzModel(NamedTuple):
@@ -90,19 +89,16 @@ def fit_katz(
     if order < 2 or reliable_above < 1:
         raise ValueError("order must be at least 2, and reliable_above at least 1")
     context = docs.sparkSession.sparkContext
-    texts = spread_if_small(docs.select("text"), "text")
+    texts = spread_if_small(docs.select("text"))
     with freeing_shuffles(docs.sparkSession):
         known, spectrum = _count_words(texts, most_frequent)
         unigrams = context.broadcast(tuple(known))
 
         shards = max(shuffle_partitions(docs), math.ceil(known.tokens / shard_tokens))
-        count = partial(_count_ngrams, unigrams=unigrams, order=order, shards=shards)
+        count = partial(_count_ngrams, unigrams=unigrams, order=order)
         merge = partial(merge_counts, order=order, highest_count=reliable_above + 1)
-        ngrams = materialize(
-            texts.mapInArrow(count, BLOCKS)
-            .repartitionById(shards, "part")
-            .mapInArrow(merge, f"{BLOCKS}, tokens long, spectra array<long>")
-        )
+        counts = gathered(dealt(texts, count, partial(shard_of, shards=shards), shards))
+        ngrams = materialize(counts.mapInArrow(merge, _SHARDS))
 
         spectra = _spectra(ngrams, spectrum, order, reliable_above + 1)
         discounts = np.stack([good_turing(counts_of_counts) for counts_of_counts in spectra])
@@ -139,28 +135,23 @@ def score_documents(docs: DataFrame, model: KatzModel, added_count: float = 0.1)
     lane_bounds, shard = long_array(bounds.tolist()), F.col("part")
     each_lane = F.explode(F.sequence(lane_bounds[shard], lane_bounds[shard + 1] - 1))
     counts = model.ngrams.select(each_lane.alias("part"), "block", F.lit(False).alias("is_text"))
-    route = partial(_route_tokens, unigrams=model.unigrams, order=model.order, bounds=bounds)
-    tokens = spread_if_small(texts, "doc_id").mapInArrow(route, BLOCKS)
-    score = partial(
-        score_tokens,
-        unigrams=model.unigrams,
-        weights=model.weights,
-        added_count=added_count,
-        parts=parts,
+    tokens = dealt(
+        spread_if_small(texts),
+        partial(_list_tokens, unigrams=model.unigrams, order=model.order),
+        partial(_lane_of, bounds=bounds),
+        bounds[-1],
     )
+    together = gathered(counts.union(tokens.withColumn("is_text", F.lit(True))), "is_text")
+    known = {"unigrams": model.unigrams, "weights": model.weights, "added_count": added_count}
     with freeing_shuffles(docs.sparkSession):
-        scored = materialize(
-            counts.union(tokens.withColumn("is_text", F.lit(True)))
-            .repartitionById(int(bounds[-1]), shard.cast("int"))
-            .sortWithinPartitions("is_text")
-            .select("is_text", "block")
-            .mapInArrow(score, f"{BLOCKS}, kind int")
-        )
+        scored = together.mapInArrow(partial(score_tokens, **known), "kind string, block binary")
+        scored = materialize(scored)
+
+    def part_of_document(matrix: np.ndarray) -> np.ndarray:
+        return (key_of(matrix[:1]) >> 32) % parts
 
     sums = (
-        scored.where(F.col("kind") == SUM_BLOCK)
-        .repartitionById(parts, "part")
-        .select("block")
+        gathered(dealt(scored.where("kind = 'sums'"), matrices_in, part_of_document, parts))
         .mapInArrow(add_sums, ", ".join(f"{name} long" for name in ("doc_id", *SUMS)))
         .unionByName(_rare_weights(scored, model.contexts), allowMissingColumns=True)
     )
@@ -259,7 +250,7 @@ def _weigh_contexts(
 
 def _rare_weights(scored: DataFrame, contexts: DataFrame) -> DataFrame:
     """What the contexts that were not broadcast add to a `score`; an unseen one adds nothing."""
-    uses = scored.where(F.col("kind") == CONTEXT_BLOCK).select("block")
+    uses = scored.where("kind = 'rare'")
     uses = uses.mapInArrow(list_rare_contexts, "doc_id long, context long, backs_off long")
     weight = F.when(F.col("backs_off") == 1, F.col("backoff")).otherwise(F.col("scale"))
     weighed = join_dimensions(uses, Dimension(contexts.drop("total"), ["context"]))
@@ -277,22 +268,22 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count_ngrams(
-    batches: Iterator[pa.RecordBatch], unigrams: Broadcast, order: int, shards: int
-) -> Iterator[pa.RecordBatch]:
+    batches: Iterator[pa.RecordBatch], unigrams: Broadcast, order: int
+) -> Iterator[np.ndarray]:
     for rows in text_slices(batches):
-        counted = summed(ngrams_of(rows["text"], Unigrams(*unigrams.value).frequent, order)[0])
-        yield ngram_blocks(counted, shard_of(counted, shards))
-
+        yield summed(ngrams_of(rows["text"], Unigrams(*unigrams.value).frequent, order)[0])
 
-def _route_tokens(
-    batches: Iterator[pa.RecordBatch], unigrams: Broadcast, order: int, bounds: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """Blocks of n-grams with their `doc_id`, for one of the lanes of their shard.
 
-    The lane depends on the document alone, so a task that is run again sends each the same.
-    """
+def _list_tokens(
+    batches: Iterator[pa.RecordBatch], unigrams: Broadcast, order: int
+) -> Iterator[np.ndarray]:
+    """Each token's n-gram, with its `doc_id` as a further row."""
     for rows in text_slices(batches):
         grams, lengths = ngrams_of(rows["text"], Unigrams(*unigrams.value).frequent, order)
-        ids, shards = rows["doc_id"].to_numpy(), shard_of(grams, len(bounds) - 1)
-        lanes = np.repeat(key_of(ids[None]) >> 32, lengths) % np.diff(bounds)[shards]
-        yield ngram_blocks(np.vstack([grams, np.repeat(ids, lengths)]), bounds[shards] + lanes)
+        yield np.vstack([grams, np.repeat(rows["doc_id"].to_numpy(), lengths)])
+
+
+def _lane_of(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """One of its shard's lanes, by the document alone, so a task run again chooses the same."""
+    shards = shard_of(tokens, len(bounds) - 1)
+    return bounds[shards] + (key_of(tokens[-1:]) >> 32) % np.diff(bounds)[shards]

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -9,16 +10,14 @@ import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 
-from playlog.llm.ngrams import blocks, grouped, key_of, ngram_blocks, summed, unpack
+from playlog.llm.blocks import COLUMNS_AT_ONCE, matrices, matrices_in, pack, unpack
+from playlog.llm.ngrams import grouped, key_of, summed
 
 # Scores are added up as whole multiples of this, so that the order of adding changes nothing.
 SCORE_UNIT = 2.0**-32
 
 # What a shard knows of a document: its id and the sums of these.
 SUMS = ("n_tokens", "n_unknown", "base_score", "score")
-SUM_BLOCK, CONTEXT_BLOCK = 0, 1
-
-_COLUMNS_AT_ONCE = 2**18
 
 
 class Unigrams(NamedTuple):
@@ -49,7 +48,7 @@ class Shard:
     """The counts of one shard's n-grams and of all their shorter endings."""
 
     def __init__(self, table: np.ndarray, unigrams: Unigrams):
-        self.grams, self._unigrams, self._levels = table[:-1], unigrams, {}
+        self.grams, self.unigrams, self._levels = table[:-1], unigrams, {}
         for order in range(1, len(table)):
             keys = key_of(self.grams[:order])
             groups, members = grouped(keys)
@@ -67,7 +66,7 @@ class Shard:
         found = counts[keys.get_indexer(key_of(grams))]
         if len(grams) == 1:
             is_frequent = grams[0] >= 0
-            found[is_frequent] = self._unigrams.counts[grams[0, is_frequent]]
+            found[is_frequent] = self.unigrams.counts[grams[0, is_frequent]]
         return found
 
 
@@ -79,22 +78,21 @@ def discounted(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
 def merge_counts(
     batches: Iterator[pa.RecordBatch], order: int, highest_count: int
 ) -> Iterator[pa.RecordBatch]:
-    """One block for a task's shard, with its tokens and its counts of counts from order 2 up."""
-    for part, rows in groupby(_rows(batches), key=lambda row: row[0].as_py()):
+    """One block for each shard, with its tokens and its counts of counts from order 2 up."""
+    for part, rows in groupby(_rows(batches), itemgetter(0)):
         table, waiting = np.empty((order + 1, 0), np.int64), []
-        for matrix in _matrices((block for _, block in rows), order + 1):
+        for matrix in matrices(block for _, block in rows):
             waiting.append(matrix)
-            if len(waiting) * _COLUMNS_AT_ONCE > table.shape[1]:
+            if len(waiting) * COLUMNS_AT_ONCE > table.shape[1]:
                 table, waiting = _merged(table, *waiting), []
-        table = _merged(table, *waiting)
+        table = _merged(table, *waiting) if waiting else table
 
         spectra = []
         for length in range(2, order + 1):
             counts = np.minimum(summed(table[:length], table[-1])[-1], highest_count + 1)
             spectra += np.bincount(counts, minlength=highest_count + 2)[:-1].tolist()
-        stored = ngram_blocks(table, np.full(table.shape[1], part))
-        stored = stored.append_column("tokens", pa.array([table[-1].sum()]))
-        yield stored.append_column("spectra", pa.array([spectra]))
+        stored = {"part": part, "block": pack(table), "tokens": table[-1].sum(), "spectra": spectra}
+        yield pa.RecordBatch.from_pylist([stored])
 
 
 def context_masses(
@@ -106,7 +104,7 @@ def context_masses(
     discounted count that the same words have after the shorter context `parent`.
     """
     for _, block in _rows(batches):
-        shard = Shard(unpack(block, len(discounts) + 1), Unigrams(*unigrams.value))
+        shard = Shard(unpack(block), Unigrams(*unigrams.value))
         for order in range(2, len(discounts) + 1):
             grams, counts = shard.distinct(order)
             freed = counts - discounted(counts, discounts[order - 1])
@@ -124,52 +122,58 @@ def context_masses(
 
 
 def score_tokens(
-    batches: Iterator[pa.RecordBatch],
-    unigrams: Broadcast,
-    weights: Broadcast,
-    added_count: float,
-    parts: int,
+    batches: Iterator[pa.RecordBatch], unigrams: Broadcast, weights: Broadcast, added_count: float
 ) -> Iterator[pa.RecordBatch]:
-    """Score the blocks of tokens that follow a shard's block of counts.
+    """Score each part's blocks of tokens, which follow the block of its shard's counts, if any.
 
-    Gives blocks of `SUMS` by document, and blocks that name the rare contexts whose weights are
-    still to be added.
+    Gives blocks of the `kind` sums, with `SUMS` by document, and of the kind rare, which name the
+    contexts whose weights are still to be added.
     """
     unigrams, weights = Unigrams(*unigrams.value), Weights(*weights.value)
-    height = len(weights.discounts) + 1
-    shard, sums = Shard(np.empty((height, 0), np.int64), unigrams), []
-    smoothed_total = unigrams.tokens + added_count * (unigrams.distinct + 1)
-    for is_text, rows in groupby(_rows(batches), key=lambda row: row[0].as_py()):
-        if not is_text:
-            shard = Shard(unpack(next(rows)[1], height), unigrams)
-            continue
-        for matrix in _matrices((block for _, block in rows), height):
-            grams, docs, rare = matrix[:-1], matrix[-1], []
-            score = _log_probability(shard, weights, grams, docs, rare)
-            yield _by_document(np.hstack(rare), 1, CONTEXT_BLOCK)
-
-            seen = shard.count(grams[:1])
-            base = np.log10((seen + added_count) / smoothed_total)
-            sums.append(_totals(docs, np.ones_like(docs), seen == 0, _units(base), score))
-            if sum(total.shape[1] for total in sums) > 4 * _COLUMNS_AT_ONCE:
-                yield _by_document(_totals(*np.hstack(sums)), parts, SUM_BLOCK)
-                sums = []
-    if sums:
-        yield _by_document(_totals(*np.hstack(sums)), parts, SUM_BLOCK)
+    for _, rows in groupby(_rows(batches), itemgetter(0)):
+        table = np.empty((len(weights.discounts) + 1, 0), np.int64)
+        for is_text, alike in groupby(rows, itemgetter(2)):
+            content = matrices(block for _, block, _ in alike)
+            if is_text.as_py():
+                yield from _score_part(Shard(table, unigrams), weights, content, added_count)
+            else:
+                table = next(content)
 
 
 def add_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of `SUMS` as rows, those of one document mostly added up already."""
-    for matrix in _matrices((block for (block,) in _rows(batches)), 1 + len(SUMS)):
+    for matrix in matrices_in(batches):
         yield pa.record_batch(list(_totals(*matrix)), ["doc_id", *SUMS])
 
 
 def list_rare_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of rare contexts as rows."""
-    for matrix in _matrices((block for (block,) in _rows(batches)), 3):
+    for matrix in matrices_in(batches):
         yield pa.record_batch(list(matrix), ["doc_id", "context", "backs_off"])
 
 
+def _score_part(
+    shard: Shard, weights: Weights, tokens: Iterable[np.ndarray], added_count: float
+) -> Iterator[pa.RecordBatch]:
+    def stored(kind: str, matrix: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"kind": [kind], "block": [pack(matrix)]})
+
+    sums, smoothed_total = [], shard.unigrams.tokens + added_count * (shard.unigrams.distinct + 1)
+    for matrix in tokens:
+        grams, docs, rare = matrix[:-1], matrix[-1], []
+        score = _log_probability(shard, weights, grams, docs, rare)
+        yield stored("rare", np.hstack(rare))
+
+        seen = shard.count(grams[:1])
+        base = np.log10((seen + added_count) / smoothed_total)
+        sums.append(_totals(docs, np.ones_like(docs), seen == 0, _units(base), score))
+        if sum(total.shape[1] for total in sums) > 2 * COLUMNS_AT_ONCE:
+            yield stored("sums", _totals(*np.hstack(sums)))
+            sums = []
+    if sums:
+        yield stored("sums", _totals(*np.hstack(sums)))
+
+
 def _log_probability(
     shard: Shard, weights: Weights, grams: np.ndarray, docs: np.ndarray, rare: list[np.ndarray]
 ) -> np.ndarray:
@@ -201,12 +205,6 @@ def _totals(docs: np.ndarray, *columns: np.ndarray) -> np.ndarray:
     return totals
 
 
-def _by_document(matrix: np.ndarray, parts: int, kind: int) -> pa.RecordBatch:
-    part = (key_of(matrix[:1]) >> 32) % parts
-    packed = blocks(matrix, part, np.lexsort((matrix[0], part)))
-    return packed.append_column("kind", pa.array([kind] * len(packed), pa.int32()))
-
-
 def _merged(*tables: np.ndarray) -> np.ndarray:
     together = np.hstack(tables)
     return summed(together[:-1], together[-1])
@@ -214,16 +212,3 @@ def _merged(*tables: np.ndarray) -> np.ndarray:
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, ...]]:
     return (row for batch in batches for row in zip(*batch.columns))
-
-
-def _matrices(packed: Iterable[pa.BinaryScalar], height: int) -> Iterator[np.ndarray]:
-    """The content of blocks, gathered into matrices that are worth a whole-array operation."""
-    held, columns = [], 0
-    for block in packed:
-        held.append(unpack(block, height))
-        columns += held[-1].shape[1]
-        if columns >= _COLUMNS_AT_ONCE:
-            yield np.hstack(held)
-            held, columns = [], 0
-    if held:
-        yield np.hstack(held)

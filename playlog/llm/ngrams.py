@@ -1,7 +1,4 @@
-"""N-grams as integer matrices, and the compressed blocks in which Spark shuffles and stores them.
-
-A corpus has about as many n-grams as tokens, and a Spark row for each would be several times
-the size of the text. So a row holds all that one slice of text has for one shard.
+"""N-grams as integer matrices.
 
 In a matrix each column is an n-gram: row 0 is the predicted word, row 1 the word before it, and
 so on. A word is its rank if it is among the frequent words, and otherwise its negative hash.
@@ -12,20 +9,17 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import zstandard
 
-from playlog.llm.arrays import run_starts, scramble, slices
+from playlog.llm.arrays import scramble, slices
 from playlog.llm.words import word_hashes
 
 # The token after a text's last word. It also stands before the first.
 END = -1
 
-BLOCKS = "part int, block binary"
 EMPTY_CONTEXT = 0
 
-_SLICE_BYTES = 6 * 2**20
+_SLICE_BYTES = 2**22
 _NEGATIVE = np.uint64(2**63)
-_SORTED_BITS = 20
 
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,34 +75,3 @@ def summed(grams: np.ndarray, counts: np.ndarray | None = None) -> np.ndarray:
     """The distinct columns, with their total counts as a further row."""
     groups, members = grouped(key_of(grams))
     return np.vstack([grams[:, members], np.bincount(groups, counts).astype(np.int64)])
-
-
-def ngram_blocks(matrix: np.ndarray, parts: np.ndarray) -> pa.RecordBatch:
-    """`blocks` of n-grams, sorted by their last two words so that they compress well."""
-    last, before = np.minimum(matrix[:2].view(np.uint64), 2**_SORTED_BITS - 1).view(np.int64)
-    order = np.argsort((parts << _SORTED_BITS | last) << _SORTED_BITS | before)
-    return blocks(matrix, parts, order)
-
-
-def blocks(matrix: np.ndarray, parts: np.ndarray, order: np.ndarray) -> pa.RecordBatch:
-    """One row of `BLOCKS` for each part. `order` lists the columns, those of a part together."""
-    firsts = np.flatnonzero(run_starts(parts[order]))
-    packed = [_pack(matrix.take(columns, axis=1)) for columns in np.split(order, firsts)[1:]]
-    numbers = pa.array(parts[order[firsts]], pa.int32())
-    return pa.record_batch({"part": numbers, "block": pa.array(packed, pa.binary())})
-
-
-def unpack(block: pa.BinaryScalar, height: int) -> np.ndarray:
-    """The matrix in a block."""
-    planes = np.frombuffer(zstandard.decompress(block.as_buffer()), np.uint8).reshape(height, 8, -1)
-    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.int64)[:, :, 0]
-
-
-def _pack(matrix: np.ndarray) -> bytes:
-    """Bytes of equal significance are put together; most of them are then runs of zeros."""
-    compressor, pieces = zstandard.ZstdCompressor(level=1).compressobj(matrix.nbytes), []
-    for row in matrix:
-        for plane in np.ascontiguousarray(row.view(np.uint8).reshape(-1, 8).T):
-            pieces.append(compressor.compress(plane))
-            pieces.append(compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
-    return b"".join([*pieces, compressor.flush()])

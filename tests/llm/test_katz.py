@@ -9,6 +9,7 @@ from functools import cache
 import numpy as np
 import pytest
 
+from playlog.llm import blocks
 from playlog.llm.katz import fit_katz, good_turing, score_documents
 from playlog.llm.queries import language_model_scores
 from tests.llm.texts import ODD_TEXTS, documents, prose, stored_rows, unfriendly, words_of
@@ -82,7 +83,8 @@ def scores(spark, model, texts: list) -> np.ndarray:
 
 
 @pytest.mark.parametrize("order, most_frequent", [(2, 2**20), (2, 0), (3, 40), (4, 40)])
-def test_scores_equal_the_plain_model_however_little_is_broadcast(spark, order, most_frequent):
+def test_scores_equal_the_plain_model_however_spread(spark, monkeypatch, order, most_frequent):
+    monkeypatch.setattr(blocks, "FAN_OUT", order)
     chance, session = random.Random(order), unfriendly(spark)
     texts = [*ODD_TEXTS, *(prose(chance, chance.randrange(120), 3000) for _ in range(150))]
     training = texts[3:120] + texts[20:25]
