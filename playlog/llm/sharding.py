@@ -56,17 +56,17 @@ def shuffle_into_shards(
         keys = records.select("key", F.lit(1).alias("copies"))
 
     buckets = max(1, math.ceil(total["bytes"] / bucket_bytes))
-    bucket = F.pmod("key", F.lit(buckets)).alias("bucket")
+    bucket = F.pmod("key", F.lit(buckets)).cast("int").alias("bucket")
     counts = keys.groupBy(bucket).agg(F.sum("copies").alias("rows"))
     stretch = F.floor(F.col("bucket") / _BUCKETS_PER_TASK)
     starts = materialize(with_offset(counts, "start", F.col("rows"), [], stretch, ["bucket"]))
 
-    tasks = max(buckets, shuffle_partitions(docs))
-    scattered = records.select("row", "key", bucket).repartition(tasks, "bucket")
+    tasks = shuffle_partitions(docs)
+    scattered = records.select("row", "key", bucket).repartitionById(tasks, "bucket")
     place = [StructField("shard", IntegerType()), StructField("slot", LongType())]
     return (
         scattered.groupBy("bucket")
-        .cogroup(starts.repartition(tasks, "bucket").groupBy("bucket"))
+        .cogroup(starts.repartitionById(tasks, "bucket").groupBy("bucket"))
         .applyInArrow(
             partial(_shuffle_bucket, total=total["rows"], shards=shards),
             StructType([records.schema["row"], *place]),
