@@ -3,8 +3,12 @@
 Each stage takes the documents that the one before it kept, and the corpus folder. All but the
 last return the columns they were given. Odd rows are treated as the stage's operator describes,
 and an empty table stays empty.
+
+    spark-submit corpus_pipeline.py CORPUS_FOLDER NEW_OUTPUT_FOLDER
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playlog.llm.decontamination import drop_contaminated
@@ -14,6 +18,7 @@ from playlog.llm.near_duplicates import drop_near_duplicates
 from playlog.llm.queries import SHARDS, standard_mix
 from playlog.llm.sharding import shuffle_into_shards
 from playlog.llm.tables import read_corpus_table
+from playlog.session import build_session
 from playlog.sources.scratch import keeps_only_result
 
 
@@ -58,3 +63,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in earlier:
         docs = keeps_only_result(stage)(spark, docs, sf_dir)
     return last(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        sys.exit(__doc__)
+    shards = run(build_session(), sys.argv[1]).sortWithinPartitions("shard", "slot")
+    shards.write.partitionBy("shard").parquet(sys.argv[2])
