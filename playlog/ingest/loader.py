@@ -21,7 +21,7 @@ FILES_PER_LOAD = 10_000
 
 
 def continue_from(spark: SparkSession, location: str, output: str | None) -> Warehouse:
-    """The warehouse at `location`, or one at `output` that continues from the plain tables there."""
+    """The warehouse at `location`, or one at `output` that continues from its plain tables."""
     if not Warehouse.exists(spark, location):
         return Warehouse(spark, output).adopt(location)
     if output != location:

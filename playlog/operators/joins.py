@@ -1,6 +1,6 @@
 """Combining tables, also when one key holds a large part of the rows."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 from typing import NamedTuple
 
@@ -13,6 +13,8 @@ from playlog.operators.sizing import fits_broadcast
 _SAMPLE = 0.01
 _MOST_HOT_KEYS = 100
 
+Join = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 class Dimension(NamedTuple):
     """A table to look rows up in. If it is derived, `bounded_by` is a stored one no smaller."""
@@ -30,16 +32,21 @@ def join_dimensions(rows: DataFrame, *dimensions: Dimension) -> DataFrame:
     flood of equal rows compresses to almost nothing.
     """
     joined = rows
-    for table, on, how, bounded_by in dimensions:
-        if fits_broadcast(table if bounded_by is None else bounded_by):
-            joined = joined.join(F.broadcast(table), on, how)
-        elif hot := _hot_keys(rows, on):
-            joined = _salted_join(joined, table, on, how, hot)
-        else:
-            joined = joined.join(table, on, how)
+    for dimension in dimensions:
+        joined = choose_join(rows, dimension)(joined, dimension.table)
     return joined
 
 
+def choose_join(rows: DataFrame, dimension: Dimension) -> Join:
+    """The join that suits these two tables, to apply to them or to others of the same shape."""
+    table, on, how, bounded_by = dimension
+    if fits_broadcast(table if bounded_by is None else bounded_by):
+        return lambda left, right: left.join(F.broadcast(right), on, how)
+    if hot := _hot_keys(rows, on):
+        return lambda left, right: _salted_join(left, right, on, how, hot)
+    return lambda left, right: left.join(right, on, how)
+
+
 def lookup(
     rows: DataFrame, totals: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:

@@ -12,8 +12,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlog.operators.joins import union_all
-from playlog.operators.sizing import fits_broadcast
+from playlog.operators.joins import Dimension, choose_join, union_all
 from playlog.sources.scratch import materialize, materialize_with
 
 _STEPS_PER_CHECK = 4
@@ -42,7 +41,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
     # A weightless loop keeps a node in the table even if nothing leads to it.
     loops = scores.select(F.col("node").alias("source"), F.col("node").alias("target"))
     links = union_all([edges, loops.withColumn("weight", zero)])
-    is_small = fits_broadcast(scores)
+    join = choose_join(edges, Dimension(scores, ["source"]))
     memory = 2 + max(math.log((1 - damping) ** 2 / seen["nodes"], damping), 0)
     # Half for each kind of change, and half again because dividing by the total may double it.
     allowed = tolerance / (2 + tolerance) / 2 / (1 + tolerance)
@@ -50,23 +49,20 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
     while True:
         jump = (seen["total"] - damping * seen["moving"]) / seen["nodes"]
         for _ in range(_STEPS_PER_CHECK):
-            scores = _step(links, F.broadcast(scores) if is_small else scores, damping, jump)
+            sources = scores.select(F.col("node").alias("source"), "score", "weight_out")
+            scores = _step(join(links, sources), damping, jump)
         change = F.max(F.abs(score - F.col("before")) / (jump + score / memory))
         scores, seen = materialize_with(scores, nodes=F.count("*"), change=change, **sums)
         if seen["change"] <= allowed:
             return scores.select("node", "weight_in", (score / seen["total"]).alias("score"))
 
 
-def _step(links: DataFrame, scores: DataFrame, damping: float, jump: float) -> DataFrame:
+def _step(scored_links: DataFrame, damping: float, jump: float) -> DataFrame:
     is_own = F.col("source") == F.col("target")
     arriving = F.col("score") * F.col("weight") / F.greatest("weight_out", F.lit(1))
-    return (
-        links.join(scores.select(F.col("node").alias("source"), "score", "weight_out"), "source")
-        .groupBy(F.col("target").alias("node"))
-        .agg(
-            F.max(F.when(is_own, F.col("weight_out"))).alias("weight_out"),
-            F.sum("weight").alias("weight_in"),
-            F.max(F.when(is_own, F.col("score"))).alias("before"),
-            (jump + damping * F.sum(arriving)).alias("score"),
-        )
+    return scored_links.groupBy(F.col("target").alias("node")).agg(
+        F.max(F.when(is_own, F.col("weight_out"))).alias("weight_out"),
+        F.sum("weight").alias("weight_in"),
+        F.max(F.when(is_own, F.col("score"))).alias("before"),
+        (jump + damping * F.sum(arriving)).alias("score"),
     )

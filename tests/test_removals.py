@@ -16,7 +16,8 @@ OLD, CUTOFF = datetime(2019, 3, 24, 23, 59, 59), datetime(2019, 3, 25)
 
 
 def listeners(spark, location: str) -> list[tuple]:
-    return sorted(rows_of(describe_facts(Warehouse(spark, location)).select("listen_sk", "user_id")))
+    facts = describe_facts(Warehouse(spark, location))
+    return sorted(rows_of(facts.select("listen_sk", "user_id")))
 
 
 def test_a_rollback_divides_the_given_rows_and_orphans_no_fact(spark, tmp_path):

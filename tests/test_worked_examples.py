@@ -28,7 +28,8 @@ def tables(folder, facts: list[tuple], users: list[tuple] = USERS, **more) -> st
 
 
 def test_top_users_add_up_keys_and_repeats_and_ties_go_by_code_point(spark, tmp_path):
-    folder = tables(tmp_path, [(user, 1, at(1)) for user in (1, 2, 3, 3, 4, 4, 4, 5, 5, 9, 9, 9, 9)])
+    users = (1, 2, 3, 3, 4, 4, 4, 5, 5, 9, 9, 9, 9)
+    folder = tables(tmp_path, [(user, 1, at(1)) for user in users])
     top = questions.top_users_by_listens(spark, folder, limit=3)
     assert rows_of(top) == [("bo", 3), ("Ann ", 2), ("ann", 2)]
 
@@ -100,7 +101,7 @@ def test_streaks_cross_months_and_cohorts_start_on_monday(spark, tmp_path):
 
 
 def test_a_doubled_day_and_all_of_an_outage_raise_alerts_but_no_day_after_it(spark, tmp_path):
-    counts = {**dict.fromkeys(range(1, 120), 100), 30: 200, 33: 50, **dict.fromkeys(range(50, 85), 0)}
+    counts = {day: 0 if 50 <= day < 85 else 100 for day in range(1, 120)} | {30: 200, 33: 50}
     folder = tables(tmp_path, [(1, 1, at(day)) for day in counts for _ in range(counts[day])])
     assert sorted(rows_of(monitors.daily_volume_alerts(spark, folder))) == [
         (march(30), 200, 100, "surge"),
@@ -159,7 +160,8 @@ def test_every_file_is_reconciled_whatever_its_name(spark, tmp_path):
 def test_track_details_go_by_majority_and_ignore_what_does_not_fit(spark, tmp_path):
     def line(track: str, release: str, info: str) -> str:
         ids = f'"user_name": "u", "recording_msid": "{track}", "listened_at": 5'
-        return f'{{{ids}, "track_metadata": {{"release_name": {release}, "additional_info": {info}}}}}'
+        metadata = f'"release_name": {release}, "additional_info": {info}'
+        return f'{{{ids}, "track_metadata": {{{metadata}}}}}'
 
     lines = [
         line("a", '" Live "', '{"duration_ms": 2e3, "tracknumber": 7, "tags": ["Pop", 1, " "]}'),
