@@ -161,7 +161,8 @@ def _blocks(documents: DataFrame, block_tokens: int, seed: int) -> DataFrame:
         .withColumn("draw", F.pmod(F.xxhash64(F.lit(seed), "epoch", "identity"), F.lit(2**52)))
     )
     stretch = F.floor(F.col("draw") / 2**52 * F.col("stretches"))
-    laid = with_offset(copies, "offset", size, ["source_no", "epoch"], stretch, ["draw", "identity"])
+    one_epoch, shuffled = ["source_no", "epoch"], ["draw", "identity"]
+    laid = with_offset(copies, "offset", size, one_epoch, stretch, shuffled)
     laid = laid.withColumn("offset", offset + F.col("epoch") * F.col("source_size"))
 
     end, block_start = F.least(offset + size, quota), F.col("block") * block_tokens
@@ -187,7 +188,8 @@ def _schedule(spark: SparkSession, blocks: list[int]) -> DataFrame:
     slots = slots.withColumn("point", point.cast("long"))
     source = interval_of(F.col("point"), list(accumulate(blocks)))
     slots = slots.select("slot", source.alias("source_no"))
-    stretch = F.floor(F.col("slot") / min(_ROWS_PER_STRETCH, count // shuffle_partitions(slots) + 1))
+    stretch_slots = min(_ROWS_PER_STRETCH, count // shuffle_partitions(slots) + 1)
+    stretch = F.floor(F.col("slot") / stretch_slots)
     return with_offset(slots, "block", F.lit(1), ["source_no"], stretch, ["slot"])
 
 

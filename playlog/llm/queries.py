@@ -70,7 +70,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def standard_mix(docs: DataFrame) -> Mix:
-    """Mix `MIX_SIZE` times the corpus by `SOURCE_WEIGHTS`, no source more than `MAX_EPOCHS` times."""
+    """Mix `MIX_SIZE` times the corpus by `SOURCE_WEIGHTS`, with at most `MAX_EPOCHS` of each."""
     corpus = measure(docs)
     weights = dict(zip(corpus.sizes, cycle(SOURCE_WEIGHTS)))
     tokens = MIX_SIZE * sum(corpus.sizes.values())

@@ -93,7 +93,8 @@ def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         ladders.append(reach.where(~has_arrived))
         known = union_all([*rooted[:-1], reach])
         onward = known.toDF("conv_id", "above", "next_above", "more_length", "more_total")
-        reach = join_dimensions(ladders[-1], Dimension(onward, ["conv_id", "above"], "left")).select(
+        climbed = join_dimensions(ladders[-1], Dimension(onward, ["conv_id", "above"], "left"))
+        reach = climbed.select(
             "conv_id",
             "message_id",
             F.col("next_above").alias("above"),

@@ -112,7 +112,8 @@ def shared_passages(prints: DataFrame, pairs: DataFrame, scheme: Scheme = Scheme
     def listed(end: str) -> DataFrame:
         each = both.select("a", "b", F.posexplode(read_fingerprint(F.col(f"of_{end}"))))
         place = F.shiftright("col", _HASH_BITS).alias(f"start_{end}")
-        return each.select("a", "b", "pos", F.col("col").bitwiseAND(_HASH_MASK).alias("hash"), place)
+        value = F.col("col").bitwiseAND(_HASH_MASK).alias("hash")
+        return each.select("a", "b", "pos", value, place)
 
     in_b = listed("b").groupBy("a", "b", "hash").agg(F.min("start_b").alias("start_b"))
     offset = F.col("start_b") - F.col("start_a")

@@ -77,7 +77,8 @@ def test_the_template_is_as_documented(spark):
 
 
 def test_no_text_or_role_can_forge_a_turn(spark):
-    chance, pieces = random.Random(2), ["<turn>", "</turn>", "<text>", "<", "\\", "\n", "$0", "😀"]
+    chance = random.Random(2)
+    pieces = ["<turn>", "</turn>", "<text>", "<", "\\", "\n", "$0", "😀"]
     forged = ["".join(chance.choices(pieces, k=chance.randrange(7))) for _ in range(300)]
     turns = [(chance.choice(["assistant", None, text]), text) for text in forged + ODD_TEXTS]
     rows = [(1, 1, position, *turn) for position, turn in enumerate(turns)]

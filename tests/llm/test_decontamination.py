@@ -67,7 +67,7 @@ def test_the_report_equals_looking_up_every_window(spark, sample_tables):
 
 def test_repetitive_and_odd_texts_match_across_blocks_of_the_benchmark(spark):
     chance, session = random.Random(1), unfriendly(spark)
-    rows = list(enumerate([*ODD_TEXTS, *(prose(chance, chance.randrange(80), 7) for _ in range(99))]))
+    rows = [*enumerate(ODD_TEXTS + [prose(chance, chance.randrange(80), 7) for _ in range(99)])]
     texts = [None, "?!", "ONE, two", "again " * 300, *(prose(chance, 15, 7) for _ in range(9))]
     items = [*enumerate(texts), (2, "é é"), (None, "12-34")]
 
@@ -101,15 +101,17 @@ def test_longest_matches_are_the_longest_common_runs(spark):
     assert len(found) == len(items)
     for item_id, length, item_start, doc_id, start in found:
         item = items[int(item_id)]
-        assert length == max(SequenceMatcher(None, item, t).find_longest_match().size for t in texts)
+        runs = (SequenceMatcher(None, item, text).find_longest_match() for text in texts)
+        assert length == max(run.size for run in runs)
         assert item[item_start : item_start + length] == texts[doc_id][start : start + length]
 
 
 def test_dropping_judges_each_row_and_keeps_all_columns(spark):
-    docs = documents(spark, [(1, "A b!"), (1, "clean"), (None, "a b"), (None, None), (2, ""), (2, "")])
+    clean = [(1, "clean"), (None, None), (2, ""), (2, "")]
+    docs = documents(spark, [(1, "A b!"), (None, "a b"), *clean])
     kept = drop_contaminated(docs, documents(spark, [(1, "a b")], ITEMS))
     assert kept.columns == docs.columns
-    assert rows_of(kept.select("doc_id", "text")) == [(1, "clean"), (None, None), (2, ""), (2, "")]
+    assert rows_of(kept.select("doc_id", "text")) == clean
 
 
 def test_empty_tables_match_nothing(spark):

@@ -60,7 +60,8 @@ def test_the_whole_of_a_long_text_decides(spark):
 def test_a_language_with_hardly_any_text_does_not_win_by_its_cheap_phrases(spark):
     chance = random.Random(1)
     *labelled, new = ("".join(chance.choices("abcdefghijklmnop ", k=500)) for _ in range(40))
-    model = fit_languages(documents(spark, [(0, "z", "rare"), *((1, t, "usual") for t in labelled)]))
+    rows = [(0, "z", "rare"), *((1, text, "usual") for text in labelled)]
+    model = fit_languages(documents(spark, rows))
     assert predictions(spark, model, [new])[0][0] == "usual"
 
 

@@ -91,7 +91,8 @@ def test_the_report_takes_each_target_to_the_word(spark, sample_tables):
 def test_odd_rows_are_repeated_whole_with_all_columns(spark):
     docs = documents(spark, [*enumerate(ODD_TEXTS), (None, "no id"), (99, None, None, "wordless")])
     corpus = measure(docs)
-    mixed = mixed_documents(docs, mix_sources(corpus, {None: 2 * corpus.sizes[None], "wordless": 5}))
+    mix = mix_sources(corpus, {None: 2 * corpus.sizes[None], "wordless": 5})
+    mixed = mixed_documents(docs, mix)
     with_words = [None, *(n for n, text in enumerate(ODD_TEXTS) if words_of(text))]
     assert mixed.columns == docs.columns
     assert Counter(row.doc_id for row in mixed.collect()) == Counter(2 * with_words)

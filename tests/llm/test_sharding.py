@@ -20,7 +20,8 @@ def assert_balanced(places: list[tuple], shards: int) -> None:
     for shard, slot in sorted(places):
         slots[shard].append(slot)
     size, larger = divmod(len(places), shards)
-    assert [slots[n] for n in range(shards)] == [[*range(size + (n < larger))] for n in range(shards)]
+    for shard in range(shards):
+        assert slots[shard] == list(range(size + (shard < larger)))
 
 
 def order_of(docs, **named) -> list:

@@ -35,8 +35,9 @@ ODD_TEXTS = [
 # Names that the operators use for their own working columns and results.
 CLASHING = (
     "a b block bucket component component_id count digest epoch found head identity key kept "
-    "n_rows n_words offset part position row score seed set size stretch target taken text_key times"
-).split() + ["odd.name"]
+    "n_rows n_words offset part position row score seed set size stretch target taken "
+    "text_key times odd.name"
+).split()
 
 _LOWER_CASE = str.maketrans(ascii_uppercase, ascii_lowercase)
 
@@ -64,7 +65,7 @@ def table_of(rows: Iterable[tuple], schema: pa.Schema = DOCUMENTS) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 
-def documents(spark: SparkSession, rows: Iterable[tuple], schema: pa.Schema = DOCUMENTS) -> DataFrame:
+def documents(spark: SparkSession, rows: Iterable[tuple], schema=DOCUMENTS) -> DataFrame:
     """A table with extra columns under all the `CLASHING` names."""
     extra = {name: F.lit("extra") for name in CLASHING if name not in schema.names}
     return spark.createDataFrame(table_of(rows, schema)).withColumns(extra)
