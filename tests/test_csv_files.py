@@ -73,6 +73,15 @@ def test_a_cut_off_quote_does_not_reach_for_a_later_stray_one(spark, tmp_path):
     ]
 
 
+def test_text_may_follow_the_quote_that_closes_a_field_of_several_lines(spark, tmp_path):
+    records = [HEADER, f'u,m,"one\n" more,a,{TIME}', 'v,"m\nn"x","t\n,"y']
+    staged = stage_csv(write_lines(tmp_path / "one.csv", records), Warehouse(spark))
+    assert sorted(rows_of(staged)) == [
+        ("u", "m", "one\n more", "a", TIME),
+        ("v", 'm\nnx"', "t\n,y", None, None),
+    ]
+
+
 def test_deliveries_are_loaded_one_after_another_and_only_once(spark, tmp_path):
     folder, location = tmp_path / "in", str(tmp_path / "warehouse")
     write_lines(folder / "_a.csv", [HEADER, good(1), "", good(1), f"{good(2)},sixth"], "\r\n")
