@@ -10,7 +10,7 @@ from playlog.sources.tables import read_star, read_table
 
 
 def daily_volume_alerts(
-    spark: SparkSession, location: str, weeks: int = 4, factor: float = 1.6, min_usual: int = 20
+    spark: SparkSession, location: str, weeks: int = 4, factor: float = 1.6, min_usual: int = 50
 ) -> DataFrame:
     """The days on which listens are missing, dropped or surged, as a lost or doubled file causes.
 

@@ -18,4 +18,4 @@ compared AS (SELECT *, latest[(len(latest) + 1) // 2] AS low, latest[len(latest)
 SELECT listen_date, num_listens, (low + high) / 2 AS usual_listens,
        CASE WHEN num_listens = 0 THEN 'missing' WHEN num_listens < low THEN 'drop' ELSE 'surge' END AS alert
 FROM compared
-WHERE usual_listens >= 20 AND (num_listens * 1.6::DOUBLE < low OR num_listens > high * 1.6::DOUBLE)
+WHERE usual_listens >= 50 AND (num_listens * 1.6::DOUBLE < low OR num_listens > high * 1.6::DOUBLE)
