@@ -5,13 +5,13 @@ tokens. Slot i of the mix takes the next block of the source in whose share of t
 the point i / golden ratio falls, so every stretch of the mix has nearly the target proportions.
 """
 
+import json
 import math
 from collections.abc import Mapping
 from fractions import Fraction
 from itertools import accumulate
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,16 +26,7 @@ MOST_SOURCES = 100_000
 
 _ROWS_PER_STRETCH = 2**14
 _INVERSE_GOLDEN = (math.sqrt(5) - 1) / 2
-_PLAN = pa.schema(
-    {
-        "source": pa.string(),
-        "source_no": pa.int32(),
-        "source_size": pa.int64(),
-        "stretches": pa.int64(),
-        "target": pa.float64(),
-        "quota": pa.int64(),
-    }
-)
+_PLAN = "source string, source_no int, source_size long, stretches long, target double, quota long"
 
 
 class Corpus(NamedTuple):
@@ -116,7 +107,8 @@ def mix_sources(
         }
         for number, (source, size) in enumerate(corpus.sizes.items())
     ]
-    sources = spark.createDataFrame(pa.Table.from_pylist(plan, _PLAN))
+    listed = F.from_json(F.lit(json.dumps(plan)), f"array<struct<{_PLAN}>>")
+    sources = spark.range(1, numPartitions=1).select(F.inline(listed))
     same_source = corpus.documents["source"].eqNullSafe(sources["source"])
     documents = corpus.documents.join(F.broadcast(sources), same_source).drop(sources["source"])
 
