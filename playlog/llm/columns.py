@@ -6,6 +6,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_arrow_batches(rows: DataFrame) -> None:
+    """Hand texts to Python 8 MiB at a time, unless the session has a limit of its own.
+
+    Spark offers this only as a session setting. Its default is 64 MiB, and a task holds several
+    copies of a batch outside the heap.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, "8m")
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many tasks the session gives a shuffle."""

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlog.llm.arrays import as_lists, as_structs, places_within, run_starts, slices
+from playlog.llm.columns import limit_arrow_batches
 from playlog.llm.suffix_array import search_suffixes, sort_suffixes
 from playlog.llm.words import ALPHANUMERIC, Hashes, word_hashes
 from playlog.operators.joins import union_all
@@ -105,6 +106,7 @@ def longest_matches(
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
     """The distinct items in broadcasts of their ids, vocabulary, word numbers and starts."""
+    limit_arrow_batches(benchmark)
     items = benchmark.select(F.col("item_id").cast("string"), "text")
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
     count = max(1, math.ceil((size or 0) / block_bytes))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from playlog.llm.arrays import bounds_of
 from playlog.llm.blocks import BLOCKS, dealt, gathered, matrices_in
-from playlog.llm.columns import long_array, shuffle_partitions
+from playlog.llm.columns import limit_arrow_batches, long_array, shuffle_partitions
 from playlog.llm.katz_shards import (
     SCORE_UNIT,
     SUMS,
@@ -88,13 +88,14 @@ def fit_katz(
     """
     if order < 2 or reliable_above < 1:
         raise ValueError("order must be at least 2, and reliable_above at least 1")
-    context = docs.sparkSession.sparkContext
+    limit_arrow_batches(docs)
+    context, tasks = docs.sparkSession.sparkContext, shuffle_partitions(docs)
     texts = spread_if_small(docs.select("text"))
     with freeing_shuffles(docs.sparkSession):
         known, spectrum = _count_words(texts, most_frequent)
         unigrams = context.broadcast(tuple(known))
 
-        shards = max(shuffle_partitions(docs), math.ceil(known.tokens / shard_tokens))
+        shards = tasks * max(1, round(known.tokens / shard_tokens / tasks))
         count = partial(_count_ngrams, unigrams=unigrams, order=order)
         merge = partial(merge_counts, order=order, highest_count=reliable_above + 1)
         counts = gathered(dealt(texts, count, partial(shard_of, shards=shards), shards))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlog.llm.arrays import as_lists, as_structs, bounds_of, framed_bytes, slices
+from playlog.llm.columns import limit_arrow_batches
 from playlog.llm.suffix_automaton import Automaton, build_automaton, count_phrases
 
 UNDETERMINED = "und"
@@ -53,6 +54,7 @@ def fit_languages(labelled: DataFrame, reference_chars: int = 2**17) -> Language
     text alone, so copies count once and a rerun draws the same. Rows without a label, labelled
     `und` or without a letter teach nothing. Other columns are ignored.
     """
+    limit_arrow_batches(labelled)
     spark = labelled.sparkSession
     rows = labelled.select("lang", "text")
     rows = rows.where((F.col("lang") != UNDETERMINED) & F.col("text").rlike(r"\p{L}"))

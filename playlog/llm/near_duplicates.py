@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlog.llm.columns import limit_arrow_batches
 from playlog.llm.components import component_labels
 from playlog.llm.crowds import crossing_candidates
 from playlog.llm.lsh_forest import plant_forest, prefix_neighbours
@@ -39,12 +40,13 @@ def near_duplicate_groups(
     """
     if not (0 < threshold <= 1 and 0 < miss_rate < 1 and width > 0 and leaf_size > 1):
         raise ValueError("need 0 < threshold <= 1, 0 < miss_rate < 1, width > 0 and leaf_size > 1")
+    limit_arrow_batches(docs)
     similar = Fraction(threshold).limit_denominator(10**6)
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
 
     signed = signature(F.col("text"), width, trees_needed(similar, miss_rate)).alias("signed")
     documents = materialize(
-        spread_if_small(texts, "doc_id")
+        spread_if_small(texts)
         .select("doc_id", signed)
         .groupBy("doc_id")
         .agg(F.max("signed").alias("signed"), F.count("*").alias("n_rows"))
