@@ -1,5 +1,6 @@
 """Connected components by contraction: every task merges all that its own links connect."""
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -12,7 +13,7 @@ from playlog.llm.arrays import scramble
 from playlog.operators.joins import Dimension, join_dimensions
 from playlog.sources.scratch import materialize, materialize_with
 
-# A task merges this many links at a time, however many it is given.
+# A task is given about this many links, and never merges many more at a time.
 _LINKS_AT_ONCE = 2**20
 
 
@@ -22,7 +23,7 @@ def component_labels(links: DataFrame) -> DataFrame:
     In each pass a task joins up its links and proposes, for each node, the connected node with
     the smallest hash. A node takes the best proposal, which is at least as good as its best
     neighbour, so the graph shrinks by a constant factor per pass and far faster where neighbours
-    share a task. Links are dealt by ranges of both ends, which spreads those of a hub.
+    share a task. Links are dealt by a hash of both ends, which spreads those of a hub.
     """
     a, b, merges = F.col("a"), F.col("b"), []
     while True:
@@ -30,7 +31,7 @@ def component_labels(links: DataFrame) -> DataFrame:
         links, left = materialize_with(ordered.distinct(), links=F.count("*"))
         if not left["links"]:
             break
-        proposals = links.repartitionByRange(a, b).mapInArrow(
+        proposals = links.coalesce(math.ceil(left["links"] / _LINKS_AT_ONCE)).mapInArrow(
             partial(_proposals, seed=len(merges)), "node long, component long, rank long"
         )
         best = F.min_by("component", "rank").alias("component")

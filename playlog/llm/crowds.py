@@ -24,22 +24,25 @@ def crossing_candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """
     postings = _rarest_shingles(sets, threshold)
     owners = postings.groupBy("shingle", "component").agg(
-        F.count("*").alias("probes"), F.count_if("is_indexed").alias("indexed")
+        F.count("*").alias("probes"),
+        F.count_if("is_indexed").alias("indexed"),
+        F.min("n_shingles").alias("fewest"),
     )
     contested = owners.groupBy("shingle").agg(
         F.sum("probes").alias("probes"),
         F.sum("indexed").alias("indexed"),
-        F.max(F.struct("probes", "indexed", "component")).alias("largest"),
+        F.max(F.struct("probes", "indexed", "component", "fewest")).alias("largest"),
     )
     contested = contested.where(F.col("probes") > F.col("largest.probes"))
     postings = join_dimensions(postings, Dimension(materialize(contested), ["shingle"]))
 
     # Each shingle has two indexes, for its largest component and for the rest. All owners probe
-    # the second, and only the rest probe the first.
+    # the second. The first is probed only by those of the rest that could match its smallest set.
     in_largest, of_largest = F.col("component") == F.col("largest.component"), F.col("of_largest")
     indexed = postings.where("is_indexed").withColumn("of_largest", in_largest)
     probes = postings.withColumn("of_largest", F.explode(F.lit([False, True])))
-    probes = probes.where(~(in_largest & of_largest))
+    could_match = reaches(threshold, *map(F.col, ("remaining", "n_shingles", "largest.fewest")))
+    probes = probes.where(~of_largest | ~in_largest & could_match)
     n_probes = F.col("probes") - F.when(of_largest, F.col("largest.probes")).otherwise(0)
     n_indexed = F.when(of_largest, F.col("largest.indexed")).otherwise(
         F.col("indexed") - F.col("largest.indexed")

@@ -10,7 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlog.llm.minhash import HEAD_DEPTH, TAIL_DEPTH
@@ -23,13 +23,13 @@ _BYTE_STEPS = 256 ** np.arange(TAIL_DEPTH)
 def plant_forest(signatures: DataFrame, leaf_size: int) -> DataFrame:
     """The labels (`doc_id`, `head`, `tail`) of all trees whose head another document has too.
 
-    `is_crowded` tells whether more than `leaf_size` documents have it.
+    `count` documents have it, and it `is_crowded` if they are more than `leaf_size`.
     """
     labels = signatures.select("doc_id", F.inline(F.arrays_zip("head", "tail")))
     shared = materialize(labels.groupBy("head").count().where(F.col("count") > 1))
     is_crowded = (F.col("count") > leaf_size).alias("is_crowded")
     counted = join_dimensions(labels, Dimension(shared, ["head"]))
-    return materialize(counted.select("doc_id", "head", "tail", is_crowded))
+    return materialize(counted.select("doc_id", "head", "tail", "count", is_crowded))
 
 
 def prefix_neighbours(forest: DataFrame, leaf_size: int) -> DataFrame:
@@ -51,6 +51,22 @@ def prefix_neighbours(forest: DataFrame, leaf_size: int) -> DataFrame:
     )
 
 
+def centre_pairs(forest: DataFrame) -> DataFrame:
+    """Pairs `a` < `b` of each document in a crowd and the most typical one that it meets there.
+
+    That is the one which stands in the largest regions over all trees. Variants of one text are
+    often too far apart to be linked with their neighbours, but not with the original.
+    """
+    typicality = F.sum("count").over(Window.partitionBy("doc_id"))
+    crowded = forest.where("is_crowded")
+    ranked = crowded.select("head", F.struct(typicality, "doc_id").alias("centre"))
+    best = F.max("centre").alias("centre")
+    centres = Dimension(materialize(ranked.groupBy("head").agg(best)), ["head"])
+    chosen = join_dimensions(crowded, centres).groupBy("doc_id").agg(best)
+    ends = ("doc_id", "centre.doc_id")
+    return chosen.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).where("a < b")
+
+
 def _walk(batches: Iterator[pa.RecordBatch], leaf_size: int) -> Iterator[pa.RecordBatch]:
     carried = np.empty((3, 0), np.int64)
     for batch in batches:

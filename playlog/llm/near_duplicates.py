@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from playlog.llm.columns import limit_arrow_batches
 from playlog.llm.components import component_labels
 from playlog.llm.crowds import crossing_candidates
-from playlog.llm.lsh_forest import plant_forest, prefix_neighbours
+from playlog.llm.lsh_forest import centre_pairs, plant_forest, prefix_neighbours
 from playlog.llm.minhash import full_set, most_shared, reaches, signature, trees_needed
-from playlog.operators.joins import Dimension, join_dimensions
+from playlog.operators.joins import Dimension, join_dimensions, union_all
 from playlog.operators.sizing import broadcast_if_small, spread_if_small
 from playlog.sources.scratch import keeps_only_result, materialize
 
@@ -108,9 +108,9 @@ def _leaders(forest: DataFrame, sets: DataFrame, similar: Fraction, leaf_size: i
     """Each `doc_id` of `sets` with the smallest one that links lead to, its `leader`."""
     a, b = F.col("of_a"), F.col("of_b")
     bound = most_shared(a.n_shingles, a.parity, b.n_shingles, b.parity)
-    neighbours = materialize(prefix_neighbours(forest, leaf_size))
+    pairs = materialize(union_all([prefix_neighbours(forest, leaf_size), centre_pairs(forest)]))
     candidates = materialize(
-        _with_both(neighbours, sets, "n_shingles", "parity")
+        _with_both(pairs, sets, "n_shingles", "parity")
         .where(reaches(similar, bound, a.n_shingles, b.n_shingles))
         .select("a", "b", (bound / (a.n_shingles + b.n_shingles)).alias("bound"), "agreement")
     )

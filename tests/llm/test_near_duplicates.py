@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from playlog.definitions import definition
-from playlog.llm import crowds
+from playlog.llm import components, crowds
 from playlog.llm.components import component_labels
-from playlog.llm.lsh_forest import prefix_neighbours
+from playlog.llm.lsh_forest import centre_pairs, prefix_neighbours
 from playlog.llm.minhash import signature
 from playlog.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from playlog.llm.queries import near_duplicates
@@ -105,7 +105,15 @@ def test_a_crowded_region_is_followed_deeper_than_a_sparse_one(spark):
     assert pairs == {pair for leaf in leaves for pair in combinations(leaf, 2)} | {(12, 13)}
 
 
-def test_components_of_a_long_chain_and_a_hub_span_tasks(spark):
+def test_members_of_crowds_are_paired_with_the_one_that_stands_in_most_of_them(spark):
+    regions = {10: [1, 2, 5], 20: [5, 7, 8], 30: [3, 4]}
+    rows = [(id_, head, len(ids), len(ids) > 2) for head, ids in regions.items() for id_ in ids]
+    forest = frame(spark, rows, "doc_id", "head", "count", "is_crowded")
+    assert sorted(rows_of(centre_pairs(forest))) == [(1, 5), (2, 5), (5, 7), (5, 8)]
+
+
+def test_components_of_a_long_chain_and_a_hub_span_tasks(spark, monkeypatch):
+    monkeypatch.setattr(components, "_LINKS_AT_ONCE", 100)
     chain = random.Random(3).sample(range(3000), 3000)
     links = [*zip(chain, chain[1:]), *((-1, -spoke) for spoke in range(1, 1001))]
     table = pa.table(list(zip(*links)), ["a", "b"])
