@@ -72,7 +72,7 @@ class Warehouse(Store):
 
     def folders(self, table: str) -> list[str]:
         """The folders that make up a table now, oldest first."""
-        gone = self._removed_pieces(table)
+        gone = self._removed_pieces(table, self.entries)
         return [folder for folder in super().folders(table) if _piece_of(folder) not in gone]
 
     def remove(self, step: Step, table: Table, mark: Marking, aside: Table | None = None) -> None:
@@ -106,7 +106,7 @@ class Warehouse(Store):
 
         What is derived from added facts cannot follow a removal, and has to start over.
         """
-        if any(entry.step == REMOVAL for entry in entries):
+        if self._removed_pieces(FACT_LISTEN.name, entries):
             if entries[0].number > 1:
                 raise RuntimeError(f"rows were removed from {self.location}; use a new output")
             as_it_was = copy(self)
@@ -155,10 +155,10 @@ class Warehouse(Store):
     def _continues(self, table: Table) -> bool:
         if not self._adopted or table not in SURROGATE_KEYS:
             return False
-        return _ADOPTED not in self._removed_pieces(table.name)
+        return _ADOPTED not in self._removed_pieces(table.name, self.entries)
 
-    def _removed_pieces(self, table: str) -> set[str]:
-        removals = (self.details(entry) for entry in self.entries if entry.step == REMOVAL)
+    def _removed_pieces(self, table: str, entries: list[Entry]) -> set[str]:
+        removals = (self.details(entry) for entry in entries if entry.step == REMOVAL)
         return {piece for details in removals for piece in details.get(f"{table}_removed", ())}
 
     def _by_piece(self, table: Table, folders: list[str], with_adopted: bool) -> DataFrame:

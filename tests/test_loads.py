@@ -212,9 +212,9 @@ def test_files_are_found_by_suffix_and_in_path_order(spark, tmp_path):
 
 @pytest.mark.parametrize("load", [loader.load_folder, watch_folder])
 def test_no_name_hides_a_file_or_merges_it_with_another(spark, tmp_path, load):
-    first = [".d.json", "_c [1] 100%é.json", "_temporary/d.json"]
+    first = [".d.json", "_c [1] 100%é.json", "_spark_metadata/e.json", "_temporary/d.json"]
     first += ["x.json/part-1.json", "x.json/part-2.json", "x.json/part-3.txt"]
-    files = dict(zip([*first, "_late/_b.json"], overlapping_files(7)))
+    files = dict(zip([*first, "_late/_b.json"], overlapping_files(8)))
     landing, location = tmp_path / "in box", str(tmp_path / "w")
     for wave in (first, ["_late/_b.json"]):
         for path in wave:

@@ -63,6 +63,8 @@ def test_an_erased_user_is_in_no_file_of_the_star_schema(spark, tmp_path):
         write_lines(tmp_path / "in" / name, lines)
         load_folder(landing, Warehouse(spark, location))
     stream_top_users(spark, location, report)
+    assert erase_dormant_users(spark, location, datetime.min, location).where("erased").isEmpty()
+    assert stream_top_users(spark, location, report).count() == 2
 
     erased = erase_dormant_users(spark, location, output=location)
     assert sorted(rows_of(erased)) == [(1, False, 2, 2), (2, True, 1, 0)]
