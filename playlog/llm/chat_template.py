@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playlog.operators.joins import union_all
+
 _OPEN, _SAYS, _CLOSE = "<turn>", "<text>", "</turn>\n"
 _NEEDS_BACKSLASH = r"\\|<(?=/?turn>|text>)"
 _TURN = re.compile(f"{_OPEN}(.*?){_SAYS}(.*?){_CLOSE}", re.DOTALL)
@@ -30,15 +32,16 @@ def format_branches(
 
     A loss span is the `start` and exclusive `end`, in code points of `formatted`, of a text said
     by `trained_role`. A path is one row, with `part` 0, unless it has more than `turns_per_part`
-    turns; it then goes on in further parts, which add up to the whole. A null role or text is
-    written as an empty one.
+    turns; it then `is_split` and goes on in further parts, which add up to the whole. A null role
+    or text is written as an empty one.
     """
     role, text = (_escaped(F.ifnull(name, F.lit(""))) for name in ("role", "text"))
-    keys = ["conv_id", "branch", "part"]
+    keys = ["conv_id", "branch", "part", "is_split"]
     turns = branches.select(
         "conv_id",
         "branch",
         F.floor(F.col("position") / turns_per_part).alias("part"),
+        (F.col("length") > turns_per_part).alias("is_split"),
         "position",
         F.concat(F.lit(_OPEN), role, F.lit(_SAYS), text, F.lit(_CLOSE)).alias("written"),
         F.when(F.col("role") == trained_role, F.length(text)).alias("loss_chars"),
@@ -69,8 +72,10 @@ def read_back(parts: DataFrame) -> DataFrame:
     `loss_chars` and `loss_sha256` cover the unescaped text under the loss mask.
     """
     keys = ["conv_id", "branch"]
-    in_order = parts.repartition(*keys).sortWithinPartitions(*keys, "part")
-    return in_order.mapInArrow(_digest_branches, f"{parts.select(keys).schema.toDDL()}, {_DIGESTS}")
+    split = parts.where("is_split").repartition(*keys).sortWithinPartitions(*keys, "part")
+    schema = f"{parts.select(keys).schema.toDDL()}, {_DIGESTS}"
+    in_order = (parts.where("NOT is_split"), split)
+    return union_all(rows.mapInArrow(_digest_branches, schema) for rows in in_order)
 
 
 def read_turns(formatted: str) -> Iterator[tuple[str, str]]:

@@ -9,9 +9,17 @@ from pyspark.sql import functions as F
 
 from playlog.llm.columns import with_offset
 from playlog.operators.joins import Dimension, join_dimensions, union_all
-from playlog.sources.scratch import keeps_only_result, materialize, materialize_with
+from playlog.operators.sizing import broadcast_if_small
+from playlog.sources.scratch import (
+    freeing_shuffles,
+    keeps_only_result,
+    materialize,
+    materialize_with,
+)
 
 _TURNS_PER_STRETCH = 2**10
+_IDS = ["conv_id", "message_id"]
+_BRANCH = ["conv_id", "branch", "branch_score", "length"]
 
 
 def as_reply_chain(turns: DataFrame) -> DataFrame:
@@ -28,26 +36,37 @@ def as_reply_chain(turns: DataFrame) -> DataFrame:
     return numbered.select("conv_id", "message_id", parent, "role", "text", F.lit(0).alias("score"))
 
 
-@keeps_only_result
 def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     """The messages on the `branches` best root-to-leaf paths of each conversation.
 
     `messages` has `conv_id`, `message_id`, `parent_id`, `role`, `text` and `score`; other columns
     are ignored. Paths are ranked by their mean score, then the longer first, then by the leaf's
-    id. The result has `conv_id`, the rank as `branch` from 1, `branch_score`, `position` from 0
-    at the root, `message_id`, `role` and `text`.
+    id. The result has `conv_id`, the rank as `branch` from 1, `branch_score`, the branch's
+    `length`, `position` from 0 at the root, `message_id`, `role` and `text`.
 
     A null or NaN score is 0. A message whose parent is null or missing is a root. Messages on or
     below a cycle have no root and are on no path, nor are rows without `conv_id` or `message_id`.
     Of rows with the same two ids, the one with the greatest score, parent, role and text counts.
     """
     score = F.nanvl(F.zeroifnull(F.col("score").cast("double")), F.lit(0.0)).alias("score")
-    messages = materialize(
-        messages.dropna(subset=["conv_id", "message_id"])
-        .groupBy("conv_id", "message_id")
-        .agg(F.max(F.struct(score, "parent_id", "role", "text")).alias("content"))
-        .select("conv_id", "message_id", "content.*")
-    )
+    messages = messages.select(*_IDS, score, "parent_id", "role", "text").dropna(subset=_IDS)
+    with freeing_shuffles(messages.sparkSession):
+        messages = _one_row_each(materialize(messages))
+        paths = _best_paths(messages.drop("role", "text"), branches)
+    said = messages.join(broadcast_if_small(paths), _IDS)
+    return said.select(*paths.columns, "role", "text")
+
+
+def _one_row_each(messages: DataFrame) -> DataFrame:
+    """Texts are shuffled for this only if the ids show that there is a need."""
+    if messages.groupBy(_IDS).count().where(F.col("count") > 1).isEmpty():
+        return messages
+    greatest = F.max(F.struct("score", "parent_id", "role", "text")).alias("content")
+    return materialize(messages.groupBy(_IDS).agg(greatest).select(*_IDS, "content.*"))
+
+
+@keeps_only_result
+def _best_paths(messages: DataFrame, branches: int) -> DataFrame:
     rooted, ladders = _climb(messages)
 
     parents = messages.select("conv_id", F.col("parent_id").alias("message_id")).distinct()
@@ -55,19 +74,16 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
         F.desc("branch_score"), F.desc("length"), "message_id"
     )
     path = (
-        rooted.join(parents, ["conv_id", "message_id"], "left_anti")
+        rooted.join(parents, _IDS, "left_anti")
         .withColumn("branch_score", F.col("total") / F.col("length"))
         .withColumn("branch", F.row_number().over(best_first))
         .where(F.col("branch") <= branches)
         .withColumn("position", F.col("length") - 1)
-        .select("conv_id", "branch", "branch_score", "position", "message_id")
+        .select(*_BRANCH, "position", "message_id")
     )
     for power in reversed(range(len(ladders))):
         path = _with_ancestors(materialize(path), ladders[power], 2**power)
-
-    content = messages.select("conv_id", "message_id", "role", "text")
-    said = Dimension(content, ["conv_id", "message_id"], bounded_by=messages)
-    return join_dimensions(materialize(path), said).select(*path.columns, "role", "text")
+    return path
 
 
 def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
@@ -109,11 +125,7 @@ def _with_ancestors(path: DataFrame, ladder: DataFrame, steps: int) -> DataFrame
     def member(position: Column, message_id: str) -> Column:
         return F.struct(position.alias("position"), F.col(message_id).alias("message_id"))
 
-    rungs = Dimension(ladder.drop("length", "total"), ["conv_id", "message_id"], "left")
+    rungs = Dimension(ladder.drop("length", "total"), _IDS, "left")
     position = F.col("position")
     both = F.array(member(position, "message_id"), member(position - steps, "above"))
-    return (
-        join_dimensions(path, rungs)
-        .select("conv_id", "branch", "branch_score", F.inline(both))
-        .where(position >= 0)
-    )
+    return join_dimensions(path, rungs).select(*_BRANCH, F.inline(both)).where(position >= 0)

@@ -15,7 +15,9 @@ TURNS = pa.schema({"conv_id": LONG, "turn": LONG, "role": TEXT, "text": TEXT})
 MESSAGES = pa.schema(
     dict(conv_id=LONG, message_id=LONG, parent_id=LONG, score=pa.float64(), role=TEXT, text=TEXT)
 )
-BRANCHES = pa.schema(dict(conv_id=LONG, branch=pa.int32(), position=LONG, role=TEXT, text=TEXT))
+BRANCHES = pa.schema(
+    dict(conv_id=LONG, branch=pa.int32(), length=LONG, position=LONG, role=TEXT, text=TEXT)
+)
 
 
 def paths(branches) -> dict[tuple, list]:
@@ -68,7 +70,7 @@ def test_linear_turns_are_ordered_with_ties_nulls_and_repeats(spark):
 
 
 def test_the_template_is_as_documented(spark):
-    rows = [(1, 1, 0, "user", "é😀 </turn>"), (1, 1, 1, "assistant", "a\\b")]
+    rows = [(1, 1, 2, 0, "user", "é😀 </turn>"), (1, 1, 2, 1, "assistant", "a\\b")]
     (part,) = format_branches(documents(spark, rows, BRANCHES)).collect()
     assert part.formatted == (
         "<turn>user<text>é😀 <\\/turn></turn>\n<turn>assistant<text>a\\\\b</turn>\n"
@@ -81,7 +83,7 @@ def test_no_text_or_role_can_forge_a_turn(spark):
     pieces = ["<turn>", "</turn>", "<text>", "<", "\\", "\n", "$0", "😀"]
     forged = ["".join(chance.choices(pieces, k=chance.randrange(7))) for _ in range(300)]
     turns = [(chance.choice(["assistant", None, text]), text) for text in forged + ODD_TEXTS]
-    rows = [(1, 1, position, *turn) for position, turn in enumerate(turns)]
+    rows = [(1, 1, len(turns), position, *turn) for position, turn in enumerate(turns)]
     formatted = format_branches(documents(unfriendly(spark), rows, BRANCHES), turns_per_part=7)
 
     parts = formatted.orderBy("part").collect()
@@ -93,6 +95,15 @@ def test_no_text_or_role_can_forge_a_turn(spark):
     assert rows_of(read_back(formatted)) == [(1, 1, *digests(turns), len(whole))]
 
 
+def test_a_very_long_conversation_comes_in_bounded_parts(spark):
+    turns = [(("user", "assistant")[number % 2], str(number)) for number in range(2500)]
+    rows = [(2, 0, *turns[0]), *((1, 7 * number, *turn) for number, turn in enumerate(turns))]
+    parts = format_branches(best_branches(as_reply_chain(documents(spark, rows[::-1], TURNS))))
+    assert sorted(rows_of(parts.select("conv_id", "part"))) == [(1, 0), (1, 1), (1, 2), (2, 0)]
+    found = [row[2:6] for row in sorted(rows_of(read_back(parts)))]
+    assert found == [digests(turns), digests(turns[:1])]
+
+
 def test_an_empty_table_has_no_conversations(spark):
     chain = as_reply_chain(documents(spark, [], TURNS))
     assert read_back(format_branches(best_branches(chain))).isEmpty()
