@@ -82,10 +82,11 @@ def _salted_join(
     rows: DataFrame, table: DataFrame, on: list[str], how: str, hot: list[int]
 ) -> DataFrame:
     salts = F.when(F.xxhash64(*on).isin(hot), _shuffle_partitions(rows)).otherwise(1)
+    salt = "salt" + "_" * max(map(len, rows.columns + table.columns))
     # Copies differ in nothing but where they lie, and that is the same when a task is run again.
-    salted = rows.withColumn("salt", F.spark_partition_id() % salts)
-    for_each_salt = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(for_each_salt, [*on, "salt"], how).drop("salt")
+    salted = rows.withColumn(salt, F.spark_partition_id() % salts)
+    for_each_salt = table.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(for_each_salt, [*on, salt], how).drop(salt)
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:
