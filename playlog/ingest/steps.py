@@ -27,7 +27,6 @@ from playlog.schemas import (
 from playlog.sources.scratch import materialize, short_lived
 from playlog.sources.store import Store
 from playlog.sources.tables import read_listen_lines, read_table
-from playlog.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 

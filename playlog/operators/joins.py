@@ -81,7 +81,9 @@ def _hot_keys(rows: DataFrame, on: list[str]) -> list[int]:
 def _salted_join(
     rows: DataFrame, table: DataFrame, on: list[str], how: str, hot: list[int]
 ) -> DataFrame:
-    salts = F.when(F.xxhash64(*on).isin(hot), _shuffle_partitions(rows)).otherwise(1)
+    # Equal numbers of different types join, but would hash differently.
+    digest = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in on))
+    salts = F.when(digest.isin(hot), _shuffle_partitions(rows)).otherwise(1)
     salt = "salt" + "_" * max(map(len, rows.columns + table.columns))
     # Copies differ in nothing but where they lie, and that is the same when a task is run again.
     salted = rows.withColumn(salt, F.spark_partition_id() % salts)

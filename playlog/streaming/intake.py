@@ -13,7 +13,7 @@ from playlog.schemas import LISTEN, LISTEN_LINES, PARSED_LISTENS, REJECTED_LINES
 from playlog.session import concurrently
 from playlog.sources.scratch import materialize, scratch_folder, short_lived
 from playlog.sources.store import Step, Store
-from playlog.sources.tables import ANY_FILE_AGE, read_star, stream_table
+from playlog.sources.tables import read_star, stream_table
 from playlog.sources.warehouse import Warehouse
 from playlog.streaming.runner import append_unseen, run_batches, run_in_steps
 

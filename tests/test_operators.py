@@ -54,7 +54,7 @@ def test_a_flood_of_copies_is_joined_by_many_tasks(spark, how):
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
     session = session_with(spark, settings)
     rows = session.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, 7, id % 1000) AS key")
-    table = session.range(1800).selectExpr("id % 900 AS key", "id AS salt")
+    table = session.range(1800).selectExpr("int(id % 900) AS key", "id AS salt")
 
     joined = join_dimensions(rows, Dimension(table, ["key"], how))
     assert bag(joined) == bag(rows.join(table, "key", how))
