@@ -21,7 +21,7 @@ from playlog.sources.scratch import materialize
 
 Source = str | None
 
-# Every source needs a weight, so their list is held on the driver and broadcast, up to this many.
+# Every source needs a weight, so their list is collected and broadcast, up to this many.
 MOST_SOURCES = 100_000
 
 _ROWS_PER_STRETCH = 2**14

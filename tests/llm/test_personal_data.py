@@ -78,7 +78,7 @@ def test_patterns_of_seeds_find_new_identifiers_and_through_them_new_patterns(sp
     first = [f"please CALL 555-{n:04}." for n in range(12)]
     again = [f"fax number 555-{n:04}" for n in range(12)]
     again += [f"fax number +1 555 010 {n:04}" for n in range(3)]
-    last = ["fax number x9-77-21", "order number 555-9999", "please call soonest", "please call 911"]
+    last = ["fax number x9-77-21", "item number 555-9999", "please call anytime", "please call 911"]
     learned = found(spark, seeds + first + again + last, learned=True)
     assert learned[:120] == [[]] * 120
     assert learned[120:132] == [[("phone", 12, 20)]] * 12
