@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlog.operators.sizing import fits_broadcast
+from playlog.operators.sizing import fits_broadcast, never_broadcast
 
 # Hot keys are looked for in this share of the rows. No result depends on which are found.
 _SAMPLE = 0.01
@@ -43,8 +43,8 @@ def choose_join(rows: DataFrame, dimension: Dimension) -> Join:
     if fits_broadcast(table if bounded_by is None else bounded_by):
         return lambda left, right: left.join(F.broadcast(right), on, how)
     if hot := _hot_keys(rows, on):
-        return lambda left, right: _salted_join(left, right, on, how, hot)
-    return lambda left, right: left.join(right, on, how)
+        return lambda left, right: _salted_join(left, never_broadcast(right), on, how, hot)
+    return lambda left, right: left.join(never_broadcast(right), on, how)
 
 
 def lookup(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 # The most that a measured table may hold to be broadcast, in bytes of uncompressed rows.
 BROADCAST_BYTES = 256 * 2**20
@@ -31,13 +31,16 @@ def is_plainly_small(table: DataFrame) -> bool:
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether some columns of a stored table are small enough to copy to every executor.
 
-    File sizes settle the clear cases and the rest is measured. Nothing fits in a session that
-    has automatic broadcasts switched off.
+    File sizes settle large tables and small ones of numbers alone. All others are measured, since
+    a file stores a repeated text only once. Nothing fits in a session that has automatic
+    broadcasts switched off.
     """
     estimate, limit = _estimated_bytes(table), broadcast_limit(table.sparkSession)
     if not _may_broadcast(table) or estimate > limit:
         return False
-    return estimate <= _PLAINLY_SMALL_BYTES or _measured_bytes(table) <= limit
+    if estimate <= _PLAINLY_SMALL_BYTES and _has_fixed_width(table.schema):
+        return True
+    return _measured_bytes(table) <= limit
 
 
 def broadcast_if_small(rows: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
@@ -46,7 +49,13 @@ def broadcast_if_small(rows: DataFrame, bounded_by: DataFrame | None = None) ->
     Adaptive execution would find the same join, but only after shuffling the large side. Rows
     that do not fit are left to a shuffled join.
     """
-    return F.broadcast(rows) if fits_broadcast(rows if bounded_by is None else bounded_by) else rows
+    fits = fits_broadcast(rows if bounded_by is None else bounded_by)
+    return F.broadcast(rows) if fits else never_broadcast(rows)
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting rows that do not fit, merely because their files are small."""
+    return rows.hint("merge") if is_plainly_small(rows) else rows
 
 
 def spread_if_small(table: DataFrame, *key: str) -> DataFrame:
@@ -68,10 +77,18 @@ def _measured_bytes(table: DataFrame) -> int:
     return table.agg(F.sum(_bytes_of(F.struct("*"), table.schema))).first()[0] or 0
 
 
+def _has_fixed_width(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return all(_has_fixed_width(field.dataType) for field in kind)
+    return not isinstance(kind, ArrayType | StringType | BinaryType)
+
+
 def _bytes_of(value: Column, kind: DataType) -> Column:
     own = F.lit(8).cast("long")
     if isinstance(kind, StructType):
         return sum((_bytes_of(value[field.name], field.dataType) for field in kind), own)
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return own + own * F.zeroifnull(F.array_size(value))
     if isinstance(kind, ArrayType):
         sizes = F.transform(value, lambda item: _bytes_of(item, kind.elementType))
         return F.ifnull(F.aggregate(sizes, own, lambda total, size: total + size), own)

@@ -91,6 +91,20 @@ def test_a_broadcast_goes_by_measured_size_not_by_file_size(spark, tmp_path, mon
     assert not sizing.fits_broadcast(tracks.select(F.col("track_id").cast("binary")))
 
 
+@pytest.mark.parametrize("key", ["id", "id % 2"])
+def test_texts_that_compress_well_are_not_broadcast(spark, tmp_path, monkeypatch, capsys, key):
+    tables = write_tables(tmp_path, dim_track=[(number, "x" * 1000) for number in range(1000)])
+    tracks = read_table(spark, tables, DIM_TRACK).select("track_sk", "track_id")
+    listens = spark.range(100_000).selectExpr(f"{key} AS track_sk")
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 100_000)
+    assert sizing.is_plainly_small(tracks)
+    for joined in (
+        listens.join(sizing.broadcast_if_small(tracks), "track_sk"),
+        join_dimensions(listens, Dimension(tracks, ["track_sk"])),
+    ):
+        assert "Broadcast" not in plan_of(joined, capsys)
+
+
 def test_a_day_is_read_from_its_own_month(spark, odd_tables, tmp_path):
     ingest_staged_delivery(spark, odd_tables, str(tmp_path))
     facts = Store(spark, str(tmp_path)).read(FACT_LISTEN)
