@@ -1,6 +1,6 @@
 """The five standard questions about a listening history."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from playlog.operators.ranking import first_per_group, top_per_group
 from playlog.operators.rolling import on_days_with_listens, on_every_day, rolling_users
 from playlog.plans.star import Star
 from playlog.sources.scratch import materialize, materialize_with
-from playlog.sources.tables import read_star
+from playlog.sources.tables import read_star, read_star_of_day
 
 TOP_USERS = 10
 REPORT_DAY = date(2019, 3, 1)
@@ -27,7 +27,7 @@ def top_users_by_listens(spark: SparkSession, location: str, limit: int = TOP_US
 
 def users_listening_on_day(spark: SparkSession, location: str, day: date = REPORT_DAY) -> DataFrame:
     """How many different users listened on one UTC day."""
-    star = read_star(spark, location).since(day).before(day + timedelta(days=1))
+    star = read_star_of_day(spark, location, day)
     listeners = star.with_user_id(star.facts.select("user_sk").distinct())
     return listeners.agg(F.count_distinct("user_id").alias("num_users"))
 

@@ -56,11 +56,6 @@ class Star:
         """The same schema with only the listens before a day."""
         return self.where((F.col("listened_at") < midnight(day)) & (F.col("listen_month") < day))
 
-    def since(self, day: date) -> "Star":
-        """The same schema with only the listens from a day on."""
-        in_months = F.col("listen_month") >= day.replace(day=1)
-        return self.where((F.col("listened_at") >= midnight(day)) & in_months)
-
     def user_keys(self) -> DataFrame:
         """The `user_key` of each `user_sk`."""
         return _smallest_keys(self.users, "user_id", "user_sk", "user_key")

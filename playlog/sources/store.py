@@ -12,6 +12,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import date
 from typing import Any
 from uuid import uuid4
 
@@ -84,6 +85,15 @@ class Store:
             versions = _latest(table, versions)
         return versions.where(~F.col("is_deleted")).drop("version", "is_deleted")
 
+    def read_day(self, table: Table, day: date) -> DataFrame:
+        """The current rows of one day, from a table with months that is never upserted.
+
+        Spark skips no row groups by a time without a zone, so files also hold each row's `day`.
+        A file that lacks it is searched whole.
+        """
+        rows = self._scan(table.plus("day date"), self.folders(table.name))
+        return on_day(rows.where((F.col("day") == day) | F.isnull("day")).drop("day"), table, day)
+
     def written_by(self, table: Table, entries: list[Entry]) -> DataFrame:
         """The rows that some steps wrote to a table, even if later steps replaced them."""
         return self._scan(table, self._written_folders(table.name, entries))
@@ -208,17 +218,24 @@ class Step:
         if table.time:
             # Late rows would otherwise leave one tiny file per task in every month they touch.
             by_day = rows.withColumn("day", day_of(table.time)).hint("rebalance", "day")
-            rows = by_day.withColumn("listen_month", month_of("day")).drop("day")
+            rows = by_day.withColumn("listen_month", month_of("day"))
         if table.time and table.key:
             months = F.collect_set("listen_month").cast("array<string>")
             figures.append(months.alias(f"{table.name}_months"))
-        writer = rows.observe(counted, *figures).write
-        writer.parquet(folder, partitionBy="listen_month" if table.time else None)
+        rows = rows.observe(counted, *figures)
+        if table.time:
+            rows = rows.sortWithinPartitions("listen_month", "day")
+        rows.write.parquet(folder, partitionBy="listen_month" if table.time else None)
         for name, value in counted.get.items():
             self.details[name] = value if isinstance(value, int) else list(value)
         return self.details[f"{table.name}_rows"]
 
 
+def on_day(rows: DataFrame, table: Table, day: date) -> DataFrame:
+    """The rows of a table with months whose time falls on one day."""
+    return rows.where((F.col("listen_month") == day.replace(day=1)) & (day_of(table.time) == day))
+
+
 def _latest(table: Table, versions: DataFrame) -> DataFrame:
     # A key never leaves its partition, and saying so lets filters on it reach the scan.
     identity = [*table.key, "listen_month"] if table.time else table.key

@@ -1,14 +1,16 @@
 """Reading tables from a location: a warehouse, or a folder of `<name>.parquet` tables."""
 
 from collections.abc import Callable
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playlog.operators.sizing import spread_if_small
 from playlog.plans.star import Star
-from playlog.schemas import LISTEN_LINES, Table
+from playlog.schemas import FACT_LISTEN, LISTEN_LINES, Table
 from playlog.sources import filesystem
+from playlog.sources.store import on_day
 from playlog.sources.warehouse import Warehouse, read_plain_table
 
 # A stream works off a backlog in batches of this size, so that it keeps what it has done.
@@ -33,6 +35,15 @@ def read_star(spark: SparkSession, location: str) -> Star:
     return Star(_reader(spark, location))
 
 
+def read_star_of_day(spark: SparkSession, location: str, day: date) -> Star:
+    """`read_star` with the facts of one UTC day. A warehouse skips the files of other days."""
+    if Warehouse.exists(spark, location):
+        warehouse = Warehouse(spark, location)
+        return Star(warehouse.read).with_facts(warehouse.read_day(FACT_LISTEN, day))
+    star = Star(partial(read_plain_table, spark, location))
+    return star.with_facts(on_day(star.facts, FACT_LISTEN, day))
+
+
 def stream_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """The files that arrive in `<folder>/<name>.parquet` as a stream."""
     if not filesystem.exists(spark, f"{folder}/{table.name}.parquet"):

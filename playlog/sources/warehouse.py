@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from copy import copy
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from playlog.functions.times import month_of
 from playlog.schemas import FACT_LISTEN, SURROGATE_KEYS, WAREHOUSE_TABLES, Table
 from playlog.sources import filesystem
 from playlog.sources.journal import Entry
-from playlog.sources.store import Step, Store
+from playlog.sources.store import Step, Store, on_day
 
 # The name of every step that takes rows out of the star schema.
 REMOVAL = "remove"
@@ -70,6 +71,14 @@ class Warehouse(Store):
             return super().read(table)
         return super().read(table).unionByName(read_plain_table(self.spark, self._adopted, table))
 
+    def read_day(self, table: Table, day: date) -> DataFrame:
+        """The current rows of one day, adopted ones included."""
+        rows = super().read_day(table, day)
+        if not self._continues(table):
+            return rows
+        adopted = read_plain_table(self.spark, self._adopted, table)
+        return rows.unionByName(on_day(adopted, table, day))
+
     def folders(self, table: str) -> list[str]:
         """The folders that make up a table now, oldest first."""
         gone = self._removed_pieces(table, self.entries)

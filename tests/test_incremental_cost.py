@@ -5,6 +5,9 @@ from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
+
+from playlog.analytics.questions import users_listening_on_day
 from playlog.ingest.loader import load_staged
 from playlog.maintenance.daily_counts import refresh_daily_user_counts
 from playlog.schemas import LISTEN_COLUMNS
@@ -44,6 +47,26 @@ def test_refreshing_daily_counts_reads_only_the_new_loads(spark, tmp_path):
         assert refreshed() == refreshed() == [(date(2019, 3, 1), 2), (date(2019, 3, 2), 1)]
 
 
+def test_a_day_skips_the_other_days_of_its_month_but_no_file_without_days(spark, tmp_path):
+    one_day_per_file = {"spark.sql.files.maxRecordsPerFile": "2"}
+    session = session_with(spark, {"spark.sql.timestampType": "TIMESTAMP_NTZ", **one_day_per_file})
+    days = [datetime(2019, 3, day, 12) for day in (9, 10, 11)]
+    listens = [(f"{user}{day}", "m", "t", "a", day) for user in "uv" for day in days]
+    load_staged(frame(session, listens, *LISTEN_COLUMNS), Warehouse(session, str(tmp_path)))
+    files = tmp_path.glob("fact_listen/**/*.parquet")
+    by_day = {pq.ParquetFile(file).read()["day"][0].as_py().day: file for file in files}
+
+    # Deliberately corrupted but for the footer, so that reading any of their rows fails.
+    for file in (by_day[9], by_day[11]):
+        content = file.read_bytes()
+        footer = content[-pq.read_metadata(file).serialized_size - 8 :]
+        file.write_bytes(footer.rjust(len(content), b"\xff"))
+    assert rows_of(users_listening_on_day(session, str(tmp_path), date(2019, 3, 10))) == [(2,)]
+
+    pq.write_table(pq.ParquetFile(by_day[10]).read().drop_columns("day"), by_day[10])
+    assert rows_of(users_listening_on_day(session, str(tmp_path), date(2019, 3, 10))) == [(2,)]
+
+
 def test_a_play_reads_only_its_own_month_even_of_a_session_that_began_long_before(spark, tmp_path):
     def sessions_after(*times: datetime):
         add_rows(tmp_path, "stg_listens", [("u", "m", None, None, time) for time in times])
