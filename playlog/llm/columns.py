@@ -38,6 +38,15 @@ def quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def row_hash(rows: DataFrame, seed: int = 0) -> Column:
+    """A hash of all columns. Spark's own skips nulls, and takes no maps or variants."""
+    parts = []
+    for name, kind in rows.dtypes:
+        is_hashable = "map<" not in kind and "variant" not in kind
+        parts += [quoted(name).isNull(), quoted(name) if is_hashable else F.to_json(quoted(name))]
+    return F.xxhash64(F.lit(seed), *parts)
+
+
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with `value` computed once per row even if `use` reads it in a lambda."""
     return F.transform(F.array(value), use)[0]

@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlog.llm.columns import limit_arrow_batches
+from playlog.llm.columns import limit_arrow_batches, quoted, row_hash
 from playlog.llm.components import component_labels
 from playlog.llm.crowds import crossing_candidates
 from playlog.llm.lsh_forest import centre_pairs, plant_forest, prefix_neighbours
@@ -76,7 +76,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     """One row of each group of `near_duplicate_groups`, with all its columns.
 
     Rows without a `doc_id` go, and documents without words stay. Of rows that share a kept
-    `doc_id`, any one stays.
+    `doc_id`, the one stays whose set stood for it; a hash of the whole row breaks ties.
     """
     groups = near_duplicate_groups(docs, width, threshold)
     is_repeated = F.col("n_rows") > 1
@@ -89,7 +89,13 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     repeated = set_aside.where("kept")
     if repeated.isEmpty():
         return single
-    return single.union(matching(repeated, "left_semi").dropDuplicates(["doc_id"]))
+    own = full_set(F.col("text"), width)
+    rivals = matching(repeated, "left_semi").select(
+        F.struct(*map(quoted, docs.columns)).alias("row"),
+        F.struct(F.size(own.shingles), own.digest, row_hash(docs)).alias("standing"),
+    )
+    best = rivals.groupBy("row.doc_id").agg(F.max_by("row", "standing").alias("best"))
+    return single.union(best.select("best.*"))
 
 
 def _full_sets(texts: DataFrame, distinct: DataFrame, forest: DataFrame, width: int) -> DataFrame:

@@ -9,12 +9,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from playlog.llm.arrays import GOLDEN, scramble
-from playlog.llm.columns import quoted, shuffle_partitions, with_offset
+from playlog.llm.columns import quoted, row_hash, shuffle_partitions, with_offset
 from playlog.operators.joins import Dimension, join_dimensions
 from playlog.sources.scratch import materialize, materialize_with
 
@@ -42,7 +42,7 @@ def shuffle_into_shards(
         raise ValueError("shards must be positive")
     docs = docs.drop("shard", "slot")
     row = F.struct(*map(quoted, docs.columns)).alias("row")
-    records = docs.select(row, _row_hash(docs, seed).alias("key"))
+    records = docs.select(row, row_hash(docs, seed).alias("key"))
 
     size = F.zeroifnull(F.octet_length("row.text")).cast("long") + _ROW_BYTES
     keys, total = materialize_with(
@@ -85,15 +85,6 @@ def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 0) -> Stru
     return placed.schema
 
 
-def _row_hash(docs: DataFrame, seed: int) -> Column:
-    """A hash of all columns. Spark's own skips nulls, and takes no maps or variants."""
-    parts = []
-    for name, kind in docs.dtypes:
-        is_hashable = "map<" not in kind and "variant" not in kind
-        parts += [quoted(name).isNull(), quoted(name) if is_hashable else F.to_json(quoted(name))]
-    return F.xxhash64(F.lit(seed), *parts)
-
-
 def _number_floods(records: DataFrame, floods: DataFrame) -> DataFrame:
     """Fold each flood into one row, then unfold it over many tasks with a key for each copy."""
     copies, first = F.col("copies"), F.col("first")

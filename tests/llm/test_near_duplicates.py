@@ -80,6 +80,16 @@ def test_dropping_keeps_one_row_of_each_group_with_all_columns(spark):
     assert sorted(rows_of(kept.select("doc_id"))) == [(2,), (4,), (5,), (6,)]
 
 
+def test_of_rows_with_one_id_the_one_whose_text_was_compared_stays_in_any_order(spark):
+    text = prose(random.Random(2), 50)
+    rows = [(1, None), (1, text, "en"), (1, text, "fr"), (1, "a stub"), (2, text)]
+    forward, backward = (
+        rows_of(drop_near_duplicates(documents(spark, order)).select("doc_id", "text", "lang"))
+        for order in (rows, rows[::-1])
+    )
+    assert forward == backward and [row[:2] for row in forward] == [(1, text)]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
 
