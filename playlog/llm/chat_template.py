@@ -25,23 +25,17 @@ _DIGESTS = (
 )
 
 
-def format_branches(
-    branches: DataFrame, trained_role: str = "assistant", turns_per_part: int = 1024
-) -> DataFrame:
+def format_branches(branches: DataFrame, trained_role: str = "assistant") -> DataFrame:
     """Each path of `best_branches` as `conv_id`, `branch`, `part`, `formatted` and `loss_spans`.
 
     A loss span is the `start` and exclusive `end`, in code points of `formatted`, of a text said
-    by `trained_role`. A path is one row, with `part` 0, unless it has more than `turns_per_part`
-    turns; it then `is_split` and goes on in further parts, which add up to the whole. A null role
-    or text is written as an empty one.
+    by `trained_role`. A path is one row, with `part` 0, unless it `is_split`; it then goes on in
+    further parts, which add up to the whole. A null role or text is written as an empty one.
     """
     role, text = (_escaped(F.ifnull(name, F.lit(""))) for name in ("role", "text"))
     keys = ["conv_id", "branch", "part", "is_split"]
     turns = branches.select(
-        "conv_id",
-        "branch",
-        F.floor(F.col("position") / turns_per_part).alias("part"),
-        (F.col("length") > turns_per_part).alias("is_split"),
+        *keys,
         "position",
         F.concat(F.lit(_OPEN), role, F.lit(_SAYS), text, F.lit(_CLOSE)).alias("written"),
         F.when(F.col("role") == trained_role, F.length(text)).alias("loss_chars"),

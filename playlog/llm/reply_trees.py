@@ -2,14 +2,14 @@
 
 A tree of depth d takes log2(d) joins on the way up and as many on the way down. No row ever
 holds a path, and no task a whole tree, so a conversation may be as deep or as wide as it likes.
+The joins carry only ids. Texts are shuffled once, at the end, to where they are formatted.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlog.llm.columns import with_offset
 from playlog.operators.joins import Dimension, join_dimensions, union_all
-from playlog.operators.sizing import broadcast_if_small
+from playlog.operators.keys import assign_keys
 from playlog.sources.scratch import (
     freeing_shuffles,
     keeps_only_result,
@@ -19,6 +19,7 @@ from playlog.sources.scratch import (
 
 _TURNS_PER_STRETCH = 2**10
 _IDS = ["conv_id", "message_id"]
+_SAID = ["role", "text"]
 _BRANCH = ["conv_id", "branch", "branch_score", "length"]
 
 
@@ -26,47 +27,110 @@ def as_reply_chain(turns: DataFrame) -> DataFrame:
     """Linear conversations (`conv_id`, `turn`, `role`, `text`) as trees with a single branch.
 
     Rows follow each other by turn, with null last, and then by role and text. A repeated row
-    stays, as a further message. Rows without a `conv_id` are left out.
+    stays, as a further message. Rows without a `conv_id` are left out. A `message_id` is the
+    turn, except that a conversation with a repeated or null turn is numbered anew.
     """
-    rows = turns.select("conv_id", "turn", "role", "text").dropna(subset="conv_id")
-    stretch = F.ifnull(F.floor(F.col("turn") / _TURNS_PER_STRETCH), F.lit(2**62))
-    order = [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
-    numbered = with_offset(rows, "message_id", F.lit(1), ["conv_id"], stretch, order)
-    parent = F.nullif(F.col("message_id") - 1, F.lit(-1)).alias("parent_id")
-    return numbered.select("conv_id", "message_id", parent, "role", "text", F.lit(0).alias("score"))
+    rows = _with_clear_turns(turns.select("conv_id", "turn", *_SAID).dropna(subset="conv_id"))
+    rows = rows.withColumn("stretch", F.floor(F.col("turn") / _TURNS_PER_STRETCH))
+    keys = ["conv_id", "stretch"]
 
+    def previous(*group: str) -> Column:
+        return F.lag("turn").over(Window.partitionBy(*group).orderBy("turn"))
 
-def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
+    # Spark drops both the window and this join for a reader that does not ask for `parent_id`.
+    ends = rows.groupBy(keys).agg(F.max("turn").alias("turn"))
+    linked = rows.join(ends.select(*keys, previous("conv_id").alias("carried")), keys, "left")
+    return linked.select(
+        "conv_id",
+        F.col("turn").alias("message_id"),
+        F.coalesce(previous(*keys), "carried").alias("parent_id"),
+        *_SAID,
+        F.lit(0).alias("score"),
+    )
+
+
+def best_branches(messages: DataFrame, branches: int = 1, turns_per_part: int = 1024) -> DataFrame:
     """The messages on the `branches` best root-to-leaf paths of each conversation.
 
     `messages` has `conv_id`, `message_id`, `parent_id`, `role`, `text` and `score`; other columns
     are ignored. Paths are ranked by their mean score, then the longer first, then by the leaf's
     id. The result has `conv_id`, the rank as `branch` from 1, `branch_score`, the branch's
-    `length`, `position` from 0 at the root, `message_id`, `role` and `text`.
+    `length`, `position` from 0 at the root, `message_id`, `part`, `is_split`, `role` and `text`.
+    A path is all in `part` 0, unless it `is_split` for having more than `turns_per_part` turns.
 
     A null or NaN score is 0. A message whose parent is null or missing is a root. Messages on or
     below a cycle have no root and are on no path, nor are rows without `conv_id` or `message_id`.
     Of rows with the same two ids, the one with the greatest score, parent, role and text counts.
+    The links and the texts of `messages` are read apart, and must be the same each time.
     """
+    if min(branches, turns_per_part) < 1:
+        raise ValueError("branches and turns_per_part must be positive")
     score = F.nanvl(F.zeroifnull(F.col("score").cast("double")), F.lit(0.0)).alias("score")
-    messages = messages.select(*_IDS, score, "parent_id", "role", "text").dropna(subset=_IDS)
+    messages = messages.select(*_IDS, score, "parent_id", *_SAID).dropna(subset=_IDS)
     with freeing_shuffles(messages.sparkSession):
-        messages = _one_row_each(materialize(messages))
-        paths = _best_paths(messages.drop("role", "text"), branches)
-    said = messages.join(broadcast_if_small(paths), _IDS)
-    return said.select(*paths.columns, "role", "text")
+        messages = _one_row_each(messages)
+        paths = _best_paths(messages.drop(*_SAID), branches)
+        large = materialize(
+            messages.groupBy("conv_id").count().where(F.col("count") > turns_per_part)
+        )
+    places = paths.select(
+        "*",
+        F.floor(F.col("position") / turns_per_part).alias("part"),
+        (F.col("length") > turns_per_part).alias("is_split"),
+    )
+    return _with_texts(places, messages.select(*_IDS, *_SAID), large)
+
+
+def _with_clear_turns(rows: DataFrame) -> DataFrame:
+    """Number anew, by a sort over many tasks, the conversations whose turns give no order."""
+    is_unclear = (F.col("count") > 1) | F.isnull("turn")
+    with freeing_shuffles(rows.sparkSession):
+        turns = rows.groupBy("conv_id", "turn").count()
+        unclear = materialize(turns.where(is_unclear).groupBy("conv_id").count())
+        if unclear.isEmpty():
+            return rows
+        marked = join_dimensions(rows, Dimension(unclear, ["conv_id"], "left"))
+        nulls = {f"no_{name}": F.isnull(name) for name in ("turn", *_SAID)}
+        order = ["conv_id", "no_turn", "turn", "no_role", "role", "no_text", "text"]
+        tied = marked.where(F.isnotnull("count")).withColumns(nulls)
+        numbered = assign_keys(tied, order, "number", after=0).rows
+    clear = marked.where(F.isnull("count")).select(rows.columns)
+    return clear.union(numbered.select("conv_id", "number", *_SAID))
 
 
 def _one_row_each(messages: DataFrame) -> DataFrame:
     """Texts are shuffled for this only if the ids show that there is a need."""
     if messages.groupBy(_IDS).count().where(F.col("count") > 1).isEmpty():
         return messages
-    greatest = F.max(F.struct("score", "parent_id", "role", "text")).alias("content")
+    greatest = F.max(F.struct("score", "parent_id", *_SAID)).alias("content")
     return materialize(messages.groupBy(_IDS).agg(greatest).select(*_IDS, "content.*"))
 
 
+def _with_texts(places: DataFrame, texts: DataFrame, large: DataFrame) -> DataFrame:
+    """Let each text meet its places in the very task that will format their part.
+
+    A join would partition by message, and formatting would have to shuffle every text again.
+    Only the texts of `large` conversations must first look up their part, if they have one.
+    """
+    if large.isEmpty():
+        routed = [texts.withColumn("part", F.lit(0))]
+    else:
+        sizes, is_large = Dimension(large, ["conv_id"], "left"), F.isnotnull("count")
+        texts = join_dimensions(texts, sizes)
+        parts = join_dimensions(places, sizes).where(is_large).select(*_IDS, "part").distinct()
+        routed = [
+            texts.where(~is_large).withColumn("part", F.lit(0)),
+            texts.where(is_large).join(parts, _IDS),
+        ]
+    same_message = Window.partitionBy("conv_id", "part", "message_id")
+    said = {name: F.first(name, ignorenulls=True).over(same_message) for name in _SAID}
+    together = union_all([places, *routed]).drop("count").repartition("conv_id", "part")
+    return together.withColumns(said).dropna(subset="branch")
+
+
 @keeps_only_result
 def _best_paths(messages: DataFrame, branches: int) -> DataFrame:
+    messages = materialize(messages)
     rooted, ladders = _climb(messages)
 
     parents = messages.select("conv_id", F.col("parent_id").alias("message_id")).distinct()

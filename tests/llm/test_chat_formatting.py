@@ -2,11 +2,14 @@
 
 import hashlib
 import random
+import re
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from playlog.llm.chat_template import format_branches, read_back, read_turns, unescaped
 from playlog.llm.reply_trees import as_reply_chain, best_branches
+from playlog.sources.scratch import materialize
 from tests.llm.texts import ODD_TEXTS, documents, unfriendly
 from tests.support import rows_of
 
@@ -16,7 +19,8 @@ MESSAGES = pa.schema(
     dict(conv_id=LONG, message_id=LONG, parent_id=LONG, score=pa.float64(), role=TEXT, text=TEXT)
 )
 BRANCHES = pa.schema(
-    dict(conv_id=LONG, branch=pa.int32(), length=LONG, position=LONG, role=TEXT, text=TEXT)
+    dict(conv_id=LONG, branch=pa.int32(), part=LONG, is_split=pa.bool_(), position=LONG)
+    | dict(role=TEXT, text=TEXT)
 )
 
 
@@ -70,7 +74,7 @@ def test_linear_turns_are_ordered_with_ties_nulls_and_repeats(spark):
 
 
 def test_the_template_is_as_documented(spark):
-    rows = [(1, 1, 2, 0, "user", "é😀 </turn>"), (1, 1, 2, 1, "assistant", "a\\b")]
+    rows = [(1, 1, 0, False, 0, "user", "é😀 </turn>"), (1, 1, 0, False, 1, "assistant", "a\\b")]
     (part,) = format_branches(documents(spark, rows, BRANCHES)).collect()
     assert part.formatted == (
         "<turn>user<text>é😀 <\\/turn></turn>\n<turn>assistant<text>a\\\\b</turn>\n"
@@ -83,8 +87,8 @@ def test_no_text_or_role_can_forge_a_turn(spark):
     pieces = ["<turn>", "</turn>", "<text>", "<", "\\", "\n", "$0", "😀"]
     forged = ["".join(chance.choices(pieces, k=chance.randrange(7))) for _ in range(300)]
     turns = [(chance.choice(["assistant", None, text]), text) for text in forged + ODD_TEXTS]
-    rows = [(1, 1, len(turns), position, *turn) for position, turn in enumerate(turns)]
-    formatted = format_branches(documents(unfriendly(spark), rows, BRANCHES), turns_per_part=7)
+    rows = [(1, 1, position // 7, True, position, *turn) for position, turn in enumerate(turns)]
+    formatted = format_branches(documents(unfriendly(spark), rows, BRANCHES))
 
     parts = formatted.orderBy("part").collect()
     whole = "".join(part.formatted for part in parts)
@@ -104,6 +108,41 @@ def test_a_very_long_conversation_comes_in_bounded_parts(spark):
     assert found == [digests(turns), digests(turns[:1])]
 
 
+def test_texts_are_shuffled_once_and_never_stored_even_without_broadcasts(spark, capsys):
+    rows = [(number // 4, number % 4, "user", str(number)) for number in range(40)]
+    turns = materialize(documents(unfriendly(spark), rows, TURNS))
+    parts = format_branches(best_branches(as_reply_chain(turns)))
+    parts.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert len(shuffled) == 1 and "text#" in shuffled[0]
+    assert set(turns.inputFiles()) <= set(parts.inputFiles())
+
+
+def test_branches_share_texts_across_parts_and_leave_the_others_out(spark):
+    trunk = [(1, number, number - 1 if number else None, 0) for number in range(5)]
+    leaves = [(1, 100 + number, 4, number) for number in range(50)]
+    rows = [(*row, "user", f"m{row[1]}") for row in [*trunk, *leaves, (2, 7, None, 0)]]
+    found = best_branches(documents(unfriendly(spark), rows, MESSAGES), 2, turns_per_part=4)
+    parts = format_branches(found).orderBy("conv_id", "branch", "part").collect()
+    assert [(*p[:4], " ".join(text for _, text in read_turns(p.formatted))) for p in parts] == [
+        (1, 1, 0, True, "m0 m1 m2 m3"),
+        (1, 1, 1, True, "m4 m149"),
+        (1, 2, 0, True, "m0 m1 m2 m3"),
+        (1, 2, 1, True, "m4 m148"),
+        (2, 1, 0, False, "m7"),
+    ]
+
+
+def test_the_rows_of_one_crowded_turn_are_ordered_by_several_tasks(spark):
+    texts = [f"{number:04}" for number in range(3000)]
+    rows = [(1, None, "user", text) for text in reversed(texts)]
+    chain = as_reply_chain(documents(unfriendly(spark), rows, TURNS))
+    ids, parents, said = zip(*sorted(rows_of(chain.select("message_id", "parent_id", "text"))))
+    assert list(said) == texts and parents == (None, *ids[:-1])
+    tasks = chain.select("text").groupBy(F.spark_partition_id()).count()
+    assert tasks.agg(F.max("count")).first()[0] < 2000
+
+
 def test_an_empty_table_has_no_conversations(spark):
     chain = as_reply_chain(documents(spark, [], TURNS))
     assert read_back(format_branches(best_branches(chain))).isEmpty()
