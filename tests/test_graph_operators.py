@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playlog.operators import set_similarity
+from playlog.operators import vectors as vector_operators
 from playlog.operators.communities import item_communities
 from playlog.operators.components import connected_components
 from playlog.operators.kmeans import kmeans
@@ -104,3 +105,26 @@ def test_nearest_neighbours_against_all_cosines(vectors, links, block_size, reca
     assert len({row[:2] for row in found}) == len(found) == 3 * len(matrix)
     assert [row[2] for row in found] == pytest.approx([cosines[row[:2]] for row in found], abs=1e-5)
     assert np.mean([row[2] > third_best[row[0]] - 1e-5 for row in found]) >= recall
+
+
+def test_vectors_do_not_depend_on_where_links_are_cut(links, vectors, monkeypatch):
+    monkeypatch.setattr(vector_operators, "_KEYS_PER_BATCH", 16)
+    monkeypatch.setattr(vector_operators, "_LINKS_PER_ROW", 7)
+    scattered = propagate_directions(links.repartition(5), passes=2)
+    assert sorted(rows_of(scattered)) == sorted(rows_of(vectors))
+
+
+def test_neighbours_that_no_link_points_to_are_found_in_two_passes(spark, monkeypatch):
+    keys, improve, passes = range(-(2**40), 2**40, 2**31), vector_operators._improved, []
+    matrix = np.random.default_rng(1).integers(-30, 31, (len(keys), 64), np.int8)
+    matrix[:10] = matrix[0]
+    scattered = frame(spark, zip(keys, map(bytes, matrix)), "key", "vector")
+    loops = frame(spark, [(key, key, 1) for key in keys], "key", "other", "weight")
+    monkeypatch.setattr(vector_operators, "_improved", lambda *a: passes.append(1) or improve(*a))
+
+    found = rows_of(nearest_neighbours(scattered, loops, 3, block_size=32))
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    third_best = np.sort(units @ units.T - 3 * np.eye(len(keys)), axis=1)[:, -3]
+    assert len(passes) == 2 and len({row[:2] for row in found}) == 3 * len(keys)
+    assert np.mean([row[2] > third_best[keys.index(row[0])] - 1e-5 for row in found]) >= 0.95
+    assert sorted(row[1] for row in found if row[0] == keys[9]) == list(keys[:3])
