@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from playlog.llm.columns import interval_of, shuffle_partitions, unused_name, with_offset
 from playlog.operators.joins import Dimension, join_dimensions
+from playlog.operators.sizing import small_broadcasts
 from playlog.sources.scratch import materialize
 
 Source = str | None
@@ -123,6 +124,7 @@ def mix_sources(
     )
 
 
+@small_broadcasts()
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """The rows of the mixed `docs`, unchanged, once for each time that the mix takes them.
 

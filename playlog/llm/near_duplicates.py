@@ -11,7 +11,7 @@ from playlog.llm.crowds import crossing_candidates
 from playlog.llm.lsh_forest import centre_pairs, plant_forest, prefix_neighbours
 from playlog.llm.minhash import full_set, most_shared, reaches, signature, trees_needed
 from playlog.operators.joins import Dimension, join_dimensions, union_all
-from playlog.operators.sizing import broadcast_if_small, spread_if_small
+from playlog.operators.sizing import broadcast_if_small, small_broadcasts, spread_if_small
 from playlog.sources.scratch import keeps_only_result, materialize
 
 
@@ -56,14 +56,18 @@ def near_duplicate_groups(
     by_set = documents.where(F.col("n_shingles") > 0).groupBy("digest")
     distinct = materialize(by_set.agg(first).select("digest", "first.*"))
 
-    forest = plant_forest(distinct, leaf_size)
+    with small_broadcasts():
+        forest = plant_forest(distinct, leaf_size)
+    # This one join keeps the usual limit, since its broadcast spares a shuffle of all texts.
     sets = _full_sets(texts, distinct, forest, width)
     leaders = _leaders(forest, sets, similar, leaf_size)
 
     leader = F.coalesce("leader", "doc_id")
-    of_set = distinct.join(broadcast_if_small(leaders), "doc_id", "left")
-    of_set = materialize(of_set.select("digest", leader.alias("leader")))
-    return join_dimensions(documents, Dimension(of_set, ["digest"], "left")).select(
+    with small_broadcasts():
+        of_set = distinct.join(broadcast_if_small(leaders), "doc_id", "left")
+        of_set = materialize(of_set.select("digest", leader.alias("leader")))
+        led = join_dimensions(documents, Dimension(of_set, ["digest"], "left"))
+    return led.select(
         "doc_id",
         "n_shingles",
         leader.alias("component_id"),
@@ -110,6 +114,7 @@ def _full_sets(texts: DataFrame, distinct: DataFrame, forest: DataFrame, width:
     )
 
 
+@small_broadcasts()
 def _leaders(forest: DataFrame, sets: DataFrame, similar: Fraction, leaf_size: int) -> DataFrame:
     """Each `doc_id` of `sets` with the smallest one that links lead to, its `leader`."""
     a, b = F.col("of_a"), F.col("of_b")

@@ -15,6 +15,7 @@ from playlog.llm.lsh_forest import centre_pairs, prefix_neighbours
 from playlog.llm.minhash import signature
 from playlog.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from playlog.llm.queries import near_duplicates
+from playlog.operators import sizing
 from tests.llm.texts import ODD_TEXTS, documents, edited, prose, unfriendly, words_of
 from tests.support import assert_same_table, frame, rows_of, run_sql
 
@@ -130,3 +131,16 @@ def test_components_of_a_long_chain_and_a_hub_span_tasks(spark, monkeypatch):
     labels = dict(rows_of(component_labels(unfriendly(spark).createDataFrame(table))))
     assert sorted(Counter(labels.values()).values()) == [1000, 3000]
     assert len({labels[node] for node in chain}) == 1
+
+
+def test_shingle_sets_near_the_broadcast_limit_are_shuffled(spark, monkeypatch):
+    chance, broadcast, sent = random.Random(4), F.broadcast, []
+    originals = [prose(chance, 500) for _ in range(10)]
+    rows = list(enumerate(originals + [edited(chance, text, 1) for text in originals]))
+    # The sets take about 80,000 bytes.
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 100_000)
+    monkeypatch.setattr(F, "broadcast", lambda table: sent.append(table) or broadcast(table))
+
+    assert grouped(documents(spark, rows), 5, 0.8) == every_pair_compared(rows, 5, Fraction(4, 5))
+    assert sent and not any("<shingles:" in table.schema.simpleString() for table in sent)
+    assert sizing.broadcast_limit(spark) == 100_000
